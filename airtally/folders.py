@@ -31,6 +31,10 @@ class Folder:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def uri(self) -> str:
+        """The path in full, which is the same however it was spelled."""
+        return self._file_system().makeQualified(self._hadoop_path()).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._file_system().exists(self._hadoop_path())

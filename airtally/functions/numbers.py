@@ -24,5 +24,6 @@ def rounded_percent(part: Column, whole: Column, decimals: int) -> Column:
 
 
 def magnitude_range(value: Column) -> Column:
-    """Numbers for ranges about 3 percent wide, in the same order as the values they hold."""
-    return (F.signum(value) * F.floor(F.log1p(F.abs(value)) * 32)).cast("int")
+    """Numbers for ranges about 3 percent wide, in the same order as the values; never null."""
+    number = (F.signum(value) * F.floor(F.log1p(F.abs(value)) * 32)).cast("int")
+    return F.coalesce(number, F.lit(0))

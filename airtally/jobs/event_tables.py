@@ -1,19 +1,25 @@
-"""Load log files into typed tables laid out by day, so that later jobs need not parse JSON."""
+"""Load text files into typed tables, so that later jobs need not parse them."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import period
 from airtally.jobs.intake import load_id, validated_events
-from airtally.jobs.tables import NOTICES, REQUESTS
+from airtally.jobs.tables import NOTICES, PROVINCES, REQUESTS
 from airtally.operators.events import NOTICE, REQUEST
-from airtally.operators.provinces import with_province
+from airtally.operators.provinces import province_dimension, with_province
 from airtally.sinks.warehouse import Warehouse
-from airtally.sources.files import load_provinces
+from airtally.sources.files import load_provinces, read_province_file
 
 _EVENT_COLUMNS = ("request_id", "day", "province_code", "result", "success")
 
 
+def load_province_table(spark: SparkSession, province_file: str, warehouse: Warehouse) -> None:
+    """Write the province file as a table with one name per code, replacing its earlier load."""
+    dimension = province_dimension(read_province_file(spark, province_file))
+    warehouse.replace(PROVINCES, dimension.withColumn("load_id", load_id(spark, province_file)))
+
+
 def load_notices(
     spark: SparkSession, input_path: str, province_file: str, warehouse: Warehouse
 ) -> None:
@@ -34,7 +40,7 @@ def load_notices(
                 "fee": charged,
                 "paid": charged != 0,
                 "duration_ms": F.zeroifnull("duration_ms"),
-                "load_id": load_id(input_path),
+                "load_id": load_id(spark, input_path),
             }
         )
         warehouse.replace(NOTICES, rows)
@@ -50,5 +56,5 @@ def load_requests(
     provinces = load_provinces(spark, province_file)
     wanted = F.col("kind") == REQUEST
     with validated_events(spark, input_path, warehouse, wanted, _EVENT_COLUMNS) as requests:
-        rows = with_province(requests, provinces).withColumn("load_id", load_id(input_path))
+        rows = with_province(requests, provinces).withColumn("load_id", load_id(spark, input_path))
         warehouse.replace(REQUESTS, rows)

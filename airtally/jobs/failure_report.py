@@ -14,6 +14,13 @@ from airtally.sinks.warehouse import Warehouse
 from airtally.sources.files import load_provinces
 
 
+def report_day(day: str) -> str:
+    """The day itself if it is written yyyyMMdd; any other spelling would match no request."""
+    if not re.fullmatch("[0-9]{8}", day or ""):
+        raise ValueError(f"the day must be given as yyyyMMdd, not {day!r}")
+    return day
+
+
 def run_failure_report(
     spark: SparkSession,
     input_path: str,
@@ -30,9 +37,7 @@ def run_failure_report(
     go to the quarantine in ``warehouse``; so does the report, unless ``reports`` names another
     place, such as a database.
     """
-    if not re.fullmatch("[0-9]{8}", day or ""):
-        raise ValueError(f"the day must be given as yyyyMMdd, not {day!r}")
-    wanted = (F.col("kind") == REQUEST) & (F.col("day") == day)
+    wanted = (F.col("kind") == REQUEST) & (F.col("day") == report_day(day))
     columns = ["day", "province_code", "success"]
     with validated_events(spark, input_path, warehouse, wanted, columns) as requests:
         named = with_province(requests, load_provinces(spark, province_file))

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.folders import Folder
 from airtally.jobs.tables import FILE_QUARANTINE, LOG_QUARANTINE
 from airtally.operators.events import REJECTED, of_kind, parse_events
 from airtally.session import cached
@@ -14,9 +15,9 @@ from airtally.sinks.warehouse import Warehouse
 from airtally.sources.files import read_log_files
 
 
-def load_id(input_path: str) -> Column:
+def load_id(spark: SparkSession, input_path: str) -> Column:
     """Names a delivery of log files after its path, so that a rerun replaces its own rows."""
-    return F.lit(hashlib.sha256(input_path.rstrip("/").encode()).hexdigest()[:16])
+    return F.lit(hashlib.sha256(Folder(spark, input_path).uri().encode()).hexdigest()[:16])
 
 
 @contextmanager
@@ -43,8 +44,8 @@ def validated_events(
         )
     )
     with cached(kept):
-        rejected = kept.where(F.isnotnull("reason")).withColumn("load_id", load_id(input_path))
-        quarantine.replace(FILE_QUARANTINE, rejected)
+        labelled = kept.withColumn("load_id", load_id(spark, input_path))
+        quarantine.replace(FILE_QUARANTINE, labelled.where(F.isnotnull("reason")))
         yield kept.where(F.isnull("reason")).select(*columns)
 
 

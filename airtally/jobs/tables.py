@@ -2,6 +2,8 @@
 
 from airtally.sinks.warehouse import Table
 
+_EVENT_LANES = 8
+
 FAILURE_REPORT = Table(
     "failure_report",
     "day string, province string, failed bigint, fail_rate double, position int",
@@ -28,6 +30,10 @@ SNAPSHOT_HISTORY = Table(
     replace_by=("slot_day",),
 )
 
+PROVINCES = Table(
+    "provinces", "province_code string, province string, load_id string", replace_by=("load_id",)
+)
+
 # One delivery of log files holds late lines of earlier days. Its rows are therefore replaced by
 # day and load, so that loading it never wipes what other deliveries brought for those days.
 NOTICES = Table(
@@ -36,6 +42,7 @@ NOTICES = Table(
     "province string, result string, success boolean, fee double, paid boolean, "
     "duration_ms bigint, load_id string",
     replace_by=("day", "load_id"),
+    lanes=_EVENT_LANES,
 )
 
 REQUESTS = Table(
@@ -43,16 +50,19 @@ REQUESTS = Table(
     "request_id string, day string, province_code string, province string, result string, "
     "success boolean, load_id string",
     replace_by=("day", "load_id"),
+    lanes=_EVENT_LANES,
 )
 
 FILE_QUARANTINE = Table(
     "file_quarantine",
     "source_file string, line string, reason string, load_id string",
     replace_by=("load_id",),
+    lanes=_EVENT_LANES,
 )
 
 LOG_QUARANTINE = Table(
     "log_quarantine",
     "gateway string, log_day date, line string, reason string",
     replace_by=("log_day",),
+    lanes=_EVENT_LANES,
 )

@@ -78,7 +78,8 @@ def _ranges(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def _rank(counts: DataFrame, ranges: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Both sides read the same shuffle of counts, and the window reuses the join's partitions."""
     within_range = Window.partitionBy(*keys, "value_range").orderBy(value)
-    return counts.join(ranges, [*keys, "value_range"]).withColumn(
+    return counts.join(ranges.hint("shuffle_hash"), [*keys, "value_range"]).withColumn(
         "at_or_below", F.col("below") + F.sum("occurrences").over(within_range)
     )

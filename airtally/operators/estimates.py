@@ -73,7 +73,8 @@ def approx_most_repeated_orders(notices: DataFrame, share: float = 0.002) -> Dat
             F.expr(f"approx_top_k_accumulate(request_id, {tracked})").alias("sketch"),
         )
     )
-    merged = sketches.agg(
+    # Without a grouping key, Spark would combine an empty set of sketches too, which fails.
+    merged = sketches.groupBy(F.lit(ALL)).agg(
         F.sum("notices").alias("all_notices"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )

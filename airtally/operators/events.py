@@ -4,6 +4,8 @@ A *request* asks for a top-up and a *notice* reports how it ended. Both name the
 ``requestId``, which begins with the order's start time. Values are never trimmed.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -40,6 +42,18 @@ OTHER = "other"
 NO_SERVICE = "none"
 REJECTED = "rejected"
 
+_EVENT_COLUMNS = (
+    "kind",
+    "reason",
+    "request_id",
+    "province_code",
+    "result",
+    "success",
+    "fee",
+    "started_at",
+    "ended_at",
+)
+
 
 def service_of(service_name: Column) -> Column:
     """Classify a service name, in any letter case, as notice, request, other or none."""
@@ -66,35 +80,13 @@ def parse_events(rows: DataFrame, text: str = "line") -> DataFrame:
     - ``duration_ms``: end minus start, for successful notices only
     - ``day``, ``hour``, ``minute``: the periods that the request id begins with
     """
-    fields = F.col("_fields")
-    is_notice = F.col("_service") == NOTICE
-    checked = (
-        with_json_object(rows, text, LOG_SCHEMA, "_fields")
-        .withColumn("_service", service_of(fields["serviceName"]))
-        .withColumns(
-            {
-                "request_id": fields["requestId"],
-                "province_code": fields["provinceCode"],
-                "result": fields["bussinessRst"],
-                "success": fields["bussinessRst"] == SUCCESS_RESULT,
-                "fee": finite_number(fields["chargefee"]),
-                "started_at": F.when(is_notice, leading_time(fields["requestId"])),
-                "ended_at": F.when(is_notice, leading_time(fields["receiveNotifyTime"])),
-            }
-        )
-        .withColumn("reason", _reject_reason())
-    )
-    kind = F.when(F.col("reason").isNull(), F.col("_service")).otherwise(REJECTED)
-    typed = ("request_id", "province_code", "result", "success", "fee", "started_at", "ended_at")
-    event = F.struct(kind.alias("kind"), "reason", *typed)
-    duration = steps_between(F.col("started_at"), F.col("ended_at"), MILLISECOND)
+    checked = with_json_object(rows, text, LOG_SCHEMA, "_fields")
+    for columns in _validation_steps():
+        checked = checked.withColumns(columns)
     # Filters are not pushed through a generator. Without this one, Catalyst would copy the
     # JSON parse into every later predicate, once for each field that the predicate mentions.
-    return checked.select(*rows.columns, F.inline(F.array(event))).select(
-        "*",
-        F.when(F.col("success"), duration).alias("duration_ms"),
-        *(period("request_id", grain) for grain in ("day", "hour", "minute")),
-    )
+    events = checked.select(*rows.columns, F.inline(F.array(F.struct(*_EVENT_COLUMNS))))
+    return events.withColumns(_derived_columns())
 
 
 def of_kind(events: DataFrame, *kinds: str) -> DataFrame:
@@ -125,6 +117,35 @@ def _may_name(text: str, service: str) -> Column:
     return F.col(text).rlike(f"(?i){service}") | F.col(text).contains("\\u")
 
 
+@cache
+def _validation_steps() -> list[dict[str, Column]]:
+    """Groups of columns that build on each other. Making them takes thousands of JVM calls."""
+    fields = F.col("_fields")
+    is_notice = F.col("_service") == NOTICE
+    typed = {
+        "request_id": fields["requestId"],
+        "province_code": fields["provinceCode"],
+        "result": fields["bussinessRst"],
+        "success": fields["bussinessRst"] == SUCCESS_RESULT,
+        "fee": finite_number(fields["chargefee"]),
+        "started_at": F.when(is_notice, leading_time(fields["requestId"])),
+        "ended_at": F.when(is_notice, leading_time(fields["receiveNotifyTime"])),
+    }
+    return [
+        {"_service": service_of(fields["serviceName"])},
+        typed,
+        {"reason": _reject_reason()},
+        {"kind": F.when(F.isnull("reason"), F.col("_service")).otherwise(REJECTED)},
+    ]
+
+
+@cache
+def _derived_columns() -> dict[str, Column]:
+    duration = steps_between(F.col("started_at"), F.col("ended_at"), MILLISECOND)
+    periods = {grain: period("request_id", grain) for grain in ("day", "hour", "minute")}
+    return {"duration_ms": F.when(F.col("success"), duration), **periods}
+
+
 def _reject_reason() -> Column:
     """The first rule that a line breaks. Only successful notices need a fee and times."""
     service, request_id = F.col("_service"), F.col("request_id")

@@ -15,11 +15,17 @@ from airtally.plans.indicators import (
 )
 from airtally.plans.replay import in_send_order, province_file, replay_topic
 from airtally.sources.dataset import Dataset
-from airtally.streaming import indicators
 from airtally.streaming.deadlines import ClosedHoursJob, OverdueRequestsJob
 from airtally.streaming.deduplication import DeduplicatedSummaryJob
 from airtally.streaming.failures import FailureAlertsJob, FailureRankingJob
-from airtally.streaming.indicators import IndicatorsJob, SingleIndicatorJob
+from airtally.streaming.indicators import (
+    DailyTotals,
+    HourlyFailures,
+    HourlyPaidSnapshots,
+    IndicatorsJob,
+    ProvinceSnapshots,
+    SingleIndicatorJob,
+)
 from airtally.streaming.order_status import OrderStatusJob
 from airtally.streaming.positions import PartitionLedgerJob, RecoveryDrill, ResumeJob
 from airtally.streaming.raw import ArchiveJob, QuarantineJob
@@ -49,8 +55,7 @@ FROM stacked
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per day: orders, money, successes and time spent."""
-    job = replay_topic(Dataset(spark, data_dir), SingleIndicatorJob, indicators.DAILY_TOTALS)
-    return job.table.read()
+    return replay_topic(Dataset(spark, data_dir), SingleIndicatorJob, DailyTotals).indicator.read()
 
 
 LIVE_DAILY_SUMMARY_SQL = f"{TOPIC_EVENTS_SQL} {DAILY_SUMS_SQL} FROM notices GROUP BY day"
@@ -59,8 +64,7 @@ LIVE_DAILY_SUMMARY_SQL = f"{TOPIC_EVENTS_SQL} {DAILY_SUMS_SQL} FROM notices GROU
 def stream_hourly_province_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of failed top-ups per hour and province."""
     data = Dataset(spark, data_dir)
-    job = replay_topic(data, SingleIndicatorJob, indicators.HOURLY_FAILURES, data.provinces())
-    return job.table.read()
+    return replay_topic(data, SingleIndicatorJob, HourlyFailures, data.provinces()).indicator.read()
 
 
 LIVE_HOURLY_FAILURES_SQL = TOPIC_EVENTS_SQL + HOURLY_FAILURE_COUNTS_SQL
@@ -69,8 +73,8 @@ LIVE_HOURLY_FAILURES_SQL = TOPIC_EVENTS_SQL + HOURLY_FAILURE_COUNTS_SQL
 def stream_province_success_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch's volume and success rate per province, summed over the stored history."""
     data = Dataset(spark, data_dir)
-    job = replay_topic(data, SingleIndicatorJob, indicators.PROVINCE_SNAPSHOTS, data.provinces())
-    return indicators.summed_province_snapshots(job.table.read())
+    job = replay_topic(data, SingleIndicatorJob, ProvinceSnapshots, data.provinces())
+    return job.indicator.summed()
 
 
 SUMMED_PROVINCE_SNAPSHOTS_SQL = f"""{TOPIC_EVENTS_SQL}
@@ -83,9 +87,8 @@ FROM notices GROUP BY province
 
 def stream_hourly_paid_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch's paid orders and money per hour, summed over the stored history."""
-    data = Dataset(spark, data_dir)
-    job = replay_topic(data, SingleIndicatorJob, indicators.HOURLY_PAID_SNAPSHOTS)
-    return indicators.summed_paid_snapshots(job.table.read())
+    job = replay_topic(Dataset(spark, data_dir), SingleIndicatorJob, HourlyPaidSnapshots)
+    return job.indicator.summed()
 
 
 SUMMED_PAID_SNAPSHOTS_SQL = TOPIC_EVENTS_SQL + HOURLY_PAID_SUMS_SQL

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.folders import temporary_folder, work_folder
 from airtally.jobs import tables
-from airtally.jobs.event_tables import load_notices, load_requests
+from airtally.jobs.event_tables import load_notices, load_province_table, load_requests
 from airtally.jobs.log_replay import replay_log
 from airtally.plans.events_sql import LOG_EVENTS_SQL
 from airtally.plans.replay import (
@@ -17,15 +17,16 @@ from airtally.plans.replay import (
     province_file,
 )
 from airtally.sources.dataset import Dataset
-from airtally.sources.files import load_provinces
 from airtally.sources.topics import FolderTopic
 from airtally.streaming.log_files import LateFileMergeJob
 
 
 def province_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province text file as a lookup table with one name per code."""
+    warehouse = new_warehouse(spark)
     with province_file(Dataset(spark, data_dir)) as path:
-        return load_provinces(spark, path)
+        load_province_table(spark, path, warehouse)
+    return warehouse.read(tables.PROVINCES).drop("load_id")
 
 
 PROVINCE_LOOKUP_SQL = f"{LOG_EVENTS_SQL} SELECT province_code, province FROM provinces"

@@ -18,6 +18,9 @@ from airtally.streaming.job import StreamJob, StreamSettings
 # Stored rows reach a streaming job in this many parts, and the job restarts for each.
 DELIVERIES = 3
 
+# Small row groups let many tasks share one delivered file.
+_ROW_GROUP_BYTES = 1024 * 1024
+
 Job = TypeVar("Job", bound=StreamJob)
 
 
@@ -54,10 +57,13 @@ class Deliveries:
         self._held, self._arrived = folder / "held", folder / "arrived"
         self._arrived.create()
         self.path = self._arrived.path
-        rows.write.save(self._held.path, file_format, partitionBy=["delivery", *layout])
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.save(self._held.path, file_format, partitionBy=["delivery", *layout])
 
     def __iter__(self) -> Iterator[OwnFolder]:
-        for delivery in self._held.children("delivery="):
+        for number in range(DELIVERIES):
+            delivery = self._held / f"delivery={number}"
+            delivery.create()
             yield delivery.move_to(self._arrived / delivery.name)
 
 
@@ -100,4 +106,5 @@ def replay_topic(
 
 
 def _span_number(value: Column, low: Column, high: Column) -> Column:
-    return F.floor((value - low) / (high - low + 1) * DELIVERIES)
+    span = high.cast("double") - low + 1
+    return F.least(F.floor((value.cast("double") - low) / span * DELIVERIES), F.lit(DELIVERIES - 1))

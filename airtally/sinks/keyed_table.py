@@ -85,22 +85,22 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything was ever upserted."""
-        return bool(self._versions())
+        return bool(_list_versions(self.folder))
 
     def last_batch_id(self) -> int:
         """The last batch that the table includes, or ``NO_BATCH``."""
-        return _last_batch_id(self._versions())
+        return _last_batch_id(_list_versions(self.folder))
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows, or the rows as a recent batch found them."""
-        versions = self._versions()
+        versions = _list_versions(self.folder)
         if before_batch is not None:
             versions = [version for version in versions if version.last_batch_id < before_batch]
         return self._read(_newest_copies(versions).values())
 
     def rewrite_size(self, changes: DataFrame) -> int:
         """The stored bytes that an upsert of these changes would write again."""
-        copies = _newest_copies(self._versions())
+        copies = _newest_copies(_list_versions(self.folder))
         return sum(copies[name].size() for name in copies.keys() & self._touched(changes))
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
@@ -109,7 +109,7 @@ class KeyedTable:
         Without ``batch_id`` the changes always apply and the stream's batch count is left as it
         is. That is how a table is seeded before its stream starts, or repaired while it pauses.
         """
-        versions = self._versions()
+        versions = _list_versions(self.folder)
         last = _last_batch_id(versions)
         if batch_id == last:
             return
@@ -157,9 +157,21 @@ class KeyedTable:
         reader = self.folder.spark.read.schema(self._schema)
         return reader.parquet(*(copy.path for copy in copies))
 
-    def _versions(self) -> list[_Version]:
-        folders = self.folder.children("version=")
-        return sorted(_Version(*map(int, re.findall(r"-?\d+", f.name)), f) for f in folders)
+
+def superseded_folders(table: Folder) -> list[Folder]:
+    """The versions of a keyed table that neither a read nor a repeated batch needs any more.
+
+    A job clears away only what it wrote itself, so every run leaves its last versions behind.
+    This lists them for a retention tool; it removes nothing.
+    """
+    versions = _list_versions(table)[:-1]
+    holders = {copy.name: v.number for v in versions for copy in v.folder.children("slice=")}
+    return [version.folder for version in versions if version.number not in holders.values()]
+
+
+def _list_versions(table: Folder) -> list[_Version]:
+    folders = table.children("version=")
+    return sorted(_Version(*map(int, re.findall(r"-?\d+", f.name)), f) for f in folders)
 
 
 def _last_batch_id(versions: list[_Version]) -> int:

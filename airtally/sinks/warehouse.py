@@ -4,16 +4,21 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns, and the columns by which a rerun replaces its rows."""
+    """A table's name and columns, and the columns by which a rerun replaces its rows.
+
+    A table with a row per event sets ``lanes``, the number of writers that share each partition.
+    """
 
     name: str
     schema: str
     replace_by: tuple[str, ...] = ()
+    lanes: int = 1
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The table's columns of the rows, in the table's order."""
@@ -57,6 +62,7 @@ class ParquetWarehouse:
 
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        balanced = table.select(rows).hint("rebalance", *table.replace_by)
+        """Rebalancing gives a small partition one file per lane and splits a large one further."""
+        salted = table.select(rows).withColumn("lane", F.spark_partition_id() % table.lanes)
+        balanced = salted.hint("rebalance", *table.replace_by, "lane").drop("lane")
         return balanced.write.partitionBy(*table.replace_by)

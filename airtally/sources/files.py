@@ -1,6 +1,6 @@
 """The text files that the service produces: JSON-lines logs and the province list."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -11,10 +11,7 @@ _ANY_FILE_AGE = "36500d"
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` of the UTF-8 files at or below a path, with its ``source_file``.
-
-    ``log_day`` is set for the files that lie in a folder named ``log_day=YYYY-MM-DD``.
-    """
+    """Every ``line`` of the UTF-8 files at or below a path, with its ``source_file``."""
     if not path:
         raise ValueError("an input path is required")
     return _log_lines(spark.read.text(path, recursiveFileLookup=True))
@@ -27,6 +24,11 @@ def stream_log_files(
     return _log_lines(file_stream(spark, files_per_batch).text(path, recursiveFileLookup=True))
 
 
+def log_day_of(source_file: str) -> Column:
+    """The day of a file that lies in a folder named ``log_day=YYYY-MM-DD``, else null."""
+    return F.regexp_extract(source_file, "/log_day=([^/]+)/", 1).try_cast("date")
+
+
 def read_province_file(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of the province file, with a ``line_no`` that sorts in file order.
 
@@ -50,8 +52,5 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
 
 
 def _log_lines(text: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    log_day = F.regexp_extract(path, "/log_day=([^/]+)/", 1).try_cast("date")
-    return text.select(
-        path.alias("source_file"), log_day.alias("log_day"), F.col("value").alias("line")
-    )
+    source_file = F.col("_metadata.file_path").alias("source_file")
+    return text.select(source_file, F.col("value").alias("line"))

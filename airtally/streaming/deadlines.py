@@ -139,17 +139,18 @@ class OverdueRequestsJob(MicroBatchJob):
         return relevant.select("kind", "partition_id", "msg_offset", "request_id", "sent_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = self.waiting.read(batch_id).unionByName(of_kind(batch, REQUEST).drop("kind"))
-        answers = self._answer_spans(self.answers.read(batch_id), of_kind(batch, NOTICE))
-        with cached(batch), cached(self._unanswered(requests, answers)) as unanswered:
+        waiting, recent = (t.read(before_batch=batch_id) for t in (self.waiting, self.answers))
+        requests = waiting.unionByName(of_kind(batch, REQUEST).drop("kind"))
+        answers = recent.union(of_kind(batch, NOTICE).select("request_id", "sent_at", "sent_at"))
+        with cached(batch), cached(self._unanswered(requests, self._spans(answers))) as unanswered:
             _, now = self._clock.advance(batch, batch_id)
             expired = F.col("sent_at") + self._patience < now
-            still_useful = F.col("last_at") + self._patience >= now
+            still_useful = self._spans(answers.where(F.col("last_at") + self._patience >= now))
             self.overdue.append(unanswered.where(expired), batch_id)
             run_together(
                 self.spark,
                 partial(self.waiting.upsert, unanswered.where(~expired), batch_id),
-                partial(self.answers.upsert, answers.where(still_useful), batch_id),
+                partial(self.answers.upsert, still_useful, batch_id),
             )
 
     def read(self, stream_ended: bool = False) -> DataFrame:
@@ -160,17 +161,16 @@ class OverdueRequestsJob(MicroBatchJob):
     def _slot(self, time: Column) -> Column:
         return slot_number(time, 2 * self._patience)
 
-    def _answer_spans(self, carried: DataFrame, notices: DataFrame) -> DataFrame:
+    def _spans(self, answers: DataFrame) -> DataFrame:
         """Each order's first and last notice per slot, so that a resend loop leaves one row.
 
         A slot is no longer than the time in which a request can be answered. If a span overlaps
         that time, one of its two ends therefore lies within it, and nothing is lost.
         """
-        spans = carried.union(notices.select("request_id", "sent_at", "sent_at"))
         return (
-            spans.groupBy("request_id", self._slot(F.col("first_at")))
+            answers.groupBy("request_id", self._slot(F.col("first_at")))
             .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-            .select(*carried.columns)
+            .select(*answers.columns)
         )
 
     def _unanswered(self, requests: DataFrame, answers: DataFrame) -> DataFrame:

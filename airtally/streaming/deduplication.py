@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.operators.events import parse_notices
 from airtally.operators.indicators import notice_measures
 from airtally.sources.topics import Topic
-from airtally.streaming.indicators import DAILY_TOTALS, IndicatorTable
+from airtally.streaming.indicators import DailyTotals
 from airtally.streaming.job import StatefulJob, StreamSettings
 
 
@@ -30,7 +30,7 @@ class DeduplicatedSummaryJob(StatefulJob):
     def __init__(self, spark: SparkSession, topic: Topic, settings: StreamSettings) -> None:
         super().__init__(spark, settings)
         self._topic = topic
-        self._totals = IndicatorTable(DAILY_TOTALS, self.output, mirror=None)
+        self._totals = DailyTotals(self.output)
 
     def source(self) -> DataFrame:
         """The measures of each text, once.

@@ -1,8 +1,8 @@
 """The four live indicators: each as a job of its own, and all together from one parse."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial, reduce
+from abc import ABC, abstractmethod
+from functools import cached_property, partial, reduce
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,79 +22,121 @@ from airtally.streaming.job import MicroBatchJob, StreamSettings
 from airtally.streaming.raw import QUARANTINE_SCHEMA
 
 
-@dataclass(frozen=True)
-class Indicator:
-    """How an indicator is computed from a batch's measures, and how it is stored.
+class LiveIndicator(ABC):
+    """An indicator's table below ``output``, optionally mirrored to a database for dashboards.
 
-    With a ``key`` it is a running total that each batch adds to. Without one it is a history
-    of snapshots, each covering a single batch. ``monthly`` names the key column by whose month
-    a running total is sliced.
+    The mirror is sent absolute values, never increments, so sending a batch twice is harmless.
     """
 
-    name: str
-    schema: str
-    compute: Callable[[DataFrame], DataFrame]
-    key: tuple[str, ...] = ()
-    monthly: str | None = None
-
-
-DAILY_TOTALS = Indicator(
-    "daily_totals",
-    "day string, total bigint, money double, success bigint, time_ms bigint",
-    indicators.daily_summary,
-    key=("day",),
-)
-HOURLY_FAILURES = Indicator(
-    "hourly_failures",
-    "hour string, province string, failed bigint",
-    indicators.hourly_province_failures,
-    key=("hour", "province"),
-    monthly="hour",
-)
-PROVINCE_SNAPSHOTS = Indicator(
-    "province_snapshots",
-    "province string, total bigint, success bigint, success_rate double, position int",
-    indicators.province_success,
-)
-HOURLY_PAID_SNAPSHOTS = Indicator(
-    "hourly_paid_snapshots", "hour string, paid bigint, money double", indicators.hourly_paid_totals
-)
-INDICATORS = (DAILY_TOTALS, HOURLY_FAILURES, PROVINCE_SNAPSHOTS, HOURLY_PAID_SNAPSHOTS)
-
-
-class IndicatorTable:
-    """An indicator's stored rows, optionally mirrored to a database for dashboards."""
-
-    def __init__(self, indicator: Indicator, output: Folder, mirror: Warehouse | None) -> None:
-        self._indicator = indicator
+    layout: ClassVar[Table]
+
+    def __init__(self, output: Folder, mirror: Warehouse | None = None) -> None:
+        self._folder = output / self.layout.name
         self._mirror = mirror
-        folder = output / indicator.name
-        if indicator.key:
-            slices = period_slices(indicator.monthly, "month") if indicator.monthly else None
-            self._table = KeyedTable(folder, indicator.schema, adding(*indicator.key), slices)
-        else:
-            self._table = BatchTable(folder, indicator.schema)
+
+    @staticmethod
+    @abstractmethod
+    def compute(measures: DataFrame) -> DataFrame:
+        """The indicator over one batch."""
+
+    @abstractmethod
+    def update(self, measures: DataFrame, batch_id: int) -> None:
+        """Take in one batch, once."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The stored rows."""
+
+
+class RunningTotals(LiveIndicator):
+    """Totals that every batch adds to, sliced by the month of column ``sliced_by`` if it is set."""
+
+    sliced_by: ClassVar[str | None] = None
+
+    @cached_property
+    def _table(self) -> KeyedTable:
+        months = period_slices(self.sliced_by, "month") if self.sliced_by else None
+        return KeyedTable(self._folder, self.layout.schema, adding(*self.layout.replace_by), months)
 
     def update(self, measures: DataFrame, batch_id: int) -> None:
-        """Take in one batch. The mirror gets absolute values, so writing it twice is harmless."""
-        name, schema, key = self._indicator.name, self._indicator.schema, self._indicator.key
-        rows = self._indicator.compute(measures)
-        if key:
-            self._table.upsert(rows, batch_id)
-        else:
-            self._table.append(rows, batch_id)
-        if self._mirror and key:
-            changed = self._table.read().join(rows, list(key), "left_semi")
-            self._mirror.replace(Table(name, schema, key), changed)
-        elif self._mirror:
-            snapshot = self._table.read(range(batch_id, batch_id + 1))
-            self._mirror.replace(Table(name, f"batch_id bigint, {schema}", ("batch_id",)), snapshot)
+        increments = self.compute(measures)
+        self._table.upsert(increments, batch_id)
+        if self._mirror:
+            changed = self.read().join(increments, list(self.layout.replace_by), "left_semi")
+            self._mirror.replace(self.layout, changed)
 
     def read(self) -> DataFrame:
-        """The running totals, or all snapshots with their ``batch_id``."""
         return self._table.read()
 
 
+class Snapshots(LiveIndicator):
+    """A history to which every batch appends rows, with its ``batch_id``, about itself alone."""
+
+    @cached_property
+    def _table(self) -> BatchTable:
+        return BatchTable(self._folder, self.layout.schema)
+
+    def update(self, measures: DataFrame, batch_id: int) -> None:
+        self._table.append(self.compute(measures), batch_id)
+        if self._mirror:
+            schema = f"batch_id bigint, {self.layout.schema}"
+            history = Table(self.layout.name, schema, replace_by=("batch_id",))
+            self._mirror.replace(history, self._table.read(range(batch_id, batch_id + 1)))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
+class DailyTotals(RunningTotals):
+    """Orders, money, successes and time spent per day."""
+
+    layout = Table(
+        "daily_totals",
+        "day string, total bigint, money double, success bigint, time_ms bigint",
+        replace_by=("day",),
+    )
+    compute = staticmethod(indicators.daily_summary)
+
+
+class HourlyFailures(RunningTotals):
+    """Failed top-ups per hour and province."""
+
+    layout = Table(
+        "hourly_failures",
+        "hour string, province string, failed bigint",
+        replace_by=("hour", "province"),
+    )
+    sliced_by = "hour"
+    compute = staticmethod(indicators.hourly_province_failures)
+
+
+class ProvinceSnapshots(Snapshots):
+    """Each batch's provinces by order volume, with their success rates."""
+
+    layout = Table(
+        "province_snapshots",
+        "province string, total bigint, success bigint, success_rate double, position int",
+    )
+    compute = staticmethod(indicators.province_success)
+
+    def summed(self) -> DataFrame:
+        """The ranking over all batches."""
+        sums = [F.sum(name).alias(name) for name in ("total", "success")]
+        return indicators.rank_by_volume(self.read().groupBy("province").agg(*sums))
+
+
+class HourlyPaidSnapshots(Snapshots):
+    """Each batch's paid orders and money per hour."""
+
+    layout = Table("hourly_paid_snapshots", "hour string, paid bigint, money double")
+    compute = staticmethod(indicators.hourly_paid_totals)
+
+    def summed(self) -> DataFrame:
+        """Each hour's totals over all batches."""
+        sums = [F.sum(name).alias(name) for name in ("paid", "money")]
+        return self.read().groupBy("hour").agg(*sums)
+
+
 class SingleIndicatorJob(MicroBatchJob):
     """Keeps one indicator. Those that are split by province need the ``provinces`` lookup."""
 
@@ -103,14 +145,14 @@ class SingleIndicatorJob(MicroBatchJob):
         spark: SparkSession,
         topic: Topic,
         settings: StreamSettings,
-        indicator: Indicator,
+        indicator: type[LiveIndicator],
         provinces: DataFrame | None = None,
         mirror: Warehouse | None = None,
     ) -> None:
         super().__init__(spark, settings)
         self._topic = topic
         self._provinces = provinces
-        self.table = IndicatorTable(indicator, self.output, mirror)
+        self.indicator = indicator(self.output, mirror)
 
     def source(self) -> DataFrame:
         notices = parse_notices(self._topic.stream(self.spark), "payload")
@@ -119,7 +161,7 @@ class SingleIndicatorJob(MicroBatchJob):
         return notice_measures(with_province(notices, self._provinces), "province")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.update(batch, batch_id)
+        self.indicator.update(batch, batch_id)
 
 
 class IndicatorsJob(MicroBatchJob):
@@ -141,7 +183,10 @@ class IndicatorsJob(MicroBatchJob):
         super().__init__(spark, settings)
         self._topic = topic
         self._provinces = load_provinces(spark, province_file)
-        self.tables = {each: IndicatorTable(each, self.output, mirror) for each in INDICATORS}
+        self.daily_totals = DailyTotals(self.output, mirror)
+        self.hourly_failures = HourlyFailures(self.output, mirror)
+        self.province_snapshots = ProvinceSnapshots(self.output, mirror)
+        self.hourly_paid_snapshots = HourlyPaidSnapshots(self.output, mirror)
         self.quarantine = BatchTable(self.output / "quarantine", QUARANTINE_SCHEMA)
 
     def source(self) -> DataFrame:
@@ -159,21 +204,21 @@ class IndicatorsJob(MicroBatchJob):
             run_together(
                 self.spark,
                 partial(self.quarantine.append, of_kind(batch, REJECTED), batch_id),
-                *(partial(table.update, measures, batch_id) for table in self.tables.values()),
+                partial(self.daily_totals.update, measures, batch_id),
+                partial(self.hourly_failures.update, measures, batch_id),
+                partial(self.province_snapshots.update, measures, batch_id),
+                partial(self.hourly_paid_snapshots.update, measures, batch_id),
             )
 
     def overview(self) -> DataFrame:
         """All four indicators in one table, with the snapshots summed over their batches."""
-        stored = {indicator: table.read() for indicator, table in self.tables.items()}
         parts = {
-            "day": stored[DAILY_TOTALS],
-            "hour_province": stored[HOURLY_FAILURES],
-            "province": summed_province_snapshots(stored[PROVINCE_SNAPSHOTS]),
-            "hour": summed_paid_snapshots(stored[HOURLY_PAID_SNAPSHOTS]),
+            "day": self.daily_totals.read(),
+            "hour_province": self.hourly_failures.read(),
+            "province": self.province_snapshots.summed(),
+            "hour": self.hourly_paid_snapshots.summed(),
         }
-        labelled = (
-            part.withColumn("indicator", F.lit(indicator)) for indicator, part in parts.items()
-        )
+        labelled = (part.withColumn("indicator", F.lit(name)) for name, part in parts.items())
         stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
         return stacked.select(
             "indicator",
@@ -181,14 +226,3 @@ class IndicatorsJob(MicroBatchJob):
             F.coalesce("province", F.lit(ALL)).alias("province"),
             *("total", "success", "failed", "paid", "money", "time_ms"),
         )
-
-
-def summed_province_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The ranking of provinces over all the batches in a snapshot history."""
-    sums = [F.sum(name).alias(name) for name in ("total", "success")]
-    return indicators.rank_by_volume(snapshots.groupBy("province").agg(*sums))
-
-
-def summed_paid_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Paid orders and money per hour over all the batches in a snapshot history."""
-    return snapshots.groupBy("hour").agg(*(F.sum(name).alias(name) for name in ("paid", "money")))

@@ -16,7 +16,7 @@ from airtally.operators.provinces import with_province
 from airtally.session import cached
 from airtally.sinks.batch_table import BatchTable
 from airtally.sinks.keyed_table import KeyedTable, period_slices
-from airtally.sources.files import stream_log_files
+from airtally.sources.files import log_day_of, stream_log_files
 from airtally.sources.topics import Topic
 from airtally.streaming.job import MicroBatchJob, StreamSettings
 
@@ -26,8 +26,8 @@ _SUMS = ("total", "success", "money", "time_ms")
 class LateFileMergeJob(MicroBatchJob):
     """Merges each increment of new log files into totals per day and province.
 
-    A late line corrects the day on which its order started. ``increments`` records the files of
-    every increment, with their line counts.
+    Files are expected in folders named ``log_day=YYYY-MM-DD``. A late line corrects the day on
+    which its order started. ``increments`` records every increment's files and their line counts.
     """
 
     interval: ClassVar[str] = "5 minutes"
@@ -51,22 +51,22 @@ class LateFileMergeJob(MicroBatchJob):
 
     def source(self) -> DataFrame:
         events = parse_events(stream_log_files(self.spark, self._input_path))
-        return notice_measures(events, "source_file", "log_day", "kind", "province_code")
+        return notice_measures(events, "source_file", "kind", "province_code")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """One small aggregate serves both tables; lines that are no notices have a null day."""
         is_notice = F.col("kind") == NOTICE
-        per_file = batch.groupBy(
+        sums = batch.groupBy(
             "source_file",
-            "log_day",
             F.when(is_notice, period("minute", "day")).alias("day"),
             F.when(is_notice, F.col("province_code")).alias("province_code"),
         ).agg(*measure_sums())
-        with cached(per_file):
-            notices = with_province(per_file.where(F.isnotnull("day")), self._provinces)
-            self._totals.upsert(notices.withColumnRenamed("log_day", "last_log_day"), batch_id)
-            files = per_file.groupBy("source_file", "log_day").agg(F.sum("total").alias("lines"))
-            self.increments.append(files, batch_id)
+        log_day = log_day_of("source_file")
+        with cached(sums):
+            notices = with_province(sums.where(F.isnotnull("day")), self._provinces)
+            self._totals.upsert(notices.withColumn("last_log_day", log_day), batch_id)
+            files = sums.groupBy("source_file").agg(F.sum("total").alias("lines"))
+            self.increments.append(files.withColumn("log_day", log_day), batch_id)
 
     def read(self) -> DataFrame:
         """The totals of everything loaded so far."""
