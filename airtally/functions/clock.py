@@ -9,15 +9,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airtally.functions.numbers import quotient
+
 # How many leading characters of a yyyyMMddHHmmssSSS time name each period.
 PERIOD_WIDTHS = {"month": 6, "day": 8, "hour": 10, "minute": 12}
 
-MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_TIME_WIDTH = 17
+_STAMP_WIDTH = 17
 
 
 def period(column: str, grain: str) -> Column:
@@ -35,26 +37,27 @@ def is_clock_minute(minute: Column) -> Column:
     return minute.substr(9, 2).between("00", "23") & minute.substr(11, 2).between("00", "59")
 
 
-def leading_time(text: Column) -> Column:
-    """The yyyyMMddHHmmssSSS time that the text begins with, or null if it is no real time.
+def leading_stamp(text: Column) -> Column:
+    """The 17 ASCII digits that the text begins with as one number, or null if it has fewer."""
+    has_digits = text.rlike(f"^[0-9]{{{_STAMP_WIDTH}}}")
+    return F.when(has_digits, text.substr(1, _STAMP_WIDTH).cast("bigint"))
+
+
+def stamp_time(stamp: Column) -> Column:
+    """The time that the digits yyyyMMddHHmmssSSS stand for, or null if no such time exists.
 
-    Spark's patterns cannot parse a fraction that directly follows other digits, so the digits
-    are punctuated and cast, which is also about twice as fast as a pattern.
+    Spark's patterns cannot parse a fraction that directly follows other digits. Taking the
+    number apart needs no pattern and is several times as fast.
     """
-    punctuated = F.concat(
-        F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)),
-        F.lit(" "),
-        F.concat_ws(":", text.substr(9, 2), text.substr(11, 2), text.substr(13, 2)),
-        F.lit("."),
-        text.substr(15, 3),
-    )
-    has_digits = text.rlike(f"^(?!0000)[0-9]{{{_TIME_WIDTH}}}")
-    return F.when(has_digits, punctuated.try_cast("timestamp_ntz"))
+    year, *month_to_minute = (quotient(stamp, 10**places) for places in (13, 11, 9, 7, 5))
+    minute = F.try_make_timestamp_ntz(year, *(part % 100 for part in month_to_minute), F.lit(0))
+    milliseconds = stamp % 100_000
+    return F.when((year > 0) & (milliseconds < 60_000), minute + F.lit(MILLISECOND) * milliseconds)
 
 
 def period_start(label: Column) -> Column:
     """The first instant of a day, hour or minute label, or null if no such period exists."""
-    return leading_time(F.rpad(label, _TIME_WIDTH, "0"))
+    return stamp_time(F.rpad(label, _STAMP_WIDTH, "0").try_cast("bigint"))
 
 
 def period_label(time: Column, grain: str) -> Column:
@@ -73,7 +76,7 @@ def instant(value: datetime | None) -> Column:
 
 def steps_between(start: Column, end: Column, step: timedelta) -> Column:
     """The number of whole steps from start to end, negative if the end comes first."""
-    return F.call_function("div", end - start, F.lit(step))
+    return quotient(end - start, step)
 
 
 def slot_number(time: Column, length: timedelta) -> Column:

@@ -1,5 +1,7 @@
 """Amounts and rates."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def finite_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
+def quotient(dividend: Column, divisor: Column | int | timedelta) -> Column:
+    """Exact division of integers or of intervals, without the remainder."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def rounded_percent(part: Column, whole: Column, decimals: int) -> Column:
     """``100 * part / whole`` for two counts, rounded half up.
 
@@ -20,7 +27,7 @@ def rounded_percent(part: Column, whole: Column, decimals: int) -> Column:
     percent and must give 28.8, but ``23 / 80 * 100`` is 28.749999999999996.
     """
     scale = 10**decimals
-    return F.call_function("div", part * (200 * scale) + whole, whole * 2) / scale
+    return quotient(part * (200 * scale) + whole, whole * 2) / scale
 
 
 def magnitude_range(value: Column) -> Column:

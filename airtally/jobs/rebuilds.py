@@ -49,7 +49,7 @@ def rebuild_counters(notices: DataFrame, store: CounterStore) -> DataFrame:
 
     Returns what was done to each counter. The stream that feeds the store must be paused.
     """
-    rebuilt = counters(notice_measures(notices, "province"))
+    rebuilt = counters(indicators.hourly_province_totals(notice_measures(notices, "province")))
     repairs = checkpointed(counter_repairs(store.read(), rebuilt))
     store.overwrite(repairs.where(F.col("action") != "kept").select(*COUNTER_KEY, "amount"))
     return repairs

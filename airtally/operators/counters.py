@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import period
-from airtally.operators.indicators import sum_measures
 
 COUNTER_KEY = ("counter_key", "counter_field")
 
@@ -12,22 +11,18 @@ COUNTER_KEY = ("counter_key", "counter_field")
 DAY_FIELDS = {"total": "total", "money": "money", "success": "success", "time": "time_ms"}
 
 
-def counters(measures: DataFrame) -> DataFrame:
+def counters(hourly: DataFrame) -> DataFrame:
     """The ``DAY_FIELDS`` under each day and the failures per province under each hour.
 
-    Zeros are kept. Both kinds come from one aggregation, so the notices are read once.
+    ``hourly`` holds the measures with their hour and province. Zeros are kept.
     """
-    hourly = sum_measures(measures, period("minute", "hour"), "province")
     day = period("hour", "day")
     entries = F.array(
         *(_counter(day, F.lit(name), F.col(measure)) for name, measure in DAY_FIELDS.items()),
         _counter(F.col("hour"), F.col("province"), F.col("total") - F.col("success")),
     )
-    return (
-        hourly.select(F.inline(entries))
-        .groupBy(*COUNTER_KEY)
-        .agg(F.sum("amount").alias("amount"))
-    )
+    increments = hourly.select(F.inline(entries))
+    return increments.groupBy(*COUNTER_KEY).agg(F.sum("amount").alias("amount"))
 
 
 def counter_repairs(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.numbers import magnitude_range
+from airtally.functions.numbers import magnitude_range, quotient
 
 
 def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -53,7 +53,7 @@ def _percentile(value: str, percent: int) -> Column:
 
 
 def _percentile_rank(percent: int) -> Column:
-    return F.call_function("div", F.col("group_size") * percent + 99, F.lit(100))
+    return quotient(F.col("group_size") * percent + 99, 100)
 
 
 def _value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

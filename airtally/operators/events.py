@@ -4,7 +4,9 @@ A *request* asks for a top-up and a *notice* reports how it ended. Both name the
 ``requestId``, which begins with the order's start time. Values are never trimmed.
 """
 
-from functools import cache
+from functools import cache, reduce
+from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from airtally.functions.clock import (
     MILLISECOND,
     begins_with_period,
-    leading_time,
+    leading_stamp,
     period,
+    stamp_time,
     steps_between,
 )
 from airtally.functions.numbers import finite_number
@@ -42,6 +45,9 @@ OTHER = "other"
 NO_SERVICE = "none"
 REJECTED = "rejected"
 
+# A piece of each service's name that the lines of other services seldom hold.
+_TELLTALE_LETTERS = {NOTICE: "y", REQUEST: "dr"}
+
 _EVENT_COLUMNS = (
     "kind",
     "reason",
@@ -96,12 +102,12 @@ def of_kind(events: DataFrame, *kinds: str) -> DataFrame:
 
 def parse_notices(rows: DataFrame, text: str = "line") -> DataFrame:
     """The valid result notices among raw lines."""
-    return of_kind(parse_events(rows.where(_may_name(text, NOTICE_SERVICE)), text), NOTICE)
+    return of_kind(parse_events(rows.where(_may_be(NOTICE, text)), text), NOTICE)
 
 
 def parse_requests(rows: DataFrame, text: str = "line") -> DataFrame:
     """The valid top-up requests among raw lines."""
-    return of_kind(parse_events(rows.where(_may_name(text, REQUEST_SERVICE)), text), REQUEST)
+    return of_kind(parse_events(rows.where(_may_be(REQUEST, text)), text), REQUEST)
 
 
 def parse_order_events(rows: DataFrame, text: str = "line") -> DataFrame:
@@ -109,12 +115,26 @@ def parse_order_events(rows: DataFrame, text: str = "line") -> DataFrame:
     return of_kind(parse_events(rows, text), NOTICE, REQUEST)
 
 
-def _may_name(text: str, service: str) -> Column:
-    """A cheap test that spares other services' lines the JSON parse.
+def mark_notices(rows: DataFrame, text: str = "line") -> DataFrame:
+    """Every row, with ``is_notice`` telling whether its event columns are a valid notice's.
+
+    This is for jobs that must count all lines but need not know what the other ones are.
+    """
+    candidates = rows.withColumn("_candidate", F.when(_may_be(NOTICE, text), F.col(text)))
+    events = parse_events(candidates, "_candidate")
+    return events.withColumn("is_notice", F.col("kind") == NOTICE).drop(
+        "_candidate", "kind", "reason"
+    )
+
+
+def _may_be(kind: str, text: str) -> Column:
+    """A cheap test that spares most lines of other services the JSON parse.
 
-    It never drops a line of the service: the name is either spelled out or uses an escape.
+    It never drops a line of the service, whose name is spelled out or else uses an escape.
     """
-    return F.col(text).rlike(f"(?i){service}") | F.col(text).contains("\\u")
+    letters = _TELLTALE_LETTERS[kind]
+    spellings = ["".join(cases) for cases in product(*zip(letters, letters.upper(), strict=True))]
+    return reduce(or_, (F.col(text).contains(piece) for piece in (*spellings, "\\u")))
 
 
 @cache
@@ -128,12 +148,13 @@ def _validation_steps() -> list[dict[str, Column]]:
         "result": fields["bussinessRst"],
         "success": fields["bussinessRst"] == SUCCESS_RESULT,
         "fee": finite_number(fields["chargefee"]),
-        "started_at": F.when(is_notice, leading_time(fields["requestId"])),
-        "ended_at": F.when(is_notice, leading_time(fields["receiveNotifyTime"])),
+        "_start": F.when(is_notice, leading_stamp(fields["requestId"])),
+        "_end": F.when(is_notice, leading_stamp(fields["receiveNotifyTime"])),
     }
     return [
         {"_service": service_of(fields["serviceName"])},
         typed,
+        {"started_at": stamp_time(F.col("_start")), "ended_at": stamp_time(F.col("_end"))},
         {"reason": _reject_reason()},
         {"kind": F.when(F.isnull("reason"), F.col("_service")).otherwise(REJECTED)},
     ]
@@ -157,7 +178,7 @@ def _reject_reason() -> Column:
         .when(service == NO_SERVICE, "no_service")
         .when(service == OTHER, None)
         .when(F.isnull("result"), "no_result")
-        .when(~names_period, "bad_request_id")
+        .when(F.isnull("_start") & ~names_period, "bad_request_id")
         .when((service == REQUEST) | ~F.col("success"), None)
         .when(F.isnull("fee"), "bad_fee")
         .when(F.isnull("started_at") | F.isnull("ended_at"), "bad_time")

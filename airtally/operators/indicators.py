@@ -54,6 +54,11 @@ def minute_province_totals(measures: DataFrame) -> DataFrame:
     return sum_measures(measures, "minute", "province")
 
 
+def hourly_province_totals(measures: DataFrame) -> DataFrame:
+    """The measures per hour and province."""
+    return sum_measures(measures, period("minute", "hour"), "province")
+
+
 def daily_summary(measures: DataFrame) -> DataFrame:
     """Orders, money, successes and time spent per day on which the top-ups started."""
     totals = sum_measures(measures, period("minute", "day"))
@@ -62,8 +67,7 @@ def daily_summary(measures: DataFrame) -> DataFrame:
 
 def hourly_province_failures(measures: DataFrame) -> DataFrame:
     """Failed top-ups per hour and province; a group with only successes shows 0."""
-    totals = sum_measures(measures, period("minute", "hour"), "province")
-    return totals.select("hour", "province", _failed())
+    return hourly_province_totals(measures).select("hour", "province", _failed())
 
 
 def province_success(
@@ -125,7 +129,7 @@ def indicator_subtotals(measures: DataFrame) -> DataFrame:
     The eight groupings are expanded from hourly totals rather than from notices.
     """
     grains = ("hour", "day", "month")
-    hourly = sum_measures(measures, period("minute", "hour"), "province").select(
+    hourly = hourly_province_totals(measures).select(
         "*", period("hour", "day"), period("hour", "month")
     )
     by_time = [[grain] for grain in grains] + [[]]

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.folders import Folder
-from airtally.functions.clock import HOUR, instant, period_start, slot_number
+from airtally.functions.clock import HOUR, instant, period_start
+from airtally.operators.answers import answer_spans, unanswered
 from airtally.operators.events import NOTICE, REQUEST, of_kind, parse_notices, parse_order_events
 from airtally.operators.indicators import notice_measures
 from airtally.session import cached, run_together
@@ -30,25 +31,6 @@ _HOUR_SCHEMA = "hour string, total bigint, success bigint, money double"
 _MESSAGE_SCHEMA = "partition_id bigint, msg_offset bigint, request_id string, sent_at timestamp_ntz"
 
 
-class StreamClock:
-    """The time up to which all messages are taken to have arrived."""
-
-    def __init__(self, folder: Folder, disorder: timedelta) -> None:
-        self._disorder = disorder
-        self._table = KeyedTable(folder, "before timestamp_ntz, after timestamp_ntz", self._tick)
-
-    def advance(self, batch: DataFrame, batch_id: int) -> tuple[Column, Column]:
-        """The time before and after a batch; the same two again if the batch is repeated."""
-        self._table.upsert(batch, batch_id)
-        before, after = self._table.read().first()
-        return instant(before or datetime.min), instant(after or datetime.min)
-
-    def _tick(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        former = stored.select(F.col("after").alias("before"), "after")
-        readings = former.union(batch.select(instant(None), F.col("sent_at") - self._disorder))
-        return readings.agg(F.max("before").alias("before"), F.max("after").alias("after"))
-
-
 class ClosedHoursJob(MicroBatchJob):
     """Publishes each hour's totals once, ``grace`` after the hour ends, and then forgets it.
 
@@ -68,7 +50,8 @@ class ClosedHoursJob(MicroBatchJob):
         super().__init__(spark, settings)
         self._topic = topic
         self._closing = period_start(F.col("hour")) + (HOUR + grace)
-        self._clock = StreamClock(self.output / "clock", disorder)
+        self._disorder = disorder
+        self._clock = _carried(self.output / "clock", "closed_until timestamp_ntz")
         self.open = _carried(self.output / "open_hours", _HOUR_SCHEMA)
         self.closed = BatchTable(self.output / "closed_hours", _HOUR_SCHEMA)
         self.late = BatchTable(
@@ -84,15 +67,19 @@ class ClosedHoursJob(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            before, after = self._clock.advance(batch, batch_id)
+            clock = self._clock.read(before_batch=batch_id).first()
+            before = instant(clock.closed_until if clock else datetime.min)
+            after = F.greatest(before, _time_after(batch, self._disorder))
             is_late = self._closing <= F.greatest("sent_at", before)
             in_time = batch.where(~is_late).select("hour", "total", "success", "money")
             hours = adding("hour")(self.open.read(before_batch=batch_id), in_time)
+            new_clock = self.spark.range(1).select(after.alias("closed_until"))
             run_together(
                 self.spark,
                 partial(self.late.append, batch.where(is_late), batch_id),
                 partial(self.closed.append, hours.where(self._closing <= after), batch_id),
                 partial(self.open.upsert, hours.where(self._closing > after), batch_id),
+                partial(self._clock.upsert, new_clock, batch_id),
             )
 
     def read(self) -> DataFrame:
@@ -125,7 +112,7 @@ class OverdueRequestsJob(MicroBatchJob):
         super().__init__(spark, settings)
         self._topic = topic
         self._patience = patience
-        self._clock = StreamClock(self.output / "clock", disorder)
+        self._disorder = disorder
         self.overdue = BatchTable(self.output / "overdue_requests", _MESSAGE_SCHEMA)
         self.waiting = _carried(self.output / "waiting_requests", _MESSAGE_SCHEMA)
         self.answers = _carried(
@@ -142,14 +129,14 @@ class OverdueRequestsJob(MicroBatchJob):
         waiting, recent = (t.read(before_batch=batch_id) for t in (self.waiting, self.answers))
         requests = waiting.unionByName(of_kind(batch, REQUEST).drop("kind"))
         answers = recent.union(of_kind(batch, NOTICE).select("request_id", "sent_at", "sent_at"))
-        with cached(batch), cached(self._unanswered(requests, self._spans(answers))) as unanswered:
-            _, now = self._clock.advance(batch, batch_id)
-            expired = F.col("sent_at") + self._patience < now
-            still_useful = self._spans(answers.where(F.col("last_at") + self._patience >= now))
-            self.overdue.append(unanswered.where(expired), batch_id)
+        with cached(batch), cached(unanswered(requests, answers, self._patience)) as open_requests:
+            cutoff = _time_after(batch, self._disorder) - self._patience
+            expired = F.col("sent_at") < cutoff
+            still_useful = answer_spans(answers.where(F.col("last_at") >= cutoff), self._patience)
+            self.overdue.append(open_requests.where(expired), batch_id)
             run_together(
                 self.spark,
-                partial(self.waiting.upsert, unanswered.where(~expired), batch_id),
+                partial(self.waiting.upsert, open_requests.where(~expired), batch_id),
                 partial(self.answers.upsert, still_useful, batch_id),
             )
 
@@ -158,36 +145,11 @@ class OverdueRequestsJob(MicroBatchJob):
         overdue = self.overdue.read().drop("batch_id")
         return overdue.unionByName(self.waiting.read()) if stream_ended else overdue
 
-    def _slot(self, time: Column) -> Column:
-        return slot_number(time, 2 * self._patience)
-
-    def _spans(self, answers: DataFrame) -> DataFrame:
-        """Each order's first and last notice per slot, so that a resend loop leaves one row.
-
-        A slot is no longer than the time in which a request can be answered. If a span overlaps
-        that time, one of its two ends therefore lies within it, and nothing is lost.
-        """
-        return (
-            answers.groupBy("request_id", self._slot(F.col("first_at")))
-            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-            .select(*answers.columns)
-        )
 
-    def _unanswered(self, requests: DataFrame, answers: DataFrame) -> DataFrame:
-        """Joins on order and slot, which lets a request meet at most three spans."""
-        earliest, latest = F.col("first_at") - self._patience, F.col("last_at") + self._patience
-        reach = answers.select(
-            F.col("request_id").alias("answered_id"),
-            earliest.alias("earliest"),
-            latest.alias("latest"),
-            F.explode(F.sequence(self._slot(earliest), self._slot(latest))).alias("slot"),
-        )
-        answered = (
-            (F.col("request_id") == F.col("answered_id"))
-            & (self._slot(F.col("sent_at")) == F.col("slot"))
-            & F.col("sent_at").between(F.col("earliest"), F.col("latest"))
-        )
-        return requests.join(reach, answered, "left_anti")
+def _time_after(batch: DataFrame, disorder: timedelta) -> Column:
+    """The time up to which all messages are taken to have arrived, once this batch has."""
+    newest = batch.agg(F.max("sent_at")).first()[0]
+    return instant(newest - disorder if newest else datetime.min)
 
 
 def _carried(folder: Folder, schema: str) -> KeyedTable:

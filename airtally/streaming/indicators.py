@@ -19,7 +19,7 @@ from airtally.sinks.warehouse import Table, Warehouse
 from airtally.sources.files import load_provinces
 from airtally.sources.topics import Topic
 from airtally.streaming.job import MicroBatchJob, StreamSettings
-from airtally.streaming.raw import QUARANTINE_SCHEMA
+from airtally.streaming.raw import QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
 
 
 class LiveIndicator(ABC):
@@ -191,19 +191,20 @@ class IndicatorsJob(MicroBatchJob):
 
     def source(self) -> DataFrame:
         events = of_kind(parse_events(self._topic.stream(self.spark), "payload"), NOTICE, REJECTED)
-        bad_payload = F.when(F.col("kind") == REJECTED, F.col("payload")).alias("payload")
-        return notice_measures(
-            events, "kind", "province_code", "partition_id", "msg_offset", "reason", bad_payload
-        )
+        is_rejected = F.col("kind") == REJECTED
+        rejection = (F.when(is_rejected, F.col(name)).alias(name) for name in QUARANTINE_COLUMNS)
+        return notice_measures(events, "province_code", *rejection)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        per_code = sum_measures(of_kind(batch, NOTICE), "minute", "province_code")
-        with cached(batch), cached(with_province(per_code, self._provinces)) as measures:
-            # Fills both caches, so that the parallel writes do not race to compute them.
-            measures.count()
+        # Only a bad message has kept its position, so it passes through the sum as its own row.
+        sums = sum_measures(batch, "minute", "province_code", *QUARANTINE_COLUMNS)
+        with cached(with_province(sums, self._provinces)) as rows:
+            # Fills the cache, so that the parallel writes do not race to compute it.
+            rows.count()
+            measures, rejected = rows.where(F.isnull("reason")), rows.where(F.isnotnull("reason"))
             run_together(
                 self.spark,
-                partial(self.quarantine.append, of_kind(batch, REJECTED), batch_id),
+                partial(self.quarantine.append, rejected, batch_id),
                 partial(self.daily_totals.update, measures, batch_id),
                 partial(self.hourly_failures.update, measures, batch_id),
                 partial(self.province_snapshots.update, measures, batch_id),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import period
-from airtally.operators.events import NOTICE, parse_events
+from airtally.operators.events import mark_notices
 from airtally.operators.indicators import measure_sums, notice_measures
 from airtally.operators.provinces import with_province
 from airtally.session import cached
@@ -50,12 +50,12 @@ class LateFileMergeJob(MicroBatchJob):
         )
 
     def source(self) -> DataFrame:
-        events = parse_events(stream_log_files(self.spark, self._input_path))
-        return notice_measures(events, "source_file", "kind", "province_code")
+        lines = mark_notices(stream_log_files(self.spark, self._input_path))
+        return notice_measures(lines, "source_file", "is_notice", "province_code")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """One small aggregate serves both tables; lines that are no notices have a null day."""
-        is_notice = F.col("kind") == NOTICE
+        is_notice = F.col("is_notice")
         sums = batch.groupBy(
             "source_file",
             F.when(is_notice, period("minute", "day")).alias("day"),

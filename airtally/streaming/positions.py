@@ -7,13 +7,13 @@ for a successor that takes over the totals together with the positions they were
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.folders import Folder
 from airtally.operators.counters import counters
-from airtally.operators.events import NOTICE, of_kind, parse_events
-from airtally.operators.indicators import notice_measures
+from airtally.operators.events import mark_notices
+from airtally.operators.indicators import measure_sums, notice_measures
 from airtally.operators.lookups import as_lookup
 from airtally.operators.messages import unread_messages
 from airtally.operators.provinces import with_province
@@ -23,6 +23,8 @@ from airtally.sinks.keyed_table import KeyedTable, adding
 from airtally.sources.topics import Topic
 from airtally.streaming.job import MicroBatchJob, StreamSettings
 
+_HOUR_AND_CODE = ["hour", "province_code"]
+
 
 def positions_table(folder: Folder) -> KeyedTable:
     """The first unread offset of each partition. A position never moves backwards."""
@@ -62,15 +64,22 @@ class ResumeJob(MicroBatchJob):
 
     def source(self) -> DataFrame:
         unread = unread_messages(self._topic.stream(self.spark), self._start_positions)
-        events = parse_events(unread, "payload")
-        return notice_measures(events, "kind", "province_code", "partition_id", "msg_offset")
+        return notice_measures(
+            mark_notices(unread, "payload"),
+            "partition_id",
+            "msg_offset",
+            *(F.when(F.col("is_notice"), F.col(name)).alias(name) for name in _HOUR_AND_CODE),
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            measures = with_province(of_kind(batch, NOTICE), self._provinces)
-            self.counters.add(counters(measures), batch_id)
-            reached = batch.withColumn("next_offset", F.col("msg_offset") + 1)
-            self.positions.upsert(reached, batch_id)
+        """One pass sums the notices per hour and province code and finds each partition's end."""
+        groups = batch.groupingSets(
+            [_HOUR_AND_CODE, ["partition_id"]], *_HOUR_AND_CODE, "partition_id"
+        )
+        with cached(groups.agg(*measure_sums(), _next_offset())) as sums:
+            hourly = with_province(sums.where(F.isnotnull("hour")), self._provinces)
+            self.counters.add(counters(hourly), batch_id)
+            self.positions.upsert(sums.where(F.isnotnull("partition_id")), batch_id)
 
 
 class PartitionLedgerJob(MicroBatchJob):
@@ -98,18 +107,17 @@ class PartitionLedgerJob(MicroBatchJob):
         )
 
     def source(self) -> DataFrame:
-        events = parse_events(self._topic.stream(self.spark), "payload")
-        return events.select("partition_id", "msg_offset", "kind", "success", "fee")
+        messages = mark_notices(self._topic.stream(self.spark), "payload")
+        return messages.select("partition_id", "msg_offset", "is_notice", "success", "fee")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        is_notice = F.col("kind") == NOTICE
-        is_success = is_notice & F.col("success")
+        is_success = F.col("is_notice") & F.col("success")
         per_partition = batch.groupBy("partition_id").agg(
             F.count("*").alias("messages"),
-            F.count_if(is_notice).alias("notices"),
+            F.count_if("is_notice").alias("notices"),
             F.count_if(is_success).alias("success"),
             F.sum(F.when(is_success, F.col("fee")).otherwise(0.0)).alias("money"),
-            (F.max("msg_offset") + 1).alias("next_offset"),
+            _next_offset(),
         )
         with cached(per_partition):
             self.totals.upsert(per_partition.drop("next_offset"), batch_id)
@@ -145,3 +153,7 @@ class RecoveryDrill:
             if self._REASON not in str(failure):
                 raise
             job.catch_up()
+
+
+def _next_offset() -> Column:
+    return (F.max("msg_offset") + 1).alias("next_offset")

@@ -11,6 +11,7 @@ from airtally.sources.topics import MESSAGE_SCHEMA, Topic
 from airtally.streaming.job import StreamJob, StreamSettings
 
 QUARANTINE_SCHEMA = "partition_id bigint, msg_offset bigint, payload string, reason string"
+QUARANTINE_COLUMNS = ("partition_id", "msg_offset", "payload", "reason")
 
 
 class QuarantineJob(StreamJob):
@@ -23,7 +24,7 @@ class QuarantineJob(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         rejected = of_kind(parse_events(self._topic.stream(self.spark), "payload"), REJECTED)
-        rows = rejected.select("partition_id", "msg_offset", "payload", "reason")
+        rows = rejected.select(*QUARANTINE_COLUMNS)
         return rows.writeStream.format("parquet").option("path", self.path)
 
     def read(self) -> DataFrame:

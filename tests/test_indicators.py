@@ -81,7 +81,7 @@ def test_daily_failure_ranking(spark, provinces):
 
 
 def test_counters_hold_the_daily_summary_and_the_hourly_failures(measures):
-    assert rows_of(counters(measures)) == [
+    assert rows_of(counters(indicators.hourly_province_totals(measures))) == [
         ("20240412", "money", 6000.0),
         ("20240412", "success", 3.0),
         ("20240412", "time", 2_658_126.0),
