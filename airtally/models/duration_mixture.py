@@ -55,10 +55,8 @@ def fit_duration_mixture(notices: DataFrame) -> DataFrame:
         differing, total, mean = values.agg(F.count(x), F.sum(n), F.sum(n * x) / F.sum(n)).first()
         if differing < 2:
             return spark.createDataFrame([], _SCHEMA)
-        bins = values.groupBy(F.floor(x * _BINS_PER_UNIT)).agg(F.sum(n * x) / F.sum(n), F.sum(n))
-        _, bin_means, bin_counts = (column.to_numpy() for column in bins.toArrow())
         mixture = _fit_shares(values, (x > mean).cast("double"), mean)
-        rough_step = partial(_histogram_step, bin_means, bin_counts, mean)
+        rough_step = partial(_histogram_step, *_histogram(values), mean)
         mixture = _converge(mixture, rough_step, _ROUGH_TOLERANCE, _ROUGH_STEPS)
         exact_step = partial(_exact_step, values, mean)
         mixture = _converge(mixture, exact_step, _EXACT_TOLERANCE, _EXACT_STEPS)
@@ -66,6 +64,17 @@ def fit_duration_mixture(notices: DataFrame) -> DataFrame:
     return spark.createDataFrame([("fast", *fast, total), ("slow", *slow, total)], _SCHEMA)
 
 
+def _histogram(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Two weighted points per bin. They keep its mean and variance, so few exact steps remain."""
+    x, n = F.col("x"), F.col("count")
+    bins = values.groupBy(F.floor(x * _BINS_PER_UNIT)).agg(
+        F.sum(n), F.sum(n * x) / F.sum(n), F.sum(n * x * x) / F.sum(n)
+    )
+    _, counts, means, mean_squares = (column.to_numpy() for column in bins.toArrow())
+    spread = np.sqrt(np.maximum(mean_squares - means**2, 0))
+    return np.concatenate([means - spread, means + spread]), np.tile(counts / 2, 2)
+
+
 def _converge(
     mixture: Mixture, step: Callable[[Mixture], Mixture], tolerance: float, max_steps: int
 ) -> Mixture:

@@ -62,11 +62,16 @@ _EVENT_COLUMNS = (
 
 
 def service_of(service_name: Column) -> Column:
-    """Classify a service name, in any letter case, as notice, request, other or none."""
-    lowered = F.lower(service_name)
+    """Classify a service name, in any letter case, as notice, request, other or none.
+
+    The usual spellings are tried first. ``lower`` would cost every executor seconds to load
+    Unicode's case tables, which these ASCII names do not need.
+    """
     return (
-        F.when(lowered == NOTICE_SERVICE.lower(), NOTICE)
-        .when(lowered == REQUEST_SERVICE.lower(), REQUEST)
+        F.when(service_name == NOTICE_SERVICE, NOTICE)
+        .when(service_name == REQUEST_SERVICE, REQUEST)
+        .when(service_name.rlike(rf"(?i)^{NOTICE_SERVICE}\z"), NOTICE)
+        .when(service_name.rlike(rf"(?i)^{REQUEST_SERVICE}\z"), REQUEST)
         .when(service_name.isNull(), NO_SERVICE)
         .otherwise(OTHER)
     )

@@ -1,4 +1,4 @@
-"""The streaming jobs, each run over the whole stored topic in several batches with restarts."""
+"""The streaming jobs, each run over the whole stored topic."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from airtally.plans.indicators import (
     HOURLY_PAID_SUMS_SQL,
     SUCCESS_RATE_SQL,
 )
-from airtally.plans.replay import in_send_order, province_file, replay_topic
+from airtally.plans.replay import follow_topic, in_offset_order, province_file, replay_topic
 from airtally.sources.dataset import Dataset
 from airtally.streaming.deadlines import ClosedHoursJob, OverdueRequestsJob
 from airtally.streaming.deduplication import DeduplicatedSummaryJob
@@ -55,7 +55,7 @@ FROM stacked
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per day: orders, money, successes and time spent."""
-    return replay_topic(Dataset(spark, data_dir), SingleIndicatorJob, DailyTotals).indicator.read()
+    return follow_topic(Dataset(spark, data_dir), SingleIndicatorJob, DailyTotals).indicator.read()
 
 
 LIVE_DAILY_SUMMARY_SQL = f"{TOPIC_EVENTS_SQL} {DAILY_SUMS_SQL} FROM notices GROUP BY day"
@@ -64,7 +64,7 @@ LIVE_DAILY_SUMMARY_SQL = f"{TOPIC_EVENTS_SQL} {DAILY_SUMS_SQL} FROM notices GROU
 def stream_hourly_province_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of failed top-ups per hour and province."""
     data = Dataset(spark, data_dir)
-    return replay_topic(data, SingleIndicatorJob, HourlyFailures, data.provinces()).indicator.read()
+    return follow_topic(data, SingleIndicatorJob, HourlyFailures, data.provinces()).indicator.read()
 
 
 LIVE_HOURLY_FAILURES_SQL = TOPIC_EVENTS_SQL + HOURLY_FAILURE_COUNTS_SQL
@@ -98,7 +98,7 @@ def stream_resume_job(spark: SparkSession, data_dir: str, group: str = "group01"
     """The opening counters plus what a consumer group had not yet read."""
     data = Dataset(spark, data_dir)
     positions = data.table("saved_offsets").where(F.col("group_name") == group)
-    job = replay_topic(data, ResumeJob, data.provinces(), positions, data.table("opening_counters"))
+    job = follow_topic(data, ResumeJob, data.provinces(), positions, data.table("opening_counters"))
     return job.counters.read()
 
 
@@ -116,8 +116,10 @@ GROUP BY ALL
 
 def stream_crash_recovery(spark: SparkSession, data_dir: str, stop_in_batch: int = 1) -> DataFrame:
     """Each partition's totals and position after a stop between writing the two, and a restart."""
-    drill = RecoveryDrill(stop_in_batch)
-    job = replay_topic(Dataset(spark, data_dir), PartitionLedgerJob, drill.interrupt, run=drill.run)
+    data, drill = Dataset(spark, data_dir), RecoveryDrill(stop_in_batch)
+    job = replay_topic(
+        data, PartitionLedgerJob, drill.interrupt, order=in_offset_order, run=drill.run
+    )
     return job.read()
 
 
@@ -131,7 +133,7 @@ GROUP BY partition_id
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bad message with its position and the reason."""
-    return replay_topic(Dataset(spark, data_dir), QuarantineJob).read()
+    return follow_topic(Dataset(spark, data_dir), QuarantineJob).read()
 
 
 QUARANTINED_MESSAGES_SQL = f"""{TOPIC_EVENTS_SQL}
@@ -141,7 +143,7 @@ SELECT partition_id, msg_offset, payload, reason FROM events WHERE reason IS NOT
 
 def stream_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archive of the raw topic holds, per day and partition."""
-    archive = replay_topic(Dataset(spark, data_dir), ArchiveJob).read()
+    archive = follow_topic(Dataset(spark, data_dir), ArchiveJob).read()
     return message_volumes(archive, "sent_day", "partition_id")
 
 
@@ -157,7 +159,7 @@ FROM topup_topic GROUP BY ALL
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding 15-minute windows in which at least half of a province's top-ups failed."""
     data = Dataset(spark, data_dir)
-    return replay_topic(data, FailureAlertsJob, data.provinces()).read()
+    return follow_topic(data, FailureAlertsJob, data.provinces()).read()
 
 
 FAILURE_ALERTS_SQL = f"""{TOPIC_EVENTS_SQL},
@@ -174,7 +176,7 @@ FROM windowed GROUP BY province, window_start HAVING total >= 5 AND 2 * failed >
 def stream_daily_failure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's provinces ranked by failed requests, kept current batch by batch."""
     data = Dataset(spark, data_dir)
-    return replay_topic(data, FailureRankingJob, data.provinces()).read()
+    return follow_topic(data, FailureRankingJob, data.provinces()).read()
 
 
 LIVE_FAILURE_RANKING_SQL = TOPIC_EVENTS_SQL + FAILURE_RANKING_SQL
@@ -182,7 +184,7 @@ LIVE_FAILURE_RANKING_SQL = TOPIC_EVENTS_SQL + FAILURE_RANKING_SQL
 
 def stream_order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's newest result, whatever the order in which its notices arrive."""
-    return replay_topic(Dataset(spark, data_dir), OrderStatusJob).read()
+    return follow_topic(Dataset(spark, data_dir), OrderStatusJob).read()
 
 
 ORDER_STATUS_SQL = f"""{TOPIC_EVENTS_SQL}
@@ -196,7 +198,7 @@ QUALIFY row_number() OVER (
 
 def stream_deduplicated_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per day in which a resent message counts once."""
-    return replay_topic(Dataset(spark, data_dir), DeduplicatedSummaryJob).read()
+    return follow_topic(Dataset(spark, data_dir), DeduplicatedSummaryJob).read()
 
 
 DEDUPLICATED_SUMMARY_SQL = f"""{TOPIC_EVENTS_SQL} {DAILY_SUMS_SQL}
@@ -206,7 +208,7 @@ FROM (SELECT DISTINCT payload, day, ok, charged, duration_ms FROM notices) GROUP
 
 def stream_overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted requests that got no notice within 30 minutes."""
-    job = replay_topic(Dataset(spark, data_dir), OverdueRequestsJob, order=in_send_order)
+    job = replay_topic(Dataset(spark, data_dir), OverdueRequestsJob)
     return job.read(stream_ended=True)
 
 
@@ -220,7 +222,7 @@ WHERE ok
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals that are final two hours after the hour, with the notices that came later."""
-    return replay_topic(Dataset(spark, data_dir), ClosedHoursJob, order=in_send_order).read()
+    return replay_topic(Dataset(spark, data_dir), ClosedHoursJob).read()
 
 
 CLOSED_HOURS_SQL = f"""{TOPIC_EVENTS_SQL},

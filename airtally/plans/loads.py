@@ -10,6 +10,7 @@ from airtally.jobs.log_replay import replay_log
 from airtally.plans.events_sql import LOG_EVENTS_SQL
 from airtally.plans.replay import (
     Deliveries,
+    delivery_count,
     in_order_of,
     log_files,
     new_stream_settings,
@@ -63,7 +64,8 @@ SELECT request_id, day, province_code, province, result, ok AS success FROM requ
 def late_file_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per day and province, merged from several increments of whole log days."""
     data = Dataset(spark, data_dir)
-    lines = in_order_of(data.table("service_log").drop("gateway"), F.unix_date("log_day"))
+    count = delivery_count(data.location("service_log"))
+    lines = in_order_of(data.table("service_log").drop("gateway"), F.unix_date("log_day"), count)
     with temporary_folder(spark, "logs") as folder:
         increments = Deliveries(lines, folder, "text", "log_day")
         job = LateFileMergeJob(spark, increments.path, new_stream_settings(spark), data.provinces())

@@ -1,5 +1,6 @@
 """Hand a dataset's rows, unchanged, to the jobs that read text files or follow a topic."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import TypeVar
@@ -7,19 +8,19 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.folders import OwnFolder, temporary_folder, work_folder
+from airtally.folders import Folder, OwnFolder, temporary_folder, work_folder
 from airtally.functions.clock import MILLISECOND, slot_number
 from airtally.operators.lookups import as_lookup
 from airtally.sinks.warehouse import ParquetWarehouse
 from airtally.sources.dataset import Dataset
+from airtally.sources.files import ALL_FILES, batch_bytes
 from airtally.sources.topics import FolderTopic
 from airtally.streaming.job import StreamJob, StreamSettings
 
-# Stored rows reach a streaming job in this many parts, and the job restarts for each.
-DELIVERIES = 3
+MIN_DELIVERIES = 3
 
-# Small row groups let many tasks share one delivered file.
-_ROW_GROUP_BYTES = 1024 * 1024
+# Small row groups let many tasks share one delivered file, and payloads seldom repeat.
+_DELIVERY_OPTIONS = {"parquet.block.size": 1024 * 1024, "parquet.enable.dictionary": False}
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -57,54 +58,74 @@ class Deliveries:
         self._held, self._arrived = folder / "held", folder / "arrived"
         self._arrived.create()
         self.path = self._arrived.path
-        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer = rows.write.options(**_DELIVERY_OPTIONS)
         writer.save(self._held.path, file_format, partitionBy=["delivery", *layout])
 
     def __iter__(self) -> Iterator[OwnFolder]:
-        for number in range(DELIVERIES):
-            delivery = self._held / f"delivery={number}"
-            delivery.create()
+        held = self._held.children("delivery=")
+        for delivery in sorted(held, key=lambda folder: int(folder.name.partition("=")[2])):
             yield delivery.move_to(self._arrived / delivery.name)
 
 
-def in_order_of(rows: DataFrame, value: Column) -> DataFrame:
-    """Number the deliveries so that each covers an equal, consecutive span of an integer."""
+def delivery_count(table: Folder) -> int:
+    """Enough deliveries for each to be a batch of a manageable size."""
+    return max(MIN_DELIVERIES, math.ceil(table.size() / batch_bytes(table.spark)))
+
+
+def in_order_of(rows: DataFrame, value: Column, count: int) -> DataFrame:
+    """Number ``count`` deliveries so that each covers an equal, consecutive span of an integer."""
     low, high = rows.agg(F.min(value), F.max(value)).first()
-    return rows.withColumn("delivery", _span_number(value, F.lit(low), F.lit(high)))
+    return rows.withColumn("delivery", _span_number(value, F.lit(low), F.lit(high), count))
 
 
-def in_send_order(messages: DataFrame) -> DataFrame:
+def in_send_order(messages: DataFrame, count: int) -> DataFrame:
     """Number the deliveries by send time across all partitions."""
-    return in_order_of(messages, slot_number(F.col("sent_at"), MILLISECOND))
+    return in_order_of(messages, slot_number(F.col("sent_at"), MILLISECOND), count)
 
 
-def in_offset_order(messages: DataFrame) -> DataFrame:
+def in_offset_order(messages: DataFrame, count: int) -> DataFrame:
     """Number the deliveries as a broker serves a topic: every partition by its offsets."""
     bounds = messages.groupBy("partition_id").agg(
         F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")
     )
-    delivery = _span_number(F.col("msg_offset"), F.col("low"), F.col("high"))
+    delivery = _span_number(F.col("msg_offset"), F.col("low"), F.col("high"), count)
     bounded = messages.join(as_lookup(bounds), "partition_id")
     return bounded.select(*messages.columns, delivery.alias("delivery"))
 
 
+def follow_topic(data: Dataset, job_class: Callable[..., Job], *job_arguments: object) -> Job:
+    """Let a streaming job catch up on the stored topic, and return the job for reading.
+
+    Nothing is copied. Batches are whole files in no particular order, so a topic stored as one
+    file is one batch. That suits the jobs whose tables do not depend on the batch borders.
+    """
+    job = job_class(data.spark, data.topic(), new_stream_settings(data.spark), *job_arguments)
+    job.catch_up()
+    return job
+
+
 def replay_topic(
     data: Dataset,
     job_class: Callable[..., Job],
     *job_arguments: object,
-    order: Callable[[DataFrame], DataFrame] = in_offset_order,
+    order: Callable[[DataFrame, int], DataFrame] = in_send_order,
     run: Callable[[Job], None] = StreamJob.catch_up,
 ) -> Job:
-    """Play the whole stored topic through a streaming job, and return the job for reading."""
+    """Like :func:`follow_topic`, but in several ordered batches, with a restart before each.
+
+    This takes a copy of the topic. It is for the jobs that keep a history of their batches or
+    that tell the time by the messages.
+    """
+    messages = order(data.table("topup_topic"), delivery_count(data.location("topup_topic")))
     with temporary_folder(data.spark, "topic") as folder:
-        deliveries = Deliveries(order(data.table("topup_topic")), folder, "parquet")
-        topic, settings = FolderTopic(deliveries.path), new_stream_settings(data.spark)
-        job = job_class(data.spark, topic, settings, *job_arguments)
+        deliveries = Deliveries(messages, folder, "parquet")
+        topic = FolderTopic(deliveries.path, files_per_batch=ALL_FILES)
+        job = job_class(data.spark, topic, new_stream_settings(data.spark), *job_arguments)
         for _ in deliveries:
             run(job)
     return job
 
 
-def _span_number(value: Column, low: Column, high: Column) -> Column:
+def _span_number(value: Column, low: Column, high: Column, count: int) -> Column:
     span = high.cast("double") - low + 1
-    return F.least(F.floor((value.cast("double") - low) / span * DELIVERIES), F.lit(DELIVERIES - 1))
+    return F.least(F.floor((value.cast("double") - low) / span * count), F.lit(count - 1))

@@ -7,8 +7,15 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_DEFAULTS = {
+_STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # A batch with several outputs generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column expression was written costs several JVM calls apiece.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets adaptive execution shrink the small aggregates that a micro-batch caches.
@@ -22,8 +29,17 @@ def build_session(
     app_name: str = "airtally", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session tuned for these jobs. Any other session gives the same results."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_DEFAULTS | dict(conf or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_sql_defaults(spark)
+    return spark
+
+
+def apply_sql_defaults(spark: SparkSession) -> None:
+    """Give a session the SQL settings that suit these jobs, except where it has its own."""
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 @contextmanager

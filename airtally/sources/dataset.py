@@ -4,9 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.folders import Folder
 from airtally.operators.events import parse_notices, parse_order_events
 from airtally.operators.provinces import province_lookup, with_province
-from airtally.sources.topics import MESSAGE_SCHEMA
+from airtally.session import apply_sql_defaults
+from airtally.sources.topics import MESSAGE_SCHEMA, FolderTopic
 
 TABLE_SCHEMAS = {
     "service_log": "gateway string, log_day date, line string",
@@ -24,9 +26,21 @@ class Dataset:
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        apply_sql_defaults(self.spark)
+
     def table(self, name: str) -> DataFrame:
         """One of the tables, as stored."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.location(name).path)
+
+    def location(self, name: str) -> Folder:
+        """Where a table is stored."""
+        return Folder(self.spark, self.path) / f"{name}.parquet"
+
+    def topic(self) -> FolderTopic:
+        """The stored topic as a source for streaming jobs, read where it lies."""
+        # A stream refuses the path of a single file, but not a pattern that matches only it.
+        return FolderTopic(f"{self.path}/{{topup_topic.parquet}}")
 
     def provinces(self) -> DataFrame:
         """The province lookup."""

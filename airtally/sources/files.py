@@ -9,6 +9,11 @@ from airtally.operators.provinces import province_lookup
 # By default a file stream skips files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
+# As ``files_per_batch``, this puts all files that have arrived into one batch.
+ALL_FILES = 2**31 - 1
+
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of the UTF-8 files at or below a path, with its ``source_file``."""
@@ -45,10 +50,20 @@ def load_provinces(spark: SparkSession, path: str) -> DataFrame:
     return province_lookup(read_province_file(spark, path))
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A stream reader that takes every new file, however old its timestamp."""
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader that takes every new file, however old its timestamp.
+
+    A backlog is worked off in batches of ``files_per_batch``, or else of :func:`batch_bytes`.
+    """
     reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """Enough input to keep every core busy, and no more than a restart can afford to repeat."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def _log_lines(text: DataFrame) -> DataFrame:

@@ -27,7 +27,9 @@ from airtally.streaming.job import MicroBatchJob, StreamSettings
 # How far behind the newest message another one may arrive before a deadline overtakes it.
 DEFAULT_DISORDER = timedelta(minutes=5)
 
+_HOUR_SUMS = ("total", "success", "money")
 _HOUR_SCHEMA = "hour string, total bigint, success bigint, money double"
+_MESSAGE_IDS = ("partition_id", "msg_offset", "request_id")
 _MESSAGE_SCHEMA = "partition_id bigint, msg_offset bigint, request_id string, sent_at timestamp_ntz"
 
 
@@ -62,21 +64,20 @@ class ClosedHoursJob(MicroBatchJob):
     def source(self) -> DataFrame:
         notices = parse_notices(self._topic.stream(self.spark), "payload")
         timed = notices.where(F.isnotnull("started_at"))
-        message = ("partition_id", "msg_offset", "request_id", "sent_at")
-        return notice_measures(timed, *message, "hour").drop("minute", "paid", "time_ms")
+        return notice_measures(timed, *_MESSAGE_IDS, "sent_at", "hour").drop("minute", "time_ms")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            clock = self._clock.read(before_batch=batch_id).first()
-            before = instant(clock.closed_until if clock else datetime.min)
-            after = F.greatest(before, _time_after(batch, self._disorder))
-            is_late = self._closing <= F.greatest("sent_at", before)
-            in_time = batch.where(~is_late).select("hour", "total", "success", "money")
+        clock = self._clock.read(before_batch=batch_id).first()
+        before = instant(clock.closed_until if clock else datetime.min)
+        with cached(self._sum_in_time(batch, before)) as sums:
+            after = F.greatest(before, _time_after(sums, self._disorder))
+            is_late = F.isnotnull("msg_offset")
+            in_time = sums.where(~is_late).select("hour", *_HOUR_SUMS)
             hours = adding("hour")(self.open.read(before_batch=batch_id), in_time)
-            new_clock = self.spark.range(1).select(after.alias("closed_until"))
+            new_clock = self.spark.range(1, numPartitions=1).select(after.alias("closed_until"))
             run_together(
                 self.spark,
-                partial(self.late.append, batch.where(is_late), batch_id),
+                partial(self.late.append, sums.where(is_late), batch_id),
                 partial(self.closed.append, hours.where(self._closing <= after), batch_id),
                 partial(self.open.upsert, hours.where(self._closing > after), batch_id),
                 partial(self._clock.upsert, new_clock, batch_id),
@@ -86,9 +87,19 @@ class ClosedHoursJob(MicroBatchJob):
         """Every hour's totals, final or still open, and its number of late notices."""
         hours = self.closed.read().drop("batch_id").unionByName(self.open.read())
         late = self.late.read().select("hour", F.lit(1).alias("late"))
-        sums = [F.zeroifnull(F.sum(c)).alias(c) for c in ("total", "success", "money", "late")]
+        sums = [F.zeroifnull(F.sum(c)).alias(c) for c in (*_HOUR_SUMS, "late")]
         return hours.unionByName(late, allowMissingColumns=True).groupBy("hour").agg(*sums)
 
+    def _sum_in_time(self, batch: DataFrame, closed_until: Column) -> DataFrame:
+        """The sums per hour. Only a late notice keeps its position, and so a row of its own."""
+        is_late = self._closing <= F.greatest("sent_at", closed_until)
+        identity = (F.when(F.col("is_late"), F.col(c)).alias(c) for c in _MESSAGE_IDS)
+        return (
+            batch.withColumn("is_late", is_late)
+            .groupBy("hour", *identity)
+            .agg(*(F.sum(c).alias(c) for c in _HOUR_SUMS), F.max("sent_at").alias("sent_at"))
+        )
+
 
 class OverdueRequestsJob(MicroBatchJob):
     """Reports each accepted request with no notice sent within ``patience`` before or after it.
@@ -123,7 +134,7 @@ class OverdueRequestsJob(MicroBatchJob):
     def source(self) -> DataFrame:
         events = parse_order_events(self._topic.stream(self.spark), "payload")
         relevant = events.where((F.col("kind") == NOTICE) | F.col("success"))
-        return relevant.select("kind", "partition_id", "msg_offset", "request_id", "sent_at")
+        return relevant.select("kind", *_MESSAGE_IDS, "sent_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         waiting, recent = (t.read(before_batch=batch_id) for t in (self.waiting, self.answers))

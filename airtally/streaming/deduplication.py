@@ -25,6 +25,8 @@ class DeduplicatedSummaryJob(StatefulJob):
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the stored keys would cost a further lookup for every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
 
     def __init__(self, spark: SparkSession, topic: Topic, settings: StreamSettings) -> None:

@@ -1,5 +1,8 @@
 """Live views of failures: the day's ranking of provinces, and alerts on sliding windows."""
 
+from collections.abc import Mapping
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +56,9 @@ class FailureAlertsJob(StatefulJob):
     changes replaces its alert, or withdraws it if it no longer qualifies.
     """
 
+    # Every batch commits every state partition, and so little state needs only a few.
+    conf: ClassVar[Mapping[str, str]] = {"spark.sql.shuffle.partitions": "8"}
+
     def __init__(
         self,
         spark: SparkSession,
