@@ -6,84 +6,79 @@ out of the process list.
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.folders import Folder
-from airtally.jobs.event_tables import load_notices, load_requests
+from airtally.jobs.event_tables import load_notices, load_province_table, load_requests
 from airtally.jobs.failure_report import report_day, run_failure_report
-from airtally.jobs.log_replay import replay_log
+from airtally.jobs.log_replay import replay_log, resend_lost_lines
+from airtally.jobs.rebuilds import rebuild_counters, write_minute_totals
+from airtally.jobs.tables import FAILURE_REPORT
+from airtally.operators.events import parse_notices
+from airtally.operators.provinces import with_province
 from airtally.plans.catalog import PLANS
 from airtally.session import build_session
+from airtally.sinks.counter_store import CounterStore
 from airtally.sinks.jdbc import JdbcWarehouse
-from airtally.sinks.keyed_table import superseded_folders
+from airtally.sinks.keyed_table import current_rows, superseded_folders
+from airtally.sinks.redis_hashes import RedisHashes
 from airtally.sinks.warehouse import ParquetWarehouse
-from airtally.sources.files import load_provinces
+from airtally.sources.files import load_provinces, read_log_files
 from airtally.sources.topics import FolderTopic, KafkaTopic, Topic
 from airtally.streaming.deadlines import ClosedHoursJob, OverdueRequestsJob
 from airtally.streaming.deduplication import DeduplicatedSummaryJob
 from airtally.streaming.failures import FailureAlertsJob, FailureRankingJob
-from airtally.streaming.indicators import IndicatorsJob
+from airtally.streaming.indicators import IndicatorsJob, Mirrors
 from airtally.streaming.job import StreamJob, StreamSettings
 from airtally.streaming.log_files import LateFileMergeJob, LogShippingJob
 from airtally.streaming.order_status import OrderStatusJob
 from airtally.streaming.positions import PartitionLedgerJob, ResumeJob
 from airtally.streaming.raw import ArchiveJob, QuarantineJob
 
-Command = Callable[[SparkSession, Namespace], None]
+Action = Callable[[SparkSession, Namespace], StreamJob | None]
 Options = Callable[[ArgumentParser], None]
 
-_TOPIC_JOBS = {
-    "archive": ArchiveJob,
-    "quarantine": QuarantineJob,
-    "ledger": PartitionLedgerJob,
-    "order-status": OrderStatusJob,
-    "deduplicated-summary": DeduplicatedSummaryJob,
-    "overdue-requests": OverdueRequestsJob,
-    "closed-hours": ClosedHoursJob,
-}
-_PROVINCE_JOBS = {"failure-ranking": FailureRankingJob, "failure-alerts": FailureAlertsJob}
-_LOADS = {"load-notices": load_notices, "load-requests": load_requests}
+_SHOWN_ROWS = 50
+
+_COMMANDS: dict[str, tuple[Action, Sequence[Options]]] = {}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Check the arguments, then start Spark and run the command."""
     args = build_parser().parse_args(argv)
-    args.run(build_session(f"airtally {args.command}"), args)
+    job = args.action(build_session(f"airtally {args.command}"), args)
+    if job is None:
+        return
+    if args.once:
+        job.catch_up()
+    else:
+        job.start().awaitTermination()
 
 
 def build_parser() -> ArgumentParser:
-    """The parser for all commands. Each takes its help text from the job that it runs."""
+    """The parser for all commands."""
     parser = ArgumentParser("airtally", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-
-    def add(name: str, described_by: object, run: Command, *options: Options) -> None:
-        summary = described_by.__doc__.splitlines()[0].replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(run=run)
+    for name, (action, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
         for add_options in options:
             add_options(command)
-
-    batch, live = (_input, _provinces, _output), (_topic, _output, _stream)
-    add("indicators", IndicatorsJob, _run_indicators, *live, _provinces, _database)
-    add("failure-report", run_failure_report, _run_failure_report, *batch, _day, _database)
-    add("replay", replay_log, _run_replay, _input, _topic)
-    add("ship", LogShippingJob, _run_shipping, _input, *live)
-    add("merge-files", LateFileMergeJob, _run_file_merge, *batch, _stream)
-    add("resume", ResumeJob, _run_resume, *live, _provinces, _takeover)
-    for name, load in _LOADS.items():
-        add(name, load, partial(_run_load, load), *batch)
-    for name, job_class in _PROVINCE_JOBS.items():
-        add(name, job_class, partial(_run_topic_job, job_class), *live, _provinces)
-    for name, job_class in _TOPIC_JOBS.items():
-        add(name, job_class, partial(_run_topic_job, job_class), *live)
-    add("superseded", _list_superseded, _list_superseded, _table)
-    add("query", _run_query, _run_query, _query)
     return parser
 
 
+def _command(name: str, *options: Options) -> Callable[[Action], Action]:
+    """Register an action, with its docstring as help. If it returns a stream, that is run."""
+
+    def register(action: Action) -> Action:
+        _COMMANDS[name] = (action, options)
+        return action
+
+    return register
+
+
 def _input(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="JSON-lines log file or folder")
 
@@ -98,18 +93,19 @@ def _output(parser: ArgumentParser) -> None:
 
 def _day(parser: ArgumentParser) -> None:
     parser.add_argument("--day", required=True, type=report_day, help="as yyyyMMdd")
-    parser.add_argument("--top", type=int, help="keep this many provinces (default: all)")
+    parser.add_argument("--top", type=_positive, help="keep this many provinces (default: all)")
 
 
 def _topic(parser: ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--topic-folder", help="folder that stands in for the topic")
     where.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
-    parser.add_argument("--kafka-partitions", type=int, help="the topic's partition count")
+    parser.add_argument("--kafka-partitions", type=_positive, help="the topic's partition count")
     _add_settings(parser, "--kafka-option", "option of Spark's Kafka connector")
 
 
 def _stream(parser: ArgumentParser) -> None:
+    _output(parser)
     parser.add_argument("--checkpoint", help="folder for the read position (default: in output)")
     parser.add_argument("--interval", help="time between batches, such as '5 seconds'")
     parser.add_argument("--once", action="store_true", help="catch up, then stop")
@@ -120,6 +116,14 @@ def _database(parser: ArgumentParser) -> None:
     _add_settings(parser, "--jdbc-option", "connection property, such as user or password")
 
 
+def _redis(parser: ArgumentParser) -> None:
+    parser.add_argument("--redis-url", help="Redis server that receives the running totals")
+
+
+def _pace(parser: ArgumentParser) -> None:
+    parser.add_argument("--files-per-batch", type=_positive, default=1, help="default: 1")
+
+
 def _takeover(parser: ArgumentParser) -> None:
     parser.add_argument("--offsets", required=True, help="Parquet table of saved offsets")
     parser.add_argument("--group", required=True, help="consumer group to take over from")
@@ -130,87 +134,199 @@ def _table(parser: ArgumentParser) -> None:
     parser.add_argument("table", help="folder of a table that a streaming job upserts into")
 
 
-def _query(parser: ArgumentParser) -> None:
+def _plan(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=sorted(PLANS), metavar="name", help="one of %(choices)s")
     parser.add_argument("--data", required=True, help="folder of the Parquet tables")
     parser.add_argument("--output", help="new folder for the result (default: show its top)")
 
 
 def _add_settings(parser: ArgumentParser, flag: str, meaning: str) -> None:
-    def setting(text: str) -> tuple[str, str]:
-        key, equals, value = text.partition("=")
-        if not equals:
-            raise ArgumentTypeError("expected KEY=VALUE")
-        return key, value
-
     parser.add_argument(
-        flag, type=setting, action="append", default=[], metavar="KEY=VALUE", help=meaning
+        flag, type=_setting, action="append", default=[], metavar="KEY=VALUE", help=meaning
     )
 
 
-def _run_failure_report(spark: SparkSession, args: Namespace) -> None:
-    warehouse, database = ParquetWarehouse(spark, args.output), _database_of(spark, args)
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise ArgumentTypeError("expected a positive whole number")
+    return int(text)
+
+
+@_command("indicators", _topic, _provinces, _stream, _database, _redis)
+def _indicators(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Keep the four live indicators and quarantine bad messages."""
+    mirrors = Mirrors(_database_of(spark, args), _hashes_of(args))
+    return IndicatorsJob(spark, _topic_of(args), _settings_of(args), args.provinces, mirrors)
+
+
+@_command("failure-report", _input, _day, _provinces, _output, _database)
+def _failure_report(spark: SparkSession, args: Namespace) -> None:
+    """Add one day's ranking of provinces to the failure report."""
+    warehouse = ParquetWarehouse(spark, args.output)
+    reports = _database_of(spark, args) or warehouse
     run_failure_report(
-        spark, args.input, args.day, args.provinces, warehouse, reports=database, n=args.top
+        spark, args.input, args.day, args.provinces, warehouse, reports=reports, n=args.top
     )
+    ranking = reports.read(FAILURE_REPORT).where(F.col("day") == args.day)
+    ranking.orderBy("position").show(_SHOWN_ROWS)
+
 
+@_command("replay", _input, _topic)
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish every line of some log files to the topic."""
+    replay_log(spark, args.input, _topic_of(args))
 
-def _run_load(load: Callable[..., None], spark: SparkSession, args: Namespace) -> None:
-    load(spark, args.input, args.provinces, ParquetWarehouse(spark, args.output))
 
+@_command("resend", _input, _topic)
+def _resend(spark: SparkSession, args: Namespace) -> None:
+    """Publish only those lines of some log files that the topic lacks."""
+    resend_lost_lines(spark, args.input, _topic_of(args))
 
-def _run_replay(spark: SparkSession, args: Namespace) -> None:
-    replay_log(spark, args.input, _topic_of(args))
 
+@_command("ship", _input, _topic, _stream, _pace)
+def _ship(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Publish log files to the topic as they arrive, at a steady pace."""
+    settings, topic = _settings_of(args), _topic_of(args)
+    return LogShippingJob(spark, args.input, settings, topic, args.files_per_batch)
 
-def _run_shipping(spark: SparkSession, args: Namespace) -> None:
-    _follow(LogShippingJob(spark, args.input, _settings_of(args), _topic_of(args)), args)
 
+@_command("load-provinces", _provinces, _output)
+def _load_provinces(spark: SparkSession, args: Namespace) -> None:
+    """Load the province file into a table with one name per code."""
+    load_province_table(spark, args.provinces, ParquetWarehouse(spark, args.output))
 
-def _run_file_merge(spark: SparkSession, args: Namespace) -> None:
+
+@_command("load-notices", _input, _provinces, _output)
+def _load_notices(spark: SparkSession, args: Namespace) -> None:
+    """Load the notices of some log files into a typed table."""
+    load_notices(spark, args.input, args.provinces, ParquetWarehouse(spark, args.output))
+
+
+@_command("load-requests", _input, _provinces, _output)
+def _load_requests(spark: SparkSession, args: Namespace) -> None:
+    """Load the requests of some log files into a typed table."""
+    load_requests(spark, args.input, args.provinces, ParquetWarehouse(spark, args.output))
+
+
+@_command("merge-files", _input, _provinces, _stream)
+def _merge_files(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Merge new log files into totals per day and province."""
     provinces = load_provinces(spark, args.provinces)
-    _follow(LateFileMergeJob(spark, args.input, _settings_of(args), provinces), args)
+    return LateFileMergeJob(spark, args.input, _settings_of(args), provinces)
 
 
-def _run_indicators(spark: SparkSession, args: Namespace) -> None:
-    database = _database_of(spark, args)
-    job = IndicatorsJob(spark, _topic_of(args), _settings_of(args), args.provinces, database)
-    _follow(job, args)
+@_command("rebuild-minutes", _input, _provinces, _output)
+def _rebuild_minutes(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the totals per minute and province for the days in some log files."""
+    write_minute_totals(_notices_of(spark, args), ParquetWarehouse(spark, args.output))
 
 
-def _run_resume(spark: SparkSession, args: Namespace) -> None:
+@_command("resume", _topic, _provinces, _takeover, _stream, _redis)
+def _resume(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Take over a consumer group's counters and add what it had not read."""
     provinces = load_provinces(spark, args.provinces)
     positions = spark.read.parquet(args.offsets).where(F.col("group_name") == args.group)
-    counters = spark.read.parquet(args.counters)
-    job = ResumeJob(spark, _topic_of(args), _settings_of(args), provinces, positions, counters)
-    _follow(job, args)
+    takeover = (positions, spark.read.parquet(args.counters), _hashes_of(args))
+    return ResumeJob(spark, _topic_of(args), _settings_of(args), provinces, *takeover)
 
 
-def _run_topic_job(job_class: type[StreamJob], spark: SparkSession, args: Namespace) -> None:
-    lookups = [load_provinces(spark, args.provinces)] if "provinces" in args else []
-    _follow(job_class(spark, _topic_of(args), _settings_of(args), *lookups), args)
+@_command("rebuild-counters", _input, _provinces, _output, _redis)
+def _rebuild_counters(spark: SparkSession, args: Namespace) -> None:
+    """Overwrite the counters of a paused resume job with totals from some log files."""
+    store = CounterStore(Folder(spark, args.output) / "counters", _hashes_of(args))
+    rebuild_counters(_notices_of(spark, args), store).groupBy("action").count().show()
 
 
-def _run_query(spark: SparkSession, args: Namespace) -> None:
-    """Run one report or job over a folder of exported Parquet tables."""
-    result = PLANS[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+@_command("failure-ranking", _topic, _provinces, _stream)
+def _failure_ranking(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Keep the failure report current during the day."""
+    provinces = load_provinces(spark, args.provinces)
+    return FailureRankingJob(spark, _topic_of(args), _settings_of(args), provinces)
+
+
+@_command("failure-alerts", _topic, _provinces, _stream)
+def _failure_alerts(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Keep alerts for provinces in which half of 15 minutes' top-ups fail."""
+    provinces = load_provinces(spark, args.provinces)
+    return FailureAlertsJob(spark, _topic_of(args), _settings_of(args), provinces)
+
+
+@_command("order-status", _topic, _stream)
+def _order_status(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Keep each order's newest result."""
+    return OrderStatusJob(spark, _topic_of(args), _settings_of(args))
+
+
+@_command("deduplicated-summary", _topic, _stream)
+def _deduplicated_summary(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Keep daily totals in which a resent message counts once."""
+    return DeduplicatedSummaryJob(spark, _topic_of(args), _settings_of(args))
+
+
+@_command("overdue-requests", _topic, _stream)
+def _overdue_requests(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Report accepted requests that get no notice within 30 minutes."""
+    return OverdueRequestsJob(spark, _topic_of(args), _settings_of(args))
+
+
+@_command("closed-hours", _topic, _stream)
+def _closed_hours(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Publish each hour's final totals two hours after it ends."""
+    return ClosedHoursJob(spark, _topic_of(args), _settings_of(args))
+
+
+@_command("ledger", _topic, _stream)
+def _ledger(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Account for every message of every partition."""
+    return PartitionLedgerJob(spark, _topic_of(args), _settings_of(args))
+
 
+@_command("quarantine", _topic, _stream)
+def _quarantine(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Set every bad message aside with its position and the reason."""
+    return QuarantineJob(spark, _topic_of(args), _settings_of(args))
 
-def _list_superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the old versions of a keyed table that are safe to delete."""
+
+@_command("archive", _topic, _stream)
+def _archive(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Keep every message in a folder per day."""
+    return ArchiveJob(spark, _topic_of(args), _settings_of(args))
+
+
+@_command("show", _table)
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Show the current rows of a table of running totals, highest keys first."""
+    rows = current_rows(Folder(spark, args.table))
+    rows.orderBy(rows.columns, ascending=False).show(_SHOWN_ROWS, truncate=False)
+
+
+@_command("superseded", _table)
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the old versions of such a table that are safe to delete."""
     for folder in superseded_folders(Folder(spark, args.table)):
         print(folder.path)
 
 
-def _follow(job: StreamJob, args: Namespace) -> None:
-    if args.once:
-        job.catch_up()
+@_command("query", _plan)
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run one report or job over a folder of exported Parquet tables."""
+    result = PLANS[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
     else:
-        job.start().awaitTermination()
+        result.show(_SHOWN_ROWS, truncate=60)
+
+
+def _notices_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    notices = parse_notices(read_log_files(spark, args.input))
+    return with_province(notices, load_provinces(spark, args.provinces))
 
 
 def _settings_of(args: Namespace) -> StreamSettings:
@@ -225,3 +341,7 @@ def _topic_of(args: Namespace) -> Topic:
 
 def _database_of(spark: SparkSession, args: Namespace) -> JdbcWarehouse | None:
     return JdbcWarehouse(spark, args.jdbc_url, dict(args.jdbc_option)) if args.jdbc_url else None
+
+
+def _hashes_of(args: Namespace) -> RedisHashes | None:
+    return RedisHashes(args.redis_url) if args.redis_url else None

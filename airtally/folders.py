@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
@@ -59,6 +59,16 @@ class Folder:
         """A path below this folder that nobody else has used or will use."""
         return OwnFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
 
+    def publish(self, name: str, write: Callable[[OwnFolder], None]) -> OwnFolder:
+        """Let ``write`` fill a hidden child, then rename it, so that readers see all or nothing."""
+        pending = self.new_child("_pending")
+        try:
+            write(pending)
+            return pending.move_to(self / name)
+        except Exception:
+            pending.remove()
+            raise
+
     def _hadoop_path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 

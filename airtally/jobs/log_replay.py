@@ -2,14 +2,26 @@
 
 from pyspark.sql import SparkSession
 
+from airtally.operators.delivery import lost_lines
 from airtally.sources.files import read_log_files
 from airtally.sources.topics import Topic
 
 
 def replay_log(spark: SparkSession, input_path: str, destination: Topic) -> None:
-    """Send every line at ``input_path`` as one message without a key, from all executors.
+    """Send every line of the log files as one message without a key, from all executors.
 
     Nothing is parsed: broken, empty and repeated lines are sent as they are, so the topic's
     readers meet exactly what the gateways wrote.
     """
     destination.publish(read_log_files(spark, input_path))
+
+
+def resend_lost_lines(
+    spark: SparkSession, input_path: str, topic: Topic, destination: Topic | None = None
+) -> None:
+    """Send only those lines of the log files that the topic lacks.
+
+    Replaying whole files would make the live totals count every delivered line again. The topic
+    must still retain what it received from these files. ``destination`` sends them elsewhere.
+    """
+    (destination or topic).publish(lost_lines(read_log_files(spark, input_path), topic.read(spark)))

@@ -16,15 +16,22 @@ def counters(hourly: DataFrame) -> DataFrame:
 
     ``hourly`` holds the measures with their hour and province. Zeros are kept.
     """
-    day = period("hour", "day")
-    entries = F.array(
-        *(_counter(day, F.lit(name), F.col(measure)) for name, measure in DAY_FIELDS.items()),
-        _counter(F.col("hour"), F.col("province"), F.col("total") - F.col("success")),
-    )
-    increments = hourly.select(F.inline(entries))
+    failures = _counter(F.col("hour"), F.col("province"), F.col("total") - F.col("success"))
+    increments = hourly.select(F.inline(F.array(*_day_counters(period("hour", "day")), failures)))
     return increments.groupBy(*COUNTER_KEY).agg(F.sum("amount").alias("amount"))
 
 
+def summary_counters(summary: DataFrame) -> DataFrame:
+    """The daily summary as counters."""
+    return summary.select(F.inline(F.array(*_day_counters(F.col("day")))))
+
+
+def failure_counters(failures: DataFrame) -> DataFrame:
+    """The failures per hour and province as counters."""
+    counter = _counter(F.col("hour"), F.col("province"), F.col("failed"))
+    return failures.select(F.inline(F.array(counter)))
+
+
 def counter_repairs(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Every stored or rebuilt counter, with its new ``amount`` and its ``previous`` one.
 
@@ -44,6 +51,10 @@ def counter_repairs(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
+def _day_counters(day: Column) -> list[Column]:
+    return [_counter(day, F.lit(name), F.col(measure)) for name, measure in DAY_FIELDS.items()]
+
+
 def _counter(key: Column, field: Column, amount: Column) -> Column:
     return F.struct(
         key.alias("counter_key"),

@@ -8,6 +8,7 @@ and rankings only ever sort one row per province.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,6 +104,27 @@ def hourly_paid_totals(measures: DataFrame) -> DataFrame:
     return sum_measures(on_the_clock, period("minute", "hour")).select("hour", "paid", "money")
 
 
+def indicator_overview(measures: DataFrame) -> DataFrame:
+    """All four notice indicators in one table. It reads ``measures`` once for each of them."""
+    each = (daily_summary, hourly_province_failures, province_success, hourly_paid_totals)
+    return stack_indicators(*(indicator(measures) for indicator in each))
+
+
+def stack_indicators(
+    summary: DataFrame, failures: DataFrame, provinces: DataFrame, paid: DataFrame
+) -> DataFrame:
+    """The four indicators' rows, labelled by their keys. A measure that one lacks is null."""
+    parts = {"day": summary, "hour_province": failures, "province": provinces, "hour": paid}
+    labelled = (part.withColumn("indicator", F.lit(name)) for name, part in parts.items())
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+    return stacked.select(
+        "indicator",
+        F.coalesce("day", "hour", F.lit(ALL)).alias("period"),
+        F.coalesce("province", F.lit(ALL)).alias("province"),
+        *("total", "success", "failed", "paid", "money", "time_ms"),
+    )
+
+
 def daily_request_counts(requests: DataFrame) -> DataFrame:
     """All and failed requests per day and province."""
     return requests.groupBy("day", "province").agg(

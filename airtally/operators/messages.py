@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.clock import slot_number, slot_start
 from airtally.operators.lookups import as_lookup
 
 # Where delay bands 1 to 5 begin. Band 0 holds notices sent before their order started.
@@ -85,5 +86,27 @@ def message_volumes(messages: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def batch_load_peaks(messages: DataFrame, interval: timedelta = timedelta(seconds=5)) -> DataFrame:
+    """The most that a stream has to take in one ``interval`` of each day, to size its cluster.
+
+    ``peak_at`` begins the first interval with ``peak_messages``. A partition is read by one task,
+    whose heaviest load is ``peak_partition_messages``.
+    """
+    slot = slot_number(F.col("sent_at"), interval)
+    partitions = message_volumes(messages.withColumn("slot", slot), "slot", "partition_id")
+    batches = partitions.groupBy(slot_start(F.col("slot"), interval).alias("began")).agg(
+        F.sum("messages").alias("messages"),
+        F.sum("payload_bytes").alias("payload_bytes"),
+        F.max("messages").alias("in_one_partition"),
+    )
+    return batches.groupBy(F.to_date("began").alias("sent_day")).agg(
+        F.sum("messages").alias("messages"),
+        F.max("messages").alias("peak_messages"),
+        F.min_by("began", F.struct(-F.col("messages"), "began")).alias("peak_at"),
+        F.max("payload_bytes").alias("peak_bytes"),
+        F.max("in_one_partition").alias("peak_partition_messages"),
+    )
+
+
 def _payload_bytes() -> Column:
     return F.zeroifnull(F.octet_length("payload"))

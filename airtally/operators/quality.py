@@ -1,9 +1,10 @@
-"""Checks on the logs themselves: broken, repeated and lost lines, fields and codes."""
+"""Checks on the logs themselves: broken and repeated lines, fields, codes and clocks."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
+from airtally.functions.text import digest
 from airtally.operators.events import NOTICE, OTHER, REJECTED, REQUEST, parse_events, service_of
 from airtally.operators.json_lines import with_json_object
 
@@ -11,12 +12,11 @@ from airtally.operators.json_lines import with_json_object
 def log_file_audit(log: DataFrame) -> DataFrame:
     """Account for every line of each gateway's daily file by its kind, and count the repeats.
 
-    Lines are compared by SHA-256 digest, so the shuffle carries 32 bytes in place of each text.
-    It is keyed by the digest, which spreads even one huge file over all tasks.
+    The shuffle is keyed by each line's digest, which spreads even one huge file over all tasks.
     """
     file = ["gateway", "log_day"]
-    digest = F.unhex(F.sha2("line", 256))
-    texts = parse_events(log).groupBy(*file, "kind", digest).agg(F.count("*").alias("copies"))
+    same_text = parse_events(log).groupBy(*file, "kind", digest("line"))
+    texts = same_text.agg(F.count("*").alias("copies"))
     kinds = {"notices": NOTICE, "requests": REQUEST, "other_services": OTHER, "rejected": REJECTED}
     return texts.groupBy(*file).agg(
         F.sum("copies").alias("line_count"),
@@ -76,24 +76,20 @@ def unknown_province_codes(events: DataFrame, provinces: DataFrame) -> DataFrame
     return codes.join(provinces, "province_code", "left_anti")
 
 
-def log_topic_reconciliation(log: DataFrame, messages: DataFrame) -> DataFrame:
-    """The texts that the topic holds more or less often than the log files.
+def gateway_clock_errors(notices: DataFrame, max_age_days: int = 30) -> DataFrame:
+    """Per gateway, the notices whose times cannot be right, by what is wrong with them.
 
-    Both sides are counted in one aggregation, so copies of a text collapse before the shuffle.
+    A start is ``unreal`` if no such time exists, ``ahead`` if it follows the day of its file and
+    ``behind`` if it is over ``max_age_days`` before it. ``reversed`` notices end before they start.
     """
-    logged = log.select("line", F.lit(True).alias("logged"))
-    sent = messages.select("payload", F.lit(False)).where(F.isnotnull("payload"))
-    counts = (
-        logged.union(sent)
-        .groupBy("line")
-        .agg(
-            F.count_if("logged").alias("log_copies"),
-            F.count_if(~F.col("logged")).alias("topic_copies"),
-        )
+    age_days = F.datediff("log_day", F.to_date("started_at"))
+    return notices.groupBy("gateway").agg(
+        F.count("*").alias("notices"),
+        F.count_if(F.isnull("started_at")).alias("unreal"),
+        F.count_if(age_days < 0).alias("ahead"),
+        F.count_if(age_days > max_age_days).alias("behind"),
+        F.count_if(F.col("ended_at") < F.col("started_at")).alias("reversed"),
     )
-    in_log, in_topic = F.col("log_copies"), F.col("topic_copies")
-    verdict = F.when(in_topic < in_log, "lost").when(in_log == 0, "foreign").otherwise("doubled")
-    return counts.where(in_log != in_topic).withColumn("verdict", verdict)
 
 
 def _sum_if(condition: Column, column: str) -> Column:

@@ -126,6 +126,26 @@ FROM notices GROUP BY ALL
 """
 
 
+def indicator_overview_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four live indicators, rebuilt from the minute table with one pass over the logs."""
+    return indicators.indicator_overview(minute_province_totals(spark, data_dir))
+
+
+STACKED_INDICATORS_SQL = f"""
+SELECT indicator, coalesce(day, hour, 'all') AS period, coalesce(province, 'all') AS province,
+    total, success, failed, paid, money, time_ms
+FROM (
+    SELECT 'day' AS indicator, * FROM ({DAILY_SUMS_SQL} FROM notices GROUP BY day)
+    UNION ALL BY NAME SELECT 'hour_province' AS indicator, * FROM ({HOURLY_FAILURE_COUNTS_SQL})
+    UNION ALL BY NAME SELECT 'hour' AS indicator, * FROM ({HOURLY_PAID_SUMS_SQL})
+    UNION ALL BY NAME
+    SELECT 'province' AS indicator, province, count(*) AS total, count(*) FILTER (ok) AS success
+    FROM notices GROUP BY province
+)
+"""
+INDICATOR_OVERVIEW_SQL = LOG_EVENTS_SQL + STACKED_INDICATORS_SQL
+
+
 def indicator_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators by month, day and hour, per province and nationwide, in one table."""
     notices = Dataset(spark, data_dir).province_notices()

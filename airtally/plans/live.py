@@ -11,6 +11,7 @@ from airtally.plans.indicators import (
     FAILURE_RANKING_SQL,
     HOURLY_FAILURE_COUNTS_SQL,
     HOURLY_PAID_SUMS_SQL,
+    STACKED_INDICATORS_SQL,
     SUCCESS_RATE_SQL,
 )
 from airtally.plans.replay import follow_topic, in_offset_order, province_file, replay_topic
@@ -38,19 +39,7 @@ def stream_indicators_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return replay_topic(data, IndicatorsJob, provinces).overview()
 
 
-LIVE_INDICATORS_SQL = f"""{TOPIC_EVENTS_SQL},
-stacked AS (
-    SELECT 'day' AS indicator, * FROM ({DAILY_SUMS_SQL} FROM notices GROUP BY day)
-    UNION ALL BY NAME SELECT 'hour_province' AS indicator, * FROM ({HOURLY_FAILURE_COUNTS_SQL})
-    UNION ALL BY NAME SELECT 'hour' AS indicator, * FROM ({HOURLY_PAID_SUMS_SQL})
-    UNION ALL BY NAME
-    SELECT 'province' AS indicator, province, count(*) AS total, count(*) FILTER (ok) AS success
-    FROM notices GROUP BY province
-)
-SELECT indicator, coalesce(day, hour, 'all') AS period, coalesce(province, 'all') AS province,
-    total, success, failed, paid, money, time_ms
-FROM stacked
-"""
+LIVE_INDICATORS_SQL = TOPIC_EVENTS_SQL + STACKED_INDICATORS_SQL
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""The health of the logs and of their way to the topic."""
+"""The health of the logs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.jobs.intake import quarantine_stored_log
 from airtally.jobs.tables import LOG_QUARANTINE
-from airtally.operators import messages, quality
-from airtally.plans.events_sql import LOG_EVENTS_SQL, TOPIC_EVENTS_SQL
+from airtally.operators import quality
+from airtally.plans.events_sql import LOG_EVENTS_SQL
 from airtally.plans.replay import new_warehouse
 from airtally.sources.dataset import Dataset
 
@@ -73,59 +73,15 @@ GROUP BY 1
 """
 
 
-def log_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that were lost, doubled or added between the log files and the topic."""
-    data = Dataset(spark, data_dir)
-    return quality.log_topic_reconciliation(data.table("service_log"), data.table("topup_topic"))
-
-
-LOG_TOPIC_RECONCILIATION_SQL = """
-WITH logged AS (SELECT line, count(*) AS copies FROM service_log GROUP BY line),
-sent AS (SELECT payload AS line, count(*) AS copies FROM topup_topic GROUP BY payload)
-SELECT line, coalesce(logged.copies, 0) AS log_copies, coalesce(sent.copies, 0) AS topic_copies,
-    CASE WHEN topic_copies < log_copies THEN 'lost' WHEN log_copies = 0 THEN 'foreign'
-        ELSE 'doubled' END AS verdict
-FROM logged FULL JOIN sent USING (line)
-WHERE line IS NOT NULL AND log_copies <> topic_copies
-"""
-
-
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each consumer group would have to read in each partition after a restart."""
-    data = Dataset(spark, data_dir)
-    return messages.consumer_lag(data.table("topup_topic"), data.table("saved_offsets"))
-
-
-CONSUMER_LAG_SQL = """
-WITH per_group AS (
-    SELECT *, unnest((SELECT list(DISTINCT group_name) FROM saved_offsets)) AS group_name
-    FROM topup_topic
-),
-marked AS (
-    SELECT *, coalesce(msg_offset >= next_offset, true) AS is_unread
-    FROM per_group LEFT JOIN saved_offsets USING (group_name, partition_id)
-)
-SELECT group_name, partition_id, next_offset, count(*) FILTER (is_unread) AS unread,
-    coalesce(sum(strlen(payload)) FILTER (is_unread), 0)::BIGINT AS unread_bytes,
-    min(sent_at) FILTER (is_unread) AS oldest_unread
-FROM marked GROUP BY ALL
-"""
-
-
-def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each day's notices reach the topic, which tells when its totals can be trusted."""
-    return messages.arrival_delay_profile(Dataset(spark, data_dir).topic_notices())
+def gateway_clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gateway's notices with impossible times, which distort days and durations."""
+    return quality.gateway_clock_errors(Dataset(spark, data_dir).notices())
 
 
-ARRIVAL_DELAY_PROFILE_SQL = f"""{TOPIC_EVENTS_SQL},
-delays AS (
-    SELECT day, (epoch_us(sent_at) - epoch_us(started_at)) / 1e6 AS seconds,
-        CASE WHEN seconds < 0 THEN 0 WHEN seconds < 5 THEN 1 WHEN seconds < 60 THEN 2
-            WHEN seconds < 3600 THEN 3 WHEN seconds < 86400 THEN 4 ELSE 5 END AS band
-    FROM notices WHERE started_at IS NOT NULL
-)
-SELECT day, band, count(*) AS notices,
-    sum(count(*)) OVER (PARTITION BY day ORDER BY band)
-        / sum(count(*)) OVER (PARTITION BY day) AS share_arrived
-FROM delays GROUP BY day, band
+GATEWAY_CLOCK_ERRORS_SQL = f"""{LOG_EVENTS_SQL}
+SELECT gateway, count(*) AS notices, count(*) - count(started_at) AS unreal,
+    count(*) FILTER (started_at::DATE > log_day) AS ahead,
+    count(*) FILTER (started_at::DATE < log_day - 30) AS behind,
+    count(*) FILTER (ended_at < started_at) AS reversed
+FROM notices GROUP BY gateway
 """

@@ -29,7 +29,8 @@ def build_session(
     app_name: str = "airtally", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session tuned for these jobs. Any other session gives the same results."""
-    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_DEFAULTS | dict(conf or {}))
+    settings = {**_STARTUP_DEFAULTS, **(conf or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_sql_defaults(spark)
     return spark

@@ -22,11 +22,11 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, unless the batch is stored already."""
         target = self._batch_folder(batch_id)
-        if target.exists():
-            return
-        pending = self.folder.new_child("_pending")
-        rows.select(*self._schema.names).hint("rebalance").write.parquet(pending.path)
-        self._written[batch_id] = pending.move_to(target)
+        if not target.exists():
+            writer = rows.select(*self._schema.names).hint("rebalance").write
+            self._written[batch_id] = self.folder.publish(
+                target.name, lambda pending: writer.parquet(pending.path)
+            )
 
     def read(self, batch_ids: range | None = None) -> DataFrame:
         """The rows of all batches or of some, each with its ``batch_id``."""

@@ -5,17 +5,22 @@ from pyspark.sql import DataFrame
 from airtally.folders import Folder
 from airtally.operators.counters import COUNTER_KEY
 from airtally.sinks.keyed_table import KeyedTable, adding, period_slices, replacing
+from airtally.sinks.redis_hashes import RedisHashes
 
 COUNTER_SCHEMA = "counter_key string, counter_field string, amount double"
 
 
 class CounterStore:
-    """Counters that a stream increments, and that a seed or a repair sets outright."""
+    """Counters that a stream increments, and that a seed or a repair sets outright.
 
-    def __init__(self, folder: Folder) -> None:
+    If ``hashes`` is given, every counter that changes is copied there.
+    """
+
+    def __init__(self, folder: Folder, hashes: RedisHashes | None = None) -> None:
         months = period_slices("counter_key", "month")
         self._increments = KeyedTable(folder, COUNTER_SCHEMA, adding(*COUNTER_KEY), months)
         self._overwrites = KeyedTable(folder, COUNTER_SCHEMA, replacing(*COUNTER_KEY), months)
+        self._hashes = hashes
 
     def open_with(self, counters: DataFrame) -> None:
         """Give a new store its opening counters. A store that is already in use is left alone."""
@@ -25,11 +30,17 @@ class CounterStore:
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Add a batch's increments once, creating the counters that are missing."""
         self._increments.upsert(increments, batch_id)
+        self._mirror(increments)
 
     def overwrite(self, counters: DataFrame) -> None:
         """Set these counters to the given amounts."""
         self._overwrites.upsert(counters)
+        self._mirror(counters)
 
     def read(self) -> DataFrame:
         """All counters."""
         return self._increments.read()
+
+    def _mirror(self, changed: DataFrame) -> None:
+        if self._hashes:
+            self._hashes.overwrite(self.read().join(changed, list(COUNTER_KEY), "left_semi"))

@@ -15,6 +15,7 @@ a batch that is delivered again is recognised and skipped. A table has one write
 import re
 from collections.abc import Callable, Collection
 from contextlib import nullcontext
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -118,14 +119,13 @@ class KeyedTable:
                 f"{self.folder.path} includes batch {last} but was given batch {batch_id}; "
                 "it belongs to another checkpoint"
             )
-        pending = self._write_merged(changes, _newest_copies(versions))
         number = versions[-1].number + 1 if versions else 0
         name = f"version={number},batch={last if batch_id is None else batch_id}"
-        self._written[number] = pending.move_to(self.folder / name)
+        write = partial(self._write_merged, changes, _newest_copies(versions))
+        self._written[number] = self.folder.publish(name, write)
         self._expire([v for v in versions if v.number <= number - self._keep_versions])
 
-    def _write_merged(self, changes: DataFrame, copies: dict[str, Folder]) -> OwnFolder:
-        pending = self.folder.new_child("_pending")
+    def _write_merged(self, changes: DataFrame, copies: dict[str, Folder], pending: Folder) -> None:
         choose_slices = bool(copies) and self._slices is not None
         with cached(changes) if choose_slices else nullcontext():
             touched = copies.keys() & self._touched(changes) if choose_slices else copies.keys()
@@ -135,7 +135,6 @@ class KeyedTable:
         # A slice that lost its last row needs an empty copy, or the old one would stay current.
         for name in touched:
             (pending / name).create()
-        return pending
 
     def _expire(self, old_versions: list[_Version]) -> None:
         """Remove copies that were superseded long enough ago, if this object wrote them."""
@@ -158,6 +157,14 @@ class KeyedTable:
         return reader.parquet(*(copy.path for copy in copies))
 
 
+def current_rows(table: Folder) -> DataFrame:
+    """The rows of a keyed table, for readers that know only its folder."""
+    copies = _newest_copies(_list_versions(table)).values()
+    if not copies:
+        raise FileNotFoundError(f"{table.path} holds no rows of a keyed table")
+    return table.spark.read.parquet(*(copy.path for copy in copies))
+
+
 def superseded_folders(table: Folder) -> list[Folder]:
     """The versions of a keyed table that neither a read nor a repeated batch needs any more.
 

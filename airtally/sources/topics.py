@@ -18,6 +18,9 @@ MESSAGE_SCHEMA = (
 # Kafka's code for "the earliest message" in a map of starting offsets.
 _EARLIEST = -2
 
+# A folder topic keeps each publication in a folder of this name, followed by its first offset.
+_SEGMENT = "segment-"
+
 
 class Topic(Protocol):
     """A partitioned log of messages with the columns of ``MESSAGE_SCHEMA``."""
@@ -52,9 +55,8 @@ class FolderTopic:
 
     def publish(self, lines: DataFrame) -> None:
         """Each task numbers its own lines above all earlier offsets, so nothing is shuffled."""
-        spark = lines.sparkSession
-        Folder(spark, self.path).create()
-        first_free = self.read(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
+        folder = Folder(lines.sparkSession, self.path)
+        first_free = _first_free_offset(folder)
         messages = lines.select(
             (F.spark_partition_id() % self.partitions).cast("bigint").alias("partition_id"),
             (F.monotonically_increasing_id() + first_free).alias("msg_offset"),
@@ -62,7 +64,7 @@ class FolderTopic:
             F.lit(None).cast("string").alias("msg_key"),
             F.col("line").alias("payload"),
         )
-        messages.write.parquet(self.path, mode="append")
+        messages.write.parquet((folder / f"{_SEGMENT}{first_free:020}").path, mode="append")
 
     def skipping_to(self, positions: DataFrame) -> Self:
         return self
@@ -124,3 +126,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def _first_free_offset(topic: Folder) -> int:
+    """Only the newest segment is read, so publishing does not slow down as the topic grows."""
+    topic.create()
+    segments = topic.children(_SEGMENT)
+    newest = segments[-1] if segments else topic
+    highest = FolderTopic(newest.path).read(topic.spark).agg(F.max("msg_offset")).first()[0]
+    if highest is not None:
+        return highest + 1
+    return int(newest.name.removeprefix(_SEGMENT)) if segments else 0

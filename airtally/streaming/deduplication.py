@@ -6,8 +6,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.functions.text import digest
 from airtally.operators.events import parse_notices
-from airtally.operators.indicators import notice_measures
+from airtally.operators.indicators import notice_measures, sum_measures
 from airtally.sources.topics import Topic
 from airtally.streaming.indicators import DailyTotals
 from airtally.streaming.job import StatefulJob, StreamSettings
@@ -42,7 +43,7 @@ class DeduplicatedSummaryJob(StatefulJob):
         new exactly when its first and last sighting are equal.
         """
         notices = parse_notices(self._topic.stream(self.spark), "payload")
-        measures = notice_measures(notices, F.unhex(F.sha2("payload", 256)).alias("digest"))
+        measures = notice_measures(notices, digest("payload"))
         return (
             measures.withColumn("seen_at", F.current_timestamp())
             .groupBy(*measures.columns)
@@ -51,6 +52,9 @@ class DeduplicatedSummaryJob(StatefulJob):
             .drop("digest", "is_new")
         )
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return sum_measures(batch, "minute")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._totals.update(batch, batch_id)
 

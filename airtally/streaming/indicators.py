@@ -1,7 +1,8 @@
 """The four live indicators: each as a job of its own, and all together from one parse."""
 
 from abc import ABC, abstractmethod
-from functools import cached_property, partial, reduce
+from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from airtally.folders import Folder
 from airtally.operators import indicators
+from airtally.operators.counters import failure_counters, summary_counters
 from airtally.operators.events import NOTICE, REJECTED, of_kind, parse_events, parse_notices
-from airtally.operators.indicators import ALL, notice_measures, sum_measures
+from airtally.operators.indicators import notice_measures, sum_measures
 from airtally.operators.provinces import with_province
 from airtally.session import cached, run_together
 from airtally.sinks.batch_table import BatchTable
 from airtally.sinks.keyed_table import KeyedTable, adding, period_slices
+from airtally.sinks.redis_hashes import RedisHashes
 from airtally.sinks.warehouse import Table, Warehouse
 from airtally.sources.files import load_provinces
 from airtally.sources.topics import Topic
@@ -22,17 +25,28 @@ from airtally.streaming.job import MicroBatchJob, StreamSettings
 from airtally.streaming.raw import QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
 
 
-class LiveIndicator(ABC):
-    """An indicator's table below ``output``, optionally mirrored to a database for dashboards.
+@dataclass(frozen=True)
+class Mirrors:
+    """Copies for dashboards: every indicator in a ``database``, the running totals in ``hashes``.
 
-    The mirror is sent absolute values, never increments, so sending a batch twice is harmless.
+    They are sent absolute values, never increments, so sending a batch twice is harmless.
     """
 
+    database: Warehouse | None = None
+    hashes: RedisHashes | None = None
+
+
+NO_MIRRORS = Mirrors()
+
+
+class LiveIndicator(ABC):
+    """An indicator's table below ``output``."""
+
     layout: ClassVar[Table]
 
-    def __init__(self, output: Folder, mirror: Warehouse | None = None) -> None:
+    def __init__(self, output: Folder, mirrors: Mirrors = NO_MIRRORS) -> None:
         self._folder = output / self.layout.name
-        self._mirror = mirror
+        self._mirrors = mirrors
 
     @staticmethod
     @abstractmethod
@@ -58,16 +72,25 @@ class RunningTotals(LiveIndicator):
         months = period_slices(self.sliced_by, "month") if self.sliced_by else None
         return KeyedTable(self._folder, self.layout.schema, adding(*self.layout.replace_by), months)
 
+    @staticmethod
+    @abstractmethod
+    def as_counters(totals: DataFrame) -> DataFrame:
+        """Rows of the table in the counters' layout."""
+
     def update(self, measures: DataFrame, batch_id: int) -> None:
         increments = self.compute(measures)
         self._table.upsert(increments, batch_id)
-        if self._mirror:
-            changed = self.read().join(increments, list(self.layout.replace_by), "left_semi")
-            self._mirror.replace(self.layout, changed)
+        if self._mirrors.database:
+            self._mirrors.database.replace(self.layout, self._changed_by(increments))
+        if self._mirrors.hashes:
+            self._mirrors.hashes.overwrite(self.as_counters(self._changed_by(increments)))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _changed_by(self, increments: DataFrame) -> DataFrame:
+        return self.read().join(increments, list(self.layout.replace_by), "left_semi")
+
 
 class Snapshots(LiveIndicator):
     """A history to which every batch appends rows, with its ``batch_id``, about itself alone."""
@@ -78,10 +101,10 @@ class Snapshots(LiveIndicator):
 
     def update(self, measures: DataFrame, batch_id: int) -> None:
         self._table.append(self.compute(measures), batch_id)
-        if self._mirror:
+        if self._mirrors.database:
             schema = f"batch_id bigint, {self.layout.schema}"
             history = Table(self.layout.name, schema, replace_by=("batch_id",))
-            self._mirror.replace(history, self._table.read(range(batch_id, batch_id + 1)))
+            self._mirrors.database.replace(history, self._table.read(range(batch_id, batch_id + 1)))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -96,6 +119,7 @@ class DailyTotals(RunningTotals):
         replace_by=("day",),
     )
     compute = staticmethod(indicators.daily_summary)
+    as_counters = staticmethod(summary_counters)
 
 
 class HourlyFailures(RunningTotals):
@@ -108,6 +132,7 @@ class HourlyFailures(RunningTotals):
     )
     sliced_by = "hour"
     compute = staticmethod(indicators.hourly_province_failures)
+    as_counters = staticmethod(failure_counters)
 
 
 class ProvinceSnapshots(Snapshots):
@@ -147,12 +172,12 @@ class SingleIndicatorJob(MicroBatchJob):
         settings: StreamSettings,
         indicator: type[LiveIndicator],
         provinces: DataFrame | None = None,
-        mirror: Warehouse | None = None,
+        mirrors: Mirrors = NO_MIRRORS,
     ) -> None:
         super().__init__(spark, settings)
         self._topic = topic
         self._provinces = provinces
-        self.indicator = indicator(self.output, mirror)
+        self.indicator = indicator(self.output, mirrors)
 
     def source(self) -> DataFrame:
         notices = parse_notices(self._topic.stream(self.spark), "payload")
@@ -178,15 +203,15 @@ class IndicatorsJob(MicroBatchJob):
         topic: Topic,
         settings: StreamSettings,
         province_file: str,
-        mirror: Warehouse | None = None,
+        mirrors: Mirrors = NO_MIRRORS,
     ) -> None:
         super().__init__(spark, settings)
         self._topic = topic
         self._provinces = load_provinces(spark, province_file)
-        self.daily_totals = DailyTotals(self.output, mirror)
-        self.hourly_failures = HourlyFailures(self.output, mirror)
-        self.province_snapshots = ProvinceSnapshots(self.output, mirror)
-        self.hourly_paid_snapshots = HourlyPaidSnapshots(self.output, mirror)
+        self.daily_totals = DailyTotals(self.output, mirrors)
+        self.hourly_failures = HourlyFailures(self.output, mirrors)
+        self.province_snapshots = ProvinceSnapshots(self.output, mirrors)
+        self.hourly_paid_snapshots = HourlyPaidSnapshots(self.output, mirrors)
         self.quarantine = BatchTable(self.output / "quarantine", QUARANTINE_SCHEMA)
 
     def source(self) -> DataFrame:
@@ -213,17 +238,9 @@ class IndicatorsJob(MicroBatchJob):
 
     def overview(self) -> DataFrame:
         """All four indicators in one table, with the snapshots summed over their batches."""
-        parts = {
-            "day": self.daily_totals.read(),
-            "hour_province": self.hourly_failures.read(),
-            "province": self.province_snapshots.summed(),
-            "hour": self.hourly_paid_snapshots.summed(),
-        }
-        labelled = (part.withColumn("indicator", F.lit(name)) for name, part in parts.items())
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
-        return stacked.select(
-            "indicator",
-            F.coalesce("day", "hour", F.lit(ALL)).alias("period"),
-            F.coalesce("province", F.lit(ALL)).alias("province"),
-            *("total", "success", "failed", "paid", "money", "time_ms"),
+        return indicators.stack_indicators(
+            self.daily_totals.read(),
+            self.hourly_failures.read(),
+            self.province_snapshots.summed(),
+            self.hourly_paid_snapshots.summed(),
         )

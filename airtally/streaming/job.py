@@ -88,8 +88,12 @@ class StatefulJob(MicroBatchJob):
     def writer(self) -> DataStreamWriter:
         return self.source().writeStream.outputMode("update").foreachBatch(self._commit_and_process)
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """What ``process`` gets of a batch. Override this to sum the groups if they are many."""
+        return batch
+
     def _commit_and_process(self, batch: DataFrame, batch_id: int) -> None:
         """The state is saved by computing the batch, which the outputs skip when it is a repeat."""
-        with cached(batch):
-            batch.count()
-            self.process(batch, batch_id)
+        with cached(self.condense(batch)) as rows:
+            rows.count()
+            self.process(rows, batch_id)

@@ -20,6 +20,7 @@ from airtally.operators.provinces import with_province
 from airtally.session import cached
 from airtally.sinks.counter_store import CounterStore
 from airtally.sinks.keyed_table import KeyedTable, adding
+from airtally.sinks.redis_hashes import RedisHashes
 from airtally.sources.topics import Topic
 from airtally.streaming.job import MicroBatchJob, StreamSettings
 
@@ -51,12 +52,13 @@ class ResumeJob(MicroBatchJob):
         provinces: DataFrame,
         start_positions: DataFrame,
         opening_counters: DataFrame,
+        hashes: RedisHashes | None = None,
     ) -> None:
         super().__init__(spark, settings)
         self._provinces = provinces
         self._start_positions = as_lookup(start_positions.select("partition_id", "next_offset"))
         self._topic = topic.skipping_to(start_positions)
-        self.counters = CounterStore(self.output / "counters")
+        self.counters = CounterStore(self.output / "counters", hashes)
         self.counters.open_with(opening_counters)
         self.positions = positions_table(self.output / "positions")
         if not self.positions.exists():

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.session import build_session
+from airtally.sinks.redis_hashes import RedisHashes
 from airtally.sinks.warehouse import ParquetWarehouse
 from airtally.sources.files import load_provinces
 from airtally.streaming.job import StreamSettings
 from tests.odd_data import write_odd_dataset
-from tests.support import PROVINCE_LINES, Feed, write_lines
+from tests.support import PROVINCE_LINES, Feed, FolderRedis, write_lines
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -61,6 +63,11 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> ParquetWarehouse:
     return ParquetWarehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def hashes(tmp_path: Path) -> RedisHashes:
+    return RedisHashes(str(tmp_path / "redis"), connect=FolderRedis)
+
+
 @pytest.fixture
 def feed(tmp_path: Path) -> Feed:
     return Feed(tmp_path / "topic")

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
+from typing import Self
 
 import duckdb
 import pyarrow as pa
@@ -116,6 +117,31 @@ def embedded_database(spark: SparkSession) -> JdbcWarehouse:
     return JdbcWarehouse(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
+class FolderRedis:
+    """Stands in for a Redis client. A hash is a folder, so all of Spark's workers can reach it."""
+
+    def __init__(self, url: str) -> None:
+        self._root = Path(url)
+        self._queued: list[tuple] = []
+
+    def pipeline(self, transaction: bool) -> Self:
+        return self
+
+    def hset(self, key: str, name: str, value: float) -> None:
+        self._queued.append((key, name, value))
+
+    def execute(self) -> None:
+        while self._queued:
+            key, name, value = self._queued.pop(0)
+            write_lines(self._root / key / name, [repr(value)])
+
+    def hgetall(self, key: str) -> dict[str, str]:
+        return {path.name: path.read_text().strip() for path in (self._root / key).iterdir()}
+
+    def close(self) -> None:
+        assert not self._queued
+
+
 class Feed:
     """A folder topic that a test sends messages to, all in partition 0."""
 

@@ -9,13 +9,13 @@ from airtally.folders import Folder
 from airtally.jobs import tables
 from airtally.jobs.event_tables import load_notices, load_requests
 from airtally.jobs.failure_report import run_failure_report, write_failure_report
-from airtally.jobs.log_replay import replay_log
+from airtally.jobs.log_replay import replay_log, resend_lost_lines
 from airtally.jobs.rebuilds import rebuild_counters
 from airtally.sinks.counter_store import CounterStore
 from airtally.sources.dataset import Dataset
 from airtally.sources.topics import FolderTopic
 from tests.odd_data import BROKEN_LINES
-from tests.support import embedded_database, notice, request, rows_of, write_lines
+from tests.support import embedded_database, lines_frame, notice, request, rows_of, write_lines
 
 NEXT_DAY = datetime(2024, 3, 2, 8)
 REQUESTS = [request(), request(ok=False), request(NEXT_DAY, ok=False, provinceCode="250"), "cut {"]
@@ -83,6 +83,23 @@ def test_a_replay_sends_every_line_as_it_is_at_new_positions(spark, tmp_path):
     assert len(positions) == len(messages)
 
 
+def test_positions_keep_rising_after_an_empty_publication(spark, feed):
+    feed.send("first")
+    for lines in ([], ["second"], [], ["third"]):
+        feed.topic.publish(lines_frame(spark, lines))
+    messages = rows_of(feed.topic.read(spark).select("msg_offset", "payload"))
+    assert messages == [(0, "first"), (1, "second"), (2, "third")]
+
+
+def test_a_resend_fills_the_gaps_and_a_second_one_sends_nothing(spark, feed, tmp_path):
+    log = write_lines(tmp_path / "log.json", ["whole", "", *["looping"] * 20_003, "doubled"])
+    feed.send("whole", "looping", "looping", "doubled", "doubled", "ping", None)
+    for _ in range(2):
+        resend_lost_lines(spark, log, feed.topic)
+    copies = dict(feed.topic.read(spark).groupBy("payload").count().collect())
+    assert copies == {"whole": 1, "": 1, "looping": 20_003, "doubled": 2, "ping": 1, None: 1}
+
+
 def test_a_second_counter_rebuild_changes_no_amount(spark, odd_dir, tmp_path):
     data, store = Dataset(spark, odd_dir), CounterStore(Folder(spark, str(tmp_path)))
     store.open_with(data.table("opening_counters"))

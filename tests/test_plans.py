@@ -1,10 +1,17 @@
 """Every ready-made run against the same result stated in SQL and computed by DuckDB."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from airtally.plans import estimates, failures, indicators, live, loads, orders, quality
+from airtally.plans import estimates, failures, indicators, live, loads, orders, quality, transport
 from airtally.plans.catalog import PLANS
+from airtally.plans.replay import follow_topic
+from airtally.sources import files
+from airtally.sources.dataset import Dataset
+from airtally.streaming.positions import PartitionLedgerJob
 from tests.support import assert_same_rows, rows_of, run_sql, write_dataset
 
 STATED_IN_SQL = {
@@ -16,6 +23,7 @@ STATED_IN_SQL = {
     indicators.daily_failure_report_job: indicators.DAILY_FAILURE_REPORT_SQL,
     indicators.daily_failure_top_provinces: indicators.DAILY_FAILURE_TOP_PROVINCES_SQL,
     indicators.minute_province_totals: indicators.MINUTE_PROVINCE_TOTALS_SQL,
+    indicators.indicator_overview_rebuild: indicators.INDICATOR_OVERVIEW_SQL,
     indicators.indicator_subtotals: indicators.INDICATOR_SUBTOTALS_SQL,
     indicators.paid_amount_mix: indicators.PAID_AMOUNT_MIX_SQL,
     indicators.snapshot_history_rebuild: indicators.SNAPSHOT_HISTORY_SQL,
@@ -25,13 +33,19 @@ STATED_IN_SQL = {
     loads.request_table_load: loads.REQUEST_TABLE_SQL,
     loads.late_file_merge: loads.DAILY_PROVINCE_TOTALS_SQL,
     loads.log_replay_job: loads.REPLAYED_MESSAGES_SQL,
+    loads.log_shipping_job: loads.REPLAYED_MESSAGES_SQL,
+    loads.lost_line_resend_job: loads.LOST_LINES_SQL,
     quality.rejected_lines: quality.REJECTED_LINES_SQL,
     quality.log_file_audit: quality.LOG_FILE_AUDIT_SQL,
     quality.log_field_profile: quality.LOG_FIELD_PROFILE_SQL,
     quality.unknown_province_codes: quality.UNKNOWN_PROVINCE_CODES_SQL,
-    quality.log_topic_reconciliation: quality.LOG_TOPIC_RECONCILIATION_SQL,
-    quality.consumer_lag: quality.CONSUMER_LAG_SQL,
-    quality.arrival_delay_profile: quality.ARRIVAL_DELAY_PROFILE_SQL,
+    quality.gateway_clock_errors: quality.GATEWAY_CLOCK_ERRORS_SQL,
+    transport.log_topic_reconciliation: transport.LOG_TOPIC_RECONCILIATION_SQL,
+    transport.log_file_delivery: transport.LOG_FILE_DELIVERY_SQL,
+    transport.live_total_drift: transport.LIVE_TOTAL_DRIFT_SQL,
+    transport.consumer_lag: transport.CONSUMER_LAG_SQL,
+    transport.arrival_delay_profile: transport.ARRIVAL_DELAY_PROFILE_SQL,
+    transport.batch_load_peaks: transport.BATCH_LOAD_PEAKS_SQL,
     orders.order_lifecycle: orders.ORDER_LIFECYCLE_SQL,
     orders.daily_order_funnel: orders.DAILY_ORDER_FUNNEL_SQL,
     orders.fee_mismatches: orders.FEE_MISMATCHES_SQL,
@@ -60,6 +74,18 @@ STATED_IN_SQL = {
     live.stream_closed_hours: live.CLOSED_HOURS_SQL,
 }
 
+READ_IN_PLACE = [
+    live.stream_daily_summary,
+    live.stream_hourly_province_failures,
+    live.stream_resume_job,
+    live.stream_quarantine,
+    live.stream_topic_archive,
+    live.stream_failure_alerts,
+    live.stream_daily_failure_ranking,
+    live.stream_order_status_upsert,
+    live.stream_deduplicated_summary,
+]
+
 every_stated_plan = pytest.mark.parametrize("plan", STATED_IN_SQL, ids=lambda plan: plan.__name__)
 
 
@@ -68,6 +94,18 @@ def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def three_batches_dir(odd_dir, tmp_path, monkeypatch):
+    """The odd rows with the topic shuffled into three files, each of which fills a batch."""
+    monkeypatch.setattr(files, "_BATCH_BYTES_PER_CORE", 1)
+    folder = shutil.copytree(odd_dir, tmp_path / "data", ignore=shutil.ignore_patterns("topup_*"))
+    messages = pq.read_table(f"{odd_dir}/topup_topic.parquet")
+    for first in range(3):
+        part = messages.take(list(range(first, len(messages), 3)))
+        pq.write_to_dataset(part, folder / "topup_topic.parquet")
+    return str(folder)
+
+
 def assert_matches_sql(spark, plan, data_dir):
     result, expected = plan(spark, data_dir), run_sql(STATED_IN_SQL[plan], data_dir)
     assert result.columns == expected.column_names
@@ -86,6 +124,16 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, plan):
     assert_matches_sql(spark, plan, odd_dir)
 
 
+@pytest.mark.parametrize("plan", READ_IN_PLACE, ids=lambda plan: plan.__name__)
+def test_matches_sql_whatever_the_order_of_batches(spark, three_batches_dir, plan):
+    assert_matches_sql(spark, plan, three_batches_dir)
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, three_batches_dir):
+    job = follow_topic(Dataset(spark, three_batches_dir), PartitionLedgerJob)
+    assert job.totals.last_batch_id() == 2
+
+
 @pytest.mark.parametrize("name", PLANS)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert PLANS[name](spark, empty_dir).collect() == []

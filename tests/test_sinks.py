@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airtally.folders import Folder
 from airtally.sinks.batch_table import BatchTable
+from airtally.sinks.counter_store import COUNTER_SCHEMA, CounterStore
 from airtally.sinks.keyed_table import (
     KeyedTable,
     adding,
@@ -72,6 +73,7 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(open_table, totals):
     with pytest.raises(PySparkException):
         table.upsert(failing(totals({MARCH: 5})), 1)
     assert rows_of(table.read()) == [(MARCH, 1)]
+    assert table.folder.children("_pending") == []
     table.upsert(totals({MARCH: 5}), 1)
     assert rows_of(table.read()) == [(MARCH, 6)]
 
@@ -152,3 +154,21 @@ def test_a_database_load_that_fails_halfway_is_rolled_back(spark, totals):
     assert rows_of(database.read(report)) == [(MARCH, 1)]
     tables = spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
     assert rows_of(tables.select("TABLENAME")) == [("REPORT",)]
+
+
+def test_hashes_follow_the_store_and_a_repeated_batch_adds_nothing(spark, hashes, tmp_path):
+    def amounts(**fields):
+        return spark.createDataFrame([(MARCH, *field) for field in fields.items()], COUNTER_SCHEMA)
+
+    store = CounterStore(Folder(spark, str(tmp_path / "counters")), hashes)
+    store.open_with(amounts(total=10.0, success=9.0))
+    for _ in range(2):
+        store.add(amounts(total=2.0, money=0.5), batch_id=0)
+    stored = hashes.connect(hashes.url).hgetall(MARCH)
+    assert stored == {"total": "12", "success": "9", "money": "0.5"}
+
+
+def test_hashes_take_more_counters_than_one_request_holds(spark, hashes):
+    columns = ("'key' AS counter_key", "string(id) AS counter_field", "double(id) AS amount")
+    hashes.overwrite(spark.range(2500, numPartitions=1).selectExpr(*columns))
+    assert hashes.connect(hashes.url).hgetall("key") == {str(n): str(n) for n in range(2500)}

@@ -12,7 +12,7 @@ from airtally.sources.topics import FolderTopic
 from airtally.streaming.deadlines import ClosedHoursJob, OverdueRequestsJob
 from airtally.streaming.deduplication import DeduplicatedSummaryJob
 from airtally.streaming.failures import FailureAlertsJob, FailureRankingJob
-from airtally.streaming.indicators import DailyTotals, HourlyFailures, IndicatorsJob
+from airtally.streaming.indicators import DailyTotals, HourlyFailures, IndicatorsJob, Mirrors
 from airtally.streaming.job import StreamSettings
 from airtally.streaming.log_files import LateFileMergeJob, LogShippingJob
 from airtally.streaming.order_status import OrderStatusJob
@@ -21,10 +21,10 @@ from airtally.streaming.raw import ArchiveJob, QuarantineJob
 from tests.support import NOON, at, embedded_database, notice, request, rows_of, stamp, write_lines
 
 
-def test_the_running_job_keeps_totals_and_snapshots(spark, feed, settings, tmp_path):
+def test_the_running_job_keeps_totals_and_snapshots(spark, feed, settings, hashes, tmp_path):
     province_file = write_lines(tmp_path / "provinces.txt", ["100 北京"])
     database = embedded_database(spark)
-    job = IndicatorsJob(spark, feed.topic, settings, province_file, mirror=database)
+    job = IndicatorsJob(spark, feed.topic, settings, province_file, Mirrors(database, hashes))
     write_lines(tmp_path / "provinces.txt", ["100 renamed-after-the-start"])
     feed.send(notice(), notice(ok=False), "cut {", None)
     query = job.start()
@@ -39,6 +39,9 @@ def test_the_running_job_keeps_totals_and_snapshots(spark, feed, settings, tmp_p
     assert rows_of(job.daily_totals.read()) == rows_of(database.read(DailyTotals.layout)) == daily
     assert rows_of(job.hourly_failures.read()) == failures
     assert rows_of(database.read(HourlyFailures.layout)) == failures
+    redis = hashes.connect(hashes.url)
+    day = {"total": "3", "money": "1500", "success": "2", "time": "3000"}
+    assert (redis.hgetall("20240301"), redis.hgetall("2024030112")) == (day, {"北京": "1"})
     assert rows_of(job.province_snapshots.read().select("batch_id", "total", "success_rate")) == [
         (0, 2, 50.0),
         (1, 1, 100.0),
