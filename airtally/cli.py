@@ -6,11 +6,13 @@ out of the process list.
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.folders import Folder
+from airtally.jobs.dashboard_views import create_dashboard_views
 from airtally.jobs.event_tables import load_notices, load_province_table, load_requests
 from airtally.jobs.failure_report import report_day, run_failure_report
 from airtally.jobs.log_replay import replay_log, resend_lost_lines
@@ -111,8 +113,8 @@ def _stream(parser: ArgumentParser) -> None:
     parser.add_argument("--once", action="store_true", help="catch up, then stop")
 
 
-def _database(parser: ArgumentParser) -> None:
-    parser.add_argument("--jdbc-url", help="database that receives the indicators")
+def _database(parser: ArgumentParser, required: bool = False) -> None:
+    parser.add_argument("--jdbc-url", required=required, help="database for the indicators")
     _add_settings(parser, "--jdbc-option", "connection property, such as user or password")
 
 
@@ -124,10 +126,14 @@ def _pace(parser: ArgumentParser) -> None:
     parser.add_argument("--files-per-batch", type=_positive, default=1, help="default: 1")
 
 
-def _takeover(parser: ArgumentParser) -> None:
-    parser.add_argument("--offsets", required=True, help="Parquet table of saved offsets")
-    parser.add_argument("--group", required=True, help="consumer group to take over from")
-    parser.add_argument("--counters", required=True, help="Parquet table of opening counters")
+def _takeover(parser: ArgumentParser, required: bool = False) -> None:
+    parser.add_argument(
+        "--take-over",
+        nargs=3,
+        required=required,
+        metavar=("GROUP", "OFFSETS", "COUNTERS"),
+        help="consumer group to continue, and Parquet tables of the saved offsets and counters",
+    )
 
 
 def _table(parser: ArgumentParser) -> None:
@@ -159,11 +165,17 @@ def _positive(text: str) -> int:
     return int(text)
 
 
-@_command("indicators", _topic, _provinces, _stream, _database, _redis)
+@_command("indicators", _topic, _provinces, _stream, _takeover, _database, _redis)
 def _indicators(spark: SparkSession, args: Namespace) -> StreamJob:
     """Keep the four live indicators and quarantine bad messages."""
     mirrors = Mirrors(_database_of(spark, args), _hashes_of(args))
-    return IndicatorsJob(spark, _topic_of(args), _settings_of(args), args.provinces, mirrors)
+    topic, settings = _topic_of(args), _settings_of(args)
+    if not args.take_over:
+        return IndicatorsJob(spark, topic, settings, args.provinces, mirrors)
+    positions, counters = _predecessor_of(spark, args)
+    job = IndicatorsJob(spark, topic.starting_at(positions), settings, args.provinces, mirrors)
+    job.open_with(counters)
+    return job
 
 
 @_command("failure-report", _input, _day, _provinces, _output, _database)
@@ -228,12 +240,11 @@ def _rebuild_minutes(spark: SparkSession, args: Namespace) -> None:
     write_minute_totals(_notices_of(spark, args), ParquetWarehouse(spark, args.output))
 
 
-@_command("resume", _topic, _provinces, _takeover, _stream, _redis)
+@_command("resume", _topic, _provinces, _stream, partial(_takeover, required=True), _redis)
 def _resume(spark: SparkSession, args: Namespace) -> StreamJob:
     """Take over a consumer group's counters and add what it had not read."""
     provinces = load_provinces(spark, args.provinces)
-    positions = spark.read.parquet(args.offsets).where(F.col("group_name") == args.group)
-    takeover = (positions, spark.read.parquet(args.counters), _hashes_of(args))
+    takeover = (*_predecessor_of(spark, args), _hashes_of(args))
     return ResumeJob(spark, _topic_of(args), _settings_of(args), provinces, *takeover)
 
 
@@ -300,6 +311,12 @@ def _archive(spark: SparkSession, args: Namespace) -> StreamJob:
     return ArchiveJob(spark, _topic_of(args), _settings_of(args))
 
 
+@_command("create-views", partial(_database, required=True))
+def _create_views(spark: SparkSession, args: Namespace) -> None:
+    """Create the database views that existing dashboards query."""
+    create_dashboard_views(_database_of(spark, args))
+
+
 @_command("show", _table)
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Show the current rows of a table of running totals, highest keys first."""
@@ -329,6 +346,14 @@ def _notices_of(spark: SparkSession, args: Namespace) -> DataFrame:
     return with_province(notices, load_provinces(spark, args.provinces))
 
 
+def _predecessor_of(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    group, offsets, counters = args.take_over
+    positions = spark.read.parquet(offsets).where(F.col("group_name") == group)
+    if positions.isEmpty():
+        raise ValueError(f"{offsets} has no position of {group!r}, so all would be counted again")
+    return positions, spark.read.parquet(counters)
+
+
 def _settings_of(args: Namespace) -> StreamSettings:
     return StreamSettings(args.output, args.checkpoint, args.interval)
 

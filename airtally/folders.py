@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import uuid
@@ -59,12 +60,12 @@ class Folder:
         """A path below this folder that nobody else has used or will use."""
         return OwnFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
 
-    def publish(self, name: str, write: Callable[[OwnFolder], None]) -> OwnFolder:
-        """Let ``write`` fill a hidden child, then rename it, so that readers see all or nothing."""
-        pending = self.new_child("_pending")
+    def publish(self, write: Callable[[OwnFolder], None]) -> OwnFolder:
+        """Make this folder appear whole or not at all: ``write`` fills a hidden one beside it."""
+        pending = Folder(self.spark, posixpath.dirname(self.path)).new_child("_pending")
         try:
             write(pending)
-            return pending.move_to(self / name)
+            return pending.move_to(self)
         except Exception:
             pending.remove()
             raise

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import period
+from airtally.functions.clock import PERIOD_WIDTHS, period
 
 COUNTER_KEY = ("counter_key", "counter_field")
 
@@ -32,6 +32,18 @@ def failure_counters(failures: DataFrame) -> DataFrame:
     return failures.select(F.inline(F.array(counter)))
 
 
+def summary_of(stored: DataFrame) -> DataFrame:
+    """The daily summary that some counters hold. A field that a day lacks counts as 0."""
+    days = _under(stored, "day").groupBy("day").pivot("counter_field", list(DAY_FIELDS))
+    return days.sum("amount").fillna(0).withColumnsRenamed(DAY_FIELDS)
+
+
+def failures_of(stored: DataFrame) -> DataFrame:
+    """The failures per hour and province that some counters hold."""
+    names = {"counter_field": "province", "amount": "failed"}
+    return _under(stored, "hour").withColumnsRenamed(names)
+
+
 def counter_repairs(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Every stored or rebuilt counter, with its new ``amount`` and its ``previous`` one.
 
@@ -51,6 +63,11 @@ def counter_repairs(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
+def _under(stored: DataFrame, grain: str) -> DataFrame:
+    of_grain = stored.where(F.length("counter_key") == PERIOD_WIDTHS[grain])
+    return of_grain.withColumnRenamed("counter_key", grain)
+
+
 def _day_counters(day: Column) -> list[Column]:
     return [_counter(day, F.lit(name), F.col(measure)) for name, measure in DAY_FIELDS.items()]
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airtally.folders import Folder, OwnFolder, temporary_folder, work_folder
 from airtally.functions.clock import MILLISECOND, slot_number
 from airtally.operators.lookups import as_lookup
+from airtally.session import configured
 from airtally.sinks.warehouse import ParquetWarehouse
 from airtally.sources.dataset import Dataset
 from airtally.sources.files import ALL_FILES, batch_bytes
@@ -22,6 +23,9 @@ MIN_DELIVERIES = 3
 # Small row groups let many tasks share one delivered file, and payloads seldom repeat.
 _DELIVERY_OPTIONS = {"parquet.block.size": 1024 * 1024, "parquet.enable.dictionary": False}
 
+# With such small buffers, a task can keep its files open instead of sorting its rows by folder.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 Job = TypeVar("Job", bound=StreamJob)
 
 
@@ -59,7 +63,8 @@ class Deliveries:
         self._arrived.create()
         self.path = self._arrived.path
         writer = rows.write.options(**_DELIVERY_OPTIONS)
-        writer.save(self._held.path, file_format, partitionBy=["delivery", *layout])
+        with configured(folder.spark, _UNSORTED_WRITES):
+            writer.save(self._held.path, file_format, partitionBy=["delivery", *layout])
 
     def __iter__(self) -> Iterator[OwnFolder]:
         held = self._held.children("delivery=")

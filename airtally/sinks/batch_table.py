@@ -5,9 +5,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from airtally.folders import Folder, OwnFolder
 
+# Five-second batches would reach the million entries that HDFS allows a folder in two months.
+_BATCHES_PER_BLOCK = 10_000
+
 
 class BatchTable:
-    """A Parquet table partitioned by ``batch_id``.
+    """A Parquet table partitioned by ``batch_id``, below a folder for each ``block`` of batches.
 
     A batch is written to a hidden folder and then renamed, so readers see all of it or nothing.
     Spark delivers a batch again when it was stopped before saving its position; that second
@@ -24,9 +27,7 @@ class BatchTable:
         target = self._batch_folder(batch_id)
         if not target.exists():
             writer = rows.select(*self._schema.names).hint("rebalance").write
-            self._written[batch_id] = self.folder.publish(
-                target.name, lambda pending: writer.parquet(pending.path)
-            )
+            self._written[batch_id] = target.publish(lambda pending: writer.parquet(pending.path))
 
     def read(self, batch_ids: range | None = None) -> DataFrame:
         """The rows of all batches or of some, each with its ``batch_id``."""
@@ -34,7 +35,7 @@ class BatchTable:
         schema = StructType([*self._schema, StructField("batch_id", LongType())])
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         folders = [self.folder] if batch_ids is None else map(self._batch_folder, batch_ids)
-        return reader.parquet(*(folder.path for folder in folders))
+        return reader.parquet(*(folder.path for folder in folders)).drop("block")
 
     def size(self, batch_id: int) -> int:
         """The bytes that a stored batch takes."""
@@ -46,4 +47,4 @@ class BatchTable:
             self._written.pop(batch_id).remove()
 
     def _batch_folder(self, batch_id: int) -> Folder:
-        return self.folder / f"batch_id={batch_id}"
+        return self.folder / f"block={batch_id // _BATCHES_PER_BLOCK}" / f"batch_id={batch_id}"

@@ -1,7 +1,7 @@
 """A warehouse in a SQL database, for the dashboards that read the indicators from one."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
@@ -41,6 +41,14 @@ class JdbcWarehouse:
             self.spark.read.jdbc(self.url, table.name, properties=dict(self.properties))
         )
 
+    def create_view(self, name: str, table: Table, columns: Mapping[str, str]) -> None:
+        """Show some of a table's columns under other names. The table is created if needed."""
+        self._insert(table.name, self.spark.createDataFrame([], table.schema).limit(0))
+        with self._transaction() as statement:
+            quoted = _quoted(statement, [*columns, *columns.values()])
+            selected = ", ".join(f"{quoted[old]} AS {quoted[new]}" for old, new in columns.items())
+            statement.executeUpdate(f"CREATE VIEW {name} AS SELECT {selected} FROM {table.name}")
+
     def _load(self, table: Table, rows: DataFrame, replace_by: tuple[str, ...]) -> None:
         """Fill a staging table in parallel, then move its rows over in one transaction.
 
@@ -54,8 +62,7 @@ class JdbcWarehouse:
         try:
             self._insert(staging, rows)
             with self._transaction() as statement:
-                quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
-                quoted = {name: f"{quote}{name}{quote}" for name in rows.columns}
+                quoted = _quoted(statement, rows.columns)
                 if replace_by:
                     same_key = " AND ".join(
                         f"{staging}.{quoted[key]} = {table.name}.{quoted[key]}"
@@ -95,3 +102,8 @@ class JdbcWarehouse:
                 connection.rollback()
                 raise
             connection.commit()
+
+
+def _quoted(statement: JavaObject, names: Iterable[str]) -> dict[str, str]:
+    quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
+    return {name: f"{quote}{name}{quote}" for name in names}

@@ -94,14 +94,17 @@ class KeyedTable:
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows, or the rows as a recent batch found them."""
-        versions = _list_versions(self.folder)
-        if before_batch is not None:
-            versions = [version for version in versions if version.last_batch_id < before_batch]
-        return self._read(_newest_copies(versions).values())
+        return self._read(self._copies(before_batch).values())
+
+    def read_merged(self, changes: DataFrame, before_batch: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but as if the changes were upserted. Only their slices are merged."""
+        copies = self._copies(before_batch)
+        touched = [copies.pop(name) for name in copies.keys() & self._touched(changes)]
+        return self._read(copies.values()).unionByName(self._merge(self._read(touched), changes))
 
     def rewrite_size(self, changes: DataFrame) -> int:
         """The stored bytes that an upsert of these changes would write again."""
-        copies = _newest_copies(_list_versions(self.folder))
+        copies = self._copies()
         return sum(copies[name].size() for name in copies.keys() & self._touched(changes))
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
@@ -121,11 +124,12 @@ class KeyedTable:
             )
         number = versions[-1].number + 1 if versions else 0
         name = f"version={number},batch={last if batch_id is None else batch_id}"
-        write = partial(self._write_merged, changes, _newest_copies(versions))
-        self._written[number] = self.folder.publish(name, write)
+        write = partial(self._write_merged, changes, versions)
+        self._written[number] = (self.folder / name).publish(write)
         self._expire([v for v in versions if v.number <= number - self._keep_versions])
 
-    def _write_merged(self, changes: DataFrame, copies: dict[str, Folder], pending: Folder) -> None:
+    def _write_merged(self, changes: DataFrame, versions: list[_Version], pending: Folder) -> None:
+        copies = _newest_copies(versions)
         choose_slices = bool(copies) and self._slices is not None
         with cached(changes) if choose_slices else nullcontext():
             touched = copies.keys() & self._touched(changes) if choose_slices else copies.keys()
@@ -135,6 +139,8 @@ class KeyedTable:
         # A slice that lost its last row needs an empty copy, or the old one would stay current.
         for name in touched:
             (pending / name).create()
+        if _list_versions(self.folder)[-1:] != versions[-1:]:
+            raise RuntimeError(f"another writer changed {self.folder.path} during this upsert")
 
     def _expire(self, old_versions: list[_Version]) -> None:
         """Remove copies that were superseded long enough ago, if this object wrote them."""
@@ -145,6 +151,12 @@ class KeyedTable:
             for folder in [self._written.pop(number)] if stale == copies else stale:
                 folder.remove()
 
+    def _copies(self, before_batch: int | None = None) -> dict[str, Folder]:
+        versions = _list_versions(self.folder)
+        if before_batch is not None:
+            versions = [version for version in versions if version.last_batch_id < before_batch]
+        return _newest_copies(versions)
+
     def _slice_number(self) -> Column:
         return F.lit(0) if self._slices is None else self._slices
 

@@ -1,14 +1,19 @@
 """The message topic that log lines are shipped to: Kafka, or a folder standing in for it."""
 
+from __future__ import annotations
+
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from typing import Protocol, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.folders import Folder
+from airtally.operators.lookups import as_lookup
+from airtally.operators.messages import unread_messages
 from airtally.sources.files import file_stream
 
 MESSAGE_SCHEMA = (
@@ -22,24 +27,48 @@ _EARLIEST = -2
 _SEGMENT = "segment-"
 
 
-class Topic(Protocol):
+class Topic(ABC):
     """A partitioned log of messages with the columns of ``MESSAGE_SCHEMA``."""
 
+    @abstractmethod
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream. Without a checkpoint it begins at the earliest."""
 
+    @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages retained now."""
 
+    @abstractmethod
     def publish(self, lines: DataFrame) -> None:
         """Send column ``line`` of every row as one message without a key."""
 
+    def starting_at(self, positions: DataFrame) -> Topic:
+        """Each ``partition_id`` from its ``next_offset`` on, or whole if it has no position."""
+        lookup = as_lookup(positions.select("partition_id", "next_offset"))
+        return _UnreadPart(self.skipping_to(positions), lookup)
+
     def skipping_to(self, positions: DataFrame) -> Self:
         """This topic, spared from fetching messages before each ``next_offset`` if it can seek."""
+        return self
 
 
 @dataclass(frozen=True)
-class FolderTopic:
+class _UnreadPart(Topic):
+    whole: Topic
+    positions: DataFrame
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return unread_messages(self.whole.stream(spark), self.positions)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return unread_messages(self.whole.read(spark), self.positions)
+
+    def publish(self, lines: DataFrame) -> None:
+        self.whole.publish(lines)
+
+
+@dataclass(frozen=True)
+class FolderTopic(Topic):
     """A topic kept as Parquet files in a folder, for backfills and sites without a broker."""
 
     path: str
@@ -66,12 +95,9 @@ class FolderTopic:
         )
         messages.write.parquet((folder / f"{_SEGMENT}{first_free:020}").path, mode="append")
 
-    def skipping_to(self, positions: DataFrame) -> Self:
-        return self
-
 
 @dataclass(frozen=True)
-class KafkaTopic:
+class KafkaTopic(Topic):
     """A Kafka topic. The session needs Spark's ``spark-sql-kafka-0-10`` package.
 
     ``sent_at`` is the record's timestamp on the wall clock of the session's time zone. Give

@@ -7,10 +7,11 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airtally.folders import Folder
 from airtally.operators import indicators
-from airtally.operators.counters import failure_counters, summary_counters
+from airtally.operators.counters import failure_counters, failures_of, summary_counters, summary_of
 from airtally.operators.events import NOTICE, REJECTED, of_kind, parse_events, parse_notices
 from airtally.operators.indicators import notice_measures, sum_measures
 from airtally.operators.provinces import with_province
@@ -77,6 +78,11 @@ class RunningTotals(LiveIndicator):
     def as_counters(totals: DataFrame) -> DataFrame:
         """Rows of the table in the counters' layout."""
 
+    def open_with(self, totals: DataFrame) -> None:
+        """Give a new table its opening totals. A table that is already in use is left alone."""
+        if not self._table.exists():
+            self._table.upsert(totals.to(StructType.fromDDL(self.layout.schema)))
+
     def update(self, measures: DataFrame, batch_id: int) -> None:
         increments = self.compute(measures)
         self._table.upsert(increments, batch_id)
@@ -95,6 +101,12 @@ class RunningTotals(LiveIndicator):
 class Snapshots(LiveIndicator):
     """A history to which every batch appends rows, with its ``batch_id``, about itself alone."""
 
+    @classmethod
+    def history_layout(cls) -> Table:
+        """The table as a database holds it."""
+        schema = f"batch_id bigint, {cls.layout.schema}"
+        return Table(cls.layout.name, schema, replace_by=("batch_id",))
+
     @cached_property
     def _table(self) -> BatchTable:
         return BatchTable(self._folder, self.layout.schema)
@@ -102,9 +114,8 @@ class Snapshots(LiveIndicator):
     def update(self, measures: DataFrame, batch_id: int) -> None:
         self._table.append(self.compute(measures), batch_id)
         if self._mirrors.database:
-            schema = f"batch_id bigint, {self.layout.schema}"
-            history = Table(self.layout.name, schema, replace_by=("batch_id",))
-            self._mirrors.database.replace(history, self._table.read(range(batch_id, batch_id + 1)))
+            snapshot = self._table.read(range(batch_id, batch_id + 1))
+            self._mirrors.database.replace(self.history_layout(), snapshot)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -214,6 +225,14 @@ class IndicatorsJob(MicroBatchJob):
         self.hourly_paid_snapshots = HourlyPaidSnapshots(self.output, mirrors)
         self.quarantine = BatchTable(self.output / "quarantine", QUARANTINE_SCHEMA)
 
+    def open_with(self, counters: DataFrame) -> None:
+        """Begin the running totals at a predecessor's counters, unless they are in use already.
+
+        The job's topic should be :meth:`Topic.starting_at` that predecessor's positions.
+        """
+        self.daily_totals.open_with(summary_of(counters))
+        self.hourly_failures.open_with(failures_of(counters))
+
     def source(self) -> DataFrame:
         events = of_kind(parse_events(self._topic.stream(self.spark), "payload"), NOTICE, REJECTED)
         is_rejected = F.col("kind") == REJECTED

@@ -22,10 +22,10 @@ class OrderStatusJob(MicroBatchJob):
     """Upserts every order's newest notice into a table keyed by ``request_id``.
 
     The table is as large as the order history, so it is sliced by the period in which the orders
-    started and a merge rewrites only the slices it touches. Each batch is first stored as a
-    change set. It is merged at once unless that would rewrite over ``max_rewrite_ratio`` times
-    the bytes that are waiting; then change sets accumulate until a merge pays off. The cost of
-    a batch thus follows its own size, and :meth:`read` always includes what is waiting.
+    started and a merge rewrites only the slices it touches. Each batch after the first is stored
+    as a change set. It is merged at once unless that would rewrite over ``max_rewrite_ratio``
+    times the bytes that are waiting; then change sets accumulate until a merge pays off. The cost
+    of a batch thus follows its own size, and :meth:`read` always includes what is waiting.
     """
 
     def __init__(
@@ -55,24 +55,28 @@ class OrderStatusJob(MicroBatchJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        waiting = range(self.orders.last_batch_id() + 1, batch_id + 1)
-        if not waiting:
-            return
-        self.changes.append(_newest_per_order(batch), batch_id)
-        rewritten = self.orders.rewrite_size(self.changes.read(waiting[-1:]))
-        if rewritten <= self._max_rewrite_ratio * len(waiting) * self.changes.size(batch_id):
-            self.orders.upsert(self.changes.read(waiting).drop("batch_id"), batch_id)
-            # The sets just merged stay until the next merge, for reads that are under way.
-            self.changes.discard(before=waiting.start)
+        if not self.orders.exists():
+            self.orders.upsert(batch, batch_id)
+        elif waiting := range(self.orders.last_batch_id() + 1, batch_id + 1):
+            self.changes.append(_newest_per_order(batch), batch_id)
+            self._merge_if_worthwhile(waiting)
 
     def read(self) -> DataFrame:
         """One row per order: its newest notice, and how many notices it has had."""
         first_waiting = self.orders.last_batch_id() + 1
         waiting = self.changes.read().where(F.col("batch_id") >= first_waiting).drop("batch_id")
-        orders = self.orders.read(before_batch=first_waiting)
-        current = orders if waiting.isEmpty() else _merge(orders, waiting)
+        current = self.orders.read_merged(waiting, before_batch=first_waiting)
         return current.select("request_id", "result", "fee", "ended_at", "notices")
 
+    def _merge_if_worthwhile(self, waiting: range) -> None:
+        """The newest set stands for all that wait, so deciding costs the same however many do."""
+        newest = waiting[-1]
+        rewritten = self.orders.rewrite_size(self.changes.read(waiting[-1:]))
+        if rewritten <= self._max_rewrite_ratio * len(waiting) * self.changes.size(newest):
+            self.orders.upsert(self.changes.read(waiting).drop("batch_id"), newest)
+            # The sets just merged stay until the next merge, for reads that are under way.
+            self.changes.discard(before=waiting.start)
+
 
 def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return _newest_per_order(stored.unionByName(changes))

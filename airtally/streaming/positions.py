@@ -14,8 +14,6 @@ from airtally.folders import Folder
 from airtally.operators.counters import counters
 from airtally.operators.events import mark_notices
 from airtally.operators.indicators import measure_sums, notice_measures
-from airtally.operators.lookups import as_lookup
-from airtally.operators.messages import unread_messages
 from airtally.operators.provinces import with_province
 from airtally.session import cached
 from airtally.sinks.counter_store import CounterStore
@@ -56,8 +54,7 @@ class ResumeJob(MicroBatchJob):
     ) -> None:
         super().__init__(spark, settings)
         self._provinces = provinces
-        self._start_positions = as_lookup(start_positions.select("partition_id", "next_offset"))
-        self._topic = topic.skipping_to(start_positions)
+        self._topic = topic.starting_at(start_positions)
         self.counters = CounterStore(self.output / "counters", hashes)
         self.counters.open_with(opening_counters)
         self.positions = positions_table(self.output / "positions")
@@ -65,9 +62,8 @@ class ResumeJob(MicroBatchJob):
             self.positions.upsert(start_positions)
 
     def source(self) -> DataFrame:
-        unread = unread_messages(self._topic.stream(self.spark), self._start_positions)
         return notice_measures(
-            mark_notices(unread, "payload"),
+            mark_notices(self._topic.stream(self.spark), "payload"),
             "partition_id",
             "msg_offset",
             *(F.when(F.col("is_notice"), F.col(name)).alias(name) for name in _HOUR_AND_CODE),

@@ -5,7 +5,7 @@ import pytest
 from airtally.cli import main
 from airtally.folders import Folder
 from airtally.jobs import tables
-from airtally.sinks.counter_store import CounterStore
+from airtally.sinks.keyed_table import current_rows
 from tests.support import embedded_database, notice, request, rows_of, write_dataset, write_lines
 
 LOG = [notice(), notice(order=2, ok=False, provinceCode="250"), request(ok=False), "cut {"]
@@ -74,27 +74,59 @@ def test_a_load_fills_its_table(run, warehouse, words, table, rows):
     assert warehouse.read(table).count() == rows
 
 
-def test_a_rebuild_repairs_the_counters_of_a_resumed_job(spark, run, feed, warehouse, tmp_path):
-    def total():
-        counters = CounterStore(Folder(spark, warehouse.path) / "counters").read()
-        return counters.where("counter_field = 'total'").first().amount
-
-    state = write_dataset(
+@pytest.fixture
+def saved_state(tmp_path):
+    """The paths of the offsets and the counters that an earlier consumer left behind."""
+    folder = write_dataset(
         tmp_path,
         saved_offsets=[("mine", 0, 1), ("another", 0, 2)],
-        opening_counters=[("20240301", "total", 40.0)],
+        opening_counters=[("20240301", "total", 40.0), ("2024030112", "江苏", 6.0)],
     )
+    return f"{folder}/saved_offsets.parquet", f"{folder}/opening_counters.parquet"
+
+
+def test_the_indicators_continue_where_a_group_stopped(spark, run, feed, warehouse, saved_state):
     feed.send(*LOG)
-    run(
-        "resume TOPIC PROVINCES OUTPUT --once --group mine",
-        f"--offsets={state}/saved_offsets.parquet",
-        f"--counters={state}/opening_counters.parquet",
-    )
+    for _ in range(2):
+        run("indicators TOPIC PROVINCES OUTPUT --once --take-over mine", *saved_state)
+    output = Folder(spark, warehouse.path)
+    assert rows_of(current_rows(output / "daily_totals")) == [("20240301", 41, 0.0, 0, 0)]
+    assert rows_of(current_rows(output / "hourly_failures")) == [("2024030112", "江苏", 7)]
+
+
+def test_a_misspelled_group_is_not_taken_over(run, saved_state):
+    with pytest.raises(ValueError, match="no position of 'nine'"):
+        run("indicators TOPIC PROVINCES OUTPUT --once --take-over nine", *saved_state)
+
+
+def test_a_rebuild_repairs_the_counters_of_a_resumed_job(spark, run, feed, warehouse, saved_state):
+    def total():
+        counters = current_rows(Folder(spark, warehouse.path) / "counters")
+        return counters.where("counter_field = 'total'").first().amount
+
+    feed.send(*LOG)
+    run("resume TOPIC PROVINCES OUTPUT --once --take-over mine", *saved_state)
     assert total() == 41
     run("rebuild-counters LOG PROVINCES OUTPUT")
     assert total() == 2
 
 
+def test_dashboards_find_the_indicators_under_their_own_names(spark, run, feed):
+    url = embedded_database(spark).url
+    feed.send(*LOG)
+    run("create-views --jdbc-url", url)
+    run("indicators TOPIC PROVINCES OUTPUT --once --jdbc-url", url)
+    run("failure-report LOG PROVINCES OUTPUT --day 20240301 --jdbc-url", url)
+
+    def view(name, *columns):
+        return rows_of(spark.read.jdbc(url, name).select(*columns))
+
+    assert view("CityTopN", "city", "cuccess") == [("北京", 100.0), ("江苏", 0.0)]
+    assert view("RealTime", "hour", "count", "money") == [("2024030112", 1, 1000.0)]
+    report = view("FailTopN", "time", "city", "failnumber", "failrate")
+    assert report == [("20240301", "北京", 1, 100.0)]
+
+
 @pytest.mark.parametrize(
     "words, table",
     [

@@ -87,6 +87,25 @@ def test_a_repair_uses_up_no_batch_of_the_stream(open_table, totals):
     assert rows_of(stream.read()) == [(MARCH, 105)]
 
 
+def test_an_upsert_fails_rather_than_undo_another_writers(open_table, totals):
+    def merge_during_a_repair(stored, changes):
+        open_table(replacing("day")).upsert(totals({MARCH: 100}))
+        return adding("day")(stored, changes)
+
+    with pytest.raises(RuntimeError, match="another writer"):
+        open_table(merge_during_a_repair).upsert(totals({MARCH: 1}), 0)
+    open_table().upsert(totals({MARCH: 1}), 0)
+    assert rows_of(open_table().read()) == [(MARCH, 101)]
+
+
+def test_changes_can_be_read_in_without_storing_them(open_table, totals):
+    table = open_table()
+    table.upsert(totals({FEBRUARY: 1, MARCH: 2}), 0)
+    merged = table.read_merged(totals({MARCH: 10, "20240401": 4}))
+    assert rows_of(merged) == [(FEBRUARY, 1), (MARCH, 12), ("20240401", 4)]
+    assert rows_of(table.read()) == [(FEBRUARY, 1), (MARCH, 2)]
+
+
 def test_a_slice_can_lose_its_last_row(open_table, totals):
     table = open_table(lambda stored, changes: adding("day")(stored, changes).where("total > 0"))
     table.upsert(totals({FEBRUARY: 1, MARCH: 1}), 0)
@@ -118,9 +137,9 @@ def test_a_history_holds_each_batch_whole_and_once(spark, totals, tmp_path):
     assert rows_of(table.read()) == []
     with pytest.raises(PySparkException):
         table.append(failing(totals({MARCH: 1})), 0)
-    for batch_id in (0, 0, 1):
+    for batch_id in (0, 0, 1, 123_456):
         table.append(totals({MARCH: 7}), batch_id)
-    assert rows_of(table.read()) == [(MARCH, 7, 0), (MARCH, 7, 1)]
+    assert rows_of(table.read()) == [(MARCH, 7, 0), (MARCH, 7, 1), (MARCH, 7, 123_456)]
     assert rows_of(table.read(range(1, 2))) == [(MARCH, 7, 1)]
 
 
