@@ -60,7 +60,9 @@ def fit_duration_mixture(notices: DataFrame) -> DataFrame:
         mixture = _converge(mixture, rough_step, _ROUGH_TOLERANCE, _ROUGH_STEPS)
         exact_step = partial(_exact_step, values, mean)
         mixture = _converge(mixture, exact_step, _EXACT_TOLERANCE, _EXACT_STEPS)
-    fast, slow = sorted(mixture, key=lambda component: component.mean)
+    # Means that differ only by rounding keep the order in which the components began.
+    has_crossed = mixture[0].mean > mixture[1].mean + _ROUGH_TOLERANCE
+    fast, slow = reversed(mixture) if has_crossed else mixture
     return spark.createDataFrame([("fast", *fast, total), ("slow", *slow, total)], _SCHEMA)
 
 

@@ -1,60 +1,63 @@
 """Matching requests with the notices that were sent for their order at about the same time.
 
-A plain join on the order would pair every copy of a resent request with every copy of its notice,
-and in one task. Here an order's notices are reduced to *spans* from ``first_at`` to ``last_at``,
-at most one per slot of time, and the requests of a looping order are spread over many tasks.
+A join on the order would pair every copy of a resent request with every copy of its notice. Here
+both are laid on one timeline per order, and a request looks only at the last notice before its
+deadline. The timeline of an order caught in a resend loop is split over many tasks.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.clock import slot_number
 from airtally.operators.estimates import approx_most_repeated_orders
 
-# An order with this share of all requests is split into this many lanes.
-_LOOPING_SHARE = 0.01
+_MIN_LOOPING_MESSAGES = 1000
 _LANES = 256
 
 
-def answer_spans(answers: DataFrame, patience: timedelta) -> DataFrame:
-    """Merge each order's spans per slot. A single notice is a span that ends as it begins.
+def thin_answers(answers: DataFrame, patience: timedelta) -> DataFrame:
+    """Keep only the first and the last ``sent_at`` of each order in each slot of time.
 
-    A slot is no longer than the time in which a request can be answered. If a span overlaps
-    that time, one of its two ends therefore lies within it, and nothing is lost.
+    A slot is no longer than the time in which a request can be answered. If any of its answers
+    lies within that time, so does the first or the last, and nothing is lost.
     """
+    ends = F.array_distinct(F.array(F.min("sent_at"), F.max("sent_at")))
     return (
-        answers.groupBy("request_id", _slot(F.col("first_at"), patience))
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .select("request_id", "first_at", "last_at")
+        answers.groupBy("request_id", slot_number(F.col("sent_at"), 2 * patience))
+        .agg(ends.alias("ends"))
+        .select("request_id", F.explode("ends").alias("sent_at"))
     )
 
 
 def unanswered(requests: DataFrame, answers: DataFrame, patience: timedelta) -> DataFrame:
     """The request messages with no answer within ``patience`` before or after their ``sent_at``.
 
-    A request meets at most three spans. ``requests`` is read twice, so it should be cached.
+    Both inputs are read more than once, so they should be cached.
     """
-    repeated = approx_most_repeated_orders(requests, _LOOPING_SHARE)
-    loops = F.col("request_id").isin([order.request_id for order in repeated.collect()])
-    lanes = F.when(loops, _LANES).otherwise(1)
-    earliest, latest = F.col("first_at") - patience, F.col("last_at") + patience
-    reach = answer_spans(answers, patience).select(
-        F.col("request_id").alias("answered_id"),
-        earliest.alias("earliest"),
-        latest.alias("latest"),
-        F.explode(F.sequence(_slot(earliest, patience), _slot(latest, patience))).alias("slot"),
-        F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"),
+    loops = _is_looping(requests.select("request_id").union(answers.select("request_id")))
+    own_lane = F.when(loops, F.pmod(F.hash("partition_id", "msg_offset"), _LANES)).otherwise(0)
+    every_lane = F.explode(F.sequence(F.lit(0), F.when(loops, _LANES - 1).otherwise(0)))
+    deadlines = requests.withColumns({"lane": own_lane, "at": F.col("sent_at") + patience})
+    arrivals = (
+        answers.where(~loops)
+        .unionByName(thin_answers(answers.where(loops), patience))
+        .withColumnRenamed("sent_at", "answered_at")
+        .withColumns({"lane": every_lane, "at": F.col("answered_at")})
     )
-    answered = (
-        (F.col("request_id") == F.col("answered_id"))
-        & (_slot(F.col("sent_at"), patience) == F.col("slot"))
-        & (F.pmod(F.hash("partition_id", "msg_offset"), lanes) == F.col("lane"))
-        & F.col("sent_at").between(F.col("earliest"), F.col("latest"))
+    timeline = Window.partitionBy("request_id", "lane").orderBy("at")
+    in_time = F.max("answered_at").over(timeline) >= F.col("sent_at") - patience
+    return (
+        deadlines.unionByName(arrivals, allowMissingColumns=True)
+        .withColumn("answered", F.coalesce(in_time, F.lit(False)))
+        .where(F.isnull("answered_at") & ~F.col("answered"))
+        .select(*requests.columns)
     )
-    return requests.join(reach, answered, "left_anti")
 
 
-def _slot(time: Column, patience: timedelta) -> Column:
-    return slot_number(time, 2 * patience)
+def _is_looping(messages: DataFrame) -> Column:
+    """The sketch names at most a thousand orders. Which ones it names changes no result."""
+    repeated = approx_most_repeated_orders(messages)
+    looping = repeated.where(F.col("notices") >= _MIN_LOOPING_MESSAGES).collect()
+    return F.col("request_id").isin([order.request_id for order in looping])

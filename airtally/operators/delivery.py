@@ -60,7 +60,7 @@ def log_file_delivery(log: DataFrame, messages: DataFrame) -> DataFrame:
     logged = log.groupBy(*file, digest("line")).agg(F.count("*").alias("copies"))
     sent = messages.select(digest("payload"), F.lit(True).alias("arrived")).distinct()
     files = (
-        logged.join(sent, "digest", "left")
+        logged.join(sent.hint("merge"), "digest", "left")
         .groupBy(*file)
         .agg(
             F.sum("copies").alias("line_count"),

@@ -48,6 +48,9 @@ REJECTED = "rejected"
 # A piece of each service's name that the lines of other services seldom hold.
 _TELLTALE_LETTERS = {NOTICE: "y", REQUEST: "dr"}
 
+# The only way in JSON to write a letter other than as itself.
+_ESCAPE = "\\u"
+
 _EVENT_COLUMNS = (
     "kind",
     "reason",
@@ -120,6 +123,16 @@ def parse_order_events(rows: DataFrame, text: str = "line") -> DataFrame:
     return of_kind(parse_events(rows, text), NOTICE, REQUEST)
 
 
+def parse_failures(rows: DataFrame, text: str = "line") -> DataFrame:
+    """The valid requests and notices that failed.
+
+    Most lines are spared the JSON parse, because every result that they spell out is a success.
+    """
+    other_result = F.col(text).rlike(f'bussinessRst(?!": ?"{SUCCESS_RESULT}")')
+    candidates = rows.where(other_result | F.col(text).contains(_ESCAPE))
+    return parse_order_events(candidates, text).where(~F.col("success"))
+
+
 def mark_notices(rows: DataFrame, text: str = "line") -> DataFrame:
     """Every row, with ``is_notice`` telling whether its event columns are a valid notice's.
 
@@ -139,7 +152,7 @@ def _may_be(kind: str, text: str) -> Column:
     """
     letters = _TELLTALE_LETTERS[kind]
     spellings = ["".join(cases) for cases in product(*zip(letters, letters.upper(), strict=True))]
-    return reduce(or_, (F.col(text).contains(piece) for piece in (*spellings, "\\u")))
+    return reduce(or_, (F.col(text).contains(piece) for piece in (*spellings, _ESCAPE)))
 
 
 @cache

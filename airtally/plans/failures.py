@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import failures
+from airtally.operators.events import parse_failures
 from airtally.operators.provinces import with_province
 from airtally.plans.events_sql import LOG_EVENTS_SQL
 from airtally.sources.dataset import Dataset
@@ -11,7 +12,8 @@ from airtally.sources.dataset import Dataset
 def failure_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's failed requests and notices by result code."""
     data = Dataset(spark, data_dir)
-    return failures.failure_code_breakdown(with_province(data.order_events(), data.provinces()))
+    failed = parse_failures(data.table("service_log"))
+    return failures.failure_code_breakdown(with_province(failed, data.provinces()))
 
 
 FAILURE_CODE_BREAKDOWN_SQL = f"""{LOG_EVENTS_SQL}

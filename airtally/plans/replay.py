@@ -35,8 +35,12 @@ def new_warehouse(spark: SparkSession) -> ParquetWarehouse:
 
 
 def new_stream_settings(spark: SparkSession) -> StreamSettings:
-    """Settings with an empty output folder on shared storage."""
-    return StreamSettings(work_folder(spark, "stream").path)
+    """Settings with an empty output folder on shared storage.
+
+    Batches are sized by the number of cores, so their shuffles and their state are too.
+    """
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return StreamSettings(work_folder(spark, "stream").path, conf=per_core)
 
 
 @contextmanager

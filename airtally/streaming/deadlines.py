@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airtally.folders import Folder
 from airtally.functions.clock import HOUR, instant, period_start
-from airtally.operators.answers import answer_spans, unanswered
+from airtally.operators.answers import thin_answers, unanswered
 from airtally.operators.events import NOTICE, REQUEST, of_kind, parse_notices, parse_order_events
 from airtally.operators.indicators import notice_measures
 from airtally.session import cached, run_together
@@ -127,8 +127,7 @@ class OverdueRequestsJob(MicroBatchJob):
         self.overdue = BatchTable(self.output / "overdue_requests", _MESSAGE_SCHEMA)
         self.waiting = _carried(self.output / "waiting_requests", _MESSAGE_SCHEMA)
         self.answers = _carried(
-            self.output / "recent_answers",
-            "request_id string, first_at timestamp_ntz, last_at timestamp_ntz",
+            self.output / "recent_answers", "request_id string, sent_at timestamp_ntz"
         )
 
     def source(self) -> DataFrame:
@@ -139,15 +138,13 @@ class OverdueRequestsJob(MicroBatchJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         waiting, recent = (t.read(before_batch=batch_id) for t in (self.waiting, self.answers))
         requests = waiting.unionByName(of_kind(batch, REQUEST).drop("kind"))
-        answers = recent.union(of_kind(batch, NOTICE).select("request_id", "sent_at", "sent_at"))
-        with cached(batch), cached(unanswered(requests, answers, self._patience)) as open_requests:
-            cutoff = _time_after(batch, self._disorder) - self._patience
-            expired = F.col("sent_at") < cutoff
-            still_useful = answer_spans(answers.where(F.col("last_at") >= cutoff), self._patience)
-            self.overdue.append(open_requests.where(expired), batch_id)
+        answers = recent.union(of_kind(batch, NOTICE).select("request_id", "sent_at"))
+        with cached(batch):
+            expired = F.col("sent_at") < _time_after(batch, self._disorder) - self._patience
+            still_useful = thin_answers(answers.where(~expired), self._patience)
             run_together(
                 self.spark,
-                partial(self.waiting.upsert, open_requests.where(~expired), batch_id),
+                partial(self._report_or_carry, requests, answers, expired, batch_id),
                 partial(self.answers.upsert, still_useful, batch_id),
             )
 
@@ -156,6 +153,13 @@ class OverdueRequestsJob(MicroBatchJob):
         overdue = self.overdue.read().drop("batch_id")
         return overdue.unionByName(self.waiting.read()) if stream_ended else overdue
 
+    def _report_or_carry(
+        self, requests: DataFrame, answers: DataFrame, expired: Column, batch_id: int
+    ) -> None:
+        with cached(unanswered(requests, answers, self._patience)) as open_requests:
+            self.overdue.append(open_requests.where(expired), batch_id)
+            self.waiting.upsert(open_requests.where(~expired), batch_id)
+
 
 def _time_after(batch: DataFrame, disorder: timedelta) -> Column:
     """The time up to which all messages are taken to have arrived, once this batch has."""

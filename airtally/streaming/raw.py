@@ -1,5 +1,6 @@
 """Jobs that copy messages to files unchanged. Spark's file sink stores each exactly once."""
 
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ class ArchiveJob(StreamJob):
     """Keeps every message in a folder per ``sent_day``, for use after the topic has expired it."""
 
     interval: ClassVar[str] = "1 minute"
+    # A task seldom meets more than two days, so it need not sort its messages by day.
+    conf: ClassVar[Mapping[str, str]] = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
     def __init__(self, spark: SparkSession, topic: Topic, settings: StreamSettings) -> None:
         super().__init__(spark, settings)

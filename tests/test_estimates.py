@@ -181,5 +181,5 @@ def test_the_mixture_needs_two_durations_that_differ_however_little(spark):
 
     assert fit(5000, 5000, 0, -7) == []
     close = [1_000_000, 1_000_000, 1_000_001]
-    expected = plain_mixture_fit(np.log(close))
+    expected = [(weight, np.log(close).mean(), MIN_LOG_SD) for weight in (2 / 3, 1 / 3)]
     np.testing.assert_allclose([row[1:4] for row in fit(*close)], expected, atol=1e-7)

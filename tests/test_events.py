@@ -8,7 +8,7 @@ from datetime import datetime
 
 import pytest
 
-from airtally.operators.events import parse_events, parse_notices, parse_requests
+from airtally.operators.events import parse_events, parse_failures, parse_notices, parse_requests
 from airtally.session import configured
 from tests.odd_data import BROKEN_LINES
 from tests.support import lines_frame, notice, request
@@ -103,6 +103,19 @@ def test_the_shortcut_before_parsing_loses_nothing(spark, parse, kind):
     assert {row.line for row in parse(every_line).collect()} == set(VERDICTS[kind])
 
 
+def test_a_failure_is_found_even_if_its_line_also_spells_out_a_success(spark):
+    failed = [
+        request(bussinessRst="00000"),
+        notice(ok=False, origin={"bussinessRst": "0000"}),
+        notice(ok=False, memo='said "bussinessRst":"0000"'),
+        notice()[:-1] + ', "bussinessRst": 0}',
+        notice()[:-1] + ', "\\u0062ussinessRst": "1999"}',
+    ]
+    succeeded = [notice(), request(origin={"bussinessRst": "1999"}), notice().replace(":", " : ")]
+    found = parse_failures(lines_frame(spark, failed + succeeded))
+    assert {row.line for row in found.collect()} == set(failed)
+
+
 def test_fields_are_typed_and_durations_ignore_daylight_saving(spark):
     start = datetime(2024, 3, 10, 1, 59, 59, 250_000)
     text = notice(start, "x", ms=3_601_001, chargefee=12.5, provinceCode=250)

@@ -44,7 +44,7 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive
 
 PATIENCE = timedelta(minutes=30)
 REQUEST_SCHEMA = "partition_id bigint, msg_offset bigint, request_id string, sent_at timestamp_ntz"
-SPAN_SCHEMA = "request_id string, first_at timestamp_ntz, last_at timestamp_ntz"
+ANSWER_SCHEMA = "request_id string, sent_at timestamp_ntz"
 
 
 @pytest.fixture(autouse=True)
@@ -96,13 +96,13 @@ def test_the_copies_of_one_lost_line_are_made_by_many_tasks(spark):
 
 def test_the_requests_of_a_looping_order_are_matched_by_many_tasks(spark):
     requests = spark.createDataFrame([(0, n, "loop", at(0)) for n in range(5000)], REQUEST_SCHEMA)
-    answers = spark.createDataFrame([("loop", at(31), at(31))] * 5000, SPAN_SCHEMA)
+    answers = spark.createDataFrame([("loop", at(31))] * 5000, ANSWER_SCHEMA)
     overdue = unanswered(requests, answers, PATIENCE)
     assert overdue.count() == 5000
     assert largest_task_share(overdue) < 1 / 4
 
 
-def test_matching_by_spans_equals_comparing_every_pair(spark):
+def test_matching_on_a_timeline_equals_comparing_every_pair(spark):
     rng = random.Random(3)
 
     def messages(count, looping):
@@ -116,6 +116,6 @@ def test_matching_by_spans_equals_comparing_every_pair(spark):
         for request in requests
         if not any(request[2] == order and abs(request[3] - t) <= PATIENCE for order, t in notices)
     ]
-    answers = spark.createDataFrame([(order, t, t) for order, t in notices], SPAN_SCHEMA)
+    answers = spark.createDataFrame(notices, ANSWER_SCHEMA)
     overdue = unanswered(spark.createDataFrame(requests, REQUEST_SCHEMA), answers, PATIENCE)
     assert rows_of(overdue) == expected
