@@ -5,11 +5,32 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.jobs.intake import quarantine_stored_log
 from airtally.jobs.tables import LOG_QUARANTINE
 from airtally.operators import quality
+from airtally.operators.events import parse_events
+from airtally.operators.provinces import with_province
 from airtally.plans.events_sql import LOG_EVENTS_SQL
 from airtally.plans.replay import new_warehouse
 from airtally.sources.dataset import Dataset
 
 
+def parse_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the jobs make of every line, to trace a surprising figure back to its events."""
+    data = Dataset(spark, data_dir)
+    return with_province(parse_events(data.table("service_log")), data.provinces()).select(
+        *("gateway", "log_day", "kind", "reason", "request_id", "province"),
+        *("success", "fee", "started_at", "ended_at", "duration_ms"),
+    )
+
+
+PARSED_LOG_SQL = f"""{LOG_EVENTS_SQL}
+SELECT gateway, log_day, if(reason IS NULL, service, 'rejected') AS kind, reason, request_id,
+    province, ok AS success, fee,
+    if(service = 'notice', started_at, NULL) AS started_at,
+    if(service = 'notice', ended_at, NULL) AS ended_at,
+    if(service = 'notice' AND ok, epoch_ms(ended_at) - epoch_ms(started_at), NULL) AS duration_ms
+FROM events
+"""
+
+
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every unusable line with its file and the reason."""
     warehouse = new_warehouse(spark)

@@ -1,9 +1,9 @@
 """Jobs that act when a deadline passes: closing hours, and reporting unanswered requests.
 
-Time is told by the newest ``sent_at`` read so far. Spark's watermarks do not fit here. One on
-the orders' own times would jump with a single wrong gateway clock, and watermarks drop late rows
-silently where these jobs must account for them. So the open state is kept in tables instead,
-versioned by batch like every other output.
+Time is told by the ``sent_at`` that the slowest partition has reached. Spark's watermarks do not
+fit here. They follow the fastest partition, one on the orders' own times would jump with a single
+wrong gateway clock, and they drop late rows silently where these jobs must account for them. So
+the open state is kept in tables instead, versioned by batch like every other output.
 """
 
 from datetime import datetime, timedelta
@@ -24,7 +24,7 @@ from airtally.sinks.keyed_table import KeyedTable, adding
 from airtally.sources.topics import Topic
 from airtally.streaming.job import MicroBatchJob, StreamSettings
 
-# How far behind the newest message another one may arrive before a deadline overtakes it.
+# How far behind its partition's newest message another may arrive before a deadline overtakes it.
 DEFAULT_DISORDER = timedelta(minutes=5)
 
 _HOUR_SUMS = ("total", "success", "money")
@@ -91,12 +91,12 @@ class ClosedHoursJob(MicroBatchJob):
         return hours.unionByName(late, allowMissingColumns=True).groupBy("hour").agg(*sums)
 
     def _sum_in_time(self, batch: DataFrame, closed_until: Column) -> DataFrame:
-        """The sums per hour. Only a late notice keeps its position, and so a row of its own."""
+        """The sums per hour and partition. Only a late notice keeps its ids, and so its own row."""
         is_late = self._closing <= F.greatest("sent_at", closed_until)
-        identity = (F.when(F.col("is_late"), F.col(c)).alias(c) for c in _MESSAGE_IDS)
+        ids = (F.when(F.col("is_late"), F.col(c)).alias(c) for c in ("msg_offset", "request_id"))
         return (
             batch.withColumn("is_late", is_late)
-            .groupBy("hour", *identity)
+            .groupBy("hour", "partition_id", *ids)
             .agg(*(F.sum(c).alias(c) for c in _HOUR_SUMS), F.max("sent_at").alias("sent_at"))
         )
 
@@ -162,9 +162,13 @@ class OverdueRequestsJob(MicroBatchJob):
 
 
 def _time_after(batch: DataFrame, disorder: timedelta) -> Column:
-    """The time up to which all messages are taken to have arrived, once this batch has."""
-    newest = batch.agg(F.max("sent_at")).first()[0]
-    return instant(newest - disorder if newest else datetime.min)
+    """The time up to which all messages are taken to have arrived, once this batch has.
+
+    A partition with nothing in the batch is idle, and holds nobody up.
+    """
+    partitions = batch.groupBy("partition_id").agg(F.max("sent_at").alias("reached"))
+    slowest = partitions.agg(F.min("reached")).first()[0]
+    return instant(slowest - disorder if slowest else datetime.min)
 
 
 def _carried(folder: Folder, schema: str) -> KeyedTable:

@@ -35,6 +35,7 @@ STATED_IN_SQL = {
     loads.log_replay_job: loads.REPLAYED_MESSAGES_SQL,
     loads.log_shipping_job: loads.REPLAYED_MESSAGES_SQL,
     loads.lost_line_resend_job: loads.LOST_LINES_SQL,
+    quality.parse_log: quality.PARSED_LOG_SQL,
     quality.rejected_lines: quality.REJECTED_LINES_SQL,
     quality.log_file_audit: quality.LOG_FILE_AUDIT_SQL,
     quality.log_field_profile: quality.LOG_FIELD_PROFILE_SQL,

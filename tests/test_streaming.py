@@ -180,6 +180,19 @@ def test_an_hour_is_published_once_and_then_forgotten(spark, feed, settings):
     assert rows_of(job.late.read().select("sent_at")) == [(at(100),), (at(180),)]
 
 
+@pytest.mark.parametrize(
+    "job_class, missed", [(OverdueRequestsJob, "overdue"), (ClosedHoursJob, "late")]
+)
+def test_deadlines_wait_for_a_partition_that_lags(spark, feed, settings, job_class, missed):
+    job = job_class(spark, feed.topic, settings)
+    feed.send_rows([(0, 0, at(0), None, request()), (0, 1, at(1), None, notice(order=2))])
+    feed.send_rows([(1, 0, at(600), None, notice(at(600)))])
+    job.catch_up()
+    feed.send(notice(), sent_at=at(20))
+    job.catch_up()
+    assert rows_of(getattr(job, missed).read()) == []
+
+
 def test_the_archive_holds_every_message_and_can_be_replayed(spark, feed, settings, tmp_path):
     job = ArchiveJob(spark, feed.topic, settings)
     feed.send(None, "", notice())
