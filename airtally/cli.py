@@ -5,7 +5,7 @@ out of the process list.
 """
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from airtally.jobs.dashboard_views import create_dashboard_views
 from airtally.jobs.event_tables import load_notices, load_province_table, load_requests
 from airtally.jobs.failure_report import report_day, run_failure_report
 from airtally.jobs.log_replay import replay_log, resend_lost_lines
+from airtally.jobs.notice_reports import NOTICE_REPORTS, stored_notices
 from airtally.jobs.rebuilds import rebuild_counters, write_minute_totals
 from airtally.jobs.tables import FAILURE_REPORT
 from airtally.operators.events import parse_notices
@@ -141,8 +142,19 @@ def _table(parser: ArgumentParser) -> None:
 
 
 def _plan(parser: ArgumentParser) -> None:
-    parser.add_argument("name", choices=sorted(PLANS), metavar="name", help="one of %(choices)s")
+    _add_result(parser, PLANS)
     parser.add_argument("--data", required=True, help="folder of the Parquet tables")
+
+
+def _notice_report(parser: ArgumentParser) -> None:
+    _add_result(parser, NOTICE_REPORTS)
+    parser.add_argument("--tables", required=True, help="the output folder of load-notices")
+    parser.add_argument("--first-day", type=report_day, help="as yyyyMMdd (default: earliest)")
+    parser.add_argument("--last-day", type=report_day, help="as yyyyMMdd (default: latest)")
+
+
+def _add_result(parser: ArgumentParser, names: Iterable[str]) -> None:
+    parser.add_argument("name", choices=sorted(names), metavar="name", help="one of %(choices)s")
     parser.add_argument("--output", help="new folder for the result (default: show its top)")
 
 
@@ -331,10 +343,20 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
         print(folder.path)
 
 
+@_command("report", _notice_report)
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Run one report over some days of the typed notice table."""
+    notices = stored_notices(ParquetWarehouse(spark, args.tables), args.first_day, args.last_day)
+    _save_or_show(NOTICE_REPORTS[args.name](notices), args)
+
+
 @_command("query", _plan)
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one report or job over a folder of exported Parquet tables."""
-    result = PLANS[args.name](spark, args.data)
+    _save_or_show(PLANS[args.name](spark, args.data), args)
+
+
+def _save_or_show(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -29,7 +29,7 @@ def load_notices(
     rows it brought before.
     """
     provinces = load_provinces(spark, province_file)
-    columns = [*_EVENT_COLUMNS, "fee", "duration_ms"]
+    columns = [*_EVENT_COLUMNS, "fee", "duration_ms", "started_at"]
     charged = F.when(F.col("success"), F.col("fee")).otherwise(0.0)
     wanted = F.col("kind") == NOTICE
     with validated_events(spark, input_path, warehouse, wanted, columns) as notices:

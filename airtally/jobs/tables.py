@@ -40,7 +40,7 @@ NOTICES = Table(
     "notices",
     "request_id string, day string, hour string, minute string, province_code string, "
     "province string, result string, success boolean, fee double, paid boolean, "
-    "duration_ms bigint, load_id string",
+    "duration_ms bigint, started_at timestamp_ntz, load_id string",
     replace_by=("day", "load_id"),
     lanes=_EVENT_LANES,
 )

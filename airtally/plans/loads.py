@@ -38,7 +38,7 @@ def notice_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     with log_files(data) as input_path, province_file(data) as provinces:
         load_notices(spark, input_path, provinces, warehouse)
-    return warehouse.read(tables.NOTICES).drop("load_id")
+    return warehouse.read(tables.NOTICES).drop("started_at", "load_id")
 
 
 NOTICE_TABLE_SQL = f"""{LOG_EVENTS_SQL}

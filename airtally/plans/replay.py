@@ -3,25 +3,26 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.folders import Folder, OwnFolder, temporary_folder, work_folder
-from airtally.functions.clock import MILLISECOND, slot_number
+from airtally.functions.clock import DAY, MILLISECOND, instant, slot_number
 from airtally.operators.lookups import as_lookup
 from airtally.session import configured
 from airtally.sinks.warehouse import ParquetWarehouse
 from airtally.sources.dataset import Dataset
 from airtally.sources.files import ALL_FILES, batch_bytes
-from airtally.sources.topics import FolderTopic
+from airtally.sources.topics import FolderTopic, MessageSource
 from airtally.streaming.job import StreamJob, StreamSettings
 
 MIN_DELIVERIES = 3
 
 # Small row groups let many tasks share one delivered file, and payloads seldom repeat.
-_DELIVERY_OPTIONS = {"parquet.block.size": 1024 * 1024, "parquet.enable.dictionary": False}
+_FILE_OPTIONS = {"parquet.block.size": 1024 * 1024, "parquet.enable.dictionary": False}
 
 # With such small buffers, a task can keep its files open instead of sorting its rows by folder.
 _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
@@ -66,7 +67,7 @@ class Deliveries:
         self._held, self._arrived = folder / "held", folder / "arrived"
         self._arrived.create()
         self.path = self._arrived.path
-        writer = rows.write.options(**_DELIVERY_OPTIONS)
+        writer = rows.write.options(**_FILE_OPTIONS)
         with configured(folder.spark, _UNSORTED_WRITES):
             writer.save(self._held.path, file_format, partitionBy=["delivery", *layout])
 
@@ -102,14 +103,32 @@ def in_offset_order(messages: DataFrame, count: int) -> DataFrame:
     return bounded.select(*messages.columns, delivery.alias("delivery"))
 
 
+@dataclass(frozen=True)
+class _BacklogAndArrivals(MessageSource):
+    stored: MessageSource
+    is_backlog: Column
+    arrivals: MessageSource
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return self.stored.stream(spark).where(self.is_backlog).union(self.arrivals.stream(spark))
+
+
 def follow_topic(data: Dataset, job_class: Callable[..., Job], *job_arguments: object) -> Job:
-    """Let a streaming job catch up on the stored topic, and return the job for reading.
+    """Run a streaming job over the whole stored topic, and return the job for reading.
 
-    Nothing is copied. Batches are whole files in no particular order, so a topic stored as one
-    file is one batch. That suits the jobs whose tables do not depend on the batch borders.
+    The job works off the backlog where it lies, in batches of whole files. It is then restarted
+    for the last day's messages, which alone are copied. That suits the jobs whose tables depend
+    neither on the order of the messages nor on the batch borders.
     """
-    job = job_class(data.spark, data.topic(), new_stream_settings(data.spark), *job_arguments)
-    job.catch_up()
+    messages = data.table("topup_topic")
+    is_backlog = F.col("sent_at") <= instant(messages.agg(F.max("sent_at")).first()[0]) - DAY
+    with temporary_folder(data.spark, "topic") as arrivals:
+        arrivals.create()
+        source = _BacklogAndArrivals(data.topic(), is_backlog, FolderTopic(arrivals.path))
+        job = job_class(data.spark, source, new_stream_settings(data.spark), *job_arguments)
+        job.catch_up()
+        messages.where(~is_backlog).write.save(arrivals.path, "parquet", "append", **_FILE_OPTIONS)
+        job.catch_up()
     return job
 
 
@@ -120,7 +139,7 @@ def replay_topic(
     order: Callable[[DataFrame, int], DataFrame] = in_send_order,
     run: Callable[[Job], None] = StreamJob.catch_up,
 ) -> Job:
-    """Like :func:`follow_topic`, but in several ordered batches, with a restart before each.
+    """Like :func:`follow_topic`, but all in ordered batches, with a restart before each.
 
     This takes a copy of the topic. It is for the jobs that keep a history of their batches or
     that tell the time by the messages.

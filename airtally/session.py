@@ -62,6 +62,9 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that a block uses several times. Lost partitions are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

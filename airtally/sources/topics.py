@@ -27,13 +27,26 @@ _EARLIEST = -2
 _SEGMENT = "segment-"
 
 
-class Topic(ABC):
-    """A partitioned log of messages with the columns of ``MESSAGE_SCHEMA``."""
+class MessageSource(ABC):
+    """What a streaming job reads: partitioned messages with the columns of ``MESSAGE_SCHEMA``."""
 
     @abstractmethod
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream. Without a checkpoint it begins at the earliest."""
 
+    def starting_at(self, positions: DataFrame) -> MessageSource:
+        """Each ``partition_id`` from its ``next_offset`` on, or whole if it has no position."""
+        lookup = as_lookup(positions.select("partition_id", "next_offset"))
+        return _UnreadPart(self.skipping_to(positions), lookup)
+
+    def skipping_to(self, positions: DataFrame) -> Self:
+        """This source, spared from fetching messages before each ``next_offset`` if it can seek."""
+        return self
+
+
+class Topic(MessageSource):
+    """A source that batch jobs can also read and write."""
+
     @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages retained now."""
@@ -42,30 +55,15 @@ class Topic(ABC):
     def publish(self, lines: DataFrame) -> None:
         """Send column ``line`` of every row as one message without a key."""
 
-    def starting_at(self, positions: DataFrame) -> Topic:
-        """Each ``partition_id`` from its ``next_offset`` on, or whole if it has no position."""
-        lookup = as_lookup(positions.select("partition_id", "next_offset"))
-        return _UnreadPart(self.skipping_to(positions), lookup)
-
-    def skipping_to(self, positions: DataFrame) -> Self:
-        """This topic, spared from fetching messages before each ``next_offset`` if it can seek."""
-        return self
-
 
 @dataclass(frozen=True)
-class _UnreadPart(Topic):
-    whole: Topic
+class _UnreadPart(MessageSource):
+    whole: MessageSource
     positions: DataFrame
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return unread_messages(self.whole.stream(spark), self.positions)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return unread_messages(self.whole.read(spark), self.positions)
-
-    def publish(self, lines: DataFrame) -> None:
-        self.whole.publish(lines)
-
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):

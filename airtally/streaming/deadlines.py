@@ -21,7 +21,7 @@ from airtally.operators.indicators import notice_measures
 from airtally.session import cached, run_together
 from airtally.sinks.batch_table import BatchTable
 from airtally.sinks.keyed_table import KeyedTable, adding
-from airtally.sources.topics import Topic
+from airtally.sources.topics import MessageSource
 from airtally.streaming.job import MicroBatchJob, StreamSettings
 
 # How far behind its partition's newest message another may arrive before a deadline overtakes it.
@@ -43,7 +43,7 @@ class ClosedHoursJob(MicroBatchJob):
     def __init__(
         self,
         spark: SparkSession,
-        topic: Topic,
+        topic: MessageSource,
         settings: StreamSettings,
         *,
         grace: timedelta = timedelta(hours=2),
@@ -114,7 +114,7 @@ class OverdueRequestsJob(MicroBatchJob):
     def __init__(
         self,
         spark: SparkSession,
-        topic: Topic,
+        topic: MessageSource,
         settings: StreamSettings,
         *,
         patience: timedelta = timedelta(minutes=30),

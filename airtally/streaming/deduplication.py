@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.functions.text import digest
 from airtally.operators.events import parse_notices
 from airtally.operators.indicators import notice_measures, sum_measures
-from airtally.sources.topics import Topic
+from airtally.sources.topics import MessageSource
 from airtally.streaming.indicators import DailyTotals
 from airtally.streaming.job import StatefulJob, StreamSettings
 
@@ -30,7 +30,7 @@ class DeduplicatedSummaryJob(StatefulJob):
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
 
-    def __init__(self, spark: SparkSession, topic: Topic, settings: StreamSettings) -> None:
+    def __init__(self, spark: SparkSession, topic: MessageSource, settings: StreamSettings) -> None:
         super().__init__(spark, settings)
         self._topic = topic
         self._totals = DailyTotals(self.output)

@@ -11,7 +11,7 @@ from airtally.operators.failures import outcome_counts
 from airtally.operators.indicators import daily_failure_ranking, daily_request_counts
 from airtally.operators.provinces import with_province
 from airtally.sinks.keyed_table import KeyedTable, adding, period_slices, replacing
-from airtally.sources.topics import Topic
+from airtally.sources.topics import MessageSource
 from airtally.streaming.job import MicroBatchJob, StatefulJob, StreamSettings
 
 
@@ -19,7 +19,11 @@ class FailureRankingJob(MicroBatchJob):
     """Keeps the daily failure report current. A late request still changes its own day."""
 
     def __init__(
-        self, spark: SparkSession, topic: Topic, settings: StreamSettings, provinces: DataFrame
+        self,
+        spark: SparkSession,
+        topic: MessageSource,
+        settings: StreamSettings,
+        provinces: DataFrame,
     ) -> None:
         super().__init__(spark, settings)
         self._topic = topic
@@ -62,7 +66,7 @@ class FailureAlertsJob(StatefulJob):
     def __init__(
         self,
         spark: SparkSession,
-        topic: Topic,
+        topic: MessageSource,
         settings: StreamSettings,
         provinces: DataFrame,
         *,

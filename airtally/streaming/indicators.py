@@ -21,7 +21,7 @@ from airtally.sinks.keyed_table import KeyedTable, adding, period_slices
 from airtally.sinks.redis_hashes import RedisHashes
 from airtally.sinks.warehouse import Table, Warehouse
 from airtally.sources.files import load_provinces
-from airtally.sources.topics import Topic
+from airtally.sources.topics import MessageSource
 from airtally.streaming.job import MicroBatchJob, StreamSettings
 from airtally.streaming.raw import QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
 
@@ -81,21 +81,25 @@ class RunningTotals(LiveIndicator):
     def open_with(self, totals: DataFrame) -> None:
         """Give a new table its opening totals. A table that is already in use is left alone."""
         if not self._table.exists():
-            self._table.upsert(totals.to(StructType.fromDDL(self.layout.schema)))
+            self._add(totals.to(StructType.fromDDL(self.layout.schema)), batch_id=None)
 
     def update(self, measures: DataFrame, batch_id: int) -> None:
-        increments = self.compute(measures)
-        self._table.upsert(increments, batch_id)
-        if self._mirrors.database:
-            self._mirrors.database.replace(self.layout, self._changed_by(increments))
-        if self._mirrors.hashes:
-            self._mirrors.hashes.overwrite(self.as_counters(self._changed_by(increments)))
+        self._add(self.compute(measures), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _changed_by(self, increments: DataFrame) -> DataFrame:
-        return self.read().join(increments, list(self.layout.replace_by), "left_semi")
+    def _add(self, increments: DataFrame, batch_id: int | None) -> None:
+        if self._mirrors == NO_MIRRORS:
+            self._table.upsert(increments, batch_id)
+            return
+        with cached(increments):
+            self._table.upsert(increments, batch_id)
+            changed = self.read().join(increments, list(self.layout.replace_by), "left_semi")
+            if self._mirrors.database:
+                self._mirrors.database.replace(self.layout, changed)
+            if self._mirrors.hashes:
+                self._mirrors.hashes.overwrite(self.as_counters(changed))
 
 
 class Snapshots(LiveIndicator):
@@ -179,7 +183,7 @@ class SingleIndicatorJob(MicroBatchJob):
     def __init__(
         self,
         spark: SparkSession,
-        topic: Topic,
+        topic: MessageSource,
         settings: StreamSettings,
         indicator: type[LiveIndicator],
         provinces: DataFrame | None = None,
@@ -211,7 +215,7 @@ class IndicatorsJob(MicroBatchJob):
     def __init__(
         self,
         spark: SparkSession,
-        topic: Topic,
+        topic: MessageSource,
         settings: StreamSettings,
         province_file: str,
         mirrors: Mirrors = NO_MIRRORS,
@@ -228,7 +232,7 @@ class IndicatorsJob(MicroBatchJob):
     def open_with(self, counters: DataFrame) -> None:
         """Begin the running totals at a predecessor's counters, unless they are in use already.
 
-        The job's topic should be :meth:`Topic.starting_at` that predecessor's positions.
+        The job's topic should be :meth:`MessageSource.starting_at` that predecessor's positions.
         """
         self.daily_totals.open_with(summary_of(counters))
         self.hourly_failures.open_with(failures_of(counters))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtally.operators.events import parse_notices
 from airtally.sinks.batch_table import BatchTable
 from airtally.sinks.keyed_table import KeyedTable, period_slices
-from airtally.sources.topics import Topic
+from airtally.sources.topics import MessageSource
 from airtally.streaming.job import MicroBatchJob, StreamSettings
 
 # What makes a notice the newest, most significant first. A missing end time ranks lowest.
@@ -31,7 +31,7 @@ class OrderStatusJob(MicroBatchJob):
     def __init__(
         self,
         spark: SparkSession,
-        topic: Topic,
+        topic: MessageSource,
         settings: StreamSettings,
         *,
         slice_grain: str = "day",

@@ -19,7 +19,7 @@ from airtally.session import cached
 from airtally.sinks.counter_store import CounterStore
 from airtally.sinks.keyed_table import KeyedTable, adding
 from airtally.sinks.redis_hashes import RedisHashes
-from airtally.sources.topics import Topic
+from airtally.sources.topics import MessageSource
 from airtally.streaming.job import MicroBatchJob, StreamSettings
 
 _HOUR_AND_CODE = ["hour", "province_code"]
@@ -45,7 +45,7 @@ class ResumeJob(MicroBatchJob):
     def __init__(
         self,
         spark: SparkSession,
-        topic: Topic,
+        topic: MessageSource,
         settings: StreamSettings,
         provinces: DataFrame,
         start_positions: DataFrame,
@@ -90,7 +90,7 @@ class PartitionLedgerJob(MicroBatchJob):
     def __init__(
         self,
         spark: SparkSession,
-        topic: Topic,
+        topic: MessageSource,
         settings: StreamSettings,
         before_position: Callable[[int], None] | None = None,
     ) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.operators.events import REJECTED, of_kind, parse_events
-from airtally.sources.topics import MESSAGE_SCHEMA, Topic
+from airtally.sources.topics import MESSAGE_SCHEMA, MessageSource
 from airtally.streaming.job import StreamJob, StreamSettings
 
 QUARANTINE_SCHEMA = "partition_id bigint, msg_offset bigint, payload string, reason string"
@@ -18,7 +18,7 @@ QUARANTINE_COLUMNS = ("partition_id", "msg_offset", "payload", "reason")
 class QuarantineJob(StreamJob):
     """Sets every bad message aside with its position and the reason."""
 
-    def __init__(self, spark: SparkSession, topic: Topic, settings: StreamSettings) -> None:
+    def __init__(self, spark: SparkSession, topic: MessageSource, settings: StreamSettings) -> None:
         super().__init__(spark, settings)
         self._topic = topic
         self.path = (self.output / "quarantine").path
@@ -40,7 +40,7 @@ class ArchiveJob(StreamJob):
     # A task seldom meets more than two days, so it need not sort its messages by day.
     conf: ClassVar[Mapping[str, str]] = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
-    def __init__(self, spark: SparkSession, topic: Topic, settings: StreamSettings) -> None:
+    def __init__(self, spark: SparkSession, topic: MessageSource, settings: StreamSettings) -> None:
         super().__init__(spark, settings)
         self._topic = topic
         self.path = (self.output / "archive").path

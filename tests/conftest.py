@@ -13,10 +13,14 @@ from airtally.streaming.job import StreamSettings
 from tests.odd_data import write_odd_dataset
 from tests.support import PROVINCE_LINES, Feed, FolderRedis, write_lines
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose zone skips an hour within the logs' span, which must not show in results."""
+    # Hundreds of tiny jobs finish sooner without the JVM's optimising compiler.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", _QUICK_JVM)
     session = build_session(
         "airtally-tests",
         "local[*]",
@@ -25,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.buffer.pageSize": "1m",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         },
     )

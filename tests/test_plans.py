@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from airtally.plans import estimates, failures, indicators, live, loads, orders, quality, transport
 from airtally.plans.catalog import PLANS
-from airtally.plans.replay import follow_topic
+from airtally.plans.replay import follow_topic, replay_topic
 from airtally.sources import files
 from airtally.sources.dataset import Dataset
 from airtally.streaming.positions import PartitionLedgerJob
@@ -130,11 +130,17 @@ def test_matches_sql_whatever_the_order_of_batches(spark, three_batches_dir, pla
     assert_matches_sql(spark, plan, three_batches_dir)
 
 
-def test_a_backlog_is_worked_off_in_bounded_batches(spark, three_batches_dir):
-    job = follow_topic(Dataset(spark, three_batches_dir), PartitionLedgerJob)
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, three_batches_dir, settings):
+    job = PartitionLedgerJob(spark, Dataset(spark, three_batches_dir).topic(), settings)
+    job.catch_up()
     assert job.totals.last_batch_id() == 2
 
 
+@pytest.mark.parametrize("run, batches", [(follow_topic, 2), (replay_topic, 3)])
+def test_even_a_topic_in_one_file_takes_more_than_one_batch(spark, odd_dir, run, batches):
+    assert run(Dataset(spark, odd_dir), PartitionLedgerJob).totals.last_batch_id() == batches - 1
+
+
 @pytest.mark.parametrize("name", PLANS)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert PLANS[name](spark, empty_dir).collect() == []
