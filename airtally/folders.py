@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -56,6 +56,16 @@ class Folder:
         """The bytes of all files below this folder."""
         return self._file_system().getContentSummary(self._hadoop_path()).getLength()
 
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        with closing(self._file_system().open(self._hadoop_path())) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at this path, which must still be free."""
+        with closing(self._file_system().create(self._hadoop_path(), False)) as stream:
+            stream.write(content)
+
     def new_child(self, prefix: str) -> OwnFolder:
         """A path below this folder that nobody else has used or will use."""
         return OwnFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
