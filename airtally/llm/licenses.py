@@ -27,7 +27,7 @@ _EVIDENCE = {
     "phrase": (license_signatures.PHRASES, 0.5),
 }
 _SHORTHANDS = {
-    "license": "licen[cs]e",
+    r"\blicense(?=d?\b)": "licen[cs]e",
     " ~ ": "(?: [^ ]+){0,5}? ",
     "#": "(?: version | ver | v | v| )",
 }
@@ -107,7 +107,7 @@ def rules() -> list[Rule]:
             pattern = signature.lower()
             if evidence != "phrase":
                 for shorthand, meaning in _SHORTHANDS.items():
-                    pattern = pattern.replace(shorthand, meaning)
+                    pattern = re.sub(shorthand, meaning, pattern)
             whole_words = re.compile(f" (?:{pattern})(?= )".encode())
             compiled.append(Rule(label, evidence, confidence, keywords, whole_words))
     return compiled
