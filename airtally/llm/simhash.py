@@ -56,18 +56,22 @@ def near_duplicates(
         simhash("text", shingle_words).alias("fingerprint"),
     )
     members = store(prints).rows
-    roots = linked_fingerprints(members.select("fingerprint"), max_distance, bucket_size)
-    rooted = members.join(roots.for_join(), "fingerprint", "left").withColumn(
+    rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key", "row_number")
+    classes = store(
+        members.groupBy("fingerprint").agg(F.count("*").alias("size"), F.min(rank).alias("first"))
+    ).rows
+    roots = linked_fingerprints(classes, max_distance, bucket_size)
+    rooted = classes.join(roots.for_join(), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
-    rank = F.struct(F.isnull("doc_id"), "doc_id", "row_key", "row_number")
     firsts = store(
         rooted.groupBy("root")
-        .agg(F.count("*").alias("size"), F.min(rank).alias("first"))
+        .agg(F.sum("size").alias("size"), F.min("first").alias("first"))
         .where("size > 1")
         .selectExpr("root", "first.doc_id as first_id", "first.row_number as first_row")
     )
-    return rooted.join(firsts.for_join(), "root", "left").select(
+    grouped = rooted.join(firsts.for_join(), "root").select("fingerprint", "first_id", "first_row")
+    return members.join(store(grouped).for_join(), "fingerprint", "left").select(
         "doc_id",
         "fingerprint",
         F.coalesce("first_id", "doc_id").alias("component_id"),
@@ -86,12 +90,15 @@ def drop_near_duplicates(
 def linked_fingerprints(
     fingerprints: DataFrame, max_distance: int, bucket_size: int
 ) -> StoredTable:
-    """Each ``fingerprint`` that links connect to a smaller one, with the smallest as ``root``."""
+    """Each ``fingerprint`` that links connect to a smaller one, with the smallest as ``root``.
+
+    ``fingerprints`` holds each once. It is read several times, so it should be a stored table.
+    """
     if max_distance < 0 or bucket_size < 2:
         raise ValueError("max_distance must be at least 0, and bucket_size at least 2")
     with temporary_folder(fingerprints.sparkSession, "simhash") as scratch:
-        nodes = store(fingerprints.select(F.col("fingerprint").alias("node")).distinct(), scratch)
-        links = _links(nodes.rows, max_distance, bucket_size, scratch)
+        nodes = fingerprints.select(F.col("fingerprint").alias("node"))
+        links = _links(nodes, max_distance, bucket_size, scratch)
         return store(connected_components(links, scratch).rows.toDF("fingerprint", "root"))
 
 
@@ -102,7 +109,9 @@ def _links(nodes: DataFrame, max_distance: int, bucket_size: int, scratch: Folde
     ``target`` is its fingerprint with those bits flipped in which it differs from the bucket.
     """
     entries = nodes.withColumn("free", F.lit(0))
-    probes = entries.withColumn("target", F.col("node"))
+    # A file of fingerprints looks small, but its probes are too many for one task.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = entries.repartition(tasks, "node").withColumn("target", F.col("node"))
     near = F.filter("members", lambda other: _distance("node", other).between(1, max_distance))
     links, width = [], _BITS
     while True:
