@@ -61,9 +61,9 @@ class Folder:
         with closing(self._file_system().open(self._hadoop_path())) as stream:
             return bytes(stream.readAllBytes())
 
-    def write_bytes(self, content: bytes) -> None:
-        """Make a small file at this path, which must still be free."""
-        with closing(self._file_system().create(self._hadoop_path(), False)) as stream:
+    def write_bytes(self, content: bytes, update: bool = False) -> None:
+        """Make a small file at this path, which must still be free unless it is to be updated."""
+        with closing(self._file_system().create(self._hadoop_path(), update)) as stream:
             stream.write(content)
 
     def new_child(self, prefix: str) -> OwnFolder:

@@ -173,7 +173,7 @@ LIVE_FAILURE_RANKING_SQL = TOPIC_EVENTS_SQL + FAILURE_RANKING_SQL
 
 def stream_order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's newest result, whatever the order in which its notices arrive."""
-    return follow_topic(Dataset(spark, data_dir), OrderStatusJob).read()
+    return follow_topic(Dataset(spark, data_dir), OrderStatusJob, "day").read()
 
 
 ORDER_STATUS_SQL = f"""{TOPIC_EVENTS_SQL}

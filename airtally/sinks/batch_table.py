@@ -1,50 +1,103 @@
-"""A history table that takes each micro-batch's rows exactly once."""
+"""A history table that takes each micro-batch's rows exactly once.
 
-from pyspark.sql import DataFrame
+A batch first gets a folder of its own. Once a block of batches is finished, it is compacted into a
+few large files, so a read lists one folder per block and not one per batch::
+
+    history/compacted=0
+    history/block=1/batch_id=1000
+    history/block=1/batch_id=1001
+"""
+
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.types import LongType, StructField, StructType
 
 from airtally.folders import Folder, OwnFolder
 
-# Five-second batches would reach the million entries that HDFS allows a folder in two months.
-_BATCHES_PER_BLOCK = 10_000
+_BLOCK, _COMPACTED = "block=", "compacted="
 
 
 class BatchTable:
-    """A Parquet table partitioned by ``batch_id``, below a folder for each ``block`` of batches.
+    """A Parquet table of the given schema, in which each row also has its ``batch_id``.
 
     A batch is written to a hidden folder and then renamed, so readers see all of it or nothing.
     Spark delivers a batch again when it was stopped before saving its position; that second
     delivery finds the batch's folder and is skipped.
     """
 
-    def __init__(self, folder: Folder, schema: str) -> None:
+    def __init__(self, folder: Folder, schema: str, batches_per_block: int = 1000) -> None:
         self.folder = folder
-        self._schema = StructType.fromDDL(schema)
+        self._columns = StructType.fromDDL(schema)
+        self._schema = StructType([*self._columns, StructField("batch_id", LongType())])
+        self._batches_per_block = batches_per_block
+        self._open_block: int | None = None
         self._written: dict[int, OwnFolder] = {}
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, unless the batch is stored already."""
-        target = self._batch_folder(batch_id)
+        block, target = batch_id // self._batches_per_block, self._batch_folder(batch_id)
         if not target.exists():
-            writer = rows.select(*self._schema.names).hint("rebalance").write
+            writer = rows.select(*self._columns.names).hint("rebalance").write
             self._written[batch_id] = target.publish(lambda pending: writer.parquet(pending.path))
+        if block and block != self._open_block:
+            self._compact(block - 1)
+            self._open_block = block
 
-    def read(self, batch_ids: range | None = None) -> DataFrame:
-        """The rows of all batches or of some, each with its ``batch_id``."""
-        self.folder.create()
-        schema = StructType([*self._schema, StructField("batch_id", LongType())])
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        folders = [self.folder] if batch_ids is None else map(self._batch_folder, batch_ids)
-        return reader.parquet(*(folder.path for folder in folders)).drop("block")
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        compacted, recent = _current_parts(self.folder)
+        return self._reader().parquet(*compacted).union(self._read_batches(recent))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of a batch that was just appended."""
+        return self._read_batches([self._batch_folder(batch_id).path])
 
-    def size(self, batch_id: int) -> int:
-        """The bytes that a stored batch takes."""
-        return self._batch_folder(batch_id).size()
+    def _compact(self, block: int) -> None:
+        """A block's batches outlive its compaction by one block, so that running reads finish."""
+        source, target = self.folder / f"{_BLOCK}{block}", self.folder / f"{_COMPACTED}{block}"
+        if source.exists() and not target.exists():
+            writer = self._read_batches([source.path]).hint("rebalance").write
+            target.publish(lambda pending: writer.parquet(pending.path))
+        compacted = _numbered(self.folder, _COMPACTED).keys() - {str(block)}
+        for batch_id in list(self._written):
+            if str(batch_id // self._batches_per_block) in compacted:
+                self._written.pop(batch_id).remove()
 
-    def discard(self, before: int) -> None:
-        """Remove the earlier batches that this object wrote. Those of former runs stay."""
-        for batch_id in [number for number in self._written if number < before]:
-            self._written.pop(batch_id).remove()
+    def _reader(self) -> DataFrameReader:
+        return self.folder.spark.read.schema(self._schema)
+
+    def _read_batches(self, paths: list[str]) -> DataFrame:
+        self.folder.create()
+        return self._reader().option("basePath", self.folder.path).parquet(*paths).drop("block")
 
     def _batch_folder(self, batch_id: int) -> Folder:
-        return self.folder / f"block={batch_id // _BATCHES_PER_BLOCK}" / f"batch_id={batch_id}"
+        block = batch_id // self._batches_per_block
+        return self.folder / f"{_BLOCK}{block}" / f"batch_id={batch_id}"
+
+
+def history_rows(table: Folder) -> DataFrame:
+    """The rows of a history table, for readers that know only its folder."""
+    _, recent = _current_parts(table)
+    if not recent:
+        raise FileNotFoundError(f"{table.path} holds no batch of a history table")
+    newest = table.spark.read.parquet(recent[-1]).drop("batch_id")
+    return BatchTable(table, newest.schema.toDDL()).read()
+
+
+def compacted_folders(table: Folder) -> list[Folder]:
+    """The blocks of a history table that no read needs any more, for a retention tool.
+
+    A job clears away only the batches that it wrote itself. This removes nothing.
+    """
+    compacted = _numbered(table, _COMPACTED)
+    return [block for number, block in _numbered(table, _BLOCK).items() if number in compacted]
+
+
+def _current_parts(table: Folder) -> tuple[list[str], list[str]]:
+    """The paths of the compacted blocks, and of the others."""
+    compacted, blocks = _numbered(table, _COMPACTED), _numbered(table, _BLOCK)
+    recent = [block.path for number, block in blocks.items() if number not in compacted]
+    return [block.path for block in compacted.values()], recent
+
+
+def _numbered(table: Folder, prefix: str) -> dict[str, Folder]:
+    return {folder.name.removeprefix(prefix): folder for folder in table.children(prefix)}

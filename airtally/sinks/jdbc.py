@@ -27,6 +27,7 @@ class JdbcWarehouse:
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 10
+    _prepared: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._load(table, rows, replace_by=())
@@ -57,7 +58,8 @@ class JdbcWarehouse:
         """
         staging = f"{table.name}_{uuid.uuid4().hex[:12]}"
         rows = table.select(rows)
-        self._insert(table.name, rows.limit(0))
+        if table.name not in self._prepared:
+            self._prepare(table, rows)
         self._insert(staging, rows.limit(0))
         try:
             self._insert(staging, rows)
@@ -68,9 +70,12 @@ class JdbcWarehouse:
                         f"{staging}.{quoted[key]} = {table.name}.{quoted[key]}"
                         for key in replace_by
                     )
+                    # The range lets the database use its index instead of scanning the history.
+                    first = quoted[replace_by[0]]
+                    low, high = (f"(SELECT {end}({first}) FROM {staging})" for end in ("MIN", "MAX"))
                     statement.executeUpdate(
-                        f"DELETE FROM {table.name} "
-                        f"WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
+                        f"DELETE FROM {table.name} WHERE {first} >= {low} AND {first} <= {high} "
+                        f"AND EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
                     )
                 columns = ", ".join(quoted.values())
                 statement.executeUpdate(
@@ -80,6 +85,16 @@ class JdbcWarehouse:
             with self._transaction() as statement:
                 statement.executeUpdate(f"DROP TABLE {staging}")
 
+    def _prepare(self, table: Table, rows: DataFrame) -> None:
+        """Create the table, and an index on the columns that rows are replaced by, if missing."""
+        self._insert(table.name, rows.limit(0))
+        index = f"{table.name}_key"
+        with self._transaction() as statement:
+            if table.replace_by and index.lower() not in _index_names(statement, table.name):
+                keys = ", ".join(_quoted(statement, table.replace_by).values())
+                statement.executeUpdate(f"CREATE INDEX {index} ON {table.name} ({keys})")
+        self._prepared.add(table.name)
+
     def _insert(self, name: str, rows: DataFrame) -> None:
         texts = [column for column, kind in rows.dtypes if kind == "string"]
         options = {"numPartitions": str(self.connections), **self.properties}
@@ -104,6 +119,16 @@ class JdbcWarehouse:
             connection.commit()
 
 
+def _index_names(statement: JavaObject, table: str) -> set[str]:
+    connection, names = statement.getConnection(), set()
+    metadata = connection.getMetaData()
+    stored = table.upper() if metadata.storesUpperCaseIdentifiers() else table
+    with closing(metadata.getIndexInfo(connection.getCatalog(), None, stored, False, True)) as rows:
+        while rows.next():
+            names.add((rows.getString("INDEX_NAME") or "").lower())
+    return names
+
+
 def _quoted(statement: JavaObject, names: Iterable[str]) -> dict[str, str]:
     quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
     return {name: f"{quote}{name}{quote}" for name in names}

@@ -4,20 +4,24 @@ Parquet files cannot be updated, and overwriting them in place would lose the ru
 the job stopped halfway. So rows are grouped into *slices*, such as months, and an upsert writes
 a new copy of just the slices that it touches::
 
-    totals/version=0,batch=0/slice=202402
-    totals/version=0,batch=0/slice=202403
-    totals/version=1,batch=1/slice=202403    <- supersedes the copy above
-
-A version appears through one rename, and its name records the last batch that it includes, so
-a batch that is delivered again is recognised and skipped. A table has one writer at a time.
+    totals/version=0/slice=202402
+    totals/version=0/slice=202403
+    totals/version=1/slice=202403    <- supersedes the copy above
+
+A version appears through one rename. Its manifest says which version holds each slice, and names
+the last batch included, so a batch that is delivered again is recognised and skipped. Only the
+newest manifest is read, so an upsert costs the same however many came before it. A table has one
+writer at a time.
 """
 
-import re
+import json
+from collections import deque
 from collections.abc import Callable, Collection
 from contextlib import nullcontext
 from functools import partial
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +35,9 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 NO_BATCH = -1
 
+_MANIFEST = "_manifest"
+_LATEST = "_latest"
+
 
 def adding(*keys: str) -> Merge:
     """A merge that adds the changes to the stored values of each key."""
@@ -59,7 +66,10 @@ def period_slices(column: str, grain: str) -> Column:
 class _Version(NamedTuple):
     number: int
     last_batch_id: int
-    folder: Folder
+    holders: dict[str, int]
+
+
+_NO_VERSION = _Version(-1, NO_BATCH, {})
 
 
 class KeyedTable:
@@ -81,31 +91,23 @@ class KeyedTable:
         self._schema = StructType.fromDDL(schema)
         self._merge = merge
         self._slices = slices
-        self._keep_versions = keep_versions
-        self._written: dict[int, OwnFolder] = {}
+        self._recent: deque[_Version] = deque(maxlen=keep_versions + 1)
+        self._written: dict[int, tuple[OwnFolder, set[str]]] = {}
 
     def exists(self) -> bool:
         """Whether anything was ever upserted."""
-        return bool(_list_versions(self.folder))
+        return is_keyed_table(self.folder)
 
     def last_batch_id(self) -> int:
         """The last batch that the table includes, or ``NO_BATCH``."""
-        return _last_batch_id(_list_versions(self.folder))
+        return _newest(self.folder).last_batch_id
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows, or the rows as a recent batch found them."""
-        return self._read(self._copies(before_batch).values())
-
-    def read_merged(self, changes: DataFrame, before_batch: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but as if the changes were upserted. Only their slices are merged."""
-        copies = self._copies(before_batch)
-        touched = [copies.pop(name) for name in copies.keys() & self._touched(changes)]
-        return self._read(copies.values()).unionByName(self._merge(self._read(touched), changes))
-
-    def rewrite_size(self, changes: DataFrame) -> int:
-        """The stored bytes that an upsert of these changes would write again."""
-        copies = self._copies()
-        return sum(copies[name].size() for name in copies.keys() & self._touched(changes))
+        version = _newest(self.folder)
+        if before_batch is not None:
+            version = _before_batch(self.folder, version, before_batch)
+        return self._read(version, version.holders)
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Merge a batch's changes into the table, unless it includes that batch already.
@@ -113,8 +115,8 @@ class KeyedTable:
         Without ``batch_id`` the changes always apply and the stream's batch count is left as it
         is. That is how a table is seeded before its stream starts, or repaired while it pauses.
         """
-        versions = _list_versions(self.folder)
-        last = _last_batch_id(versions)
+        former = _newest(self.folder)
+        last = former.last_batch_id
         if batch_id == last:
             return
         if batch_id is not None and batch_id < last:
@@ -122,40 +124,44 @@ class KeyedTable:
                 f"{self.folder.path} includes batch {last} but was given batch {batch_id}; "
                 "it belongs to another checkpoint"
             )
-        number = versions[-1].number + 1 if versions else 0
-        name = f"version={number},batch={last if batch_id is None else batch_id}"
-        write = partial(self._write_merged, changes, versions)
-        self._written[number] = (self.folder / name).publish(write)
-        self._expire([v for v in versions if v.number <= number - self._keep_versions])
-
-    def _write_merged(self, changes: DataFrame, versions: list[_Version], pending: Folder) -> None:
-        copies = _newest_copies(versions)
-        choose_slices = bool(copies) and self._slices is not None
+        number = former.number + 1
+        write = partial(self._write_merged, changes, former, last if batch_id is None else batch_id)
+        published = _version_folder(self.folder, number).publish(write)
+        (self.folder / _LATEST).write_bytes(str(number).encode(), update=True)
+        version = _manifest(self.folder, number)
+        copies = {name for name, holder in version.holders.items() if holder == number}
+        self._written[number] = published, copies
+        self._recent.append(version)
+        self._expire(self._recent[0])
+
+    def _write_merged(
+        self, changes: DataFrame, former: _Version, batch_id: int, pending: Folder
+    ) -> None:
+        touched = set(former.holders)
+        choose_slices = bool(touched) and self._slices is not None
         with cached(changes) if choose_slices else nullcontext():
-            touched = copies.keys() & self._touched(changes) if choose_slices else copies.keys()
-            merged = self._merge(self._read([copies[name] for name in touched]), changes)
+            if choose_slices:
+                touched &= self._touched(changes)
+            merged = self._merge(self._read(former, touched), changes)
             rows = merged.select(*self._schema.names, self._slice_number().alias("slice"))
             rows.hint("rebalance", "slice").write.parquet(pending.path, partitionBy="slice")
-        # A slice that lost its last row needs an empty copy, or the old one would stay current.
-        for name in touched:
-            (pending / name).create()
-        if _list_versions(self.folder)[-1:] != versions[-1:]:
+        number = former.number + 1
+        holders = {name: holder for name, holder in former.holders.items() if name not in touched}
+        holders |= {copy.name: number for copy in pending.children("slice=")}
+        (pending / _MANIFEST).write_bytes(json.dumps(_Version(number, batch_id, holders)).encode())
+        if _newest_number(self.folder) != former.number:
             raise RuntimeError(f"another writer changed {self.folder.path} during this upsert")
 
-    def _expire(self, old_versions: list[_Version]) -> None:
-        """Remove copies that were superseded long enough ago, if this object wrote them."""
-        needed = {copy.path for copy in _newest_copies(old_versions).values()}
-        for number in self._written.keys() & {version.number for version in old_versions}:
-            copies = self._written[number].children("slice=")
-            stale = [copy for copy in copies if copy.path not in needed]
-            for folder in [self._written.pop(number)] if stale == copies else stale:
-                folder.remove()
-
-    def _copies(self, before_batch: int | None = None) -> dict[str, Folder]:
-        versions = _list_versions(self.folder)
-        if before_batch is not None:
-            versions = [version for version in versions if version.last_batch_id < before_batch]
-        return _newest_copies(versions)
+    def _expire(self, oldest_kept: _Version) -> None:
+        """Remove the copies that a version has superseded, if this object wrote them."""
+        for number in [number for number in self._written if number < oldest_kept.number]:
+            folder, copies = self._written[number]
+            stale = {name for name in copies if oldest_kept.holders.get(name) != number}
+            copies -= stale
+            for unused in [folder / name for name in stale] if copies else [folder]:
+                unused.remove()
+            if not copies:
+                del self._written[number]
 
     def _slice_number(self) -> Column:
         return F.lit(0) if self._slices is None else self._slices
@@ -164,17 +170,22 @@ class KeyedTable:
         numbers = changes.select(self._slice_number()).distinct().collect()
         return {f"slice={number}" for (number,) in numbers}
 
-    def _read(self, copies: Collection[Folder]) -> DataFrame:
+    def _read(self, version: _Version, names: Collection[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(self._schema)
-        return reader.parquet(*(copy.path for copy in copies))
+        return reader.parquet(*_copies(self.folder, version, names))
+
+
+def is_keyed_table(table: Folder) -> bool:
+    """Whether a folder holds a version of a keyed table."""
+    return _newest_number(table) >= 0
 
 
 def current_rows(table: Folder) -> DataFrame:
     """The rows of a keyed table, for readers that know only its folder."""
-    copies = _newest_copies(_list_versions(table)).values()
-    if not copies:
+    version = _newest(table)
+    if not version.holders:
         raise FileNotFoundError(f"{table.path} holds no rows of a keyed table")
-    return table.spark.read.parquet(*(copy.path for copy in copies))
+    return table.spark.read.parquet(*_copies(table, version, version.holders))
 
 
 def superseded_folders(table: Folder) -> list[Folder]:
@@ -183,19 +194,47 @@ def superseded_folders(table: Folder) -> list[Folder]:
     A job clears away only what it wrote itself, so every run leaves its last versions behind.
     This lists them for a retention tool; it removes nothing.
     """
-    versions = _list_versions(table)[:-1]
-    holders = {copy.name: v.number for v in versions for copy in v.folder.children("slice=")}
-    return [version.folder for version in versions if version.number not in holders.values()]
+    newest = _newest(table)
+    needed = _before_batch(table, newest, newest.last_batch_id)
+    unused = set(_listed_numbers(table)) - set(needed.holders.values())
+    return [_version_folder(table, number) for number in sorted(unused) if number < needed.number]
+
+
+def _version_folder(table: Folder, number: int) -> Folder:
+    return table / f"version={number}"
+
+
+def _copies(table: Folder, version: _Version, names: Collection[str]) -> list[str]:
+    return [(_version_folder(table, version.holders[name]) / name).path for name in names]
+
+
+def _manifest(table: Folder, number: int) -> _Version:
+    if number < 0:
+        return _NO_VERSION
+    return _Version(*json.loads((_version_folder(table, number) / _MANIFEST).read_bytes()))
+
+
+def _newest(table: Folder) -> _Version:
+    return _manifest(table, _newest_number(table))
 
 
-def _list_versions(table: Folder) -> list[_Version]:
-    folders = table.children("version=")
-    return sorted(_Version(*map(int, re.findall(r"-?\d+", f.name)), f) for f in folders)
+def _newest_number(table: Folder) -> int:
+    """The last writer's note saves listing the versions, but it can be old, torn or missing."""
+    try:
+        note = table / _LATEST
+        number = int(note.read_bytes() if note.exists() else "")
+    except (Py4JJavaError, ValueError):
+        number = max(_listed_numbers(table), default=-1)
+    while _version_folder(table, number + 1).exists():
+        number += 1
+    return number
 
 
-def _last_batch_id(versions: list[_Version]) -> int:
-    return versions[-1].last_batch_id if versions else NO_BATCH
+def _listed_numbers(table: Folder) -> list[int]:
+    return [int(folder.name.removeprefix("version=")) for folder in table.children("version=")]
 
 
-def _newest_copies(versions: list[_Version]) -> dict[str, Folder]:
-    return {copy.name: copy for version in versions for copy in version.folder.children("slice=")}
+def _before_batch(table: Folder, version: _Version, batch_id: int) -> _Version:
+    while version.number >= 0 and version.last_batch_id >= batch_id:
+        version = _manifest(table, version.number - 1)
+    return version

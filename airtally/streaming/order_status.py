@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.operators.events import parse_notices
-from airtally.sinks.batch_table import BatchTable
 from airtally.sinks.keyed_table import KeyedTable, period_slices
 from airtally.sources.topics import MessageSource
 from airtally.streaming.job import MicroBatchJob, StreamSettings
@@ -22,10 +21,8 @@ class OrderStatusJob(MicroBatchJob):
     """Upserts every order's newest notice into a table keyed by ``request_id``.
 
     The table is as large as the order history, so it is sliced by the period in which the orders
-    started and a merge rewrites only the slices it touches. Each batch after the first is stored
-    as a change set. It is merged at once unless that would rewrite over ``max_rewrite_ratio``
-    times the bytes that are waiting; then change sets accumulate until a merge pays off. The cost
-    of a batch thus follows its own size, and :meth:`read` always includes what is waiting.
+    started, and a batch rewrites only the slices that it touches. ``slice_grain`` can be "minute"
+    for heavy traffic, or "day" where a batch covers whole days anyway.
     """
 
     def __init__(
@@ -33,17 +30,18 @@ class OrderStatusJob(MicroBatchJob):
         spark: SparkSession,
         topic: MessageSource,
         settings: StreamSettings,
-        *,
-        slice_grain: str = "day",
-        max_rewrite_ratio: float = 20,
+        slice_grain: str = "hour",
     ) -> None:
         super().__init__(spark, settings)
         self._topic = topic
-        self._max_rewrite_ratio = max_rewrite_ratio
-        self.changes = BatchTable(self.output / "order_changes", _SCHEMA)
         self.orders = KeyedTable(
             self.output / "orders", _SCHEMA, _merge, period_slices("request_id", slice_grain)
         )
+        # With another grain, an order's new row would not meet its stored one.
+        grain = self.output / f"_slices={slice_grain}"
+        if any(stored != grain for stored in self.output.children("_slices=")):
+            raise ValueError(f"{self.output.path} is not sliced by {slice_grain}")
+        grain.create()
 
     def source(self) -> DataFrame:
         return parse_notices(self._topic.stream(self.spark), "payload").select(
@@ -55,27 +53,11 @@ class OrderStatusJob(MicroBatchJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.orders.exists():
-            self.orders.upsert(batch, batch_id)
-        elif waiting := range(self.orders.last_batch_id() + 1, batch_id + 1):
-            self.changes.append(_newest_per_order(batch), batch_id)
-            self._merge_if_worthwhile(waiting)
+        self.orders.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
         """One row per order: its newest notice, and how many notices it has had."""
-        first_waiting = self.orders.last_batch_id() + 1
-        waiting = self.changes.read().where(F.col("batch_id") >= first_waiting).drop("batch_id")
-        current = self.orders.read_merged(waiting, before_batch=first_waiting)
-        return current.select("request_id", "result", "fee", "ended_at", "notices")
-
-    def _merge_if_worthwhile(self, waiting: range) -> None:
-        """The newest set stands for all that wait, so deciding costs the same however many do."""
-        newest = waiting[-1]
-        rewritten = self.orders.rewrite_size(self.changes.read(waiting[-1:]))
-        if rewritten <= self._max_rewrite_ratio * len(waiting) * self.changes.size(newest):
-            self.orders.upsert(self.changes.read(waiting).drop("batch_id"), newest)
-            # The sets just merged stay until the next merge, for reads that are under way.
-            self.changes.discard(before=waiting.start)
+        return self.orders.read().select("request_id", "result", "fee", "ended_at", "notices")
 
 
 def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The tables that must survive repeated batches, stops and restarts."""
 
 import shutil
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from airtally.folders import Folder
-from airtally.sinks.batch_table import BatchTable
+from airtally.sinks.batch_table import BatchTable, compacted_folders, history_rows
 from airtally.sinks.counter_store import COUNTER_SCHEMA, CounterStore
 from airtally.sinks.keyed_table import (
     KeyedTable,
@@ -56,7 +57,7 @@ def test_an_upsert_rewrites_only_the_slices_it_touches(open_table, totals, tmp_p
     table.upsert(totals({MARCH: 10}), 1)
     assert rows_of(table.read()) == [(FEBRUARY, 1), (MARCH, 12), ("20240302", 4)]
     assert rows_of(table.read(before_batch=1)) == [(FEBRUARY, 1), (MARCH, 2), ("20240302", 4)]
-    assert stored_slices(tmp_path)[2:] == ["version=1,batch=1/slice=202403"]
+    assert stored_slices(tmp_path)[2:] == ["version=1/slice=202403"]
 
 
 def test_a_repeated_batch_is_skipped_and_an_older_one_refused(open_table, totals):
@@ -98,12 +99,34 @@ def test_an_upsert_fails_rather_than_undo_another_writers(open_table, totals):
     assert rows_of(open_table().read()) == [(MARCH, 101)]
 
 
-def test_changes_can_be_read_in_without_storing_them(open_table, totals):
+def test_an_upsert_makes_no_more_file_system_calls_after_many_restarts(
+    open_table, totals, monkeypatch
+):
+    open_table().upsert(totals({MARCH: 1}), 0)
+    calls, listed = [], []
+    file_system, children = Folder._file_system, Folder.children
+    monkeypatch.setattr(Folder, "_file_system", lambda f: calls.append(f) or file_system(f))
+    monkeypatch.setattr(Folder, "children", lambda f, prefix: listed.append(f) or children(f, prefix))
+    counts = []
+    for batch_id in range(1, 8):
+        open_table().upsert(totals({MARCH: 1}), batch_id)
+        counts.append(len(calls))
+        calls.clear()
+    assert len(set(counts)) == 1
+    assert open_table().folder not in listed
+
+
+@pytest.mark.parametrize("note", [b"0", b"", None])
+def test_the_newest_version_is_found_if_the_note_of_it_is_lost(open_table, totals, tmp_path, note):
     table = open_table()
-    table.upsert(totals({FEBRUARY: 1, MARCH: 2}), 0)
-    merged = table.read_merged(totals({MARCH: 10, "20240401": 4}))
-    assert rows_of(merged) == [(FEBRUARY, 1), (MARCH, 12), ("20240401", 4)]
-    assert rows_of(table.read()) == [(FEBRUARY, 1), (MARCH, 2)]
+    for batch_id in range(3):
+        table.upsert(totals({MARCH: 1}), batch_id)
+    if note is None:
+        shutil.rmtree(tmp_path / "version=0")
+        (tmp_path / "_latest").unlink()
+    else:
+        (table.folder / "_latest").write_bytes(note, update=True)
+    assert rows_of(open_table().read()) == [(MARCH, 3)]
 
 
 def test_a_slice_can_lose_its_last_row(open_table, totals):
@@ -120,13 +143,13 @@ def test_a_run_expires_only_its_own_superseded_copies(open_table, totals, tmp_pa
     for batch_id in (2, 3, 4):
         table.upsert(totals({MARCH: 1}), batch_id)
     assert stored_slices(tmp_path) == [
-        "version=0,batch=0/slice=202403",
-        "version=1,batch=1/slice=202402",
-        "version=3,batch=3/slice=202403",
-        "version=4,batch=4/slice=202403",
+        "version=0/slice=202403",
+        "version=1/slice=202402",
+        "version=3/slice=202403",
+        "version=4/slice=202403",
     ]
     (left_behind,) = superseded_folders(table.folder)
-    assert left_behind.name == "version=0,batch=0"
+    assert left_behind.name == "version=0"
     shutil.rmtree(left_behind.path)
     assert rows_of(table.read()) == [(FEBRUARY, 1), (MARCH, 5)]
     assert rows_of(table.read(before_batch=4)) == [(FEBRUARY, 1), (MARCH, 4)]
@@ -140,7 +163,24 @@ def test_a_history_holds_each_batch_whole_and_once(spark, totals, tmp_path):
     for batch_id in (0, 0, 1, 123_456):
         table.append(totals({MARCH: 7}), batch_id)
     assert rows_of(table.read()) == [(MARCH, 7, 0), (MARCH, 7, 1), (MARCH, 7, 123_456)]
-    assert rows_of(table.read(range(1, 2))) == [(MARCH, 7, 1)]
+    assert rows_of(table.read_batch(1)) == [(MARCH, 7, 1)]
+
+
+def test_finished_blocks_of_a_history_are_compacted(spark, totals, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    BatchTable(folder, SCHEMA, batches_per_block=2).append(totals({MARCH: 0}), 0)
+    table = BatchTable(folder, SCHEMA, batches_per_block=2)
+    for batch_id in (1, 2, 2, 3, 4):
+        table.append(totals({MARCH: batch_id}), batch_id)
+    expected = [(MARCH, batch_id, batch_id) for batch_id in range(5)]
+    assert rows_of(table.read()) == expected
+    assert [path.name for path in tmp_path.glob("block=0/*")] == ["batch_id=0"]
+
+    assert [block.name for block in compacted_folders(folder)] == ["block=0", "block=1"]
+    for block in compacted_folders(folder):
+        shutil.rmtree(block.path)
+    assert rows_of(table.read()) == rows_of(history_rows(folder)) == expected
+    assert len(table.read().inputFiles()) == 3
 
 
 @pytest.fixture(params=["parquet", "jdbc"])
@@ -175,6 +215,14 @@ def test_a_database_load_that_fails_halfway_is_rolled_back(spark, totals):
     assert rows_of(tables.select("TABLENAME")) == [("REPORT",)]
 
 
+def test_a_database_table_is_indexed_once_by_its_keys(spark, totals):
+    database = embedded_database(spark)
+    for restarted in (database, replace(database)):
+        restarted.replace(Table("report", SCHEMA, replace_by=("day",)), totals({MARCH: 1}))
+    indexes = "(SELECT CONGLOMERATENAME FROM SYS.SYSCONGLOMERATES WHERE ISINDEX) AS named"
+    assert rows_of(spark.read.jdbc(database.url, indexes)).count(("REPORT_KEY",)) == 1
+
+
 def test_hashes_follow_the_store_and_a_repeated_batch_adds_nothing(spark, hashes, tmp_path):
     def amounts(**fields):
         return spark.createDataFrame([(MARCH, *field) for field in fields.items()], COUNTER_SCHEMA)
