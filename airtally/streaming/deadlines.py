@@ -1,7 +1,7 @@
 """Jobs that act when a deadline passes: closing hours, and reporting unanswered requests.
 
-Time is told by the ``sent_at`` that the slowest partition has reached. Spark's watermarks do not
-fit here. They follow the fastest partition, one on the orders' own times would jump with a single
+Time is told by a :class:`TopicClock`, which waits for the slowest partition. Spark's watermarks do
+not fit. They follow the fastest partition, one on the orders' own times would jump with a single
 wrong gateway clock, and they drop late rows silently where these jobs must account for them. So
 the open state is kept in tables instead, versioned by batch like every other output.
 """
@@ -13,22 +13,21 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.folders import Folder
+from airtally.folders import Folder, OwnFolder
 from airtally.functions.clock import HOUR, instant, period_start
 from airtally.operators.answers import thin_answers, unanswered
-from airtally.operators.events import NOTICE, REQUEST, of_kind, parse_notices, parse_order_events
+from airtally.operators.events import NOTICE, REQUEST, mark_notices, of_kind, parse_events
 from airtally.operators.indicators import notice_measures
 from airtally.session import cached, run_together
 from airtally.sinks.batch_table import BatchTable
 from airtally.sinks.keyed_table import KeyedTable, adding
 from airtally.sources.topics import MessageSource
 from airtally.streaming.job import MicroBatchJob, StreamSettings
-
-# How far behind its partition's newest message another may arrive before a deadline overtakes it.
-DEFAULT_DISORDER = timedelta(minutes=5)
+from airtally.streaming.topic_clock import BatchNotes, ClockSettings, TopicClock, earlier
 
 _HOUR_SUMS = ("total", "success", "money")
 _HOUR_SCHEMA = "hour string, total bigint, success bigint, money double"
+_ANSWER_SCHEMA = "request_id string, sent_at timestamp_ntz"
 _MESSAGE_IDS = ("partition_id", "msg_offset", "request_id")
 _MESSAGE_SCHEMA = "partition_id bigint, msg_offset bigint, request_id string, sent_at timestamp_ntz"
 
@@ -37,7 +36,7 @@ class ClosedHoursJob(MicroBatchJob):
     """Publishes each hour's totals once, ``grace`` after the hour ends, and then forgets it.
 
     A notice sent at or after its hour's closing goes to the ``late`` table instead. So does one
-    that was sent in time but arrives, more than ``disorder`` out of order, after its hour closed.
+    that was sent in time but arrives, later than ``clock`` allows for, after its hour is published.
     """
 
     def __init__(
@@ -47,13 +46,13 @@ class ClosedHoursJob(MicroBatchJob):
         settings: StreamSettings,
         *,
         grace: timedelta = timedelta(hours=2),
-        disorder: timedelta = DEFAULT_DISORDER,
+        clock: ClockSettings = ClockSettings(),
     ) -> None:
         super().__init__(spark, settings)
         self._topic = topic
         self._closing = period_start(F.col("hour")) + (HOUR + grace)
-        self._disorder = disorder
-        self._clock = _carried(self.output / "clock", "closed_until timestamp_ntz")
+        self._clock = TopicClock(self.output / "clock", clock)
+        self._published = BatchNotes(self.output / "published")
         self.open = _carried(self.output / "open_hours", _HOUR_SCHEMA)
         self.closed = BatchTable(self.output / "closed_hours", _HOUR_SCHEMA)
         self.late = BatchTable(
@@ -62,25 +61,25 @@ class ClosedHoursJob(MicroBatchJob):
         )
 
     def source(self) -> DataFrame:
-        notices = parse_notices(self._topic.stream(self.spark), "payload")
-        timed = notices.where(F.isnotnull("started_at"))
-        return notice_measures(timed, *_MESSAGE_IDS, "sent_at", "hour").drop("minute", "time_ms")
+        """Every message moves the clock, but only a notice with a real start has an ``hour``."""
+        messages = mark_notices(self._topic.stream(self.spark), "payload")
+        hour = F.when(F.col("is_notice") & F.isnotnull("started_at"), F.col("hour")).alias("hour")
+        return notice_measures(messages, *_MESSAGE_IDS, "sent_at", hour).drop("minute", "time_ms")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        clock = self._clock.read(before_batch=batch_id).first()
-        before = instant(clock.closed_until if clock else datetime.min)
-        with cached(self._sum_in_time(batch, before)) as sums:
-            after = F.greatest(before, _time_after(sums, self._disorder))
+        note = self._published.read(batch_id - 1)
+        published = datetime.fromisoformat(note["until"]) if note else datetime.min
+        with cached(self._sum_in_time(batch, instant(published))) as sums:
+            is_over = self._closing <= instant(self._clock.advance(_newest_sent(sums), batch_id))
             is_late = F.isnotnull("msg_offset")
-            in_time = sums.where(~is_late).select("hour", *_HOUR_SUMS)
+            in_time = sums.where(~is_late & F.isnotnull("hour")).select("hour", *_HOUR_SUMS)
             hours = adding("hour")(self.open.read(before_batch=batch_id), in_time)
-            new_clock = self.spark.range(1, numPartitions=1).select(after.alias("closed_until"))
             run_together(
                 self.spark,
                 partial(self.late.append, sums.where(is_late), batch_id),
-                partial(self.closed.append, hours.where(self._closing <= after), batch_id),
-                partial(self.open.upsert, hours.where(self._closing > after), batch_id),
-                partial(self._clock.upsert, new_clock, batch_id),
+                partial(self.closed.append, hours.where(is_over), batch_id),
+                partial(self.open.upsert, hours.where(~is_over), batch_id),
+                partial(self._note_published, hours.where(is_over), published, batch_id),
             )
 
     def read(self) -> DataFrame:
@@ -90,9 +89,13 @@ class ClosedHoursJob(MicroBatchJob):
         sums = [F.zeroifnull(F.sum(c)).alias(c) for c in (*_HOUR_SUMS, "late")]
         return hours.unionByName(late, allowMissingColumns=True).groupBy("hour").agg(*sums)
 
+    def _note_published(self, closed: DataFrame, former: datetime, batch_id: int) -> None:
+        latest = closed.agg(F.max(self._closing)).first()[0] or former
+        self._published.write(batch_id, {"until": max(former, latest).isoformat()})
+
     def _sum_in_time(self, batch: DataFrame, closed_until: Column) -> DataFrame:
         """The sums per hour and partition. Only a late notice keeps its ids, and so its own row."""
-        is_late = self._closing <= F.greatest("sent_at", closed_until)
+        is_late = F.isnotnull("hour") & (self._closing <= F.greatest("sent_at", closed_until))
         ids = (F.when(F.col("is_late"), F.col(c)).alias(c) for c in ("msg_offset", "request_id"))
         return (
             batch.withColumn("is_late", is_late)
@@ -106,7 +109,7 @@ class OverdueRequestsJob(MicroBatchJob):
 
     Between batches the job carries the requests that still wait, and the send times of notices
     recent enough to answer a future request. Both cover one ``patience`` of traffic however long
-    the stream runs. As each batch rewrites them, batches are a minute apart by default.
+    the stream runs. As each batch reads them, batches are a minute apart by default.
     """
 
     interval: ClassVar[str] = "1 minute"
@@ -118,34 +121,37 @@ class OverdueRequestsJob(MicroBatchJob):
         settings: StreamSettings,
         *,
         patience: timedelta = timedelta(minutes=30),
-        disorder: timedelta = DEFAULT_DISORDER,
+        clock: ClockSettings = ClockSettings(),
     ) -> None:
         super().__init__(spark, settings)
         self._topic = topic
         self._patience = patience
-        self._disorder = disorder
+        self._clock = TopicClock(self.output / "clock", clock)
         self.overdue = BatchTable(self.output / "overdue_requests", _MESSAGE_SCHEMA)
         self.waiting = _carried(self.output / "waiting_requests", _MESSAGE_SCHEMA)
-        self.answers = _carried(
-            self.output / "recent_answers", "request_id string, sent_at timestamp_ntz"
-        )
+        self.answers = RecentAnswers(self.output / "recent_answers")
 
     def source(self) -> DataFrame:
-        events = parse_order_events(self._topic.stream(self.spark), "payload")
-        relevant = events.where((F.col("kind") == NOTICE) | F.col("success"))
-        return relevant.select("kind", *_MESSAGE_IDS, "sent_at")
+        """Every message moves the clock, but only notices and accepted requests keep their kind."""
+        events = parse_events(self._topic.stream(self.spark), "payload")
+        kind = F.when((F.col("kind") == NOTICE) | F.col("success"), F.col("kind"))
+        return events.select(kind.alias("kind"), *_MESSAGE_IDS, "sent_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        waiting, recent = (t.read(before_batch=batch_id) for t in (self.waiting, self.answers))
+        waiting = self.waiting.read(before_batch=batch_id)
         requests = waiting.unionByName(of_kind(batch, REQUEST).drop("kind"))
-        answers = recent.union(of_kind(batch, NOTICE).select("request_id", "sent_at"))
+        notices = of_kind(batch, NOTICE).select("request_id", "sent_at")
+        answers = self.answers.after(batch_id - 1).union(notices)
         with cached(batch):
-            expired = F.col("sent_at") < _time_after(batch, self._disorder) - self._patience
-            still_useful = thin_answers(answers.where(~expired), self._patience)
+            newest = _newest_sent(batch)
+            horizon = earlier(self._clock.advance(newest, batch_id), self._patience)
+            expired = F.col("sent_at") < instant(horizon)
+            still_useful = thin_answers(notices.where(~expired), self._patience)
+            latest = max(newest.values(), default=horizon)
             run_together(
                 self.spark,
                 partial(self._report_or_carry, requests, answers, expired, batch_id),
-                partial(self.answers.upsert, still_useful, batch_id),
+                partial(self.answers.append, still_useful, latest, horizon, batch_id),
             )
 
     def read(self, stream_ended: bool = False) -> DataFrame:
@@ -161,14 +167,35 @@ class OverdueRequestsJob(MicroBatchJob):
             self.waiting.upsert(open_requests.where(~expired), batch_id)
 
 
-def _time_after(batch: DataFrame, disorder: timedelta) -> Column:
-    """The time up to which all messages are taken to have arrived, once this batch has.
+class RecentAnswers:
+    """The send times of recent notices. Each batch's are written once, and expire together."""
 
-    A partition with nothing in the batch is idle, and holds nobody up.
-    """
-    partitions = batch.groupBy("partition_id").agg(F.max("sent_at").alias("reached"))
-    slowest = partitions.agg(F.min("reached")).first()[0]
-    return instant(slowest - disorder if slowest else datetime.min)
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+        self._latest = BatchNotes(folder / "_latest")
+        self._written: dict[str, OwnFolder] = {}
+
+    def after(self, batch_id: int) -> DataFrame:
+        """The answers that were still of use at the end of the last batch or the one before."""
+        paths = [(self._folder / slot).path for slot in self._latest.read(batch_id) or {}]
+        return self._folder.spark.read.schema(_ANSWER_SCHEMA).parquet(*paths)
+
+    def append(self, answers: DataFrame, latest: datetime, horizon: datetime, batch_id: int) -> None:
+        """Add answers sent up to ``latest``, and drop the batches sent wholly before ``horizon``."""
+        former, slot = self._latest.read(batch_id - 1) or {}, f"batch={batch_id}"
+        if not (self._folder / slot).exists():
+            writer = answers.write
+            self._written[slot] = (self._folder / slot).publish(lambda to: writer.parquet(to.path))
+        slots = former | {slot: latest.isoformat()}
+        useful = {name: sent for name, sent in slots.items() if sent >= horizon.isoformat()}
+        self._latest.write(batch_id, useful)
+        for name in self._written.keys() - slots.keys():
+            self._written.pop(name).remove()
+
+
+def _newest_sent(batch: DataFrame) -> dict[int, datetime]:
+    """The highest ``sent_at`` in each partition of the topic."""
+    return dict(batch.groupBy("partition_id").agg(F.max("sent_at")).collect())
 
 
 def _carried(folder: Folder, schema: str) -> KeyedTable:
