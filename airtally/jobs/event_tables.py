@@ -1,60 +1,51 @@
 """Load text files into typed tables, so that later jobs need not parse them."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import period
-from airtally.jobs.intake import load_id, validated_events
+from airtally.jobs.intake import load_events
 from airtally.jobs.tables import NOTICES, PROVINCES, REQUESTS
 from airtally.operators.events import NOTICE, REQUEST
 from airtally.operators.provinces import province_dimension, with_province
-from airtally.sinks.warehouse import Warehouse
+from airtally.sinks.loads import Load
+from airtally.sinks.warehouse import ParquetWarehouse
 from airtally.sources.files import load_provinces, read_province_file
 
-_EVENT_COLUMNS = ("request_id", "day", "province_code", "result", "success")
 
-
-def load_province_table(spark: SparkSession, province_file: str, warehouse: Warehouse) -> None:
+def load_province_table(
+    spark: SparkSession, province_file: str, warehouse: ParquetWarehouse
+) -> None:
     """Write the province file as a table with one name per code, replacing its earlier load."""
-    dimension = province_dimension(read_province_file(spark, province_file))
-    warehouse.replace(PROVINCES, dimension.withColumn("load_id", load_id(spark, province_file)))
+    lines = read_province_file(spark, province_file)
+    dimension = province_dimension(lines).withColumn("table", F.lit(PROVINCES.name))
+    warehouse.replace_load(Load.of(province_file, lines), dimension, PROVINCES)
 
 
 def load_notices(
-    spark: SparkSession, input_path: str, province_file: str, warehouse: Warehouse
+    spark: SparkSession, input_path: str, province_file: str, warehouse: ParquetWarehouse
 ) -> None:
-    """Write the files' notices to the notice table and their bad lines to the quarantine.
+    """Load the files' notices into the notice table, as :func:`load_events` does.
 
-    A failed top-up is stored with a fee and a duration of 0. Loading a path again replaces the
-    rows it brought before.
+    A failed top-up is stored with a fee and a duration of 0.
     """
     provinces = load_provinces(spark, province_file)
-    columns = [*_EVENT_COLUMNS, "fee", "duration_ms", "started_at"]
     charged = F.when(F.col("success"), F.col("fee")).otherwise(0.0)
-    wanted = F.col("kind") == NOTICE
-    with validated_events(spark, input_path, warehouse, wanted, columns) as notices:
-        rows = with_province(notices, provinces).withColumns(
-            {
-                "hour": period("request_id", "hour"),
-                "minute": period("request_id", "minute"),
-                "fee": charged,
-                "paid": charged != 0,
-                "duration_ms": F.zeroifnull("duration_ms"),
-                "load_id": load_id(spark, input_path),
-            }
+
+    def enrich(notices: DataFrame) -> DataFrame:
+        return with_province(notices, provinces).withColumns(
+            {"fee": charged, "paid": charged != 0, "duration_ms": F.zeroifnull("duration_ms")}
         )
-        warehouse.replace(NOTICES, rows)
+
+    load_events(input_path, NOTICE, enrich, warehouse, NOTICES)
 
 
 def load_requests(
-    spark: SparkSession, input_path: str, province_file: str, warehouse: Warehouse
+    spark: SparkSession, input_path: str, province_file: str, warehouse: ParquetWarehouse
 ) -> None:
-    """Write the files' requests to the request table and their bad lines to the quarantine.
-
-    Loading a path again replaces the rows it brought before.
-    """
+    """Load the files' requests into the request table, as :func:`load_events` does."""
     provinces = load_provinces(spark, province_file)
-    wanted = F.col("kind") == REQUEST
-    with validated_events(spark, input_path, warehouse, wanted, _EVENT_COLUMNS) as requests:
-        rows = with_province(requests, provinces).withColumn("load_id", load_id(spark, input_path))
-        warehouse.replace(REQUESTS, rows)
+
+    def enrich(requests: DataFrame) -> DataFrame:
+        return with_province(requests, provinces)
+
+    load_events(input_path, REQUEST, enrich, warehouse, REQUESTS)

@@ -10,7 +10,7 @@ from airtally.jobs.tables import FAILURE_REPORT
 from airtally.operators.events import REQUEST
 from airtally.operators.indicators import daily_failure_ranking, daily_request_counts
 from airtally.operators.provinces import with_province
-from airtally.sinks.warehouse import Warehouse
+from airtally.sinks.warehouse import ParquetWarehouse, Warehouse
 from airtally.sources.files import load_provinces
 
 
@@ -26,7 +26,7 @@ def run_failure_report(
     input_path: str,
     day: str,
     province_file: str,
-    warehouse: Warehouse,
+    warehouse: ParquetWarehouse,
     *,
     reports: Warehouse | None = None,
     n: int | None = None,

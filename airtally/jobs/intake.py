@@ -1,30 +1,51 @@
 """Taking in log lines: parse them once, and set the unusable ones aside with a reason."""
 
-import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from airtally.folders import Folder
 from airtally.jobs.tables import FILE_QUARANTINE, LOG_QUARANTINE
 from airtally.operators.events import REJECTED, of_kind, parse_events
 from airtally.session import cached
-from airtally.sinks.warehouse import Warehouse
+from airtally.sinks.loads import Load
+from airtally.sinks.warehouse import LoadedTable, ParquetWarehouse, Warehouse
 from airtally.sources.files import read_log_files
 
 
-def load_id(spark: SparkSession, input_path: str) -> Column:
-    """Names a delivery of log files after its path, so that a rerun replaces its own rows."""
-    return F.lit(hashlib.sha256(Folder(spark, input_path).uri().encode()).hexdigest()[:16])
+def load_events(
+    input_path: str,
+    kind: str,
+    enrich: Callable[[DataFrame], DataFrame],
+    warehouse: ParquetWarehouse,
+    table: LoadedTable,
+) -> None:
+    """Write some log files' events of one kind to a table, and their bad lines to the quarantine.
+
+    ``enrich`` gives the events the table's columns. Each task parses its lines and writes them at
+    once; nothing is cached or shuffled. Loading a path again replaces all that it brought before,
+    and a file that was loaded under another path is refused.
+    """
+    lines = read_log_files(warehouse.spark, input_path)
+    load = Load.of(input_path, lines)
+    load.check_new_to(warehouse.folder(table))
+    is_event = F.col("kind") == kind
+    columns = [name for name in StructType.fromDDL(table.schema).names if name != "load_id"]
+    rows = enrich(of_kind(parse_events(lines), kind, REJECTED)).select(
+        F.when(is_event, table.name).otherwise(FILE_QUARANTINE.name).alias("table"),
+        *(F.when(is_event, F.col(name)).alias(name) for name in columns),
+        *_rejection(),
+    )
+    warehouse.replace_load(load, rows, FILE_QUARANTINE, table)
 
 
 @contextmanager
 def validated_events(
     spark: SparkSession,
     input_path: str,
-    quarantine: Warehouse,
+    quarantine: ParquetWarehouse,
     wanted: Column,
     columns: Sequence[str],
 ) -> Iterator[DataFrame]:
@@ -33,22 +54,21 @@ def validated_events(
     The files are parsed once for both. Only the rejected lines and the wanted columns of the
     wanted events are cached, a small part of the raw text.
     """
-    is_rejected = F.col("kind") == REJECTED
-    kept = (
-        parse_events(read_log_files(spark, input_path))
-        .where(is_rejected | wanted)
-        .select(
-            *columns,
-            "reason",
-            *(F.when(is_rejected, F.col(name)).alias(name) for name in ("source_file", "line")),
-        )
-    )
+    lines, is_rejected = read_log_files(spark, input_path), F.isnotnull("reason")
+    kept = parse_events(lines).where(is_rejected | wanted).select(*columns, *_rejection())
     with cached(kept):
-        labelled = kept.withColumn("load_id", load_id(spark, input_path))
-        quarantine.replace(FILE_QUARANTINE, labelled.where(F.isnotnull("reason")))
-        yield kept.where(F.isnull("reason")).select(*columns)
+        rejected = kept.where(is_rejected).drop(*columns).hint("rebalance")
+        labelled = rejected.withColumn("table", F.lit(FILE_QUARANTINE.name))
+        quarantine.replace_load(Load.of(input_path, lines), labelled, FILE_QUARANTINE)
+        yield kept.where(~is_rejected).select(*columns)
 
 
 def quarantine_stored_log(log: DataFrame, warehouse: Warehouse) -> None:
     """Validate whole days of a stored log and write their bad lines to the log quarantine."""
     warehouse.replace(LOG_QUARANTINE, of_kind(parse_events(log), REJECTED))
+
+
+def _rejection() -> list[Column]:
+    """The quarantine's columns, which are null for a good line."""
+    names = ("source_file", "line", "reason")
+    return [F.when(F.col("kind") == REJECTED, F.col(name)).alias(name) for name in names]

@@ -1,6 +1,6 @@
 """The tables that the batch jobs write."""
 
-from airtally.sinks.warehouse import Table
+from airtally.sinks.warehouse import LoadedTable, Table
 
 _EVENT_LANES = 8
 
@@ -30,34 +30,27 @@ SNAPSHOT_HISTORY = Table(
     replace_by=("slot_day",),
 )
 
-PROVINCES = Table(
-    "provinces", "province_code string, province string, load_id string", replace_by=("load_id",)
-)
+PROVINCES = LoadedTable("provinces", "province_code string, province string, load_id string")
 
 # One delivery of log files holds late lines of earlier days. Its rows are therefore replaced by
-# day and load, so that loading it never wipes what other deliveries brought for those days.
-NOTICES = Table(
+# load and not by day, so that loading it never wipes what other deliveries brought for those days.
+NOTICES = LoadedTable(
     "notices",
     "request_id string, day string, hour string, minute string, province_code string, "
     "province string, result string, success boolean, fee double, paid boolean, "
     "duration_ms bigint, started_at timestamp_ntz, load_id string",
-    replace_by=("day", "load_id"),
-    lanes=_EVENT_LANES,
+    layout=("day",),
 )
 
-REQUESTS = Table(
+REQUESTS = LoadedTable(
     "requests",
     "request_id string, day string, province_code string, province string, result string, "
     "success boolean, load_id string",
-    replace_by=("day", "load_id"),
-    lanes=_EVENT_LANES,
+    layout=("day",),
 )
 
-FILE_QUARANTINE = Table(
-    "file_quarantine",
-    "source_file string, line string, reason string, load_id string",
-    replace_by=("load_id",),
-    lanes=_EVENT_LANES,
+FILE_QUARANTINE = LoadedTable(
+    "file_quarantine", "source_file string, line string, reason string, load_id string"
 )
 
 LOG_QUARANTINE = Table(

@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airtally.folders import Folder
+from airtally.sinks.loads import Load, current_loads
+
+# Spark's name for the folder of the rows in which a partition column is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -25,6 +31,13 @@ class Table:
         return rows.select(*StructType.fromDDL(self.schema).names)
 
 
+@dataclass(frozen=True)
+class LoadedTable(Table):
+    """A table that is replaced load by load. ``layout`` partitions the rows of each load."""
+
+    layout: tuple[str, ...] = ()
+
+
 class Warehouse(Protocol):
     """Where jobs put their report tables."""
 
@@ -54,8 +67,33 @@ class ParquetWarehouse:
         writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path(table), mode="overwrite")
 
+    def replace_load(self, load: Load, rows: DataFrame, *tables: LoadedTable) -> None:
+        """Replace all that a load brought to some tables, also where it now has no rows.
+
+        Column ``table`` names each row's table. All are filled by one write, without a shuffle.
+        """
+        layout = max((table.layout for table in tables), key=len)
+        pending = Folder(self.spark, self.path).new_child("_pending")
+        try:
+            rows.write.parquet(pending.path, partitionBy=["table", *layout])
+            for table in tables:
+                written = pending / f"table={table.name}"
+                for column in () if table.layout else layout:
+                    written /= f"{column}={_NULL_PARTITION}"
+                load.publish(written, self.folder(table))
+        finally:
+            pending.remove()
+
     def read(self, table: Table) -> DataFrame:
-        return table.select(self.spark.read.schema(table.schema).parquet(self._path(table)))
+        reader, paths = self.spark.read.schema(table.schema), [self._path(table)]
+        if isinstance(table, LoadedTable):
+            reader.option("basePath", self._path(table))
+            paths = [load.path for load in current_loads(self.folder(table)).values()] or paths
+        return table.select(reader.parquet(*paths))
+
+    def folder(self, table: Table) -> Folder:
+        """Where a table is kept."""
+        return Folder(self.spark, self._path(table))
 
     def _path(self, table: Table) -> str:
         return f"{self.path}/{table.name}"
