@@ -6,6 +6,7 @@ out of the process list.
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Iterable, Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airtally.folders import Folder
 from airtally.jobs.dashboard_views import create_dashboard_views
+from airtally.jobs.days import Days
 from airtally.jobs.event_tables import load_notices, load_province_table, load_requests
 from airtally.jobs.failure_report import report_day, run_failure_report
 from airtally.jobs.log_replay import replay_log, resend_lost_lines
@@ -20,12 +22,15 @@ from airtally.jobs.notice_reports import NOTICE_REPORTS, stored_notices
 from airtally.jobs.rebuilds import rebuild_counters, write_minute_totals
 from airtally.jobs.tables import FAILURE_REPORT
 from airtally.operators.events import parse_notices
+from airtally.operators.messages import consumer_lag
 from airtally.operators.provinces import with_province
 from airtally.plans.catalog import PLANS
 from airtally.session import build_session
-from airtally.sinks.counter_store import CounterStore
+from airtally.sinks.batch_table import compacted_folders, history_rows
+from airtally.sinks.counter_store import Counters, CounterStore
 from airtally.sinks.jdbc import JdbcWarehouse
-from airtally.sinks.keyed_table import current_rows, superseded_folders
+from airtally.sinks.keyed_table import current_rows, is_keyed_table, superseded_folders
+from airtally.sinks.loads import replaced_loads
 from airtally.sinks.redis_hashes import RedisHashes
 from airtally.sinks.warehouse import ParquetWarehouse
 from airtally.sources.files import load_provinces, read_log_files
@@ -33,12 +38,13 @@ from airtally.sources.topics import FolderTopic, KafkaTopic, Topic
 from airtally.streaming.deadlines import ClosedHoursJob, OverdueRequestsJob
 from airtally.streaming.deduplication import DeduplicatedSummaryJob
 from airtally.streaming.failures import FailureAlertsJob, FailureRankingJob
-from airtally.streaming.indicators import IndicatorsJob, Mirrors
+from airtally.streaming.indicators import IndicatorCounters, IndicatorsJob, Mirrors
 from airtally.streaming.job import StreamJob, StreamSettings
 from airtally.streaming.log_files import LateFileMergeJob, LogShippingJob
 from airtally.streaming.order_status import OrderStatusJob
 from airtally.streaming.positions import PartitionLedgerJob, ResumeJob
 from airtally.streaming.raw import ArchiveJob, QuarantineJob
+from airtally.streaming.topic_clock import ClockSettings
 
 Action = Callable[[SparkSession, Namespace], StreamJob | None]
 Options = Callable[[ArgumentParser], None]
@@ -99,6 +105,12 @@ def _day(parser: ArgumentParser) -> None:
     parser.add_argument("--top", type=_positive, help="keep this many provinces (default: all)")
 
 
+def _rebuilt_days(parser: ArgumentParser) -> None:
+    meaning = "as yyyyMMdd; the input must hold all lines of these days, late ones too"
+    for flag in ("--first-day", "--last-day"):
+        parser.add_argument(flag, required=True, type=report_day, help=meaning)
+
+
 def _topic(parser: ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--topic-folder", help="folder that stands in for the topic")
@@ -127,6 +139,28 @@ def _pace(parser: ArgumentParser) -> None:
     parser.add_argument("--files-per-batch", type=_positive, default=1, help="default: 1")
 
 
+def _slices(parser: ArgumentParser) -> None:
+    meaning = "period of start time that a batch rewrites together (default: %(default)s)"
+    parser.add_argument("--slices", choices=("minute", "hour", "day"), default="hour", help=meaning)
+
+
+def _clock(parser: ArgumentParser) -> None:
+    usual = ClockSettings()
+    for flag, default, meaning in (
+        ("--disorder", usual.disorder, "how far a message can lag within its partition"),
+        ("--idle-timeout", usual.idle_timeout, "how long to wait for a silent partition"),
+    ):
+        meaning += " (default: %(default)s)"
+        parser.add_argument(flag, type=_minutes, default=default, metavar="MINUTES", help=meaning)
+    meaning = "partitions to wait for at the start (default: --kafka-partitions, or 1)"
+    parser.add_argument("--partitions", type=_positive, help=meaning)
+
+
+def _handover(parser: ArgumentParser) -> None:
+    parser.add_argument("--group", required=True, help="name under which the offsets are saved")
+    parser.add_argument("--to", required=True, help="new folder for 'offsets' and 'counters'")
+
+
 def _takeover(parser: ArgumentParser, required: bool = False) -> None:
     parser.add_argument(
         "--take-over",
@@ -138,7 +172,7 @@ def _takeover(parser: ArgumentParser, required: bool = False) -> None:
 
 
 def _table(parser: ArgumentParser) -> None:
-    parser.add_argument("table", help="folder of a table that a streaming job upserts into")
+    parser.add_argument("table", help="folder of one table in a job's output")
 
 
 def _plan(parser: ArgumentParser) -> None:
@@ -171,6 +205,12 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _minutes(text: str) -> timedelta:
+    if not text.isdecimal():
+        raise ArgumentTypeError("expected a whole number of minutes")
+    return timedelta(minutes=int(text))
+
+
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) == 0:
         raise ArgumentTypeError("expected a positive whole number")
@@ -181,15 +221,26 @@ def _positive(text: str) -> int:
 def _indicators(spark: SparkSession, args: Namespace) -> StreamJob:
     """Keep the four live indicators and quarantine bad messages."""
     mirrors = Mirrors(_database_of(spark, args), _hashes_of(args))
-    topic, settings = _topic_of(args), _settings_of(args)
-    if not args.take_over:
-        return IndicatorsJob(spark, topic, settings, args.provinces, mirrors)
-    positions, counters = _predecessor_of(spark, args)
-    job = IndicatorsJob(spark, topic.starting_at(positions), settings, args.provinces, mirrors)
-    job.open_with(counters)
+    job = IndicatorsJob(spark, _topic_of(args), _settings_of(args), args.provinces, mirrors)
+    if args.take_over:
+        job.take_over(*_predecessor_of(spark, args))
     return job
 
 
+@_command("lag", _topic, _output)
+def _lag(spark: SparkSession, args: Namespace) -> None:
+    """Show what an indicators, resume or ledger job has not yet read in each partition."""
+    lag = consumer_lag(_topic_of(args).read(spark), _positions_of(spark, args, "job"))
+    lag.drop("group_name").orderBy(F.desc("unread"), "partition_id").show(_SHOWN_ROWS)
+
+
+@_command("hand-over", _output, _handover)
+def _hand_over(spark: SparkSession, args: Namespace) -> None:
+    """Export the offsets and counters of an indicators or resume job that has caught up."""
+    _positions_of(spark, args, args.group).write.parquet(f"{args.to}/offsets")
+    _counters_of(spark, args, Mirrors()).read().write.parquet(f"{args.to}/counters")
+
+
 @_command("failure-report", _input, _day, _provinces, _output, _database)
 def _failure_report(spark: SparkSession, args: Namespace) -> None:
     """Add one day's ranking of provinces to the failure report."""
@@ -246,10 +297,11 @@ def _merge_files(spark: SparkSession, args: Namespace) -> StreamJob:
     return LateFileMergeJob(spark, args.input, _settings_of(args), provinces)
 
 
-@_command("rebuild-minutes", _input, _provinces, _output)
+@_command("rebuild-minutes", _input, _rebuilt_days, _provinces, _output)
 def _rebuild_minutes(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the totals per minute and province for the days in some log files."""
-    write_minute_totals(_notices_of(spark, args), ParquetWarehouse(spark, args.output))
+    """Rebuild the totals per minute and province of some days from their log files."""
+    days = Days(args.first_day, args.last_day)
+    write_minute_totals(_notices_of(spark, args), ParquetWarehouse(spark, args.output), days)
 
 
 @_command("resume", _topic, _provinces, _stream, partial(_takeover, required=True), _redis)
@@ -260,11 +312,12 @@ def _resume(spark: SparkSession, args: Namespace) -> StreamJob:
     return ResumeJob(spark, _topic_of(args), _settings_of(args), provinces, *takeover)
 
 
-@_command("rebuild-counters", _input, _provinces, _output, _redis)
+@_command("rebuild-counters", _input, _rebuilt_days, _provinces, _output, _database, _redis)
 def _rebuild_counters(spark: SparkSession, args: Namespace) -> None:
-    """Overwrite the counters of a paused resume job with totals from some log files."""
-    store = CounterStore(Folder(spark, args.output) / "counters", _hashes_of(args))
-    rebuild_counters(_notices_of(spark, args), store).groupBy("action").count().show()
+    """Overwrite some days' totals of a paused indicators or resume job from their log files."""
+    store = _counters_of(spark, args, Mirrors(_database_of(spark, args), _hashes_of(args)))
+    repairs = rebuild_counters(_notices_of(spark, args), store, Days(args.first_day, args.last_day))
+    repairs.groupBy("action").count().show()
 
 
 @_command("failure-ranking", _topic, _provinces, _stream)
@@ -281,10 +334,10 @@ def _failure_alerts(spark: SparkSession, args: Namespace) -> StreamJob:
     return FailureAlertsJob(spark, _topic_of(args), _settings_of(args), provinces)
 
 
-@_command("order-status", _topic, _stream)
+@_command("order-status", _topic, _stream, _slices)
 def _order_status(spark: SparkSession, args: Namespace) -> StreamJob:
     """Keep each order's newest result."""
-    return OrderStatusJob(spark, _topic_of(args), _settings_of(args))
+    return OrderStatusJob(spark, _topic_of(args), _settings_of(args), args.slices)
 
 
 @_command("deduplicated-summary", _topic, _stream)
@@ -293,16 +346,16 @@ def _deduplicated_summary(spark: SparkSession, args: Namespace) -> StreamJob:
     return DeduplicatedSummaryJob(spark, _topic_of(args), _settings_of(args))
 
 
-@_command("overdue-requests", _topic, _stream)
+@_command("overdue-requests", _topic, _stream, _clock)
 def _overdue_requests(spark: SparkSession, args: Namespace) -> StreamJob:
     """Report accepted requests that get no notice within 30 minutes."""
-    return OverdueRequestsJob(spark, _topic_of(args), _settings_of(args))
+    return OverdueRequestsJob(spark, _topic_of(args), _settings_of(args), clock=_clock_of(args))
 
 
-@_command("closed-hours", _topic, _stream)
+@_command("closed-hours", _topic, _stream, _clock)
 def _closed_hours(spark: SparkSession, args: Namespace) -> StreamJob:
     """Publish each hour's final totals two hours after it ends."""
-    return ClosedHoursJob(spark, _topic_of(args), _settings_of(args))
+    return ClosedHoursJob(spark, _topic_of(args), _settings_of(args), clock=_clock_of(args))
 
 
 @_command("ledger", _topic, _stream)
@@ -331,15 +384,17 @@ def _create_views(spark: SparkSession, args: Namespace) -> None:
 
 @_command("show", _table)
 def _show(spark: SparkSession, args: Namespace) -> None:
-    """Show the current rows of a table of running totals, highest keys first."""
-    rows = current_rows(Folder(spark, args.table))
+    """Show the current rows of a streaming job's totals or history, highest keys first."""
+    table = Folder(spark, args.table)
+    rows = current_rows(table) if is_keyed_table(table) else history_rows(table)
     rows.orderBy(rows.columns, ascending=False).show(_SHOWN_ROWS, truncate=False)
 
 
 @_command("superseded", _table)
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the old versions of such a table that are safe to delete."""
-    for folder in superseded_folders(Folder(spark, args.table)):
+    """List a table's old versions, compacted batches and replaced loads, which can be deleted."""
+    table = Folder(spark, args.table)
+    for folder in superseded_folders(table) + compacted_folders(table) + replaced_loads(table):
         print(folder.path)
 
 
@@ -376,6 +431,25 @@ def _predecessor_of(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Da
     return positions, spark.read.parquet(counters)
 
 
+def _positions_of(spark: SparkSession, args: Namespace, group: str) -> DataFrame:
+    positions = current_rows(Folder(spark, args.output) / "positions")
+    return positions.select(F.lit(group).alias("group_name"), "partition_id", "next_offset")
+
+
+def _counters_of(spark: SparkSession, args: Namespace, mirrors: Mirrors) -> Counters:
+    output = Folder(spark, args.output)
+    stores = IndicatorCounters(output, mirrors), CounterStore(output / "counters", mirrors.hashes)
+    for store in stores:
+        if store.exists():
+            return store
+    raise ValueError(f"{args.output} holds no totals of an indicators or a resume job")
+
+
+def _clock_of(args: Namespace) -> ClockSettings:
+    partitions = args.partitions or args.kafka_partitions or 1
+    return ClockSettings(args.disorder, args.idle_timeout, partitions)
+
+
 def _settings_of(args: Namespace) -> StreamSettings:
     return StreamSettings(args.output, args.checkpoint, args.interval)
 

@@ -1,15 +1,20 @@
-"""Rebuild the live indicators' tables from stored notices, to backfill or to repair them."""
+"""Rebuild the live indicators' tables from stored notices, to backfill or to repair them.
+
+Any day's files hold a few late lines of earlier days. A rebuild therefore takes the ``days`` that
+its input covers in full, and leaves all other days as they are.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.folders import checkpointed
-from airtally.functions.clock import period
+from airtally.functions.clock import period, period_label
+from airtally.jobs.days import Days
 from airtally.jobs.tables import HOURLY_TOTALS, MINUTE_TOTALS, PROVINCE_SUCCESS, SNAPSHOT_HISTORY
 from airtally.operators import indicators
 from airtally.operators.counters import COUNTER_KEY, counter_repairs, counters
 from airtally.operators.indicators import notice_measures
-from airtally.sinks.counter_store import CounterStore
+from airtally.sinks.counter_store import Counters
 from airtally.sinks.warehouse import Warehouse
 
 
@@ -24,32 +29,37 @@ def append_hourly_totals(notices: DataFrame, reports: Warehouse) -> None:
     reports.append(HOURLY_TOTALS, indicators.hourly_paid_totals(notice_measures(notices)))
 
 
-def write_minute_totals(notices: DataFrame, warehouse: Warehouse) -> None:
-    """Store the measures per minute and province, replacing the days that the notices cover."""
-    totals = indicators.minute_province_totals(notice_measures(notices, "province"))
+def write_minute_totals(notices: DataFrame, warehouse: Warehouse, days: Days) -> None:
+    """Store the measures per minute and province of some days, in place of the stored ones."""
+    totals = indicators.minute_province_totals(_measures_of(notices, days))
     warehouse.replace(MINUTE_TOTALS, totals.select("*", period("minute", "day")))
 
 
 def write_snapshot_history(
-    topic_notices: DataFrame, warehouse: Warehouse, slot: str = "5 seconds"
+    topic_notices: DataFrame, warehouse: Warehouse, days: Days, slot: str = "5 seconds"
 ) -> None:
-    """Store the province ranking of every slot of send time, replacing the days covered.
+    """Store the province ranking of every slot of send time on some days, replacing those days.
 
     The live job's snapshots follow its batches, whose borders depend on how fast it ran. These
     follow the messages' own send times, so the same topic always gives the same history.
     """
-    slotted = topic_notices.withColumn("slot_start", F.window("sent_at", slot)["start"])
+    sent = topic_notices.where(days.include(period_label(F.col("sent_at"), "day")))
+    slotted = sent.withColumn("slot_start", F.window("sent_at", slot)["start"])
     measures = notice_measures(slotted, "slot_start", "province")
     history = indicators.province_success(measures, within=["slot_start"])
     warehouse.replace(SNAPSHOT_HISTORY, history.withColumn("slot_day", F.to_date("slot_start")))
 
 
-def rebuild_counters(notices: DataFrame, store: CounterStore) -> DataFrame:
-    """Overwrite the store's counters with totals rebuilt from the notices; others are kept.
+def rebuild_counters(notices: DataFrame, store: Counters, days: Days) -> DataFrame:
+    """Overwrite some days' counters with totals rebuilt from the notices; others are kept.
 
     Returns what was done to each counter. The stream that feeds the store must be paused.
     """
-    rebuilt = counters(indicators.hourly_province_totals(notice_measures(notices, "province")))
+    rebuilt = counters(indicators.hourly_province_totals(_measures_of(notices, days)))
     repairs = checkpointed(counter_repairs(store.read(), rebuilt))
     store.overwrite(repairs.where(F.col("action") != "kept").select(*COUNTER_KEY, "amount"))
     return repairs
+
+
+def _measures_of(notices: DataFrame, days: Days) -> DataFrame:
+    return notice_measures(notices.where(days.include(F.col("day"))), "province")

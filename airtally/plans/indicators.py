@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.folders import work_folder
 from airtally.jobs import rebuilds, tables
+from airtally.jobs.days import ALL_DAYS
 from airtally.jobs.failure_report import run_failure_report, write_failure_report
 from airtally.operators import indicators, revenue
 from airtally.operators.counters import COUNTER_KEY
@@ -114,7 +115,7 @@ DAILY_FAILURE_TOP_PROVINCES_SQL = f"{LOG_EVENTS_SQL} {FAILURE_RANKING_SQL} QUALI
 def minute_province_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of measures per minute and province, behind all four live indicators."""
     warehouse = new_warehouse(spark)
-    rebuilds.write_minute_totals(Dataset(spark, data_dir).province_notices(), warehouse)
+    rebuilds.write_minute_totals(Dataset(spark, data_dir).province_notices(), warehouse, ALL_DAYS)
     return warehouse.read(tables.MINUTE_TOTALS).drop("day")
 
 
@@ -182,7 +183,7 @@ def snapshot_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province ranking of every five seconds of send time, rebuilt from the topic."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     notices = with_province(data.topic_notices(), data.provinces())
-    rebuilds.write_snapshot_history(notices, warehouse)
+    rebuilds.write_snapshot_history(notices, warehouse, ALL_DAYS)
     return warehouse.read(tables.SNAPSHOT_HISTORY).drop("slot_day")
 
 
@@ -198,7 +199,7 @@ def counter_rebuild_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter store after a repair from the logs, with what was done to each counter."""
     data, store = Dataset(spark, data_dir), CounterStore(work_folder(spark, "counters"))
     store.open_with(data.table("opening_counters"))
-    repairs = rebuilds.rebuild_counters(data.province_notices(), store)
+    repairs = rebuilds.rebuild_counters(data.province_notices(), store, ALL_DAYS)
     return store.read().join(repairs.drop("amount"), list(COUNTER_KEY))
 
 

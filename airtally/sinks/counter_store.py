@@ -1,5 +1,7 @@
 """The store of running totals: an amount per counter key and field."""
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame
 
 from airtally.folders import Folder
@@ -10,6 +12,19 @@ from airtally.sinks.redis_hashes import RedisHashes
 COUNTER_SCHEMA = "counter_key string, counter_field string, amount double"
 
 
+class Counters(Protocol):
+    """Running totals that a repair or a successor can reach, in the layout of COUNTER_SCHEMA."""
+
+    def exists(self) -> bool:
+        """Whether they are in use."""
+
+    def read(self) -> DataFrame:
+        """All counters."""
+
+    def overwrite(self, counters: DataFrame) -> None:
+        """Set these counters to the given amounts."""
+
+
 class CounterStore:
     """Counters that a stream increments, and that a seed or a repair sets outright.
 
@@ -22,9 +37,13 @@ class CounterStore:
         self._overwrites = KeyedTable(folder, COUNTER_SCHEMA, replacing(*COUNTER_KEY), months)
         self._hashes = hashes
 
+    def exists(self) -> bool:
+        """Whether the store is in use."""
+        return self._overwrites.exists()
+
     def open_with(self, counters: DataFrame) -> None:
         """Give a new store its opening counters. A store that is already in use is left alone."""
-        if not self._overwrites.exists():
+        if not self.exists():
             self.overwrite(counters)
 
     def add(self, increments: DataFrame, batch_id: int) -> None:

@@ -1,28 +1,30 @@
 """The four live indicators: each as a job of its own, and all together from one parse."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally.folders import Folder
 from airtally.operators import indicators
 from airtally.operators.counters import failure_counters, failures_of, summary_counters, summary_of
-from airtally.operators.events import NOTICE, REJECTED, of_kind, parse_events, parse_notices
-from airtally.operators.indicators import notice_measures, sum_measures
+from airtally.operators.events import NOTICE, REJECTED, parse_events, parse_notices
+from airtally.operators.indicators import measure_sums, notice_measures
 from airtally.operators.provinces import with_province
 from airtally.session import cached, run_together
 from airtally.sinks.batch_table import BatchTable
-from airtally.sinks.keyed_table import KeyedTable, adding, period_slices
+from airtally.sinks.keyed_table import KeyedTable, Merge, adding, period_slices, replacing
 from airtally.sinks.redis_hashes import RedisHashes
 from airtally.sinks.warehouse import Table, Warehouse
 from airtally.sources.files import load_provinces
 from airtally.sources.topics import MessageSource
 from airtally.streaming.job import MicroBatchJob, StreamSettings
+from airtally.streaming.positions import positions_table
 from airtally.streaming.raw import QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
 
 
@@ -70,32 +72,39 @@ class RunningTotals(LiveIndicator):
 
     @cached_property
     def _table(self) -> KeyedTable:
-        months = period_slices(self.sliced_by, "month") if self.sliced_by else None
-        return KeyedTable(self._folder, self.layout.schema, adding(*self.layout.replace_by), months)
+        return self._merged_by(adding(*self.layout.replace_by))
 
     @staticmethod
     @abstractmethod
     def as_counters(totals: DataFrame) -> DataFrame:
         """Rows of the table in the counters' layout."""
 
-    def open_with(self, totals: DataFrame) -> None:
-        """Give a new table its opening totals. A table that is already in use is left alone."""
-        if not self._table.exists():
-            self._add(totals.to(StructType.fromDDL(self.layout.schema)), batch_id=None)
+    def exists(self) -> bool:
+        """Whether the table is in use."""
+        return self._table.exists()
+
+    def overwrite(self, totals: DataFrame) -> None:
+        """Set these totals outright, before the stream starts or while it pauses."""
+        table = self._merged_by(replacing(*self.layout.replace_by))
+        self._upsert(table, totals.to(StructType.fromDDL(self.layout.schema)), batch_id=None)
 
     def update(self, measures: DataFrame, batch_id: int) -> None:
-        self._add(self.compute(measures), batch_id)
+        self._upsert(self._table, self.compute(measures), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _add(self, increments: DataFrame, batch_id: int | None) -> None:
+    def _merged_by(self, merge: Merge) -> KeyedTable:
+        months = period_slices(self.sliced_by, "month") if self.sliced_by else None
+        return KeyedTable(self._folder, self.layout.schema, merge, months)
+
+    def _upsert(self, table: KeyedTable, changes: DataFrame, batch_id: int | None) -> None:
         if self._mirrors == NO_MIRRORS:
-            self._table.upsert(increments, batch_id)
+            table.upsert(changes, batch_id)
             return
-        with cached(increments):
-            self._table.upsert(increments, batch_id)
-            changed = self.read().join(increments, list(self.layout.replace_by), "left_semi")
+        with cached(changes):
+            table.upsert(changes, batch_id)
+            changed = self.read().join(changes, list(self.layout.replace_by), "left_semi")
             if self._mirrors.database:
                 self._mirrors.database.replace(self.layout, changed)
             if self._mirrors.hashes:
@@ -118,7 +127,7 @@ class Snapshots(LiveIndicator):
     def update(self, measures: DataFrame, batch_id: int) -> None:
         self._table.append(self.compute(measures), batch_id)
         if self._mirrors.database:
-            snapshot = self._table.read(range(batch_id, batch_id + 1))
+            snapshot = self._table.read_batch(batch_id)
             self._mirrors.database.replace(self.history_layout(), snapshot)
 
     def read(self) -> DataFrame:
@@ -150,6 +159,32 @@ class HourlyFailures(RunningTotals):
     as_counters = staticmethod(failure_counters)
 
 
+class IndicatorCounters:
+    """The two running totals below ``output``, seen as one store of counters."""
+
+    def __init__(self, output: Folder, mirrors: Mirrors = NO_MIRRORS) -> None:
+        self._days, self._hours = DailyTotals(output, mirrors), HourlyFailures(output, mirrors)
+
+    def exists(self) -> bool:
+        """Whether the totals are in use."""
+        return self._days.exists() and self._hours.exists()
+
+    def open_with(self, counters: DataFrame) -> None:
+        """Give new totals their opening values. Totals that are already in use are left alone."""
+        for totals, part_of in ((self._days, summary_of), (self._hours, failures_of)):
+            if not totals.exists():
+                totals.overwrite(part_of(counters))
+
+    def overwrite(self, counters: DataFrame) -> None:
+        """Set these counters to the given amounts. A day's four counters are set together."""
+        self._days.overwrite(summary_of(counters))
+        self._hours.overwrite(failures_of(counters))
+
+    def read(self) -> DataFrame:
+        """All counters."""
+        return summary_counters(self._days.read()).union(failure_counters(self._hours.read()))
+
+
 class ProvinceSnapshots(Snapshots):
     """Each batch's provinces by order volume, with their success rates."""
 
@@ -210,6 +245,7 @@ class IndicatorsJob(MicroBatchJob):
     A batch is parsed once and summed once, per minute and province; the indicators are written
     from that small table side by side. A notice counts for the period in which its order
     started, however late it arrives. The province file is read once, when the job is created.
+    After each batch's outputs, ``positions`` tells others how far each partition has been read.
     """
 
     def __init__(
@@ -228,28 +264,41 @@ class IndicatorsJob(MicroBatchJob):
         self.province_snapshots = ProvinceSnapshots(self.output, mirrors)
         self.hourly_paid_snapshots = HourlyPaidSnapshots(self.output, mirrors)
         self.quarantine = BatchTable(self.output / "quarantine", QUARANTINE_SCHEMA)
+        self.positions = positions_table(self.output / "positions")
+        self.counters = IndicatorCounters(self.output, mirrors)
 
-    def open_with(self, counters: DataFrame) -> None:
-        """Begin the running totals at a predecessor's counters, unless they are in use already.
-
-        The job's topic should be :meth:`MessageSource.starting_at` that predecessor's positions.
-        """
-        self.daily_totals.open_with(summary_of(counters))
-        self.hourly_failures.open_with(failures_of(counters))
+    def take_over(self, positions: DataFrame, counters: DataFrame) -> None:
+        """Continue from a predecessor's positions and counters. A restart must be told the same."""
+        self._topic = self._topic.starting_at(positions)
+        self.counters.open_with(counters)
+        if not self.positions.exists():
+            self.positions.upsert(positions)
 
     def source(self) -> DataFrame:
-        events = of_kind(parse_events(self._topic.stream(self.spark), "payload"), NOTICE, REJECTED)
-        is_rejected = F.col("kind") == REJECTED
-        rejection = (F.when(is_rejected, F.col(name)).alias(name) for name in QUARANTINE_COLUMNS)
-        return notice_measures(events, "province_code", *rejection)
+        def only_for(kind: str, names: Iterable[str]) -> list[Column]:
+            return [F.when(F.col("kind") == kind, F.col(name)).alias(name) for name in names]
+
+        return notice_measures(
+            parse_events(self._topic.stream(self.spark), "payload"),
+            F.col("partition_id").alias("read_partition"),
+            F.col("msg_offset").alias("read_offset"),
+            F.when(F.col("kind") == NOTICE, F.col("minute")).alias("notice_minute"),
+            *only_for(NOTICE, ["province_code"]),
+            *only_for(REJECTED, QUARANTINE_COLUMNS),
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Only a bad message has kept its position, so it passes through the sum as its own row.
-        sums = sum_measures(batch, "minute", "province_code", *QUARANTINE_COLUMNS)
+        keys = ["notice_minute", "province_code", *QUARANTINE_COLUMNS]
+        sums = (
+            batch.groupingSets([keys, ["read_partition"]], *keys, "read_partition")
+            .agg(*measure_sums(), (F.max("read_offset") + 1).alias("next_offset"))
+            .withColumnRenamed("notice_minute", "minute")
+        )
         with cached(with_province(sums, self._provinces)) as rows:
             # Fills the cache, so that the parallel writes do not race to compute it.
             rows.count()
-            measures, rejected = rows.where(F.isnull("reason")), rows.where(F.isnotnull("reason"))
+            measures, rejected = (rows.where(F.isnotnull(name)) for name in ("minute", "reason"))
             run_together(
                 self.spark,
                 partial(self.quarantine.append, rejected, batch_id),
@@ -258,6 +307,8 @@ class IndicatorsJob(MicroBatchJob):
                 partial(self.province_snapshots.update, measures, batch_id),
                 partial(self.hourly_paid_snapshots.update, measures, batch_id),
             )
+            ends = rows.select(F.col("read_partition").alias("partition_id"), "next_offset")
+            self.positions.upsert(ends.where(F.isnotnull("partition_id")), batch_id)
 
     def overview(self) -> DataFrame:
         """All four indicators in one table, with the snapshots summed over their batches."""

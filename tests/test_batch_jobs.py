@@ -7,11 +7,15 @@ import pytest
 
 from airtally.folders import Folder
 from airtally.jobs import tables
+from airtally.jobs.days import ALL_DAYS, Days
 from airtally.jobs.event_tables import load_notices, load_requests
 from airtally.jobs.failure_report import run_failure_report, write_failure_report
 from airtally.jobs.log_replay import replay_log, resend_lost_lines
-from airtally.jobs.rebuilds import rebuild_counters
+from airtally.jobs.rebuilds import rebuild_counters, write_minute_totals, write_snapshot_history
+from airtally.operators.events import parse_notices
+from airtally.operators.provinces import with_province
 from airtally.sinks.counter_store import CounterStore
+from airtally.sinks.loads import replaced_loads
 from airtally.sources.dataset import Dataset
 from airtally.sources.topics import FolderTopic
 from tests.odd_data import BROKEN_LINES
@@ -49,16 +53,46 @@ def test_the_report_can_go_to_a_database(spark, tmp_path, province_file, warehou
 def test_a_report_from_the_request_table_reads_one_day(spark, tmp_path, province_file, warehouse):
     load_requests(spark, write_lines(tmp_path / "log.json", REQUESTS), province_file, warehouse)
     # Made-up damage to the other day's files, which reading them would trip over.
-    for other_day in tmp_path.glob("warehouse/requests/day=20240301/*/*.parquet"):
-        other_day.write_bytes(b"unreadable")
+    (other_day,) = tmp_path.glob("warehouse/requests/*/day=20240301/*.parquet")
+    other_day.write_bytes(b"unreadable")
     write_failure_report(warehouse.read(tables.REQUESTS).where("day = '20240302'"), warehouse)
     assert rows_of(warehouse.read(tables.FAILURE_REPORT)) == [SECOND_REPORT]
 
 
-@pytest.mark.parametrize(
+both_loads = pytest.mark.parametrize(
     "load, table, event",
     [(load_notices, tables.NOTICES, notice), (load_requests, tables.REQUESTS, request)],
 )
+
+
+@both_loads
+def test_a_repaired_file_leaves_nothing_of_its_first_load(
+    spark, tmp_path, province_file, warehouse, load, table, event
+):
+    def days_and_rejections_after(*lines):
+        load(spark, write_lines(tmp_path / "log.json", lines), province_file, warehouse)
+        days = [day for (day,) in rows_of(warehouse.read(table).select("day"))]
+        return days, warehouse.read(tables.FILE_QUARANTINE).count()
+
+    wrong_clock = event(NEXT_DAY.replace(year=2031))
+    assert days_and_rejections_after(event(), wrong_clock, "cut {") == (["20240301", "20310302"], 1)
+    assert days_and_rejections_after(event(), event(NEXT_DAY)) == (["20240301", "20240302"], 0)
+    assert days_and_rejections_after() == ([], 0)
+    assert [run.name[-2:] for run in replaced_loads(warehouse.folder(table))] == ["-0", "-1"]
+
+
+@both_loads
+def test_a_file_is_not_loaded_again_under_another_path(
+    spark, tmp_path, province_file, warehouse, load, table, event
+):
+    log = write_lines(tmp_path / "logs" / "log.json", [event()])
+    load(spark, str(tmp_path / "logs"), province_file, warehouse)
+    with pytest.raises(ValueError, match="log.json is already loaded"):
+        load(spark, log, province_file, warehouse)
+    assert warehouse.read(table).count() == 1
+
+
+@both_loads
 def test_a_late_line_joins_its_day_and_a_rerun_adds_nothing(
     spark, tmp_path, province_file, warehouse, load, table, event
 ):
@@ -103,9 +137,25 @@ def test_a_resend_fills_the_gaps_and_a_second_one_sends_nothing(spark, feed, tmp
 def test_a_second_counter_rebuild_changes_no_amount(spark, odd_dir, tmp_path):
     data, store = Dataset(spark, odd_dir), CounterStore(Folder(spark, str(tmp_path)))
     store.open_with(data.table("opening_counters"))
-    rebuild_counters(data.province_notices(), store)
+    rebuild_counters(data.province_notices(), store, ALL_DAYS)
     repaired = rows_of(store.read())
     store.open_with(data.table("opening_counters"))
-    again = rebuild_counters(data.province_notices(), store)
+    again = rebuild_counters(data.province_notices(), store, ALL_DAYS)
     assert rows_of(store.read()) == repaired
     assert again.where("action = 'inserted' OR amount <> previous").isEmpty()
+
+
+def test_a_late_line_in_a_rebuilt_days_files_leaves_its_own_day_intact(
+    spark, provinces, warehouse, tmp_path
+):
+    store = CounterStore(Folder(spark, str(tmp_path / "counters")))
+    for day, lines in (("20240301", [notice()] * 3), ("20240302", [notice(NEXT_DAY), notice()])):
+        notices = with_province(parse_notices(lines_frame(spark, lines)), provinces)
+        days = Days(day, day)
+        write_minute_totals(notices, warehouse, days)
+        write_snapshot_history(notices.withColumn("sent_at", notices.started_at), warehouse, days)
+        rebuild_counters(notices, store, days)
+    for table, day in ((tables.MINUTE_TOTALS, "day"), (tables.SNAPSHOT_HISTORY, "slot_day")):
+        assert [total for _, total in rows_of(warehouse.read(table).select(day, "total"))] == [3, 1]
+    totals = store.read().where("counter_field = 'total'").drop("counter_field")
+    assert rows_of(totals) == [("20240301", 3), ("20240302", 1)]

@@ -13,9 +13,10 @@ LOG = [notice(), notice(order=2, ok=False, provinceCode="250"), request(ok=False
 
 @pytest.fixture
 def run(spark, tmp_path, province_file, warehouse, feed):
-    """Runs a command line in which LOG, PROVINCES, TOPIC and OUTPUT stand for those options."""
+    """Runs a command line in which LOG, DAYS, PROVINCES, TOPIC and OUTPUT stand for those options."""
     options = {
         "LOG": ["--input", write_lines(tmp_path / "logs/log_day=2024-03-01/gw01.json", LOG)],
+        "DAYS": ["--first-day", "20240301", "--last-day", "20240301"],
         "PROVINCES": ["--provinces", province_file],
         "TOPIC": ["--topic-folder", feed.topic.path],
         "OUTPUT": ["--output", warehouse.path],
@@ -36,6 +37,9 @@ def run(spark, tmp_path, province_file, warehouse, feed):
         "failure-report LOG PROVINCES OUTPUT --day 2024-03-01",
         "failure-report LOG PROVINCES OUTPUT --day 20240301 --top 0",
         "replay LOG",
+        "rebuild-minutes LOG PROVINCES OUTPUT",
+        "rebuild-counters LOG PROVINCES OUTPUT --first-day 20240301",
+        "closed-hours TOPIC OUTPUT --disorder soon",
         "replay LOG TOPIC --kafka-option no-equals-sign",
         "query no_such_report --data somewhere",
     ],
@@ -51,6 +55,8 @@ def test_replayed_files_reach_the_live_indicators_once(run, warehouse, capsys):
         run("indicators TOPIC PROVINCES OUTPUT --once")
     run("show", f"{warehouse.path}/daily_totals")
     assert "|20240301|2|1000.0|1|1500|" in capsys.readouterr().out.replace(" ", "")
+    run("show", f"{warehouse.path}/hourly_paid_snapshots")
+    assert "|2024030112|1|1000.0|0|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_the_report_takes_its_database_from_an_argument_file(spark, run, tmp_path):
@@ -66,7 +72,7 @@ def test_the_report_takes_its_database_from_an_argument_file(spark, run, tmp_pat
         ("load-provinces", tables.PROVINCES, 2),
         ("load-notices LOG", tables.NOTICES, 2),
         ("load-requests LOG", tables.REQUESTS, 1),
-        ("rebuild-minutes LOG", tables.MINUTE_TOTALS, 2),
+        ("rebuild-minutes LOG DAYS", tables.MINUTE_TOTALS, 2),
     ],
 )
 def test_a_load_fills_its_table(run, warehouse, words, table, rows):
@@ -107,10 +113,42 @@ def test_a_rebuild_repairs_the_counters_of_a_resumed_job(spark, run, feed, wareh
     feed.send(*LOG)
     run("resume TOPIC PROVINCES OUTPUT --once --take-over mine", *saved_state)
     assert total() == 41
-    run("rebuild-counters LOG PROVINCES OUTPUT")
+    run("rebuild-counters LOG DAYS PROVINCES OUTPUT")
     assert total() == 2
 
 
+def test_the_main_job_continues_from_repaired_totals(spark, run, feed, warehouse):
+    with pytest.raises(ValueError, match="holds no totals"):
+        run("rebuild-counters LOG DAYS PROVINCES OUTPUT")
+    feed.send(*LOG * 3)
+    run("indicators TOPIC PROVINCES OUTPUT --once")
+    run("rebuild-counters LOG DAYS PROVINCES OUTPUT")
+    feed.send(notice(order=3))
+    run("indicators TOPIC PROVINCES OUTPUT --once")
+    output = Folder(spark, warehouse.path)
+    assert rows_of(current_rows(output / "daily_totals")) == [("20240301", 3, 2000.0, 2, 3000)]
+    assert rows_of(current_rows(output / "hourly_failures").drop("hour")) == [("北京", 0), ("江苏", 1)]
+
+
+def test_the_main_job_tells_its_lag_and_hands_over(spark, run, feed, tmp_path, capsys):
+    def lag():
+        run("lag TOPIC OUTPUT")
+        return capsys.readouterr().out.replace(" ", "")
+
+    feed.send(notice(), request())
+    run("indicators TOPIC PROVINCES OUTPUT --once")
+    assert "|0|2|0|0|NULL|" in lag()
+    feed.send(notice(order=2))
+    assert "|0|2|1|" in lag()
+
+    run("hand-over OUTPUT --group old --to", f"{tmp_path}/saved")
+    saved = f"{tmp_path}/saved/offsets", f"{tmp_path}/saved/counters"
+    run(f"indicators TOPIC PROVINCES --output {tmp_path}/new --once --take-over old", *saved)
+    successor = Folder(spark, f"{tmp_path}/new")
+    assert rows_of(current_rows(successor / "daily_totals")) == [("20240301", 2, 2000.0, 2, 3000)]
+    assert rows_of(current_rows(successor / "positions")) == [(0, 3)]
+
+
 def test_dashboards_find_the_indicators_under_their_own_names(spark, run, feed):
     url = embedded_database(spark).url
     feed.send(*LOG)
@@ -131,6 +169,7 @@ def test_dashboards_find_the_indicators_under_their_own_names(spark, run, feed):
     "words, table",
     [
         ("quarantine TOPIC", "quarantine"),
+        ("closed-hours TOPIC --disorder 1 --idle-timeout 60 --partitions 2", "open_hours"),
         ("failure-ranking TOPIC PROVINCES", "failure_ranking"),
         ("merge-files PROVINCES --input {logs}", "increments"),
     ],
