@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.folders import Folder, temporary_folder, work_folder
+from airtally.folders import temporary_folder
 from airtally.jobs import tables
 from airtally.jobs.event_tables import load_notices, load_province_table, load_requests
 from airtally.jobs.log_replay import replay_log, resend_lost_lines
@@ -11,14 +11,15 @@ from airtally.plans.events_sql import LOG_EVENTS_SQL
 from airtally.plans.replay import (
     Deliveries,
     delivery_count,
+    gateway_files,
     in_order_of,
     log_files,
     new_stream_settings,
+    new_topic,
     new_warehouse,
     province_file,
 )
 from airtally.sources.dataset import Dataset
-from airtally.sources.topics import FolderTopic
 from airtally.streaming.log_files import LateFileMergeJob, LogShippingJob
 
 
@@ -83,7 +84,7 @@ FROM notices GROUP BY ALL
 
 def log_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of a topic that the log files were published to."""
-    topic = FolderTopic(work_folder(spark, "topic").path)
+    topic = new_topic(spark)
     with log_files(Dataset(spark, data_dir)) as input_path:
         replay_log(spark, input_path, topic)
     return topic.read(spark).select("msg_key", "payload")
@@ -92,19 +93,17 @@ def log_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
 REPLAYED_MESSAGES_SQL = "SELECT NULL::VARCHAR AS msg_key, line AS payload FROM service_log"
 
 
-def log_shipping_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of a topic that the log files were shipped to, a few files per batch."""
-    data, topic = Dataset(spark, data_dir), FolderTopic(work_folder(spark, "topic").path)
-    with log_files(data) as input_path:
-        files = len(Folder(spark, input_path).children("part-"))
-        pace = max(1, files // delivery_count(data.location("service_log")))
-        LogShippingJob(spark, input_path, new_stream_settings(spark), topic, pace).catch_up()
+def log_shipping_job(spark: SparkSession, data_dir: str, files_per_batch: int = 100) -> DataFrame:
+    """The messages of a topic to which the gateways' daily files were shipped, batch by batch."""
+    topic, settings = new_topic(spark), new_stream_settings(spark)
+    with gateway_files(Dataset(spark, data_dir)) as input_path:
+        LogShippingJob(spark, input_path, settings, topic, files_per_batch).catch_up()
     return topic.read(spark).select("msg_key", "payload")
 
 
 def lost_line_resend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that make up for what the stored topic lacks, sent to a topic of their own."""
-    data, repairs = Dataset(spark, data_dir), FolderTopic(work_folder(spark, "topic").path)
+    data, repairs = Dataset(spark, data_dir), new_topic(spark)
     with log_files(data) as input_path:
         resend_lost_lines(spark, input_path, data.topic(), repairs)
     return repairs.read(spark).select("payload")

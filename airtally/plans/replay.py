@@ -35,6 +35,13 @@ def new_warehouse(spark: SparkSession) -> ParquetWarehouse:
     return ParquetWarehouse(spark, work_folder(spark, "warehouse").path)
 
 
+def new_topic(spark: SparkSession) -> FolderTopic:
+    """An empty topic on shared storage."""
+    folder = work_folder(spark, "topic")
+    folder.create()
+    return FolderTopic(folder.path)
+
+
 def new_stream_settings(spark: SparkSession) -> StreamSettings:
     """Settings with an empty output folder on shared storage.
 
@@ -52,6 +59,15 @@ def log_files(data: Dataset) -> Iterator[str]:
         yield folder.path
 
 
+@contextmanager
+def gateway_files(data: Dataset) -> Iterator[str]:
+    """Like :func:`log_files`, but one file per gateway and day. A large one comes in parts."""
+    with temporary_folder(data.spark, "logs") as folder:
+        files = data.table("service_log").hint("rebalance", "log_day", "gateway")
+        files.write.partitionBy("log_day", "gateway").text(folder.path)
+        yield folder.path
+
+
 @contextmanager
 def province_file(data: Dataset) -> Iterator[str]:
     """The path of the province lines as text in their order, for the length of a block."""
@@ -83,9 +99,9 @@ def delivery_count(table: Folder) -> int:
 
 
 def in_order_of(rows: DataFrame, value: Column, count: int) -> DataFrame:
-    """Number ``count`` deliveries so that each covers an equal, consecutive span of an integer."""
-    low, high = rows.agg(F.min(value), F.max(value)).first()
-    return rows.withColumn("delivery", _span_number(value, F.lit(low), F.lit(high), count))
+    """Number ``count`` deliveries so that they follow an integer and have about as many rows."""
+    cuts = rows.agg(_quantile_cuts(value, count)).first()[0]
+    return rows.withColumn("delivery", _cuts_passed(value, F.lit(cuts).cast("array<bigint>")))
 
 
 def in_send_order(messages: DataFrame, count: int) -> DataFrame:
@@ -95,12 +111,10 @@ def in_send_order(messages: DataFrame, count: int) -> DataFrame:
 
 def in_offset_order(messages: DataFrame, count: int) -> DataFrame:
     """Number the deliveries as a broker serves a topic: every partition by its offsets."""
-    bounds = messages.groupBy("partition_id").agg(
-        F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")
-    )
-    delivery = _span_number(F.col("msg_offset"), F.col("low"), F.col("high"), count)
-    bounded = messages.join(as_lookup(bounds), "partition_id")
-    return bounded.select(*messages.columns, delivery.alias("delivery"))
+    offset = F.col("msg_offset")
+    cuts = messages.groupBy("partition_id").agg(_quantile_cuts(offset, count).alias("cuts"))
+    with_cuts = messages.join(as_lookup(cuts), "partition_id")
+    return with_cuts.select(*messages.columns, _cuts_passed(offset, F.col("cuts")).alias("delivery"))
 
 
 @dataclass(frozen=True)
@@ -154,6 +168,10 @@ def replay_topic(
     return job
 
 
-def _span_number(value: Column, low: Column, high: Column, count: int) -> Column:
-    span = high.cast("double") - low + 1
-    return F.least(F.floor((value.cast("double") - low) / span * count), F.lit(count - 1))
+def _quantile_cuts(value: Column, count: int) -> Column:
+    """The last value of each delivery. Unlike equal spans, quantiles ignore a far-off value."""
+    return F.percentile_approx(value, [number / count for number in range(1, count + 1)])
+
+
+def _cuts_passed(value: Column, cuts: Column) -> Column:
+    return F.array_size(F.filter(cuts, lambda cut: cut < value))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -23,7 +24,7 @@ MESSAGE_SCHEMA = (
 # Kafka's code for "the earliest message" in a map of starting offsets.
 _EARLIEST = -2
 
-# A folder topic keeps each publication in a folder of this name, followed by its first offset.
+# A folder topic keeps each publication in a folder of this name, its first offset and its label.
 _SEGMENT = "segment-"
 
 
@@ -52,8 +53,11 @@ class Topic(MessageSource):
         """The messages retained now."""
 
     @abstractmethod
-    def publish(self, lines: DataFrame) -> None:
-        """Send column ``line`` of every row as one message without a key."""
+    def publish(self, lines: DataFrame, label: str | None = None) -> None:
+        """Send column ``line`` of every row as one message without a key.
+
+        A topic that can tell takes a publication with the same ``label`` only once.
+        """
 
 
 @dataclass(frozen=True)
@@ -80,10 +84,13 @@ class FolderTopic(Topic):
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
-    def publish(self, lines: DataFrame) -> None:
+    def publish(self, lines: DataFrame, label: str | None = None) -> None:
         """Each task numbers its own lines above all earlier offsets, so nothing is shuffled."""
-        folder = Folder(lines.sparkSession, self.path)
-        first_free = _first_free_offset(folder)
+        folder, label = Folder(lines.sparkSession, self.path), label or uuid.uuid4().hex
+        segments = folder.children(_SEGMENT)
+        if any(segment.name.endswith(f"-{label}") for segment in segments):
+            return
+        first_free = _first_free_offset(folder, segments)
         messages = lines.select(
             (F.spark_partition_id() % self.partitions).cast("bigint").alias("partition_id"),
             (F.monotonically_increasing_id() + first_free).alias("msg_offset"),
@@ -91,7 +98,8 @@ class FolderTopic(Topic):
             F.lit(None).cast("string").alias("msg_key"),
             F.col("line").alias("payload"),
         )
-        messages.write.parquet((folder / f"{_SEGMENT}{first_free:020}").path, mode="append")
+        segment = folder / f"{_SEGMENT}{first_free:020}-{label}"
+        segment.publish(lambda pending: messages.write.parquet(pending.path))
 
 
 @dataclass(frozen=True)
@@ -126,7 +134,7 @@ class KafkaTopic(Topic):
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.load(format="kafka", **self.reader_options()))
 
-    def publish(self, lines: DataFrame) -> None:
+    def publish(self, lines: DataFrame, label: str | None = None) -> None:
         records = lines.select(F.col("line").alias("value"))
         records.write.save(format="kafka", **self.writer_options())
 
@@ -152,12 +160,13 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _first_free_offset(topic: Folder) -> int:
-    """Only the newest segment is read, so publishing does not slow down as the topic grows."""
+def _first_free_offset(topic: Folder, segments: list[Folder]) -> int:
+    """Only the newest segment is read, so publishing does not slow down as the topic grows.
+
+    Empty segments begin at the same offset as the one after them, and are read with it.
+    """
     topic.create()
-    segments = topic.children(_SEGMENT)
-    newest = segments[-1] if segments else topic
+    start = int(segments[-1].name.split("-")[1]) if segments else 0
+    newest = topic / f"{_SEGMENT}{start:020}*" if segments else topic
     highest = FolderTopic(newest.path).read(topic.spark).agg(F.max("msg_offset")).first()[0]
-    if highest is not None:
-        return highest + 1
-    return int(newest.name.removeprefix(_SEGMENT)) if segments else 0
+    return start if highest is None else highest + 1

@@ -4,6 +4,7 @@ The checkpoint lists the files already read, so each run takes only the new ones
 ``catch_up`` from a scheduler, or ``start`` to keep following the folder.
 """
 
+import hashlib
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,7 +77,7 @@ class LateFileMergeJob(MicroBatchJob):
 class LogShippingJob(MicroBatchJob):
     """Publishes log files to the topic at a steady pace: ``files_per_batch`` every interval.
 
-    Like any producer it may send a batch again after a crash.
+    A batch that is sent again after a crash is taken once by a folder topic, but twice by Kafka.
     """
 
     interval: ClassVar[str] = "2 seconds"
@@ -93,12 +94,13 @@ class LogShippingJob(MicroBatchJob):
         self._input_path = input_path
         self._destination = destination
         self._files_per_batch = files_per_batch
+        self._sender = hashlib.sha256(self.output.uri().encode()).hexdigest()[:16]
 
     def source(self) -> DataFrame:
         return stream_log_files(self.spark, self._input_path, self._files_per_batch)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._destination.publish(batch)
+        self._destination.publish(batch, f"{self._sender}-{batch_id}")
 
 
 def _merge_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from airtally.plans import estimates, failures, indicators, live, loads, orders, quality, transport
 from airtally.plans.catalog import PLANS
-from airtally.plans.replay import follow_topic, replay_topic
+from airtally.plans.replay import follow_topic, in_offset_order, in_send_order, replay_topic
 from airtally.sources import files
 from airtally.sources.dataset import Dataset
 from airtally.streaming.positions import PartitionLedgerJob
@@ -141,6 +141,15 @@ def test_even_a_topic_in_one_file_takes_more_than_one_batch(spark, odd_dir, run,
     assert run(Dataset(spark, odd_dir), PartitionLedgerJob).totals.last_batch_id() == batches - 1
 
 
+@pytest.mark.parametrize("order", [in_send_order, in_offset_order])
+def test_one_far_off_message_leaves_the_deliveries_even(spark, order):
+    offsets = spark.range(1000).selectExpr("0 AS partition_id", "if(id = 0, 1e9, id) AS n")
+    messages = offsets.selectExpr(
+        "*", "bigint(n) AS msg_offset", "CAST(timestamp_seconds(n) AS timestamp_ntz) AS sent_at"
+    )
+    assert rows_of(order(messages, 4).groupBy("delivery").count()) == [(n, 250) for n in range(4)]
+
+
 @pytest.mark.parametrize("name", PLANS)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert PLANS[name](spark, empty_dir).collect() == []

@@ -2,13 +2,18 @@
 
 import shutil
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
+from airtally.folders import Folder
 from airtally.sinks.counter_store import COUNTER_SCHEMA
+from airtally.sinks.keyed_table import current_rows
 from airtally.sinks.warehouse import Table
 from airtally.sources.topics import FolderTopic
+from airtally.streaming import topic_clock
 from airtally.streaming.deadlines import ClosedHoursJob, OverdueRequestsJob
 from airtally.streaming.deduplication import DeduplicatedSummaryJob
 from airtally.streaming.failures import FailureAlertsJob, FailureRankingJob
@@ -18,7 +23,9 @@ from airtally.streaming.log_files import LateFileMergeJob, LogShippingJob
 from airtally.streaming.order_status import OrderStatusJob
 from airtally.streaming.positions import PartitionLedgerJob, RecoveryDrill, ResumeJob
 from airtally.streaming.raw import ArchiveJob, QuarantineJob
+from airtally.streaming.topic_clock import ClockSettings, TopicClock
 from tests.support import NOON, at, embedded_database, notice, request, rows_of, stamp, write_lines
+from tests.test_recovery import forget_saved_position
 
 
 def test_the_running_job_keeps_totals_and_snapshots(spark, feed, settings, hashes, tmp_path):
@@ -54,6 +61,19 @@ def test_the_running_job_keeps_totals_and_snapshots(spark, feed, settings, hashe
     ]
 
 
+def test_the_main_job_runs_every_five_seconds_and_shipping_every_two(
+    spark, feed, settings, province_file, monkeypatch
+):
+    def refuse(writer, **trigger):
+        raise InterruptedError(trigger["processingTime"])
+
+    monkeypatch.setattr(DataStreamWriter, "trigger", refuse)
+    with pytest.raises(InterruptedError, match="^5 seconds$"):
+        IndicatorsJob(spark, feed.topic, settings, province_file).start()
+    with pytest.raises(InterruptedError, match="^2 seconds$"):
+        LogShippingJob(spark, feed.topic.path, settings, feed.topic).start()
+
+
 def test_outputs_are_not_continued_with_a_new_checkpoint(spark, feed, settings, tmp_path):
     feed.send("cut {")
     QuarantineJob(spark, feed.topic, settings).catch_up()
@@ -130,29 +150,45 @@ def test_a_resent_message_counts_once_across_restarts(spark, feed, settings):
     assert rows_of(job.read()) == [("20240301", 2, 2000.0, 2, 3000)]
 
 
-def test_order_changes_wait_until_a_merge_pays_off_but_show_at_once(spark, feed, settings):
-    job = OrderStatusJob(spark, feed.topic, settings, max_rewrite_ratio=0.4)
+def test_an_older_notice_never_replaces_a_newer_one(spark, feed, settings):
+    job = OrderStatusJob(spark, feed.topic, settings)
     newest = (f"{stamp(NOON)}1", "1999", 0.0, at(2))
     steps = [
-        (notice(ms=60_000), (f"{stamp(NOON)}1", "0000", 1000.0, at(1), 1), 0),
-        (notice(ms=120_000, ok=False), (*newest, 2), 0),
-        (notice(ms=90_000), (*newest, 3), 0),
-        (notice(ok=False, receiveNotifyTime=""), (*newest, 4), 3),
+        (notice(ms=60_000), (f"{stamp(NOON)}1", "0000", 1000.0, at(1), 1)),
+        (notice(ms=120_000, ok=False), (*newest, 2)),
+        (notice(ms=90_000), (*newest, 3)),
+        (notice(ok=False, receiveNotifyTime=""), (*newest, 4)),
     ]
-    for payload, status, last_merged in steps:
+    for payload, status in steps:
         feed.send(payload)
         job.catch_up()
-        assert (rows_of(job.read()), job.orders.last_batch_id()) == ([status], last_merged)
+        assert rows_of(job.read()) == [status]
+
+
+def test_a_small_batch_is_upserted_into_just_its_slices(spark, feed, settings, tmp_path):
+    job = OrderStatusJob(spark, feed.topic, settings)
+    feed.send(*(notice(at(60 * (order % 4)), order) for order in range(20_000)))
+    job.catch_up()
+    feed.send(notice(order=0, ok=False, ms=9000), notice(at(60), "new"))
+    job.catch_up()
+    stored = current_rows(job.orders.folder).groupBy("result", "notices").count()
+    assert rows_of(stored) == [("0000", 1, 20_000), ("1999", 2, 1)]
+    rewritten = sorted(path.name for path in tmp_path.glob("output/orders/version=1/slice=*"))
+    assert rewritten == ["slice=2024030112", "slice=2024030113"]
+    with pytest.raises(ValueError, match="not sliced by day"):
+        OrderStatusJob(spark, feed.topic, settings, "day")
 
 
 def test_a_request_is_reported_when_its_time_runs_out(spark, feed, settings):
+    batch_ids = iter(range(4))
+
     def overdue_and_waiting_after(minutes, *payloads):
         feed.send(*payloads, sent_at=at(minutes))
-        job = OverdueRequestsJob(spark, feed.topic, settings, disorder=timedelta(0))
+        job = OverdueRequestsJob(spark, feed.topic, settings, clock=ClockSettings(timedelta(0)))
         job.catch_up()
         return [
-            sorted(row.request_id[-1] for row in table.read().collect())
-            for table in (job.overdue, job.waiting, job.answers)
+            sorted(row.request_id[-1] for row in rows.collect())
+            for rows in (job.read(), job.waiting.read(), job.answers.after(next(batch_ids)))
         ]
 
     opening = [request(order="a"), request(order="b"), request(order="x", ok=False)]
@@ -180,17 +216,50 @@ def test_an_hour_is_published_once_and_then_forgotten(spark, feed, settings):
     assert rows_of(job.late.read().select("sent_at")) == [(at(100),), (at(180),)]
 
 
-@pytest.mark.parametrize(
-    "job_class, missed", [(OverdueRequestsJob, "overdue"), (ClosedHoursJob, "late")]
-)
-def test_deadlines_wait_for_a_partition_that_lags(spark, feed, settings, job_class, missed):
-    job = job_class(spark, feed.topic, settings)
-    feed.send_rows([(0, 0, at(0), None, request()), (0, 1, at(1), None, notice(order=2))])
-    feed.send_rows([(1, 0, at(600), None, notice(at(600)))])
-    job.catch_up()
-    feed.send(notice(), sent_at=at(20))
-    job.catch_up()
-    assert rows_of(getattr(job, missed).read()) == []
+# Partition 0 sends a, b and c in this order, while partition 1 is hours ahead with x.
+LAGGING = {
+    "a": (0, 0, at(0), None, request()),
+    "b": (0, 1, at(1), None, notice(order=2)),
+    "c": (0, 2, at(20), None, notice()),
+    "x": (1, 0, at(600), None, notice(at(600))),
+}
+
+
+@pytest.mark.parametrize("batches", ["abx c", "ab x c", "a x bc", "x a bc"])
+def test_deadlines_wait_for_a_partition_that_lags(spark, feed, tmp_path, batches):
+    overdue = OverdueRequestsJob(spark, feed.topic, StreamSettings(str(tmp_path / "overdue")))
+    hours = ClosedHoursJob(spark, feed.topic, StreamSettings(str(tmp_path / "hours")))
+    for batch in batches.split():
+        feed.send_rows([LAGGING[name] for name in batch])
+        overdue.catch_up()
+        hours.catch_up()
+    assert rows_of(overdue.read(stream_ended=True)) == []
+    totals = hours.read().select("hour", "total", "late")
+    assert rows_of(totals) == [("2024030112", 2, 0), ("2024030122", 1, 0)]
+
+
+def test_the_clock_waits_for_unheard_and_silent_partitions(spark, tmp_path, monkeypatch):
+    def time_after(batch_id, seconds, newest):
+        monkeypatch.setattr(topic_clock, "time", SimpleNamespace(time=lambda: seconds))
+        settings = ClockSettings(timedelta(minutes=1), timedelta(seconds=100), partitions=2)
+        return TopicClock(Folder(spark, str(tmp_path)), settings).advance(newest, batch_id)
+
+    assert time_after(0, 0, {1: at(50)}) == datetime.min
+    assert time_after(1, 10, {0: at(11)}) == at(10)
+    assert time_after(2, 5000, {1: at(61)}) == at(10)
+    assert time_after(3, 5099, {1: at(55)}) == time_after(3, 9000, {1: at(55)}) == at(10)
+    assert time_after(4, 5100, {1: at(55)}) == at(60)
+    assert time_after(5, 5101, {0: at(21)}) == at(20)
+
+
+def test_an_answer_is_written_once_and_expires_with_its_batch(spark, feed, settings, tmp_path):
+    job = OverdueRequestsJob(spark, feed.topic, settings)
+    for minutes in (0, 20, 40, 60):
+        feed.send(notice(order=minutes), sent_at=at(minutes))
+        job.catch_up()
+    stored = spark.read.parquet(str(tmp_path / "output/recent_answers")).select("batch", "sent_at")
+    assert rows_of(stored) == [(1, at(20)), (2, at(40)), (3, at(60))]
+    assert rows_of(job.answers.after(3).select("sent_at")) == [(at(40),), (at(60),)]
 
 
 def test_the_archive_holds_every_message_and_can_be_replayed(spark, feed, settings, tmp_path):
@@ -232,3 +301,17 @@ def test_shipping_sends_each_new_file_once(spark, feed, settings, tmp_path):
         LogShippingJob(spark, str(tmp_path / "logs"), settings, feed.topic).catch_up()
     in_order = feed.topic.read(spark).orderBy("msg_offset").collect()
     assert [message.payload for message in in_order] == ["first", "", "second", ""]
+
+
+def test_shipping_keeps_its_pace_and_a_repeated_batch_doubles_nothing(
+    spark, feed, settings, tmp_path
+):
+    for name in "abcde":
+        write_lines(tmp_path / "logs" / name, [name])
+    job = LogShippingJob(spark, str(tmp_path / "logs"), settings, feed.topic, files_per_batch=2)
+    job.catch_up()
+    forget_saved_position(settings, batch_id=2)
+    job.catch_up()
+    segments = sorted(tmp_path.glob("topic/segment-*"))
+    assert [spark.read.parquet(str(segment)).count() for segment in segments] == [2, 2, 1]
+    assert rows_of(feed.topic.read(spark).select("payload")) == list(zip("abcde"))
