@@ -3,9 +3,10 @@
 Copies of a text are counted before the two sides meet, so a resend loop is no hot key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.folders import checkpointed
 from airtally.functions.text import digest
 from airtally.operators.indicators import daily_summary, notice_measures
 
@@ -51,28 +52,55 @@ def lost_lines(log: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def log_file_delivery(log: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per log file, the lines whose text is nowhere in the topic.
+    """Per log file, how many of its lines the topic lacks, counting every copy of a text.
 
-    The ``verdict`` is complete, partial or missing. A line as common as an empty one also arrives
-    from other files, so a file counts as missing once over half of its lines are.
+    The ``verdict`` is complete if none is lacking, missing if no text peculiar to the file arrived,
+    and else partial. A text that several files share, such as an empty line, does not tell whose
+    copy was lost. Its shortfall is charged first to the file that lost the largest share of its
+    peculiar lines, then by gateway and day. A file without peculiar lines is missing only if it is
+    charged with all its lines.
     """
     file = ["gateway", "log_day"]
-    logged = log.groupBy(*file, digest("line")).agg(F.count("*").alias("copies"))
-    sent = messages.select(digest("payload"), F.lit(True).alias("arrived")).distinct()
+    texts = checkpointed(_shortfalls(log, messages))
+    copies, shortfall, is_own = F.col("copies"), F.col("shortfall"), F.isnull("digest")
+
+    def of_own_lines(count: Column) -> Column:
+        return F.sum(F.when(is_own, count)).over(Window.partitionBy(*file))
+
+    weighed = texts.withColumn("loss", F.zeroifnull(of_own_lines(shortfall) / of_own_lines(copies)))
+    holders = Window.partitionBy("digest", F.when(is_own, F.struct(*file)))
+    charged_before = F.sum(copies).over(holders.orderBy(F.desc("loss"), *file)) - copies
+    charged = F.least(copies, F.greatest(shortfall - charged_before, F.lit(0)))
     files = (
-        logged.join(sent.hint("merge"), "digest", "left")
-        .groupBy(*file)
-        .agg(
-            F.sum("copies").alias("line_count"),
-            F.sum(F.when(F.col("arrived"), 0).otherwise(F.col("copies"))).alias("undelivered"),
-        )
+        weighed.withColumn("charged", charged)
+        .groupBy(*file, "loss")
+        .agg(F.sum(copies).alias("line_count"), F.sum("charged").alias("undelivered"))
     )
     verdict = (
         F.when(F.col("undelivered") == 0, "complete")
-        .when(2 * F.col("undelivered") > F.col("line_count"), "missing")
+        .when((F.col("loss") == 1) | (F.col("undelivered") == F.col("line_count")), "missing")
         .otherwise("partial")
     )
-    return files.withColumn("verdict", verdict)
+    return files.withColumn("verdict", verdict).drop("loss")
+
+
+def _shortfalls(log: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each file's ``copies`` of each shared text, and that text's ``shortfall`` over all files.
+
+    The texts peculiar to a file are summed into one row with a null ``digest``.
+    """
+    file, is_logged, text = ["gateway", "log_day"], F.col("logged"), Window.partitionBy("digest")
+    logged = log.select(digest("line"), F.lit(True).alias("logged"), *file)
+    sent = messages.select(digest("payload"), F.lit(False).alias("logged"))
+    counts = logged.unionByName(sent, allowMissingColumns=True).groupBy(*logged.columns).count()
+    surplus = F.sum(F.when(is_logged, F.col("count")).otherwise(-F.col("count"))).over(text)
+    is_shared = F.count_if(is_logged).over(text) > 1
+    return (
+        counts.withColumns({"shortfall": F.greatest(surplus, F.lit(0)), "shared": is_shared})
+        .where(is_logged)
+        .groupBy(*file, F.when(F.col("shared"), F.col("digest")).alias("digest"))
+        .agg(F.sum("count").alias("copies"), F.sum("shortfall").alias("shortfall"))
+    )
 
 
 def live_total_drift(log_notices: DataFrame, topic_notices: DataFrame) -> DataFrame:

@@ -33,11 +33,27 @@ def log_file_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOG_FILE_DELIVERY_SQL = """
-SELECT gateway, log_day, count(*) AS line_count,
-    count(*) FILTER (NOT EXISTS (FROM topup_topic WHERE payload = line)) AS undelivered,
-    CASE WHEN undelivered = 0 THEN 'complete' WHEN undelivered > line_count / 2 THEN 'missing'
-        ELSE 'partial' END AS verdict
-FROM service_log GROUP BY gateway, log_day
+WITH logged AS (SELECT gateway, log_day, line, count(*) AS copies FROM service_log GROUP BY ALL),
+sent AS (SELECT payload AS line, count(*) AS arrived FROM topup_topic GROUP BY ALL),
+texts AS (
+    SELECT *, count(*) OVER holders = 1 AS is_own,
+        greatest(sum(copies) OVER holders - coalesce(arrived, 0), 0) AS shortfall
+    FROM logged LEFT JOIN sent USING (line) WINDOW holders AS (PARTITION BY line)
+),
+losses AS (
+    SELECT gateway, log_day,
+        coalesce(sum(shortfall) FILTER (is_own) / sum(copies) FILTER (is_own), 0) AS loss
+    FROM texts GROUP BY ALL
+),
+charges AS (
+    SELECT *, least(copies, greatest(shortfall + copies - sum(copies) OVER blame, 0)) AS charged
+    FROM texts JOIN losses USING (gateway, log_day)
+    WINDOW blame AS (PARTITION BY line ORDER BY loss DESC, gateway, log_day)
+)
+SELECT gateway, log_day, sum(copies)::BIGINT AS line_count, sum(charged)::BIGINT AS undelivered,
+    CASE WHEN undelivered = 0 THEN 'complete'
+        WHEN loss = 1 OR undelivered = line_count THEN 'missing' ELSE 'partial' END AS verdict
+FROM charges GROUP BY gateway, log_day, loss
 """
 
 
