@@ -1,14 +1,16 @@
 """Prompt and queued top-ups, as a mixture of two normal distributions of log duration.
 
-Expectation-maximisation can need hundreds of steps, and each is a pass over the data. So the
-long approach runs on a fine histogram, whose size is bounded by the longest possible duration
-and not by the traffic. The last steps run in Spark over all durations, until nothing moves.
+Expectation-maximisation can need millions of steps where the components overlap, and each is a
+pass over the data. So its steps are extrapolated by Aitken's method (Louis, 1982), and the long
+approach runs on a fine histogram, whose size is bounded by the longest possible duration and not
+by the traffic. The last steps run in Spark over all durations. Both end only when a step moves
+nothing.
 """
 
-import logging
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
+from types import SimpleNamespace
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -22,12 +24,17 @@ MIN_LOG_SD = 0.01
 # Real times are under 10,000 years apart, a log of 33.4, so there are at most 17,100 bins.
 _BINS_PER_UNIT = 512
 
-_ROUGH_TOLERANCE, _ROUGH_STEPS = 1e-11, 50_000
-_EXACT_TOLERANCE, _EXACT_STEPS = 1e-8, 500
+_ROUGH_TOLERANCE = 1e-11
+_EXACT_TOLERANCE = 1e-8
+_CRAWL = 1e-5
 
-_SCHEMA = "component string, weight double, log_mean double, log_sd double, durations bigint"
+# Mean log-likelihoods that are closer than this differ only by rounding.
+_LIKELIHOOD_NOISE = 1e-14
+
+# The change of a parameter, relative to its scale, by which its effect on a step is measured.
+_NUDGE = 1e-5
 
-_log = logging.getLogger(__name__)
+_SCHEMA = "component string, weight double, log_mean double, log_sd double, durations bigint"
 
 
 class Component(NamedTuple):
@@ -41,6 +48,12 @@ class Component(NamedTuple):
 Mixture = tuple[Component, Component]
 Values = TypeVar("Values", Column, np.ndarray)
 
+Step = Callable[[Mixture], tuple[Mixture, float]]
+"""Gives the mixture after one step, and the mean log-likelihood of the mixture before it."""
+
+_ON_ARRAYS = SimpleNamespace(tanh=np.tanh, exp=np.exp, log=np.log, greatest=np.maximum)
+_ON_COLUMNS = SimpleNamespace(tanh=F.tanh, exp=F.exp, log=F.log, greatest=F.greatest)
+
 
 def fit_duration_mixture(notices: DataFrame) -> DataFrame:
     """The ``fast`` and the ``slow`` component of all positive durations, in log milliseconds.
@@ -55,11 +68,11 @@ def fit_duration_mixture(notices: DataFrame) -> DataFrame:
         differing, total, mean = values.agg(F.count(x), F.sum(n), F.sum(n * x) / F.sum(n)).first()
         if differing < 2:
             return spark.createDataFrame([], _SCHEMA)
-        mixture = _fit_shares(values, (x > mean).cast("double"), mean)
+        mixture, _ = _fit_shares(values, (x > mean).cast("double"), F.lit(0.0), mean)
         rough_step = partial(_histogram_step, *_histogram(values), mean)
-        mixture = _converge(mixture, rough_step, _ROUGH_TOLERANCE, _ROUGH_STEPS)
+        mixture = _converge(mixture, rough_step, rough_step, _ROUGH_TOLERANCE)
         exact_step = partial(_exact_step, values, mean)
-        mixture = _converge(mixture, exact_step, _EXACT_TOLERANCE, _EXACT_STEPS)
+        mixture = _converge(mixture, exact_step, rough_step, _EXACT_TOLERANCE)
     # Means that differ only by rounding keep the order in which the components began.
     has_crossed = mixture[0].mean > mixture[1].mean + _ROUGH_TOLERANCE
     fast, slow = reversed(mixture) if has_crossed else mixture
@@ -77,39 +90,90 @@ def _histogram(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([means - spread, means + spread]), np.tile(counts / 2, 2)
 
 
-def _converge(
-    mixture: Mixture, step: Callable[[Mixture], Mixture], tolerance: float, max_steps: int
-) -> Mixture:
-    for _ in range(max_steps):
-        former, mixture = mixture, step(mixture)
-        if np.allclose(former, mixture, rtol=0, atol=tolerance):
-            break
-    else:
-        _log.warning("the mixture still moves after %d steps; its parts barely differ", max_steps)
-    return mixture
-
-
-def _exact_step(values: DataFrame, centre: float, mixture: Mixture) -> Mixture:
-    return _fit_shares(values, _second_share(F.col("x"), mixture, F.tanh), centre)
+def _converge(mixture: Mixture, step: Step, cheap_step: Step, tolerance: float) -> Mixture:
+    """Step until nothing moves. Once the steps crawl, leap to where many of them would lead.
 
-
-def _histogram_step(x: np.ndarray, n: np.ndarray, centre: float, mixture: Mixture) -> Mixture:
-    second = _second_share(x, mixture, np.tanh)
-    return _from_moments([float(term.sum()) for term in _moments(x, n, second, centre)], centre)
-
-
-def _fit_shares(values: DataFrame, second: Column, centre: float) -> Mixture:
-    terms = _moments(F.col("x"), F.col("count"), F.col("second"), centre)
-    sums = values.withColumn("second", second).agg(*map(F.sum, terms)).first()
-    return _from_moments(sums, centre)
-
-
-def _second_share(x: Values, mixture: Mixture, tanh: Callable[[Values], Values]) -> Values:
-    """How much of each value belongs to the second component: a logistic that cannot overflow."""
+    A leap stands for 2 ** ``doublings`` steps, each following linearly from the last. Leaps grow
+    only while they gain likelihood, so they keep to the path of the plain steps.
+    """
+    doublings = 0
+    while True:
+        stepped, likelihood = step(mixture)
+        moves = [np.subtract(stepped, mixture).ravel()]
+        if (length := np.abs(moves[0]).max()) <= tolerance:
+            return stepped
+        if length > _CRAWL:
+            mixture = stepped
+            continue
+        carry = _slopes(mixture, cheap_step)
+        while len(moves) <= doublings + 1 and tolerance < np.abs(carry).max() < 1 / tolerance:
+            moves.append(moves[-1] + carry @ moves[-1])
+            carry = carry @ carry
+        leaps = [np.ravel(mixture) + move for move in moves]
+        mixture = stepped
+        for doublings in reversed(range(len(leaps))):
+            if doublings and (landed := _land(leaps[doublings], step, likelihood)):
+                mixture = landed
+                break
+
+
+def _slopes(mixture: Mixture, step: Step) -> np.ndarray:
+    """How each parameter after a step depends on each parameter before it."""
+    scales = np.ravel([(part.weight, part.sd, part.sd) for part in mixture])
+
+    def after(nudge: np.ndarray) -> np.ndarray:
+        return np.ravel(step(_from_vector(np.ravel(mixture) + nudge))[0])
+
+    changes = [after(nudge) - after(-nudge) for nudge in np.diag(_NUDGE * scales)]
+    return np.transpose(changes) / (2 * _NUDGE * scales)
+
+
+def _land(leap: np.ndarray, step: Step, likelihood: float) -> Mixture | None:
+    """The mixture two steps after a leap, unless the leap is no mixture or loses likelihood."""
+    mixture = _from_vector(leap)
+    if min(min(part.weight, part.sd) for part in mixture) <= 0:
+        return None
+    try:
+        landed, reached = step(step(mixture)[0])
+    except ZeroDivisionError:
+        return None
+    return landed if reached >= likelihood - _LIKELIHOOD_NOISE else None
+
+
+def _from_vector(parameters: np.ndarray) -> Mixture:
+    return Component(*parameters[:3].tolist()), Component(*parameters[3:].tolist())
+
+
+def _exact_step(values: DataFrame, centre: float, mixture: Mixture) -> tuple[Mixture, float]:
+    return _fit_shares(values, *_expectation(F.col("x"), mixture, _ON_COLUMNS), centre)
+
+
+def _histogram_step(
+    x: np.ndarray, n: np.ndarray, centre: float, mixture: Mixture
+) -> tuple[Mixture, float]:
+    second, likelihood = _expectation(x, mixture, _ON_ARRAYS)
+    sums = [float(term.sum()) for term in _moments(x, n, second, centre)]
+    return _from_moments(sums, centre), float(np.average(likelihood, weights=n))
+
+
+def _fit_shares(
+    values: DataFrame, second: Column, likelihood: Column, centre: float
+) -> tuple[Mixture, float]:
+    n = F.col("count")
+    terms = _moments(F.col("x"), n, F.col("second"), centre)
+    shared = values.withColumn("second", second)
+    *sums, mean = shared.agg(*map(F.sum, terms), F.sum(n * likelihood) / F.sum(n)).first()
+    return _from_moments(sums, centre), mean
+
+
+def _expectation(x: Values, mixture: Mixture, on: SimpleNamespace) -> tuple[Values, Values]:
+    """Each value's share in the second component and its log-likelihood, without overflow."""
     first, second = (
         math.log(part.weight / part.sd) - ((x - part.mean) / part.sd) ** 2 / 2 for part in mixture
     )
-    return (1 + tanh((second - first) / 2)) / 2
+    greater = on.greatest(first, second)
+    likelihood = greater + on.log(on.exp(first - greater) + on.exp(second - greater))
+    return (1 + on.tanh((second - first) / 2)) / 2, likelihood
 
 
 def _moments(x: Values, n: Values, second: Values, centre: float) -> list[Values]:

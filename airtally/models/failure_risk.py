@@ -23,18 +23,14 @@ def failure_risk(notices: DataFrame, train_before: datetime) -> DataFrame:
 
     Returns each later combination's ``total`` and ``failed`` notices and its predicted ``risk``.
     A logistic regression is fitted to weighted combinations, so the notices are read only once.
-    An order's outcome weighs the same however often it is resent; otherwise one resend loop
-    would pass for a bad province or hour.
+    A repeated notice counts again, as it does in the failure indicators.
     """
     outcomes = checkpointed(
         notices.where(F.isnotnull("started_at") & F.isnotnull("fee"))
         .withColumn("hour_of_day", (slot_number(F.col("started_at"), HOUR) % 24).cast("int"))
         .withColumn("training", F.col("started_at") < instant(train_before))
         .groupBy("training", *_FACTORS, (~F.col("success")).cast("int").alias("label"))
-        .agg(
-            F.count("*").alias("notices"),
-            F.count_distinct(F.when(F.col("training"), F.col("request_id"))).alias("orders"),
-        )
+        .agg(F.count("*").alias("notices"))
     )
     later = (
         outcomes.where(~F.col("training"))
@@ -50,12 +46,12 @@ def failure_risk(notices: DataFrame, train_before: datetime) -> DataFrame:
 
 
 def _score(combinations: DataFrame, training: DataFrame) -> DataFrame:
-    weights = dict(training.groupBy("label").sum("orders").collect())
-    failed, orders = weights.get(1, 0), sum(weights.values())
-    if failed in (0, orders):
+    weights = dict(training.groupBy("label").sum("notices").collect())
+    failed, notices = weights.get(1, 0), sum(weights.values())
+    if failed in (0, notices):
         # With one outcome only there is nothing to tell apart: use the rule of succession.
-        return combinations.withColumn("risk", F.lit((failed + 1) / (orders + 2)))
-    model = _pipeline(orders).fit(training.withColumns(_fee_features()))
+        return combinations.withColumn("risk", F.lit((failed + 1) / (notices + 2)))
+    model = _pipeline(notices).fit(training.withColumns(_fee_features()))
     scored = model.transform(combinations.withColumns(_fee_features()))
     return scored.withColumn("risk", vector_to_array("probability")[1])
 
@@ -66,8 +62,8 @@ def _fee_features() -> dict[str, Column]:
     return {"is_free": (F.col("fee") == 0).cast("double"), "size": size, "size_squared": size**2}
 
 
-def _pipeline(orders: int) -> Pipeline:
-    """The penalty fades as orders accumulate, and leaves an unseen province at the average."""
+def _pipeline(notices: int) -> Pipeline:
+    """The penalty fades as notices accumulate, and leaves an unseen province at the average."""
     indexes, flags = ["province_index", "hour_index"], ["province_flags", "hour_flags"]
     return Pipeline(
         stages=[
@@ -76,6 +72,6 @@ def _pipeline(orders: int) -> Pipeline:
             ),
             OneHotEncoder(inputCols=indexes, outputCols=flags),
             VectorAssembler(inputCols=[*flags, *_fee_features()], outputCol="features"),
-            LogisticRegression(weightCol="orders", regParam=30 / orders, tol=1e-5),
+            LogisticRegression(weightCol="notices", regParam=30 / notices, tol=1e-5),
         ]
     )

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from airtally.functions.clock import instant
+from airtally.models import duration_mixture
 from airtally.models.duration_mixture import MIN_LOG_SD, fit_duration_mixture
 from airtally.models.failure_risk import failure_risk
 from airtally.models.load_clusters import province_load_clusters
@@ -86,7 +87,7 @@ def test_risk_beats_the_overall_rate_on_later_notices(spark, large_sample_dir):
     assert log_loss(scored.risk) < 0.97 * log_loss(notices[~later].failed.mean())
 
 
-def test_later_outcomes_and_resend_loops_do_not_move_the_risk(spark):
+def test_repeated_notices_move_the_risk_and_later_outcomes_do_not(spark):
     history = [
         notice(at(60 * (n % 5)), n, ok=n % 4 > n % 2, provinceCode=str(n % 2), chargefee=n % 7)
         for n in range(200)
@@ -97,7 +98,9 @@ def test_later_outcomes_and_resend_loops_do_not_move_the_risk(spark):
         notices = made_up_notices(spark, history + history[:1] * resent + later)
         return [row[1] for row in rows_of(failure_risk(notices, SPLIT).select("province", "risk"))]
 
-    assert risks(later_ok=False, resent=500) == pytest.approx(risks(later_ok=True, resent=0))
+    usual = risks(later_ok=True, resent=0)
+    assert risks(later_ok=False, resent=0) == pytest.approx(usual)
+    assert risks(later_ok=True, resent=500) != pytest.approx(usual, rel=0.1)
 
 
 @pytest.mark.parametrize(
@@ -155,9 +158,9 @@ def test_there_are_no_more_clusters_than_profiles_that_differ(spark, hours, clus
     assert rows_of(result) == [(name, cluster, 0.0) for name, cluster in zip("abcd", clusters)]
 
 
-def plain_mixture_fit(x):
+def plain_mixture_fit(x, steps=500):
     shares = np.stack([x <= x.mean(), x > x.mean()]).astype(float)
-    for _ in range(500):
+    for _ in range(steps):
         mass = shares.sum(axis=1, keepdims=True)
         mean = (shares * x).sum(axis=1, keepdims=True) / mass
         variance = (shares * (x - mean) ** 2).sum(axis=1, keepdims=True) / mass
@@ -174,6 +177,17 @@ def test_the_mixture_equals_a_plain_fit_of_every_duration(spark, data_dir):
     np.testing.assert_allclose([row[1:4] for row in rows], plain_mixture_fit(x), atol=1e-7)
 
 
+def test_overlapping_components_converge_in_few_passes(spark, monkeypatch):
+    passes, exact_step = [], duration_mixture._exact_step
+    monkeypatch.setattr(duration_mixture, "_exact_step", lambda *a: passes.append(a) or exact_step(*a))
+    durations = np.exp(np.random.default_rng(4).normal(8, 0.5, 400)).round()
+    notices = spark.createDataFrame(pd.DataFrame({"duration_ms": durations}))
+    fitted = [row[1:4] for row in rows_of(fit_duration_mixture(notices))]
+    assert len(passes) <= 3
+    assert not np.allclose(fitted, plain_mixture_fit(np.log(durations)), atol=1e-3)
+    np.testing.assert_allclose(fitted, plain_mixture_fit(np.log(durations), 60_000), atol=1e-6)
+
+
 def test_the_mixture_needs_two_durations_that_differ_however_little(spark):
     def fit(*durations):
         notices = made_up_notices(spark, [notice(ms=ms) for ms in durations])
