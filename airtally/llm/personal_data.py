@@ -9,14 +9,14 @@ regular expression. Nothing is shuffled.
 import re
 import string
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 import ahocorasick
 from pyspark.sql import DataFrame
 
 from airtally.llm.tables import whole_text
-from airtally.llm.tasks import ascii_lowered, batch_function, value_function
+from airtally.llm.tasks import value_function
 
 
 class Span(NamedTuple):
@@ -35,16 +35,20 @@ class _Reading(NamedTuple):
     valid: bool
 
 
-_MAILBOX_CHARACTERS = frozenset(string.ascii_lowercase + string.digits + "._%+-")
-_DOMAIN = re.compile(r"[a-z0-9-]++(?:\.[a-z0-9-]++)++")
+_any_case = partial(re.compile, flags=re.ASCII | re.IGNORECASE)
+
+_MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
+_DOMAIN = _any_case(r"[a-z0-9-]++(?:\.[a-z0-9-]++)++")
 _DOTTED_NUMBERS = re.compile(r"[0-9]++(?:\.[0-9]++){0,3}")
 _GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _DIALLED = re.compile(r"[ ().0-9-]*")
-_USER_AND_PASSWORD = re.compile(r"[^\s/@:]++:[^\s/@]++(?=@[a-z0-9\[])")
-_AFTER_CUE = re.compile(r"""(?: ?(?:number|no\b\.?|nr\b\.?|id\b))?[ \t:=#"']{1,6}(?:is )?""")
+_HOUSE_AND_NAME = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z][\w'-]{1,19}){1,3}\Z")
+_LONGEST_HOUSE_AND_NAME = 70
+_USER_AND_PASSWORD = _any_case(r"[^\s/@:]++:[^\s/@]++(?=@[a-z0-9\[])")
+_AFTER_CUE = _any_case(r"""(?: ?(?:number|no\b\.?|nr\b\.?|id\b))?[ \t:=#"']{1,6}(?:is )?""")
 _ASSIGNED = re.compile(r"""["']?[ \t]{0,4}[:=][ \t]{0,4}["']?([^\s"',;]++)""")
-_IBAN = re.compile(r"[a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30}")
-_IDENTIFIER = re.compile(r"[a-z]{0,3}[0-9](?:[ -]?[0-9]){5,19}[a-z]?\b")
+_IBAN = _any_case(r"[a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30}")
+_IDENTIFIER = _any_case(r"[a-z]{0,3}[0-9](?:[ -]?[0-9]){5,19}[a-z]?\b")
 _NO_DIGIT = re.compile(r"[^0-9]")
 
 
@@ -74,6 +78,12 @@ def _phone(text: str, at: int, after: int, floor: int) -> _Reading:
     return _Reading(at, at + 1 + len(dialled), 10 <= len(_NO_DIGIT.sub("", dialled)) <= 15)
 
 
+def _street_address(text: str, at: int, after: int, floor: int) -> _Reading | None:
+    is_name = text[at + 1].isupper() and not text[after : after + 1].isalnum()
+    before = is_name and _HOUSE_AND_NAME.search(text, max(at - _LONGEST_HOUSE_AND_NAME, floor), at)
+    return _Reading(before.start(), after, True) if before else None
+
+
 def _url_login(text: str, at: int, after: int, floor: int) -> _Reading | None:
     login = _USER_AND_PASSWORD.match(text, after)
     return login and _Reading(*login.span(), True)
@@ -121,15 +131,17 @@ def _passes_mod_97(iban: str) -> bool:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
 
 
-_SCHEMES = "http https ftp ftps sftp ssh smtp imap ldap amqp redis mysql postgres postgresql mongodb"
+_SCHEMES = "http https ftp sftp ssh smtp imap ldap amqp redis mysql postgres postgresql mongodb"
+_STREETS = "street st avenue ave road rd lane drive boulevard blvd terrace"
 
-# Per kind, its anchors and its parser. A parser gets the lower-cased text, the anchor's start and
-# end, and the position up to which the text is used up for that kind.
+# Per kind, its anchors and its parser. A parser gets the text, the anchor's start and end, and the
+# position up to which the text is used up for that kind.
 _PARSERS: dict[str, tuple[list[str], Callable[[str, int, int, int], _Reading | None]]] = {
     "email": (["@"], _email),
     "ip": (list(string.digits), _ip_address),
     "card": (list(string.digits), _card),
     "phone": ([f"+{digit}" for digit in string.digits], _phone),
+    "address": ([f" {street}" for street in _STREETS.split()], _street_address),
     "login": ([f"{scheme}://" for scheme in _SCHEMES.split()], _url_login),
     "iban": (["iban"], _iban),
     "account": (["account", "acct", "routing", "konto", "compte", "cuenta"], _identifier),
@@ -143,15 +155,12 @@ def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``personal_data``, the array of each text's :class:`Span`, by start and then by kind.
 
     The kinds, in order, are ``email``; ``ip`` (four numbers up to 255); ``card`` (14 to 19 digits
-    that pass the Luhn check); ``phone`` (a plus and 10 to 15 digits); ``login`` (user and password
-    in a URL); and after a cue ``iban``, ``account``, ``identity`` and ``secret``. Spans of one kind
-    never overlap, and no part of an invalid candidate is tried again. Null and empty texts have no
-    spans, and every row gives one row.
+    that pass the Luhn check); ``phone`` (a plus and 10 to 15 digits); ``address`` (house number and
+    street, in English); ``login`` (user and password in a URL); and after a cue ``iban``,
+    ``account``, ``identity`` and ``secret``. Spans of one kind never overlap, and no part of an
+    invalid candidate is tried again. Null and empty texts have no spans, and every row gives one.
     """
-    find = batch_function(
-        lambda texts: [find_spans(lowered) for lowered in ascii_lowered(texts)],
-        "array<struct<kind string, start int, end int>>",
-    )
+    find = value_function(find_spans, "array<struct<kind string, start int, end int>>")
     return docs.withColumn("personal_data", find(whole_text(text)))
 
 
@@ -164,16 +173,17 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     return with_personal_data(docs, text).withColumn(text, mask(whole_text(text), "personal_data"))
 
 
-def find_spans(lowered: str) -> list[Span]:
-    """The spans of one text whose letters A-Z are in lower case."""
+def find_spans(text: str) -> list[Span]:
+    """The spans of one text."""
     spans = []
     used_up = dict.fromkeys(KINDS, 0)
-    for last, (length, kinds) in _anchors().iter(lowered):
+    # Lowering the bytes changes only A-Z, which leaves every character at its position.
+    for last, (length, kinds) in _anchors().iter(text.encode().lower().decode()):
         at = last + 1 - length
         for kind in kinds:
             if at < used_up[kind]:
                 continue
-            if reading := _PARSERS[kind][1](lowered, at, last + 1, used_up[kind]):
+            if reading := _PARSERS[kind][1](text, at, last + 1, used_up[kind]):
                 used_up[kind] = reading.end
                 if reading.valid:
                     spans.append(Span(kind, reading.start, reading.end))

@@ -7,7 +7,6 @@ from pathlib import Path
 from weakref import WeakSet
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,11 +70,6 @@ def map_rows(
     return rows.mapInArrow(run, result)
 
 
-def ascii_lowered(texts: pa.Array) -> list[str]:
-    """The texts with A-Z in lower case, which leaves every character at its position."""
-    return pc.ascii_lower(texts).to_pylist()
-
-
 def prepare_workers(spark: SparkSession) -> None:
     """Send this package to the executors once, and bound Arrow batches unless the session does.
 

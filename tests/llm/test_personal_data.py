@@ -29,7 +29,7 @@ PATTERNS = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 10 <= len(digits_of(text)) <= 15),
 }
 FRAGMENTS = [
-    *"@ . - + ( ) a _ é 🙂 ٣ 0 7 255 256 0001 1.2 .3.4 b.org x@y.z +1 555 12345".split(),
+    *"@ . - + ( ) a Z _ é K ſ 🙂 ٣ 0 7 255 256 0001 1.2 .3.4 b.org x@y.z +1 555 12345".split(),
     " ",
     "4111 1111",
     "4111111111111111",
@@ -59,10 +59,12 @@ def test_expansion_finds_what_a_search_finds(text):
         ("999.1.2.3.4 1.2.3.4.5", [("ip", "1.2.3.4")]),
         ("1 4111-1111-1111-1111", []),
         ("see ftp://ann:pw@host/x or https://host:80/a@b", [("login", "ann:pw")]),
-        ("iban: gb82 west 1234 5698 7654 32 and more", [("iban", "gb82 west 1234 5698 7654 32")]),
+        ("at 12b Old Mill Street, not 2 doors up the road", [("address", "12b Old Mill Street")]),
+        ("IBAN: GB82 WEST 1234 5698 7654 32 and more", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("iban gb83west12345698765432", []),
         ("account no. 12-345678, my account is 5 years old", [("account", "12-345678")]),
-        ("ssn: 078-05-1120 passport x1234567", [("identity", "078-05-1120"), ("identity", "x1234567")]),
+        ("SSN: 000-12-3456, classn 1234567", [("identity", "000-12-3456")]),
+        ("Passport number X1234567", [("identity", "X1234567")]),
         ('token = "0a1b2c3d4e", a token: gratitude', [("secret", "0a1b2c3d4e")]),
     ],
 )
