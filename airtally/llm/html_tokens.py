@@ -28,6 +28,7 @@ _FURNITURE_WORDS = frozenset(
     " comment comments reply replies respond discussion".split()
 )
 _NEVER_AROUND_ARTICLES = frozenset("comment comments related recommended teaser hidden".split())
+_AROUND_SITE_NAMES = frozenset("header masthead banner topbar nav navbar navigation footer".split())
 
 _BLOCKS = (
     CONTAINERS
@@ -57,7 +58,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _STATE_NAME = re.compile(r"(?i)(?<![\w-])(?:has|with|no|is|not|category|tag|overflow)[-_]\S*")
-_NAME_WORD = re.compile(r"(?<![0-9A-Z])[A-Z]?[a-z]++(?![0-9]++[A-Za-z])|[A-Z]{2,}+")
+_SERIAL_NUMBER = re.compile(r"(?<![A-Za-z0-9])[0-9]++(?![A-Za-z])|[0-9]{3,}+")
+_NAME_WORD = re.compile(r"[A-Z]{2,}+|[A-Z]?[a-z0-9]++")
 _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -152,19 +154,19 @@ class _Builder:
         self._end_block()
         if len(self.tags) >= _MAX_DEPTH + is_furniture(token):
             return
-        if tag == "main" or tag == "h1" and ("article" in self.tags or "form" in self.tags):
-            self._clear_frames()
+        if tag in ("main", "h1"):
+            self._clear_frames(may_be_site_name=tag == "h1" and "article" not in self.tags)
         self.tags.append(tag)
         self.tokens.append(token)
         self.children.append([])
 
-    def _clear_frames(self) -> None:
-        """What holds the main part or a headed article is a mere frame, whatever its name."""
+    def _clear_frames(self, may_be_site_name: bool) -> None:
+        """A container around the main part or the headline is a mere frame, despite its name."""
+        telling = _NEVER_AROUND_ARTICLES | (_AROUND_SITE_NAMES if may_be_site_name else set())
         for depth, token in enumerate(self.tokens):
             tag, *names = _parts(token)
-            if tag in CONTAINERS and is_furniture(token):
-                if _NEVER_AROUND_ARTICLES.isdisjoint(names):
-                    self.tokens[depth] = "div" if tag == "form" else tag
+            if tag in CONTAINERS and is_furniture(token) and telling.isdisjoint(names):
+                self.tokens[depth] = "div" if tag == "form" else tag
             if tag == "article":
                 return
 
@@ -197,7 +199,10 @@ def _token(tag: str, attributes: str) -> str:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "role") or name == "id" and tag not in HEADINGS:
-            names += (word.lower()[:20] for word in _NAME_WORD.findall(_STATE_NAME.sub("", value)))
+            lasting = _SERIAL_NUMBER.sub("", _STATE_NAME.sub("", value))
+            for word in map(str.lower, _NAME_WORD.findall(lasting)):
+                stem = word.rstrip("0123456789")
+                names.append(stem if stem in _FURNITURE_WORDS else word[:20])
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             names.append("hidden")
     telling_first = sorted(dict.fromkeys(names), key=lambda word: word not in _FURNITURE_WORDS)

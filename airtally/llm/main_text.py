@@ -1,9 +1,8 @@
 """The main text of web pages, extracted with a wrapper that is inferred from each host's pages.
 
 Each task aligns the pages that it reads into one wrapper per host. Only these are shuffled, and are
-aligned with each other in two more steps, so a host of any size is spread over the cluster. The
-finished wrapper tells which texts belong to the host's template, which parts are lists of records,
-and in which slots its prose lies.
+aligned with each other in two more steps, so a host of any size is spread over the cluster. Every
+page is then matched with its host's wrapper, which tells in which slots the article lies.
 """
 
 from collections.abc import Iterator
@@ -15,23 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm import wrappers
-from airtally.llm.html_tokens import CONTAINERS, is_furniture, names_of, parse_page, tag_of
+from airtally.llm.article_slots import Template, article_blocks
+from airtally.llm.html_tokens import parse_page
 from airtally.llm.tables import StoredTable, store, unused_name, whole_text
 from airtally.llm.tasks import map_rows, value_function
 from airtally.llm.urls import host_of
-from airtally.llm.wrappers import TEXT, Term
 
 _WRAPPER_SCHEMA = "host string, wrapper binary"
 _LANES = 256
 _PAGES_IN_MEMORY = 2000
 _CHARS_IN_MEMORY = 8_000_000
 
-_MIN_TEMPLATE_PAGES = 3
-_MIN_TEMPLATE_SHARE = 0.25
-_MAX_FIELD_CHARS = 40
-_MAX_LINK_SHARE = 2 / 3
-_INCIDENTAL_WEIGHT = 0.02
-
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> StoredTable:
     """One ``wrapper`` per ``host``, generalised from all its pages; see :mod:`.wrappers`.
@@ -64,12 +57,11 @@ def with_main_text(pages: DataFrame, host_wrappers: StoredTable | None = None) -
 
 def extract_main_text(html: str, wrapper: bytes | None = None) -> str:
     """The main text of one page, given its host's stored wrapper."""
-    page = parse_page(html)
-    return " ".join(_Reading(page, _stored_template(wrapper) if wrapper else None).blocks())
+    return " ".join(article_blocks(parse_page(html), _template(wrapper) if wrapper else None))
 
 
 def _align_pages(max_terms: int, pages: Iterator[tuple[str, str]]) -> Iterator[tuple[str, bytes]]:
-    held: dict[str, Term] = {}
+    held: dict[str, wrappers.Term] = {}
     aligned, chars = set(), 0
 
     def finished() -> list[tuple[str, bytes]]:
@@ -98,147 +90,6 @@ def _align_wrappers(
         yield host, wrappers.to_bytes(wrapper)
 
 
-class _Template:
-    """What a wrapper says about each of its terms."""
-
-    def __init__(self, wrapper: Term) -> None:
-        self.wrapper = wrapper
-        self.furniture: set[Term] = set()
-        self.fixed: set[Term] = set()
-        self.records: set[Term] = set()
-        self.prose: dict[Term, float] = {}
-        self.fixed_chars: dict[Term, float] = {}
-        self._weigh(wrapper, listed=False)
-
-    def _weigh(self, term: Term, listed: bool) -> None:
-        """Note the characters of running text, and of fixed text, that a term has per page."""
-        tokens = [None, *(child.token for child in term.children), None]
-        for before, child, after in zip(tokens, term.children, tokens[2:]):
-            self._weigh(child, child.repeated or child.token in (before, after))
-        pages = self.wrapper.seen
-        own = (term.chars - term.link_chars) / pages if term.token == TEXT else 0
-        prose = own + sum(self.prose[child] for child in term.children)
-        fixed_chars = sum(self.fixed_chars[child] for child in term.children)
-        if is_furniture(term.token) or _is_link_list(term):
-            self.furniture.add(term)
-            prose = fixed_chars = 0
-        elif term.token == TEXT and term.digest is not None:
-            if min(term.seen, pages) >= max(_MIN_TEMPLATE_PAGES, _MIN_TEMPLATE_SHARE * pages):
-                self.fixed.add(term)
-                prose, fixed_chars = prose * _INCIDENTAL_WEIGHT, own
-        elif listed and _is_record(term):
-            self.records.add(term)
-            prose *= _INCIDENTAL_WEIGHT
-        self.prose[term], self.fixed_chars[term] = prose, fixed_chars
-
-
-@lru_cache(maxsize=64)
-def _stored_template(wrapper: bytes) -> _Template:
-    return _Template(wrappers.from_bytes(wrapper))
-
-
-def _is_link_list(term: Term) -> bool:
-    """Whether a list or a container has little but links in each of its parts."""
-    if tag_of(term) not in ("ul", "ol", "div", "section", "table") or not term.link_chars:
-        return False
-    return term.link_chars > _MAX_LINK_SHARE * term.chars and all(
-        (part.chars - part.link_chars) / part.seen <= _MAX_FIELD_CHARS
-        for part in term.walk()
-        if part.token == TEXT
-    ) and not any(tag_of(part) in ("article", "main", "h1") for part in term.walk())
-
-
-def _is_record(term: Term) -> bool:
-    """Whether an element begins with a short field, as a comment begins with its author."""
-    tag, fields = tag_of(term), term.children
-    if len(fields) < 2 or not (tag in ("div", "article") or tag == "li" and names_of(term)):
-        return False
-    headed = fields[0].token == "p" or tag_of(fields[0]) in ("h1", "h2", "h3")
-    return not headed and 0 < fields[0].chars / fields[0].seen <= _MAX_FIELD_CHARS
-
-
-class _Reading:
-    """A page that is matched with its host's wrapper. Unmatched terms stand for themselves."""
-
-    def __init__(self, page: Term, host: _Template | None) -> None:
-        self.page, self.host, self.own = page, host, None
-        self.matched = wrappers.match(host.wrapper, page) if host else {}
-
-    def blocks(self) -> list[str]:
-        """The article's blocks of text."""
-        main = max(self._outermost(self.page, "main"), key=self._prose, default=self.page)
-        articles = [term for term in self._outermost(main, "article") if not self._is_listed(term)]
-        if articles:
-            best = max(articles, key=self._prose)
-            return self._texts(best, records=True)
-        lead, body = self._descend(main)
-        texts = self._texts(body, records=False) or self._texts(body, records=True)
-        return [text for term in lead for text in self._select(term, False, False)] + texts
-
-    def _model(self, term: Term) -> tuple[_Template, Term]:
-        if term in self.matched:
-            return self.host, self.matched[term]
-        self.own = self.own or _Template(self.page)
-        return self.own, term
-
-    def _prose(self, term: Term) -> float:
-        template, model = self._model(term)
-        return template.prose[model] if term.chars else 0
-
-    def _is_listed(self, term: Term) -> bool:
-        template, model = self._model(term)
-        return model in template.records
-
-    def _outermost(self, parent: Term, *tags: str) -> Iterator[Term]:
-        for term in parent.children:
-            if not is_furniture(term.token):
-                yield from [term] if tag_of(term) in tags else self._outermost(term, *tags)
-
-    def _descend(self, body: Term) -> tuple[list[Term], Term]:
-        """The innermost container with most of the prose, and the headline and lead before it."""
-        lead: list[Term] = []
-        while parts := [term for term in body.children if self._prose(term)]:
-            best = max(parts, key=self._prose)
-            template, model = self._model(best)
-            twins = sum(term.token == best.token for term in parts) > 1
-            # Only several pages can show that nameless twins are different parts of a layout.
-            alike = twins and (names_of(best) or template.wrapper.seen < _MIN_TEMPLATE_PAGES)
-            prose = {self._model(term)[1]: self._prose(term) for term in parts}
-            if tag_of(best) not in CONTAINERS or model.repeated or alike:
-                break
-            if 2 * prose[model] <= sum(prose.values()):
-                break
-            lead += self._lead(parts[: parts.index(best)], begun=bool(lead))
-            body = best
-        return lead, body
-
-    def _lead(self, before: list[Term], begun: bool) -> list[Term]:
-        lead: list[Term] = []
-        for term in before:
-            if tag_of(term) in CONTAINERS:
-                lead += self._outermost(term, "h1")
-            elif begun or lead or tag_of(term) in ("h1", "h2"):
-                lead.append(term)
-        return lead
-
-    def _texts(self, region: Term, records: bool) -> list[str]:
-        # Where most of a region never varies, the pages are copies of one article.
-        template, model = self._model(region)
-        fixed = template.fixed_chars[model] > template.prose[model]
-        return [text for term in region.children for text in self._select(term, fixed, records)]
-
-    def _select(self, term: Term, fixed: bool, records: bool) -> Iterator[str]:
-        """The texts below a term; fixed ones and records only if they are asked for."""
-        template, model = self._model(term)
-        if term.token == TEXT:
-            if fixed or model not in template.fixed or model.digest != term.digest:
-                yield term.text
-            return
-        parts = term.children
-        if model in template.furniture:
-            is_header = records and "header" in (tag_of(term), *names_of(term))
-            parts = self._outermost(term, "h1", "h2") if is_header else []
-        elif model in template.records and (not records or tag_of(term) == "article"):
-            parts = []
-        for part in parts:
-            yield from self._select(part, fixed, records)
+@lru_cache(maxsize=128)
+def _template(wrapper: bytes) -> Template:
+    return Template(wrappers.from_bytes(wrapper))

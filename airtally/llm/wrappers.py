@@ -153,8 +153,8 @@ def _align(left: list[Term], right: list[Term]) -> list[tuple[Run, Run]]:
     ours, theirs = _grouped(ours, known), _grouped(theirs, known)
     found = _squares(ours) | _squares(theirs)
     ours, theirs = _grouped(ours, found), _grouped(theirs, found)
-    pairs = []
-    for kind, a, a_end, b, b_end in SequenceMatcher(None, _tokens(ours), _tokens(theirs)).get_opcodes():
+    pairs, matcher = [], SequenceMatcher(None, _tokens(ours), _tokens(theirs))
+    for kind, a, a_end, b, b_end in matcher.get_opcodes():
         if kind == "equal":
             pairs += chain.from_iterable(map(_align_runs, ours[a:a_end], theirs[b:b_end]))
         else:

@@ -20,7 +20,7 @@ MENU = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6))
 # Each layout takes a headline, paragraphs, some text that changes from page to page, and comments.
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1></header><nav><ul>{menu}</ul></nav><main><article>
-        <header><h1>{title}</h1><span>By {noise}</span></header>{body}<div class="ad-2">{noise}</div>
+        <header><h1>{title}</h1><span>By {noise}</span></header>{body}<div class=ad-2>{noise}</div>
         <form><p>{noise}</p></form><section id="comments">{comments}</section></article></main>
         <aside><article><p>{noise}</p></article></aside><footer>{noise}</footer>""",
     "named": """<div class="page has-sidebar"><div id="cookieNotice">{noise}</div><div class="post">
@@ -29,8 +29,12 @@ LAYOUTS = {
     "obscure": """<div class="x1"><ul>{menu}</ul></div><div class="q">{noise}</div><div class="k">
         <h2>{title}</h2>{body}<p>Please tell your friends about us.</p>{comments}</div>
         <div class="z"><p>{terms}</p></div>""",
+    "misleading": """<div class="c1"><h1>Site</h1></div><div class="with sidebar"><div class="c2">
+        {noise}</div><div class="c3"><h1>{title}</h1><div class="c4">{body}</div></div>
+        <div class="c5">{comments}</div></div>""",
     "nameless": """<div><a href="/">Home</a> | <a href="/x">{noise}</a></div><div>{noise}</div>
-        <div><h1>{title}</h1>{body}</div><div><h3>Readers say</h3>{comments}</div><div>{terms}</div>""",
+        <div><h1>{title}</h1>{body}</div><div><h3>Readers say</h3>{comments}</div>
+        <div>{terms}</div>""",
     "table": """<form><table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}<td>{noise}
         <tr><td>{terms}</table></form>""",
 }
@@ -100,6 +104,7 @@ def test_a_page_that_names_its_parts_needs_no_other_pages(layout):
         ("<article><p>long enough</p><ul><li><a href=x>More</a></ul></article>", "long enough"),
         ('<div class="sidebar-left"><article><h1>a</h1><p>b</article></div>', "a b"),
         ("<main><section><h2>a</h2><p>bbbbbbbb</section><section><p>c</section>", "a bbbbbbbb c"),
+        ("<div><h1>a</h1><div class=quote>bbbbbbbbbbbb</div><p>c</div>", "a bbbbbbbbbbbb c"),
         ('<nav>a</nav><div class="ad">b</div><article></article><footer>c</footer>', ""),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
         pytest.param(f"<p>&#{'9' * 5000};", "�", id="endless reference"),
@@ -124,7 +129,7 @@ def test_a_small_wrapper_loses_no_text_of_a_long_page():
     assert extract_main_text(page, to_bytes(wrapper)) == " ".join(blocks)
 
 
-SOUP = "<p> </p> <div> </div> <li> <h1> </h1> <main> <article> </article> < > = ' <!-- a b &".split()
+SOUP = "<p> </p> <div> </div> <li> <h1> </h1> <main> <article> </article> < > = ' <!-- a &".split()
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
