@@ -30,9 +30,14 @@ class ArchiveFolder:
         So a task that dies leaves no visible file, and its second attempt makes no second copy.
         """
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        with self.files.open_output_stream(pending, compression=None, buffer_size=1 << 20) as out:
-            writer = MemberWriter(out, suffix, level)
-            yield writer
+        out = self.files.open_output_stream(pending, compression=None, buffer_size=1 << 20)
+        writer = MemberWriter(out, suffix, level)
+        try:
+            with out:
+                yield writer
+        except Exception:
+            self.files.delete_file(pending)
+            raise
         self.files.move(pending, f"{self.path}/{writer.name}")
 
 

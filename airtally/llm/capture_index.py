@@ -92,7 +92,8 @@ def search_shard(
 
         for key in keys:
             # A key's lines can begin in the block before the first that begins with it.
-            for number in range(max(bisect_left(first_keys, key) - 1, 0), bisect_right(first_keys, key)):
+            earliest = max(bisect_left(first_keys, key) - 1, 0)
+            for number in range(earliest, bisect_right(first_keys, key)):
                 lines = block(number)
                 yield from lines[bisect_left(lines, f"{key} ") : bisect_left(lines, f"{key}!")]
 

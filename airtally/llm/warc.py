@@ -1,8 +1,8 @@
 """Web archives in the WARC 1.1 format, with a capture index for reading single records.
 
 An archive is a folder. ``records`` holds ``.warc.gz`` files in which each record is a gzip member,
-and ``index`` a :mod:`.capture_index` of CDXJ lines: reversed-host URL key, time, and where the record
-lies. Tasks write the pages where they read them, and reads fetch byte ranges, so only digests and
+and ``index`` a :mod:`.capture_index` of CDXJ lines: reversed-host URL key, time and the record's
+place. Tasks write the pages where they read them, and reads fetch byte ranges, so only digests and
 index lines are shuffled as long as the list of repeated payloads is small enough to broadcast.
 """
 
@@ -53,9 +53,9 @@ def write_archive(pages: DataFrame, path: str, settings: ArchiveSettings | None
     """Write a record for each row of ``page_id``, ``url`` and ``html`` to a new, indexed archive.
 
     The payload is the html in UTF-8, and null is empty. Of equal payloads that have at least
-    ``min_revisit_bytes``, the one with the smallest id and then URL, nulls last, is a ``response``,
-    and the others are ``revisit`` records without a payload. Rows that repeat that one in full are
-    responses too. A null URL is recorded as ``about:blank``. An empty table gives an empty archive.
+    ``min_revisit_bytes``, the one with the smallest id, nulls last, is a ``response``, and the
+    others are ``revisit`` records without a payload. Rows that tie for that id are all responses.
+    A null URL is recorded as ``about:blank``. An empty table gives an empty archive.
     """
     settings = settings or ArchiveSettings()
     archive = Folder(pages.sparkSession, path)
@@ -126,8 +126,9 @@ def _write_records(uri: str, settings: ArchiveSettings, pages: Iterator[tuple])
         captures = []
         with ArchiveFolder(uri).create(".warc.gz", settings.compression_level) as file:
             for page_id, url, payload, digest, copies, *first in chain([opening], pages):
-                role = "single" if not copies else "original" if first == [page_id, url] else "revisit"
-                record = _record(page_id, url, date, payload, digest, role == "revisit" and first)
+                revisits = first if copies and page_id != first[0] else None
+                role = "revisit" if revisits else "original" if copies else "single"
+                record = _record(page_id, url, date, payload, digest, revisits)
                 captures.append((url, digest, role, file.append(record)))
                 if file.size >= settings.file_bytes or len(captures) >= _MAX_FILE_RECORDS:
                     break
@@ -136,8 +137,14 @@ def _write_records(uri: str, settings: ArchiveSettings, pages: Iterator[tuple])
 
 
 def _record(
-    page_id: int | None, url: str | None, date: str, payload: bytes, digest: str, revisits: list
+    page_id: int | None,
+    url: str | None,
+    date: str,
+    payload: bytes,
+    digest: str,
+    revisits: list | None,
 ) -> bytes:
+    """A response record, or a revisit of the page whose id and URL ``revisits`` holds."""
     fields = {
         "WARC-Type": "revisit" if revisits else "response",
         "WARC-Record-ID": _record_id(page_id, url, date, digest),
