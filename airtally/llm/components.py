@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, scratch: Folder) -> StoredTable:
     edges = store(_forests(links), scratch)
     while edges.count and not _are_stars(edges.rows):
         hooked = _small_star(_large_star(edges.rows, scratch), scratch)
-        edges = store(_forests(hooked.select("node", F.array("parent").alias("neighbours"))), scratch)
+        edges = store(_forests(hooked.withColumn("neighbours", F.array("parent"))), scratch)
     return edges
 
 

@@ -1,8 +1,8 @@
 """Near-duplicate detection by SimHash (Charikar, 2002) and multi-index hashing (Norouzi, 2012).
 
-Fingerprints that differ in at most ``d`` bits differ in at most ``d // 2`` bits of one half. So each
-half keys a table, and every fingerprint fetches the buckets within that small Hamming ball of its
-own half and verifies their members' full distance. A crowded bucket is not scanned but indexed
+Fingerprints that differ in at most ``d`` bits differ in at most ``d // 2`` bits of one half. So
+each half keys a table, and every fingerprint fetches the buckets within that small Hamming ball of
+its own half and verifies their members' full distance. A crowded bucket is not scanned but indexed
 again, in the same way, by the halves of its remaining bits. That loses no link, and bounds the work
 per fingerprint however many near copies there are. Exact copies are one fingerprint from the start.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airtally.folders import Folder, temporary_folder
 from airtally.llm.components import connected_components
-from airtally.llm.tables import StoredTable, kept_documents, row_key, store, whole_text
+from airtally.llm.tables import kept_documents, row_key, store, whole_text
 from airtally.llm.tasks import value_function
 
 _BITS = 64
@@ -56,22 +56,9 @@ def near_duplicates(
         simhash("text", shingle_words).alias("fingerprint"),
     )
     members = store(prints).rows
-    rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key", "row_number")
-    classes = store(
-        members.groupBy("fingerprint").agg(F.count("*").alias("size"), F.min(rank).alias("first"))
-    ).rows
-    roots = linked_fingerprints(classes, max_distance, bucket_size)
-    rooted = classes.join(roots.for_join(), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    firsts = store(
-        rooted.groupBy("root")
-        .agg(F.sum("size").alias("size"), F.min("first").alias("first"))
-        .where("size > 1")
-        .selectExpr("root", "first.doc_id as first_id", "first.row_number as first_row")
-    )
-    grouped = rooted.join(firsts.for_join(), "root").select("fingerprint", "first_id", "first_row")
-    return members.join(store(grouped).for_join(), "fingerprint", "left").select(
+    with temporary_folder(docs.sparkSession, "simhash") as scratch:
+        firsts = store(_first_of_component(members, max_distance, bucket_size, scratch))
+    return members.join(firsts.for_join(), "fingerprint", "left").select(
         "doc_id",
         "fingerprint",
         F.coalesce("first_id", "doc_id").alias("component_id"),
@@ -88,18 +75,37 @@ def drop_near_duplicates(
 
 
 def linked_fingerprints(
-    fingerprints: DataFrame, max_distance: int, bucket_size: int
-) -> StoredTable:
+    fingerprints: DataFrame, max_distance: int, bucket_size: int, scratch: Folder
+) -> DataFrame:
     """Each ``fingerprint`` that links connect to a smaller one, with the smallest as ``root``.
 
     ``fingerprints`` holds each once. It is read several times, so it should be a stored table.
     """
     if max_distance < 0 or bucket_size < 2:
         raise ValueError("max_distance must be at least 0, and bucket_size at least 2")
-    with temporary_folder(fingerprints.sparkSession, "simhash") as scratch:
-        nodes = fingerprints.select(F.col("fingerprint").alias("node"))
-        links = _links(nodes, max_distance, bucket_size, scratch)
-        return store(connected_components(links, scratch).rows.toDF("fingerprint", "root"))
+    nodes = fingerprints.select(F.col("fingerprint").alias("node"))
+    roots = connected_components(_links(nodes, max_distance, bucket_size, scratch), scratch)
+    return roots.for_join().toDF("fingerprint", "root")
+
+
+def _first_of_component(
+    members: DataFrame, max_distance: int, bucket_size: int, scratch: Folder
+) -> DataFrame:
+    """For each ``fingerprint`` of a component with several rows, the id and number of the first."""
+    rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key", "row_number")
+    copies = F.count("*").alias("size"), F.min(rank).alias("first")
+    classes = store(members.groupBy("fingerprint").agg(*copies), scratch).rows
+    roots = linked_fingerprints(classes, max_distance, bucket_size, scratch)
+    root = F.coalesce("root", "fingerprint")
+    rooted = classes.join(roots, "fingerprint", "left").withColumn("root", root)
+    firsts = (
+        rooted.groupBy("root")
+        .agg(F.sum("size").alias("size"), F.min("first").alias("first"))
+        .where("size > 1")
+        .selectExpr("root", "first.doc_id as first_id", "first.row_number as first_row")
+    )
+    named = rooted.select("fingerprint", "root").join(store(firsts, scratch).for_join(), "root")
+    return named.drop("root")
 
 
 def _links(nodes: DataFrame, max_distance: int, bucket_size: int, scratch: Folder) -> DataFrame:

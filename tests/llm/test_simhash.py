@@ -43,7 +43,7 @@ def test_fingerprints_follow_the_majority_of_all_shingles(spark, length):
 
 
 @pytest.mark.parametrize("max_distance, bucket_size", [(3, 256), (3, 20), (4, 60), (0, 256)])
-def test_no_link_is_lost_however_crowded_the_buckets(spark, max_distance, bucket_size):
+def test_no_link_is_lost_however_crowded_the_buckets(spark, tmp_path, max_distance, bucket_size):
     chance, values = random.Random(2), set()
     for bits, count in [(range(64), 3)] * 150 + [(range(24), 150), (range(20, 64), 150)]:
         centre = chance.getrandbits(64)
@@ -54,7 +54,9 @@ def test_no_link_is_lost_however_crowded_the_buckets(spark, max_distance, bucket
     firsts = plain_components([value % 2**64 for value in signed], max_distance)
     expected = [(signed[n], signed[first]) for n, first in enumerate(firsts) if first != n]
     fingerprints = spark.createDataFrame(zip(signed), "fingerprint long").coalesce(2)
-    assert rows_of(linked_fingerprints(fingerprints, max_distance, bucket_size).rows) == expected
+    scratch = Folder(spark, str(tmp_path))
+    roots = linked_fingerprints(fingerprints, max_distance, bucket_size, scratch)
+    assert rows_of(roots) == expected
 
 
 def test_components_are_found_across_partitions(spark, tmp_path):
