@@ -99,7 +99,7 @@ class PieceModel:
         )
         pairs, merged = np.array(merges, np.int64).reshape(-1, 2).T
         ranks = np.unique(-scores, return_inverse=True)[1][merged]
-        return cls(
+        model = cls(
             surfaces=pa.array([surfaces.get(i, b"") for i in ids], pa.large_binary()),
             is_control=is_control,
             starts_word=np.array([text.startswith(_SPACE_MARK) for text in texts]),
@@ -111,6 +111,10 @@ class PieceModel:
             begin_id=source.bos_id(),
             end_id=source.eos_id(),
         )
+        probe = "".join(sorted(pieces)[::50])
+        if model.encode(pa.array([probe]))[0].as_py()[1:-1] != source.encode(probe):
+            raise ValueError(f"{path} does not encode by merging pairs")
+        return model
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, between the begin id and the end id."""
