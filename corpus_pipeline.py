@@ -1,11 +1,13 @@
 """From raw documents to a tokenised training mix, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir``
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir``
 is the folder of the tables ``documents`` and ``labels``. All stages but the last return rows of
 ``docs`` with every column unchanged, whatever it is called. In every stage a null text counts as
 empty, a long text is read whole, a null id is allowed, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.folders import checkpointed
@@ -14,6 +16,7 @@ from airtally.llm.exact_dedup import drop_exact_duplicates
 from airtally.llm.mixing import mix_sources
 from airtally.llm.quality_classifier import drop_low_quality
 from airtally.llm.simhash import drop_near_duplicates
+from airtally.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpointed(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="From raw documents to a tokenised training mix.")
+    parser.add_argument("--data", required=True, help="folder of the Parquet tables")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("airtally corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
