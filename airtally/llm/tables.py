@@ -35,9 +35,8 @@ def store(rows: DataFrame, parent: Folder | None = None) -> StoredTable:
     path = (parent.new_child("table") if parent else work_folder(spark, "table")).path
     row_size = sum(map(_field_size, rows.schema.fields), F.lit(16).cast("long"))
     written = Observation()
-    rows.observe(written, F.count("*").alias("count"), F.sum(row_size).alias("size")).write.parquet(
-        path
-    )
+    observed = rows.observe(written, F.count("*").alias("count"), F.sum(row_size).alias("size"))
+    observed.write.parquet(path)
     measured = written.get
     saved = spark.read.schema(rows.schema).parquet(path)
     return StoredTable(saved, measured["count"], measured["size"] or 0)

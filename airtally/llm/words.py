@@ -58,7 +58,7 @@ class Parts:
         return (np.diff(self.codes, prepend=-1) == 0) & (np.diff(self.owners, prepend=-1) == 0)
 
     def in_repeated_window(self, length: int) -> np.ndarray:
-        """Whether each part lies in a window of ``length`` parts that its text has more than once."""
+        """Whether each part lies in a window of ``length`` parts that recurs in its text."""
         covered = np.zeros(len(self.codes), bool)
         n_windows = len(self.codes) - length + 1
         if n_windows <= 0:
@@ -79,7 +79,7 @@ def _numbered(values: np.ndarray) -> np.ndarray:
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings end to end, and the offsets at which they start and the last ends."""
+    """The bytes of all strings end to end, and the offsets of their starts and the last end."""
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8)

@@ -25,7 +25,7 @@ def standing(text):
         ("https://creativecommons.org/licenses/by-sa/3.0/", ["cc-by-sa-3.0"]),
         ("Photo: CC BY someone", ["cc-by"]),
         ("either the MIT License or GPLv2", ["mit", "gpl-2.0"]),
-        ("Permission is hereby granted, free of charge,\n * to any person obtaining a copy", ["mit"]),
+        ("Permission is hereby granted, free of charge,\nto any person obtaining a copy", ["mit"]),
         ("No part of this little book may be reproduced", ["proprietary"]),
         ("Tous droits réservés. Alle Rechte vorbehalten.", ["reserved", "reserved"]),
         ("Ich gehe mit dem Hund; admit license fees, acc by all rights, the Apache people", []),

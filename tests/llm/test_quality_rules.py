@@ -46,7 +46,8 @@ def ledger(spark, tmp_path_factory):
 
 
 def test_each_rule_has_its_own_fixed_bit(ledger):
-    verdicts = rows_of(with_verdict(ledger).select("doc_id", "failure_bits", "failed_rules", "kept"))
+    judged = with_verdict(ledger)
+    verdicts = rows_of(judged.select("doc_id", "failure_bits", "failed_rules", "kept"))
     assert verdicts[:12] == [(n, 1 << n, [rule], False) for n, rule in enumerate(FAILING)]
     assert verdicts[12:14] == [(12, 0, [], True), (13, 0, [], True)]
     assert verdicts[14][2] == ["too_short", "symbols", "shouting"]
