@@ -113,8 +113,8 @@ def in_offset_order(messages: DataFrame, count: int) -> DataFrame:
     """Number the deliveries as a broker serves a topic: every partition by its offsets."""
     offset = F.col("msg_offset")
     cuts = messages.groupBy("partition_id").agg(_quantile_cuts(offset, count).alias("cuts"))
-    with_cuts = messages.join(as_lookup(cuts), "partition_id")
-    return with_cuts.select(*messages.columns, _cuts_passed(offset, F.col("cuts")).alias("delivery"))
+    delivery = _cuts_passed(offset, F.col("cuts")).alias("delivery")
+    return messages.join(as_lookup(cuts), "partition_id").select(*messages.columns, delivery)
 
 
 @dataclass(frozen=True)

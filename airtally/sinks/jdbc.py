@@ -72,7 +72,7 @@ class JdbcWarehouse:
                     )
                     # The range lets the database use its index instead of scanning the history.
                     first = quoted[replace_by[0]]
-                    low, high = (f"(SELECT {end}({first}) FROM {staging})" for end in ("MIN", "MAX"))
+                    low, high = (f"(SELECT {of}({first}) FROM {staging})" for of in ("MIN", "MAX"))
                     statement.executeUpdate(
                         f"DELETE FROM {table.name} WHERE {first} >= {low} AND {first} <= {high} "
                         f"AND EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"

@@ -44,8 +44,9 @@ class Load:
         """Make a folder, which may be missing if there are no rows, this load's part of a table."""
         (rows / _FILES).write_bytes(json.dumps(sorted(self.files)).encode())
         former = current_loads(table).get(self.name)
+        run = _name_and_run(former)[1] + 1 if former else 0
         table.create()
-        rows.move_to(table / f"{_PREFIX}{self.name}-{_name_and_run(former)[1] + 1 if former else 0}")
+        rows.move_to(table / f"{_PREFIX}{self.name}-{run}")
 
 
 def current_loads(table: Folder) -> dict[str, Folder]:

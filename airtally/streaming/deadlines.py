@@ -180,8 +180,10 @@ class RecentAnswers:
         paths = [(self._folder / slot).path for slot in self._latest.read(batch_id) or {}]
         return self._folder.spark.read.schema(_ANSWER_SCHEMA).parquet(*paths)
 
-    def append(self, answers: DataFrame, latest: datetime, horizon: datetime, batch_id: int) -> None:
-        """Add answers sent up to ``latest``, and drop the batches sent wholly before ``horizon``."""
+    def append(
+        self, answers: DataFrame, latest: datetime, horizon: datetime, batch_id: int
+    ) -> None:
+        """Add answers sent up to ``latest``, and drop batches sent wholly before ``horizon``."""
         former, slot = self._latest.read(batch_id - 1) or {}, f"batch={batch_id}"
         if not (self._folder / slot).exists():
             writer = answers.write

@@ -13,7 +13,7 @@ MILLISECOND = timedelta(milliseconds=1)
 
 @pytest.fixture
 def result_of(spark, tmp_path):
-    """Runs a report over the lines of one log file, the payloads of one partition, or whole tables."""
+    """Runs a report over one log file's lines, one partition's payloads, or whole tables."""
 
     def run(report, lines=(), payloads=(), **tables):
         given = {
@@ -45,7 +45,7 @@ def test_clock_errors_begin_just_outside_the_files_day_and_its_month(result_of):
 
 def test_the_first_of_two_equally_heavy_batches_is_the_peak(result_of):
     sent = [(0, 0, "é"), (1, 4999, None), (0, 5000, "abc"), (0, 9999, "d"), (0, 10_000, "")]
-    topic = [(part, n, NOON + ms * MILLISECOND, None, text) for n, (part, ms, text) in enumerate(sent)]
+    topic = [(p, n, NOON + ms * MILLISECOND, None, text) for n, (p, ms, text) in enumerate(sent)]
     assert result_of(transport.batch_load_peaks, topup_topic=topic) == [(DAY, 5, 2, NOON, 4, 2)]
 
 

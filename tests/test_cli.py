@@ -13,7 +13,7 @@ LOG = [notice(), notice(order=2, ok=False, provinceCode="250"), request(ok=False
 
 @pytest.fixture
 def run(spark, tmp_path, province_file, warehouse, feed):
-    """Runs a command line in which LOG, DAYS, PROVINCES, TOPIC and OUTPUT stand for those options."""
+    """Runs a command line in which LOG, DAYS, PROVINCES, TOPIC and OUTPUT stand for options."""
     options = {
         "LOG": ["--input", write_lines(tmp_path / "logs/log_day=2024-03-01/gw01.json", LOG)],
         "DAYS": ["--first-day", "20240301", "--last-day", "20240301"],

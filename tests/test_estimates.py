@@ -178,8 +178,8 @@ def test_the_mixture_equals_a_plain_fit_of_every_duration(spark, data_dir):
 
 
 def test_overlapping_components_converge_in_few_passes(spark, monkeypatch):
-    passes, exact_step = [], duration_mixture._exact_step
-    monkeypatch.setattr(duration_mixture, "_exact_step", lambda *a: passes.append(a) or exact_step(*a))
+    passes, step = [], duration_mixture._exact_step
+    monkeypatch.setattr(duration_mixture, "_exact_step", lambda *a: passes.append(a) or step(*a))
     durations = np.exp(np.random.default_rng(4).normal(8, 0.5, 400)).round()
     notices = spark.createDataFrame(pd.DataFrame({"duration_ms": durations}))
     fitted = [row[1:4] for row in rows_of(fit_duration_mixture(notices))]

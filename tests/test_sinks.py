@@ -106,7 +106,7 @@ def test_an_upsert_makes_no_more_file_system_calls_after_many_restarts(
     calls, listed = [], []
     file_system, children = Folder._file_system, Folder.children
     monkeypatch.setattr(Folder, "_file_system", lambda f: calls.append(f) or file_system(f))
-    monkeypatch.setattr(Folder, "children", lambda f, prefix: listed.append(f) or children(f, prefix))
+    monkeypatch.setattr(Folder, "children", lambda f, *a: listed.append(f) or children(f, *a))
     counts = []
     for batch_id in range(1, 8):
         open_table().upsert(totals({MARCH: 1}), batch_id)
