@@ -45,10 +45,14 @@ def word_count(text: str = "text") -> Column:
 
 def mix_sources(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
     """The mix: each row of ``docs``, unchanged, as often as :func:`with_copies` says."""
-    share, copy = unused_name(), unused_name()
-    copies = F.array_repeat(F.lit(True), F.col(share)["copies"])
-    shared = _with_share(docs, mixture, size, share)
-    return shared.withColumn(copy, F.explode(copies)).drop(share, copy)
+    share = unused_name()
+    return repeated(_with_share(docs, mixture, size, share), F.col(share)["copies"]).drop(share)
+
+
+def repeated(rows: DataFrame, copies: Column) -> DataFrame:
+    """Each row as often as ``copies`` says."""
+    copy = unused_name()
+    return rows.withColumn(copy, F.explode(F.array_repeat(F.lit(True), copies))).drop(copy)
 
 
 def with_copies(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
