@@ -9,7 +9,6 @@ columns of the run above it that SQL can state; the tests compare the two.
 import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +16,14 @@ from airtally.folders import work_folder
 from airtally.llm.exact_dedup import exact_duplicates
 from airtally.llm.licenses import distinct_labels, with_licenses
 from airtally.llm.main_text import with_main_text
-from airtally.llm.mixing import Mixture, with_copies, word_count
+from airtally.llm.mixing import Mixture, repeated, with_copies, word_count
 from airtally.llm.personal_data import with_personal_data
 from airtally.llm.quality_classifier import QualityClassifier, fit_quality_classifier
 from airtally.llm.quality_rules import LENGTH_AND_REPETITION, with_verdict, write_ledger
-from airtally.llm.sentence_pieces import PieceModel, with_decoded_text, with_token_ids
+from airtally.llm.sentence_pieces import PieceModel, with_round_trip
 from airtally.llm.simhash import near_duplicates
 from airtally.llm.tables import store, whole_text
-from airtally.llm.tasks import batch_function, value_function
+from airtally.llm.tasks import value_function
 from airtally.llm.warc import read_records, write_archive
 
 TRAINING_MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_repeats=2)
@@ -61,10 +60,12 @@ def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, beside its source's target."""
     docs = corpus_table(spark, data_dir, "documents")
-    sizes = store(docs.select("doc_id", "source", word_count().alias("size"))).rows
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return with_copies(sizes, TRAINING_MIXTURE, F.col("size")).select(
-        "doc_id", "size", "source_size", "target", taken, "source", "copies"
+    number = F.monotonically_increasing_id().alias("number")
+    sizes = store(docs.select("doc_id", "source", word_count().alias("size"), number)).rows
+    planned = with_copies(sizes, TRAINING_MIXTURE, F.col("size"))
+    mix = repeated(planned, F.col("copies")).groupBy("number").agg(F.sum("size").alias("taken"))
+    return planned.join(mix, "number", "left").select(
+        "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
     )
 
 
@@ -206,15 +207,10 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_and_decoded(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Per row, its ``token_ids``, their digest as 32-bit integers, and that of their decoding."""
-
-    def digests(lists: pa.Array) -> list[str]:
-        ids, bounds = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
-        return [hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(bounds, bounds[1:])]
-
-    return with_decoded_text(with_token_ids(docs, model), model).select(
+    return with_round_trip(docs, model).select(
         "doc_id",
         F.array_size("token_ids").cast("long").alias("n_tokens"),
-        batch_function(digests, "string")("token_ids").alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )

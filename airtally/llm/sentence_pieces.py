@@ -8,11 +8,13 @@ sentencepiece library merges, so the ids are the same. The library only reads th
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import re
 import sys
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from airtally.llm.tables import whole_text
+from airtally.llm.tables import whole_text, with_fields
 from airtally.llm.tasks import batch_function
 from airtally.llm.words import flat_bytes
 
@@ -56,6 +58,24 @@ def with_decoded_text(docs: DataFrame, model: PieceModel, ids: str = "token_ids"
     return docs.withColumn("decoded", decode(F.col(ids).cast("array<int>")))
 
 
+def with_round_trip(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """:func:`with_token_ids` and then :func:`with_decoded_text`, in one Python worker per task.
+
+    It also adds ``ids_sha256``, the digest of the ids as little-endian 32-bit integers.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        lists = shared.value.encode(texts)
+        ids, bounds = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
+        digests = [hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)]
+        fields = {"token_ids": lists, "decoded": shared.value.decode(lists), "ids_sha256": digests}
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    result = "token_ids array<int>, decoded string, ids_sha256 string"
+    return with_fields(docs, batch_function(round_trip, result)(whole_text(text)))
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """A vocabulary as lookup tables, whose size depends on the model file alone.
