@@ -88,7 +88,7 @@ def find_captures(urls: DataFrame, path: str) -> DataFrame:
     return lines.select(capture.alias("capture")).select("capture.*")
 
 
-def read_records(urls: DataFrame, path: str, range_bytes: int = 4 * 1024 * 1024) -> DataFrame:
+def read_records(urls: DataFrame, path: str, range_bytes: int = 64 * 1024) -> DataFrame:
     """The records that :func:`find_captures` finds, each fetched by a range read.
 
     Gives ``page_id``, ``url``, ``record_type``, ``refers_to`` and ``payload``. For a revisit the
