@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from airtally.folders import Folder, work_folder
+from airtally.session import configured
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+# By default Spark leaves a join's hot key in one task if an aggregate can reuse the partitioning.
+_ALWAYS_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -36,7 +40,8 @@ def store(rows: DataFrame, parent: Folder | None = None) -> StoredTable:
     row_size = sum(map(_field_size, rows.schema.fields), F.lit(16).cast("long"))
     written = Observation()
     observed = rows.observe(written, F.count("*").alias("count"), F.sum(row_size).alias("size"))
-    observed.write.parquet(path)
+    with configured(spark, _ALWAYS_SPLIT_HOT_KEYS):
+        observed.write.parquet(path)
     measured = written.get
     saved = spark.read.schema(rows.schema).parquet(path)
     return StoredTable(saved, measured["count"], measured["size"] or 0)
