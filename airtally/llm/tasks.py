@@ -25,12 +25,19 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 def batch_function(
     compute: Callable[..., pa.Array | Iterable], result: str
 ) -> Callable[..., Column]:
-    """A column function: ``compute`` maps Arrow arrays to one value of type ``result`` per row."""
+    """A column function: ``compute`` maps Arrow arrays to one value of type ``result`` per row.
+
+    Batches that the session makes larger than ``BATCH_BYTES`` are computed in parts.
+    """
     prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
     def run(*columns: pa.Array) -> pa.Array:
+        middle = len(columns[0]) // 2
+        if middle and sum(column.nbytes for column in columns) > 2 * BATCH_BYTES:
+            halves = slice(middle), slice(middle, None)
+            return pa.concat_arrays([run(*(column[half] for column in columns)) for half in halves])
         values = compute(*columns)
         return values if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 

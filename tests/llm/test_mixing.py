@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally.llm.mixing import Mixture, mix_sources, source_rates, with_copies
+from airtally.llm.queries import source_mix
 from airtally.session import configured
 from tests.llm.support import documents, final_plan, odd_rows, with_clashes
 from tests.support import assert_same_rows, rows_of
@@ -61,3 +62,10 @@ def test_odd_rows_and_foreign_columns_pass_unchanged(spark):
 def test_weights_are_checked(weights):
     with pytest.raises(ValueError, match="weights"):
         Mixture(weights)
+
+
+def test_the_run_comes_near_each_target_with_whole_copies(spark, large_sample_dir):
+    mix = source_mix(spark, large_sample_dir)
+    assert mix.where("taken not in (0, size, 2 * size)").isEmpty()
+    for _, target, taken in mix.groupBy("source", "target").sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.15)

@@ -7,6 +7,7 @@ from airtally.llm.exact_dedup import exact_duplicates
 from airtally.llm.main_text import with_main_text
 from airtally.llm.mixing import mix_sources
 from airtally.llm.simhash import near_duplicates
+from airtally.llm.tasks import BATCH_BYTES, batch_function
 from airtally.session import configured
 from tests.llm.support import final_plan, run_sql
 from tests.support import rows_of
@@ -59,3 +60,11 @@ def test_a_table_is_broadcast_by_its_measured_size(spark):
     small, large = (tables.store(one_row.selectExpr(f"space({n}) as s")) for n in (9, 20_000_000))
     assert (small.count, large.count) == (1, 1)
     assert small.for_join() is not small.rows and large.for_join() is large.rows
+
+
+def test_python_works_on_small_batches_whatever_the_session_sends(spark):
+    with configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}):
+        batch_size = batch_function(lambda texts: [texts.nbytes] * len(texts), "long")
+        texts = spark.range(200, numPartitions=1).selectExpr("space(100000 + id) as text")
+        sizes = [size for (size,) in texts.select(batch_size("text")).collect()]
+    assert len(sizes) == 200 and max(sizes) <= 2 * BATCH_BYTES
