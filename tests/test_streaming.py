@@ -3,6 +3,7 @@
 import shutil
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -238,6 +239,17 @@ def test_deadlines_wait_for_a_partition_that_lags(spark, feed, tmp_path, batches
     assert rows_of(totals) == [("2024030112", 2, 0), ("2024030122", 1, 0)]
 
 
+def test_however_the_batches_fall_the_clock_overtakes_no_message(spark, tmp_path):
+    for order, cuts in product(["xabc", "axbc", "abxc", "abcx"], product(["", "-"], repeat=3)):
+        batches = "".join(name + cut for name, cut in zip(order, [*cuts, ""]))
+        clock = TopicClock(Folder(spark, str(tmp_path / batches)), ClockSettings(partitions=2))
+        unsent = {name: message[2] for name, message in LAGGING.items()}
+        for batch_id, batch in enumerate(batches.split("-")):
+            now = clock.advance({LAGGING[name][0]: unsent.pop(name) for name in batch}, batch_id)
+            assert all(now < sent_at for sent_at in unsent.values())
+        assert now == at(15)
+
+
 def test_the_clock_waits_for_unheard_and_silent_partitions(spark, tmp_path, monkeypatch):
     def time_after(batch_id, seconds, newest):
         monkeypatch.setattr(topic_clock, "time", SimpleNamespace(time=lambda: seconds))
