@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, scratch: Folder) -> StoredTable:
     result and the tables on the way to it are written below ``scratch``.
     """
     edges = store(_forests(links), scratch)
-    while edges.count and not _are_stars(edges.rows):
+    while not _are_stars(edges.rows):
         hooked = _small_star(_large_star(edges.rows, scratch), scratch)
         edges = store(_forests(hooked.withColumn("neighbours", F.array("parent"))), scratch)
     return edges

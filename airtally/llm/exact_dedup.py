@@ -159,7 +159,7 @@ def _with_variant(
     place = [*_NOMINATION, "index"]
     compared = chunks.groupBy(*place).agg((F.min("chunk") != F.max("chunk")).alias("differs"))
     disputed = store(compared.where("differs"), scratch)
-    if not disputed.count:
+    if disputed.rows.isEmpty():
         return prints.withColumn("variant", F.lit(""))
 
     versions = store(chunks.join(disputed.for_join(), place, "left_semi"), scratch).rows

@@ -136,7 +136,7 @@ def _links(nodes: DataFrame, max_distance: int, bucket_size: int, scratch: Folde
         )
         fetched = probes.join(store(buckets, scratch).rows, _BUCKET)
         links.append(fetched.select("node", near.alias("neighbours")).where("size(neighbours) > 0"))
-        if not crowded.count:
+        if crowded.rows.isEmpty():
             return reduce(DataFrame.union, links)
         entries, probes = (
             store(side.join(crowded.for_join(), _BUCKET, "left_semi"), scratch).rows

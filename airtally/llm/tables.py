@@ -2,8 +2,9 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
@@ -18,11 +19,10 @@ _ALWAYS_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Rows on shared storage, with their number and their size in memory."""
+    """Rows that are read from a folder on shared storage."""
 
     rows: DataFrame
-    count: int
-    size: int
+    folder: Folder
 
     def for_join(self) -> DataFrame:
         """The rows, broadcast if they are small.
@@ -30,21 +30,24 @@ class StoredTable:
         Larger ones are joined by shuffle. As they come straight from a table, adaptive execution
         is free to split the other side's hot keys over many tasks.
         """
-        return F.broadcast(self.rows) if self.size <= MAX_BROADCAST_BYTES else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the files are small, and also the rows in memory, which can be far larger."""
+        if self.folder.size() > MAX_BROADCAST_BYTES:
+            return False
+        row_size = sum(map(_field_size, self.rows.schema.fields), F.lit(16).cast("long"))
+        return self.rows.select(F.zeroifnull(F.sum(row_size))).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def store(rows: DataFrame, parent: Folder | None = None) -> StoredTable:
-    """Compute rows once, measure them, and save them where they outlive any executor."""
+    """Compute rows once, and save them where they outlive any executor."""
     spark = rows.sparkSession
-    path = (parent.new_child("table") if parent else work_folder(spark, "table")).path
-    row_size = sum(map(_field_size, rows.schema.fields), F.lit(16).cast("long"))
-    written = Observation()
-    observed = rows.observe(written, F.count("*").alias("count"), F.sum(row_size).alias("size"))
+    folder = parent.new_child("table") if parent else work_folder(spark, "table")
     with configured(spark, _ALWAYS_SPLIT_HOT_KEYS):
-        observed.write.parquet(path)
-    measured = written.get
-    saved = spark.read.schema(rows.schema).parquet(path)
-    return StoredTable(saved, measured["count"], measured["size"] or 0)
+        rows.write.parquet(folder.path)
+    return StoredTable(spark.read.schema(rows.schema).parquet(folder.path), folder)
 
 
 def _field_size(field: StructField) -> Column:

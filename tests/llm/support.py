@@ -45,6 +45,17 @@ def prose(seed: int, n_words: int = 120) -> str:
     return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 
 
+def junk(seed: int) -> str:
+    """Prose that is spoilt on purpose: by shouting, by symbols or by repeating one word."""
+    words = prose(seed).split()
+    spoilt = [[f"{w.upper()}!!" for w in words], [f"{w}###" for w in words], words[:1] * 99]
+    return " ".join(spoilt[seed % 3])
+
+
+TEXTS = [junk(n) if n % 4 == 0 else prose(n) for n in range(160)]
+LABELS = [(n, int(n % 4 != 0)) for n in range(160)]
+
+
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     """A table whose rows may leave out their last columns."""
     return pa.Table.from_pylist([dict(zip(SCHEMAS[name].names, r)) for r in rows], SCHEMAS[name])

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from airtally.llm.quality_classifier import drop_low_quality, fit_quality_classifier
 from airtally.llm.queries import corpus_table, is_held_out, quality_scores
 from tests.llm.support import (
+    LABELS,
     ODD_TEXTS,
+    TEXTS,
     arrow_table,
     documents,
+    junk,
     odd_rows,
     prose,
     with_clashes,
@@ -19,17 +22,6 @@ from tests.llm.support import (
 from tests.support import rows_of
 
 
-def junk(seed):
-    """Prose that is spoilt on purpose for the tests."""
-    words = prose(seed).split()
-    spoilt = [[f"{w.upper()}!!" for w in words], [f"{w}###" for w in words], words[:1] * 99]
-    return " ".join(spoilt[seed % 3])
-
-
-TEXTS = [junk(n) if n % 4 == 0 else prose(n) for n in range(160)]
-LABELS = [(n, int(n % 4 != 0)) for n in range(160)]
-
-
 def fit(spark, texts, labels, **settings):
     labelled = with_clashes(spark.createDataFrame(arrow_table("labels", labels)))
     return fit_quality_classifier(with_clashes(documents(spark, texts)), labelled, **settings)

@@ -8,6 +8,7 @@ from airtally.llm.main_text import with_main_text
 from airtally.llm.mixing import mix_sources
 from airtally.llm.simhash import near_duplicates
 from airtally.llm.tasks import BATCH_BYTES, batch_function
+from airtally.plans.estimates import failure_risk_model
 from airtally.session import configured
 from tests.llm.support import final_plan, run_sql
 from tests.support import rows_of
@@ -58,7 +59,7 @@ def test_an_archive_is_the_same_without_broadcasts(spark, no_broadcasts, odd_cor
 def test_a_table_is_broadcast_by_its_measured_size(spark):
     one_row = spark.range(1, numPartitions=1)
     small, large = (tables.store(one_row.selectExpr(f"space({n}) as s")) for n in (9, 20_000_000))
-    assert (small.count, large.count) == (1, 1)
+    assert large.folder.size() < tables.MAX_BROADCAST_BYTES
     assert small.for_join() is not small.rows and large.for_join() is large.rows
 
 
@@ -68,3 +69,8 @@ def test_python_works_on_small_batches_whatever_the_session_sends(spark):
         texts = spark.range(200, numPartitions=1).selectExpr("space(100000 + id) as text")
         sizes = [size for (size,) in texts.select(batch_size("text")).collect()]
     assert len(sizes) == 200 and max(sizes) <= 2 * BATCH_BYTES
+
+
+def test_fitted_models_can_still_be_sent_to_tasks_after_a_table_is_measured(spark, odd_dir):
+    assert tables.store(spark.range(1)).is_small
+    assert failure_risk_model(spark, odd_dir).collect()
