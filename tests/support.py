@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.sinks.jdbc import JdbcWarehouse
 from airtally.sources.topics import FolderTopic
+from airtally.streaming.job import StreamSettings
 
 NOON = datetime(2024, 3, 1, 12)
 PROVINCE_LINES = ["100 北京", "250 江苏"]
@@ -162,6 +163,13 @@ class Feed:
         self._next_offset += len(messages)
 
 
+def forget_saved_position(settings: StreamSettings, batch_id: int) -> None:
+    """Make it look as if a job had stopped between a batch's outputs and its saved position."""
+    commits = Path(settings.output, "_checkpoint", "commits")
+    (commits / str(batch_id)).unlink()
+    (commits / f".{batch_id}.crc").unlink(missing_ok=True)
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, sorted with nulls last."""
     if isinstance(table, pa.Table):

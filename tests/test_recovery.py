@@ -4,8 +4,6 @@ Each job is stopped before every table write of a batch, and once more between a
 write and its saved position. Each restart builds the job anew, so only what is stored survives.
 """
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -21,7 +19,7 @@ from airtally.streaming.order_status import OrderStatusJob
 from airtally.streaming.positions import PartitionLedgerJob, ResumeJob
 from airtally.streaming.raw import ArchiveJob, QuarantineJob
 from tests.odd_data import PROVINCE_LINES, odd_messages
-from tests.support import assert_same_rows, rows_of, run_sql, write_lines
+from tests.support import assert_same_rows, forget_saved_position, rows_of, run_sql, write_lines
 
 STOP = "made-up stop"
 
@@ -81,12 +79,6 @@ def restart_until_done(new_job):
     pytest.fail("the job never got past its stops")
 
 
-def forget_saved_position(settings, batch_id):
-    commits = Path(settings.output, "_checkpoint", "commits")
-    (commits / str(batch_id)).unlink()
-    (commits / f".{batch_id}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("job_class", EXPECTED)
 def test_stops_leave_no_trace(spark, odd_dir, arguments, feed, settings, monkeypatch, job_class):
     def new_job():

@@ -25,8 +25,17 @@ from airtally.streaming.order_status import OrderStatusJob
 from airtally.streaming.positions import PartitionLedgerJob, RecoveryDrill, ResumeJob
 from airtally.streaming.raw import ArchiveJob, QuarantineJob
 from airtally.streaming.topic_clock import ClockSettings, TopicClock
-from tests.support import NOON, at, embedded_database, notice, request, rows_of, stamp, write_lines
-from tests.test_recovery import forget_saved_position
+from tests.support import (
+    NOON,
+    at,
+    embedded_database,
+    forget_saved_position,
+    notice,
+    request,
+    rows_of,
+    stamp,
+    write_lines,
+)
 
 
 def test_the_running_job_keeps_totals_and_snapshots(spark, feed, settings, hashes, tmp_path):
