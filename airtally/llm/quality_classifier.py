@@ -125,15 +125,15 @@ def fit_quality_classifier(
         .limit(max_examples)
         .collect()
     )
-    counts = np.zeros((len(sample), _TERMS))
-    for row, example in zip(counts, sample):
-        terms, occurrences = np.frombuffer(example.counts, np.int32).reshape(2, -1)
-        row[terms] = occurrences
-    frequencies = np.sqrt(counts, out=counts)
-    rarity = 1 + np.log((1 + len(sample)) / (1 + np.count_nonzero(frequencies, axis=0)))
-    projection = rarity[:, None] * _principal_axes(_unit(frequencies * rarity), dimensions)
+    vectors = np.zeros((len(sample), _TERMS))
+    for vector, example in zip(vectors, sample):
+        terms, counts = np.frombuffer(example.counts, np.int32).reshape(2, -1)
+        vector[terms] = np.sqrt(counts)
+    rarity = 1 + np.log((1 + len(sample)) / (1 + np.count_nonzero(vectors, axis=0)))
+    vectors *= rarity
+    axes = _principal_axes(_unit(vectors), dimensions)
     votes = np.array([example.label for example in sample])
-    return QualityClassifier(projection, _unit(frequencies @ projection), votes, neighbours)
+    return QualityClassifier(rarity[:, None] * axes, _unit(vectors @ axes), votes, neighbours)
 
 
 def drop_low_quality(
@@ -185,5 +185,6 @@ def _principal_axes(rows: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Scale each row to length 1, in place."""
     lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
     return np.divide(vectors, lengths, out=vectors, where=lengths > _TIE)
