@@ -19,7 +19,9 @@ def province_load_clusters(notices: DataFrame, clusters: int = 3) -> DataFrame:
     A ``cluster`` is named after its lowest province, and ``distance`` runs from a province's
     profile to its cluster's mean. There are fewer clusters only if fewer profiles differ.
     """
-    profiles = checkpointed(_profiles(notices)).withColumn("features", array_to_vector("profile"))
+    # The seeded start picks rows by their position, which must not depend on the notices' files.
+    ordered = checkpointed(_profiles(notices).orderBy("province"))
+    profiles = ordered.withColumn("features", array_to_vector("profile"))
     k = min(clusters, profiles.select("profile").distinct().count())
     if k < 2:
         assigned = profiles.withColumn("prediction", F.lit(0))
