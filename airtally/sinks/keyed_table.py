@@ -58,6 +58,11 @@ def replacing(*keys: str) -> Merge:
     return merge
 
 
+def superseding(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """A merge in which the changes are all the new rows of the slices that they touch."""
+    return changes
+
+
 def period_slices(column: str, grain: str) -> Column:
     """Slices by the month, day or hour that a key column begins with."""
     return F.coalesce(period(column, grain).try_cast("bigint"), F.lit(0))
@@ -189,15 +194,20 @@ def current_rows(table: Folder) -> DataFrame:
 
 
 def superseded_folders(table: Folder) -> list[Folder]:
-    """The versions of a keyed table that neither a read nor a repeated batch needs any more.
+    """The versions and slices of a keyed table that no read or repeated batch needs any more.
 
     A job clears away only what it wrote itself, so every run leaves its last versions behind.
     This lists them for a retention tool; it removes nothing.
     """
-    newest = _newest(table)
-    needed = _before_batch(table, newest, newest.last_batch_id)
-    unused = set(_listed_numbers(table)) - set(needed.holders.values())
-    return [_version_folder(table, number) for number in sorted(unused) if number < needed.number]
+    needed, unused = _newest(table), []
+    if needed.last_batch_id != NO_BATCH:
+        needed = _before_batch(table, needed, needed.last_batch_id)
+    for number in sorted(number for number in _listed_numbers(table) if number < needed.number):
+        version = _version_folder(table, number)
+        held = {name for name, holder in needed.holders.items() if holder == number}
+        parts = version.children("slice=") if held else [version]
+        unused += [part for part in parts if part.name not in held]
+    return unused
 
 
 def _version_folder(table: Folder, number: int) -> Folder:

@@ -20,7 +20,7 @@ from airtally.operators.events import NOTICE, REQUEST, mark_notices, of_kind, pa
 from airtally.operators.indicators import notice_measures
 from airtally.session import cached, run_together
 from airtally.sinks.batch_table import BatchTable
-from airtally.sinks.keyed_table import KeyedTable, adding
+from airtally.sinks.keyed_table import KeyedTable, adding, superseding
 from airtally.sources.topics import MessageSource
 from airtally.streaming.job import MicroBatchJob, StreamSettings
 from airtally.streaming.topic_clock import BatchNotes, ClockSettings, TopicClock, earlier
@@ -202,4 +202,4 @@ def _newest_sent(batch: DataFrame) -> dict[int, datetime]:
 
 def _carried(folder: Folder, schema: str) -> KeyedTable:
     """State that each batch hands on, whole, to the next."""
-    return KeyedTable(folder, schema, lambda former, current: current, keep_versions=2)
+    return KeyedTable(folder, schema, superseding, keep_versions=2)

@@ -12,14 +12,17 @@ from typing import Self
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.folders import Folder, OwnFolder
 from airtally.sinks.jdbc import JdbcWarehouse
 from airtally.sources.topics import FolderTopic
 from airtally.streaming.job import StreamSettings
 
 NOON = datetime(2024, 3, 1, 12)
 PROVINCE_LINES = ["100 北京", "250 江苏"]
+STOP = "made-up stop"
 
 _COLUMNS = {
     "service_log": {"gateway": pa.string(), "log_day": pa.date32(), "line": pa.string()},
@@ -170,6 +173,19 @@ def forget_saved_position(settings: StreamSettings, batch_id: int) -> None:
     (commits / f".{batch_id}.crc").unlink(missing_ok=True)
 
 
+def fail_each_write_once(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Stop a job, with ``STOP``, the first time that it is about to publish each folder."""
+    publish, failed = OwnFolder.move_to, set()
+
+    def move_to(folder: OwnFolder, target: Folder) -> OwnFolder:
+        if target.path not in failed:
+            failed.add(target.path)
+            raise OSError(STOP)
+        return publish(folder, target)
+
+    monkeypatch.setattr(OwnFolder, "move_to", move_to)
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, sorted with nulls last."""
     if isinstance(table, pa.Table):
