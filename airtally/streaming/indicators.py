@@ -266,6 +266,7 @@ class IndicatorsJob(MicroBatchJob):
         self.quarantine = BatchTable(self.output / "quarantine", QUARANTINE_SCHEMA)
         self.positions = positions_table(self.output / "positions")
         self.counters = IndicatorCounters(self.output, mirrors)
+        self._journal = self.output / "_journal"
 
     def take_over(self, positions: DataFrame, counters: DataFrame) -> None:
         """Continue from a predecessor's positions and counters. A restart must be told the same."""
@@ -274,12 +275,22 @@ class IndicatorsJob(MicroBatchJob):
         if not self.positions.exists():
             self.positions.upsert(positions)
 
+    def prepare_start(self, checkpoint: Folder) -> None:
+        """Only a consumer group keeps a journal, and its batch ids are not its checkpoint's."""
+        if self._journal.exists():
+            raise ValueError(f"{self.output.path} is kept by a consumer group; name that group")
+        super().prepare_start(checkpoint)
+
+    def messages(self) -> DataFrame:
+        """The stream of the messages to count."""
+        return self._topic.stream(self.spark)
+
     def source(self) -> DataFrame:
         def only_for(kind: str, names: Iterable[str]) -> list[Column]:
             return [F.when(F.col("kind") == kind, F.col(name)).alias(name) for name in names]
 
         return notice_measures(
-            parse_events(self._topic.stream(self.spark), "payload"),
+            parse_events(self.messages(), "payload"),
             F.col("partition_id").alias("read_partition"),
             F.col("msg_offset").alias("read_offset"),
             F.when(F.col("kind") == NOTICE, F.col("minute")).alias("notice_minute"),
@@ -288,6 +299,13 @@ class IndicatorsJob(MicroBatchJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self.sum_batch(batch)) as sums:
+            # Fills the cache, so that the parallel writes do not race to compute it.
+            sums.count()
+            self.write_outputs(sums, batch_id)
+
+    def sum_batch(self, batch: DataFrame) -> DataFrame:
+        """All that the outputs need: rows per minute and province, bad message and partition."""
         # Only a bad message has kept its position, so it passes through the sum as its own row.
         keys = ["notice_minute", "province_code", *QUARANTINE_COLUMNS]
         sums = (
@@ -295,20 +313,25 @@ class IndicatorsJob(MicroBatchJob):
             .agg(*measure_sums(), (F.max("read_offset") + 1).alias("next_offset"))
             .withColumnRenamed("notice_minute", "minute")
         )
-        with cached(with_province(sums, self._provinces)) as rows:
-            # Fills the cache, so that the parallel writes do not race to compute it.
-            rows.count()
-            measures, rejected = (rows.where(F.isnotnull(name)) for name in ("minute", "reason"))
-            run_together(
-                self.spark,
-                partial(self.quarantine.append, rejected, batch_id),
-                partial(self.daily_totals.update, measures, batch_id),
-                partial(self.hourly_failures.update, measures, batch_id),
-                partial(self.province_snapshots.update, measures, batch_id),
-                partial(self.hourly_paid_snapshots.update, measures, batch_id),
-            )
-            ends = rows.select(F.col("read_partition").alias("partition_id"), "next_offset")
-            self.positions.upsert(ends.where(F.isnotnull("partition_id")), batch_id)
+        return with_province(sums, self._provinces)
+
+    def write_outputs(self, sums: DataFrame, batch_id: int) -> None:
+        """Take a batch's sums into every output that lacks them, and then save its positions."""
+        measures, rejected = (sums.where(F.isnotnull(name)) for name in ("minute", "reason"))
+        run_together(
+            self.spark,
+            partial(self.quarantine.append, rejected, batch_id),
+            partial(self.daily_totals.update, measures, batch_id),
+            partial(self.hourly_failures.update, measures, batch_id),
+            partial(self.province_snapshots.update, measures, batch_id),
+            partial(self.hourly_paid_snapshots.update, measures, batch_id),
+        )
+        ends = sums.select(F.col("read_partition").alias("partition_id"), "next_offset")
+        self.save_positions(ends.where(F.isnotnull("partition_id")), batch_id)
+
+    def save_positions(self, ends: DataFrame, batch_id: int) -> None:
+        """Store the ``next_offset`` of each partition that a batch has read."""
+        self.positions.upsert(ends, batch_id)
 
     def overview(self) -> DataFrame:
         """All four indicators in one table, with the snapshots summed over their batches."""

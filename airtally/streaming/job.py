@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from airtally.folders import Folder
 from airtally.session import cached, configured
 
+_STARTED = "_started"
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -53,17 +55,24 @@ class StreamJob(ABC):
     def writer(self) -> DataStreamWriter:
         """The query from source to sink, without a trigger or a checkpoint."""
 
-    def _start(self, **trigger: str | bool) -> StreamingQuery:
-        checkpoint = self.settings.checkpoint or (self.output / "_checkpoint").path
-        started_before = self.output / "_started"
-        if started_before.exists() and not Folder(self.spark, checkpoint).exists():
+    def has_run(self) -> bool:
+        """Whether a job was ever started on this output."""
+        return (self.output / _STARTED).exists()
+
+    def prepare_start(self, checkpoint: Folder) -> None:
+        """Called before each start, to refuse one that would leave the outputs wrong."""
+        if self.has_run() and not checkpoint.exists():
             raise ValueError(
-                f"{self.output.path} is in use, but its checkpoint is not at {checkpoint}; "
+                f"{self.output.path} is in use, but its checkpoint is not at {checkpoint.path}; "
                 "a new one would number its batches from 0 again"
             )
+
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        checkpoint = self.settings.checkpoint or (self.output / "_checkpoint").path
+        self.prepare_start(Folder(self.spark, checkpoint))
         with configured(self.spark, {**self.conf, **self.settings.conf}):
             query = self.writer().trigger(**trigger).start(checkpointLocation=checkpoint)
-        started_before.create()
+        (self.output / _STARTED).create()
         return query
 
 

@@ -23,16 +23,17 @@ from airtally.sources.topics import MessageSource
 from airtally.streaming.job import MicroBatchJob, StreamSettings
 
 _HOUR_AND_CODE = ["hour", "province_code"]
+_POSITION_SCHEMA = "partition_id bigint, next_offset bigint"
 
 
 def positions_table(folder: Folder) -> KeyedTable:
     """The first unread offset of each partition. A position never moves backwards."""
+    return KeyedTable(folder, _POSITION_SCHEMA, _furthest)
 
-    def furthest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        both = stored.union(changes.select(*stored.columns))
-        return both.groupBy("partition_id").agg(F.max("next_offset").alias("next_offset"))
 
-    return KeyedTable(folder, "partition_id bigint, next_offset bigint", furthest)
+def group_positions_table(folder: Folder) -> KeyedTable:
+    """Like :func:`positions_table`, but with a row per ``group_name`` and partition."""
+    return KeyedTable(folder, f"group_name string, {_POSITION_SCHEMA}", _furthest)
 
 
 class ResumeJob(MicroBatchJob):
@@ -155,3 +156,9 @@ class RecoveryDrill:
 
 def _next_offset() -> Column:
     return (F.max("msg_offset") + 1).alias("next_offset")
+
+
+def _furthest(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    both = stored.union(changes.select(*stored.columns))
+    keys = stored.drop("next_offset").columns
+    return both.groupBy(*keys).agg(F.max("next_offset").alias("next_offset"))
