@@ -59,3 +59,12 @@ LOG_QUARANTINE = Table(
     replace_by=("log_day",),
     lanes=_EVENT_LANES,
 )
+
+RECOVERED_MESSAGES = Table(
+    "recovered_messages",
+    "partition_id bigint, msg_offset bigint, payload string, kind string, request_id string, "
+    "province_code string, result string, success boolean, fee double, "
+    "started_at timestamp_ntz, ended_at timestamp_ntz, duration_ms bigint",
+)
+
+DISMISSED_MESSAGES = Table("dismissed_messages", "partition_id bigint, msg_offset bigint")

@@ -94,12 +94,17 @@ def parse_events(rows: DataFrame, text: str = "line") -> DataFrame:
     - ``duration_ms``: end minus start, for successful notices only
     - ``day``, ``hour``, ``minute``: the periods that the request id begins with
     """
-    checked = with_json_object(rows, text, LOG_SCHEMA, "_fields")
+    return events_of(with_json_object(rows, text, LOG_SCHEMA, "_fields"))
+
+
+def events_of(objects: DataFrame) -> DataFrame:
+    """Replace ``_fields``, of ``LOG_SCHEMA`` and null for bad JSON, by the event columns."""
+    checked, kept = objects, [name for name in objects.columns if name != "_fields"]
     for columns in _validation_steps():
         checked = checked.withColumns(columns)
     # Filters are not pushed through a generator. Without this one, Catalyst would copy the
     # JSON parse into every later predicate, once for each field that the predicate mentions.
-    events = checked.select(*rows.columns, F.inline(F.array(F.struct(*_EVENT_COLUMNS))))
+    events = checked.select(*kept, F.inline(F.array(F.struct(*_EVENT_COLUMNS))))
     return events.withColumns(_derived_columns())
 
 
