@@ -6,7 +6,7 @@ out of the process list.
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Iterable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +20,13 @@ from airtally.jobs.failure_report import report_day, run_failure_report
 from airtally.jobs.log_replay import replay_log, resend_lost_lines
 from airtally.jobs.notice_reports import NOTICE_REPORTS, stored_notices
 from airtally.jobs.rebuilds import rebuild_counters, write_minute_totals
+from airtally.jobs.reprocessing import Quarantine
+from airtally.jobs.success_history import SuccessHistory
 from airtally.jobs.tables import FAILURE_REPORT
 from airtally.operators.events import parse_notices
 from airtally.operators.messages import consumer_lag
 from airtally.operators.provinces import with_province
+from airtally.operators.spellings import Spellings
 from airtally.plans.catalog import PLANS
 from airtally.session import build_session
 from airtally.sinks.batch_table import compacted_folders, history_rows
@@ -35,6 +38,7 @@ from airtally.sinks.redis_hashes import RedisHashes
 from airtally.sinks.warehouse import ParquetWarehouse
 from airtally.sources.files import load_provinces, read_log_files
 from airtally.sources.topics import FolderTopic, KafkaTopic, Topic
+from airtally.streaming.consumer_group import ConsumerGroupJob
 from airtally.streaming.deadlines import ClosedHoursJob, OverdueRequestsJob
 from airtally.streaming.deduplication import DeduplicatedSummaryJob
 from airtally.streaming.failures import FailureAlertsJob, FailureRankingJob
@@ -44,6 +48,7 @@ from airtally.streaming.log_files import LateFileMergeJob, LogShippingJob
 from airtally.streaming.order_status import OrderStatusJob
 from airtally.streaming.positions import PartitionLedgerJob, ResumeJob
 from airtally.streaming.raw import ArchiveJob, QuarantineJob
+from airtally.streaming.silences import SilenceAlertsJob
 from airtally.streaming.topic_clock import ClockSettings
 
 Action = Callable[[SparkSession, Namespace], StreamJob | None]
@@ -171,6 +176,28 @@ def _takeover(parser: ArgumentParser, required: bool = False) -> None:
     )
 
 
+def _group(parser: ArgumentParser) -> None:
+    meaning = "run as this consumer group, from and to the table of positions in that folder"
+    parser.add_argument("--group", nargs=2, metavar=("NAME", "FOLDER"), help=meaning)
+
+
+def _silence(parser: ArgumentParser) -> None:
+    meaning = "the longest silence that raises no alert (default: %(default)s)"
+    parser.add_argument("--limit", type=_minutes, default="60", metavar="MINUTES", help=meaning)
+
+
+def _cutoff(parser: ArgumentParser) -> None:
+    meaning = "the first day that keeps its snapshots, as yyyyMMdd"
+    parser.add_argument("--cutoff", required=True, type=date.fromisoformat, help=meaning)
+
+
+def _respelling(parser: ArgumentParser) -> None:
+    parser.add_argument("--admit", metavar="TABLE", help="a stream's quarantine to take in first")
+    _add_settings(parser, "--field-name", "another name of a field, as service_name=serviceName")
+    meaning = "another format of the end time, such as 'yyyy-MM-dd HH:mm:ss'"
+    parser.add_argument("--time-format", action="append", default=[], help=meaning)
+
+
 def _table(parser: ArgumentParser) -> None:
     parser.add_argument("table", help="folder of one table in a job's output")
 
@@ -217,11 +244,15 @@ def _positive(text: str) -> int:
     return int(text)
 
 
-@_command("indicators", _topic, _provinces, _stream, _takeover, _database, _redis)
+@_command("indicators", _topic, _provinces, _stream, _group, _takeover, _database, _redis)
 def _indicators(spark: SparkSession, args: Namespace) -> StreamJob:
     """Keep the four live indicators and quarantine bad messages."""
     mirrors = Mirrors(_database_of(spark, args), _hashes_of(args))
-    job = IndicatorsJob(spark, _topic_of(args), _settings_of(args), args.provinces, mirrors)
+    common = spark, _topic_of(args), _settings_of(args), args.provinces
+    if args.group:
+        job = ConsumerGroupJob(*common, *args.group, mirrors)
+    else:
+        job = IndicatorsJob(*common, mirrors)
     if args.take_over:
         job.take_over(*_predecessor_of(spark, args))
     return job
@@ -304,6 +335,34 @@ def _rebuild_minutes(spark: SparkSession, args: Namespace) -> None:
     write_minute_totals(_notices_of(spark, args), ParquetWarehouse(spark, args.output), days)
 
 
+@_command("record-history", _topic, _rebuilt_days, _provinces, _output)
+def _record_history(spark: SparkSession, args: Namespace) -> None:
+    """Store some days' five-second snapshots of province success rates from the topic."""
+    notices = parse_notices(_topic_of(args).read(spark), "payload")
+    named = with_province(notices, load_provinces(spark, args.provinces))
+    SuccessHistory(Folder(spark, args.output)).record(named, Days(args.first_day, args.last_day))
+
+
+@_command("compact-history", _output, _cutoff)
+def _compact_history(spark: SparkSession, args: Namespace) -> None:
+    """Merge the recorded snapshots before a day into one row per province and hour."""
+    history = SuccessHistory(Folder(spark, args.output))
+    if not history.table.exists():
+        raise ValueError(f"{args.output} holds no recorded history")
+    history.compact(args.cutoff)
+
+
+@_command("reprocess", _output, _respelling)
+def _reprocess(spark: SparkSession, args: Namespace) -> None:
+    """Judge quarantined messages again with other spellings, and recover the usable ones."""
+    spellings = Spellings(dict(args.field_name), args.time_format)
+    quarantine = Quarantine(Folder(spark, args.output))
+    if args.admit:
+        quarantine.admit(_rows_of(Folder(spark, args.admit)))
+    quarantine.reprocess(spellings)
+    quarantine.outcomes().groupBy("outcome").count().orderBy("outcome").show()
+
+
 @_command("resume", _topic, _provinces, _stream, partial(_takeover, required=True), _redis)
 def _resume(spark: SparkSession, args: Namespace) -> StreamJob:
     """Take over a consumer group's counters and add what it had not read."""
@@ -334,6 +393,13 @@ def _failure_alerts(spark: SparkSession, args: Namespace) -> StreamJob:
     return FailureAlertsJob(spark, _topic_of(args), _settings_of(args), provinces)
 
 
+@_command("silence-alerts", _topic, _provinces, _stream, _silence)
+def _silence_alerts(spark: SparkSession, args: Namespace) -> StreamJob:
+    """Keep alerts for provinces whose notices have stopped arriving."""
+    provinces = load_provinces(spark, args.provinces)
+    return SilenceAlertsJob(spark, _topic_of(args), _settings_of(args), provinces, args.limit)
+
+
 @_command("order-status", _topic, _stream, _slices)
 def _order_status(spark: SparkSession, args: Namespace) -> StreamJob:
     """Keep each order's newest result."""
@@ -385,8 +451,7 @@ def _create_views(spark: SparkSession, args: Namespace) -> None:
 @_command("show", _table)
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Show the current rows of a streaming job's totals or history, highest keys first."""
-    table = Folder(spark, args.table)
-    rows = current_rows(table) if is_keyed_table(table) else history_rows(table)
+    rows = _rows_of(Folder(spark, args.table))
     rows.orderBy(rows.columns, ascending=False).show(_SHOWN_ROWS, truncate=False)
 
 
@@ -418,6 +483,12 @@ def _save_or_show(result: DataFrame, args: Namespace) -> None:
         result.show(_SHOWN_ROWS, truncate=60)
 
 
+def _rows_of(table: Folder) -> DataFrame:
+    if (table / "_spark_metadata").exists():
+        return table.spark.read.parquet(table.path)
+    return current_rows(table) if is_keyed_table(table) else history_rows(table)
+
+
 def _notices_of(spark: SparkSession, args: Namespace) -> DataFrame:
     notices = parse_notices(read_log_files(spark, args.input))
     return with_province(notices, load_provinces(spark, args.provinces))

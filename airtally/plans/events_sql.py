@@ -24,7 +24,13 @@ def _time_sql(text: str) -> str:
         THEN try_strptime(left({text}, 17), '%Y%m%d%H%M%S%g') END"""
 
 
-def _events_sql(table: str, text: str) -> str:
+def events_sql(
+    table: str,
+    text: str,
+    service_name: str = "doc ->> 'serviceName'",
+    end_text: str = "doc ->> 'receiveNotifyTime'",
+) -> str:
+    """The opening for column ``text`` of a table, given how to read two fields of its ``doc``."""
     return f"""
 WITH provinces AS ({PROVINCE_DIMENSION_SQL}),
 objects AS (
@@ -33,15 +39,15 @@ objects AS (
 ),
 fields AS (
     SELECT *,
-        CASE lower(doc ->> 'serviceName')
+        CASE lower({service_name})
             WHEN 'rechargenotifyreq' THEN 'notice'
             WHEN 'sendrechargereq' THEN 'request'
-            ELSE if((doc ->> 'serviceName') IS NULL, 'none', 'other')
+            ELSE if(({service_name}) IS NULL, 'none', 'other')
         END AS service,
         doc ->> 'bussinessRst' AS result,
         doc ->> 'chargefee' AS fee_text,
         doc ->> 'requestId' AS request_id,
-        doc ->> 'receiveNotifyTime' AS end_text,
+        {end_text} AS end_text,
         doc ->> 'provinceCode' AS province_code
     FROM objects
 ),
@@ -85,5 +91,5 @@ order_events AS (SELECT * FROM notices UNION ALL BY NAME SELECT * FROM requests)
 """
 
 
-LOG_EVENTS_SQL = _events_sql("service_log", "line")
-TOPIC_EVENTS_SQL = _events_sql("topup_topic", "payload")
+LOG_EVENTS_SQL = events_sql("service_log", "line")
+TOPIC_EVENTS_SQL = events_sql("topup_topic", "payload")

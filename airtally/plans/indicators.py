@@ -1,5 +1,7 @@
 """The business indicators, rebuilt from stored logs or from the retained topic."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from airtally.folders import work_folder
 from airtally.jobs import rebuilds, tables
 from airtally.jobs.days import ALL_DAYS
 from airtally.jobs.failure_report import run_failure_report, write_failure_report
+from airtally.jobs.success_history import SuccessHistory
 from airtally.operators import indicators, revenue
 from airtally.operators.counters import COUNTER_KEY
 from airtally.operators.events import parse_requests
@@ -195,6 +198,25 @@ FROM notices GROUP BY slot_start, province
 """
 
 
+def snapshot_history_compaction_job(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 11)
+) -> DataFrame:
+    """The stored history of success rates, once its days before the cutoff are merged to hours."""
+    data, history = Dataset(spark, data_dir), SuccessHistory(work_folder(spark, "history"))
+    history.record(with_province(data.topic_notices(), data.provinces()), ALL_DAYS)
+    history.compact(cutoff)
+    return history.read()
+
+
+COMPACTED_HISTORY_SQL = f"""{TOPIC_EVENTS_SQL},
+sized AS (SELECT *, if(sent_at < DATE '2024-03-11', 3600, 5) AS slot_seconds FROM notices)
+SELECT time_bucket(to_seconds(slot_seconds), sent_at) AS slot_start, province, slot_seconds,
+    count(DISTINCT time_bucket(INTERVAL 5 SECOND, sent_at)) AS snapshots,
+    count(*) AS total, count(*) FILTER (ok) AS success, {SUCCESS_RATE_SQL} AS success_rate
+FROM sized GROUP BY slot_start, province, slot_seconds
+"""
+
+
 def counter_rebuild_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter store after a repair from the logs, with what was done to each counter."""
     data, store = Dataset(spark, data_dir), CounterStore(work_folder(spark, "counters"))

@@ -1,9 +1,12 @@
 """The streaming jobs, each run over the whole stored topic."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.operators.messages import message_volumes
+from airtally.folders import work_folder
+from airtally.operators.messages import consumer_lag, message_volumes
 from airtally.plans.events_sql import TOPIC_EVENTS_SQL
 from airtally.plans.indicators import (
     COUNTER_INCREMENTS_SQL,
@@ -14,8 +17,16 @@ from airtally.plans.indicators import (
     STACKED_INDICATORS_SQL,
     SUCCESS_RATE_SQL,
 )
-from airtally.plans.replay import follow_topic, in_offset_order, province_file, replay_topic
+from airtally.plans.replay import (
+    delivered_topic,
+    follow_topic,
+    in_offset_order,
+    new_stream_settings,
+    province_file,
+    replay_topic,
+)
 from airtally.sources.dataset import Dataset
+from airtally.streaming.consumer_group import ConsumerGroupJob
 from airtally.streaming.deadlines import ClosedHoursJob, OverdueRequestsJob
 from airtally.streaming.deduplication import DeduplicatedSummaryJob
 from airtally.streaming.failures import FailureAlertsJob, FailureRankingJob
@@ -30,6 +41,7 @@ from airtally.streaming.indicators import (
 from airtally.streaming.order_status import OrderStatusJob
 from airtally.streaming.positions import PartitionLedgerJob, RecoveryDrill, ResumeJob
 from airtally.streaming.raw import ArchiveJob, QuarantineJob
+from airtally.streaming.silences import SilenceAlertsJob
 
 
 def stream_indicators_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +115,57 @@ GROUP BY ALL
 """
 
 
+def stream_published_positions_job(
+    spark: SparkSession, data_dir: str, group: str = "group01"
+) -> DataFrame:
+    """All groups' positions and backlogs once the main job has read on for one, and its totals.
+
+    After the first batch a new instance takes over, without the first one's checkpoint.
+    """
+    data, settings = Dataset(spark, data_dir), new_stream_settings(spark)
+    offsets, elsewhere = (work_folder(spark, name).path for name in ("offsets", "checkpoint"))
+    with province_file(data) as names, delivered_topic(data, in_offset_order) as (topic, batches):
+        first, successor = (
+            ConsumerGroupJob(spark, topic, own_settings, names, group, offsets)
+            for own_settings in (settings, replace(settings, checkpoint=elsewhere))
+        )
+        first.published.upsert(data.table("saved_offsets"))
+        for number, _ in enumerate(batches):
+            (successor if number else first).catch_up()
+
+    positions = successor.published.read()
+    lag = consumer_lag(data.table("topup_topic"), positions)
+    total = successor.daily_totals.read().agg(F.sum("total")).scalar()
+    failed = successor.hourly_failures.read().agg(F.sum("failed")).scalar()
+    return positions.join(lag, positions.columns, "left").select(
+        *positions.columns,
+        F.zeroifnull("unread").alias("unread"),
+        F.zeroifnull(total).alias("job_total"),
+        F.zeroifnull(failed).alias("job_failed"),
+    )
+
+
+PUBLISHED_POSITIONS_SQL = f"""{TOPIC_EVENTS_SQL},
+taken AS (
+    SELECT partition_id, msg_offset FROM topup_topic t ANTI JOIN saved_offsets s
+    ON s.group_name = 'group01' AND s.partition_id = t.partition_id AND t.msg_offset < s.next_offset
+),
+counted AS (SELECT ok FROM notices JOIN taken USING (partition_id, msg_offset)),
+published AS (
+    SELECT group_name, partition_id, max(next_offset) AS next_offset
+    FROM (SELECT group_name, partition_id, next_offset FROM saved_offsets
+          UNION ALL SELECT 'group01', partition_id, msg_offset + 1 FROM taken)
+    GROUP BY ALL
+)
+SELECT *,
+    (SELECT count(*) FROM topup_topic t
+     WHERE t.partition_id = p.partition_id AND t.msg_offset >= p.next_offset) AS unread,
+    (SELECT count(*) FROM counted) AS job_total,
+    (SELECT count(*) FROM counted WHERE NOT ok) AS job_failed
+FROM published p
+"""
+
+
 def stream_crash_recovery(spark: SparkSession, data_dir: str, stop_in_batch: int = 1) -> DataFrame:
     """Each partition's totals and position after a stop between writing the two, and a restart."""
     data, drill = Dataset(spark, data_dir), RecoveryDrill(stop_in_batch)
@@ -162,6 +225,20 @@ FROM windowed GROUP BY province, window_start HAVING total >= 5 AND 2 * failed >
 """
 
 
+def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that a province sent no notice for over an hour, and when it resumed."""
+    data = Dataset(spark, data_dir)
+    return replay_topic(data, SilenceAlertsJob, data.provinces()).read()
+
+
+SILENCE_ALERTS_SQL = f"""{TOPIC_EVENTS_SQL}
+SELECT province, sent_at AS last_seen,
+    lead(sent_at) OVER (PARTITION BY province ORDER BY sent_at) AS resumed_at
+FROM (SELECT DISTINCT province, sent_at FROM notices)
+QUALIFY coalesce(resumed_at, (SELECT max(sent_at) FROM topup_topic)) > last_seen + INTERVAL 1 HOUR
+"""
+
+
 def stream_daily_failure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's provinces ranked by failed requests, kept current batch by batch."""
     data = Dataset(spark, data_dir)

@@ -1,13 +1,16 @@
-"""Loading text files: into typed tables, into running totals, and into the topic."""
+"""Loading lines: into typed tables, into running totals, into the topic and out of quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.folders import temporary_folder
+from airtally.folders import temporary_folder, work_folder
 from airtally.jobs import tables
 from airtally.jobs.event_tables import load_notices, load_province_table, load_requests
 from airtally.jobs.log_replay import replay_log, resend_lost_lines
-from airtally.plans.events_sql import LOG_EVENTS_SQL
+from airtally.jobs.reprocessing import Quarantine
+from airtally.operators.events import REJECTED, of_kind, parse_events
+from airtally.operators.spellings import Spellings
+from airtally.plans.events_sql import LOG_EVENTS_SQL, TOPIC_EVENTS_SQL, events_sql
 from airtally.plans.replay import (
     Deliveries,
     delivery_count,
@@ -22,6 +25,8 @@ from airtally.plans.replay import (
 from airtally.sources.dataset import Dataset
 from airtally.streaming.log_files import LateFileMergeJob, LogShippingJob
 
+KNOWN_SPELLINGS = Spellings({"service_name": "serviceName"}, ["yyyy-MM-dd HH:mm:ss"])
+
 
 def province_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province text file as a lookup table with one name per code."""
@@ -112,3 +117,32 @@ def lost_line_resend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 LOST_LINES_SQL = """
 SELECT line AS payload FROM service_log EXCEPT ALL SELECT payload FROM topup_topic
 """
+
+
+def quarantine_reprocess_job(
+    spark: SparkSession, data_dir: str, spellings: Spellings = KNOWN_SPELLINGS
+) -> DataFrame:
+    """What each quarantined message turns out to be once other spellings are accepted."""
+    events = parse_events(Dataset(spark, data_dir).table("topup_topic"), "payload")
+    quarantine = Quarantine(work_folder(spark, "quarantine"))
+    quarantine.admit(of_kind(events, REJECTED))
+    quarantine.reprocess(spellings)
+    return quarantine.outcomes()
+
+
+_RESPELLED_EVENTS_SQL = events_sql(
+    f"""({TOPIC_EVENTS_SQL}
+        SELECT partition_id, msg_offset, payload FROM events WHERE reason IS NOT NULL)""",
+    "payload",
+    service_name="coalesce(doc ->> 'serviceName', doc ->> 'service_name')",
+    end_text=r"""regexp_replace(doc ->> 'receiveNotifyTime',
+        '^(\d{4})-(\d\d)-(\d\d) (\d\d):(\d\d):(\d\d)$', '\1\2\3\4\5\6' || '000')""",
+)
+
+REPROCESSED_MESSAGES_SQL = f"""{_RESPELLED_EVENTS_SQL}
+SELECT partition_id, msg_offset, if(reason IS NULL, service, 'rejected') AS outcome,
+    if(outcome IN ('notice', 'request'), request_id, NULL) AS request_id,
+    if(outcome = 'notice' AND ok, fee, NULL) AS fee,
+    if(outcome = 'notice' AND ok, epoch_ms(ended_at) - epoch_ms(started_at), NULL) AS duration_ms
+FROM events
+"""

@@ -158,16 +158,24 @@ def replay_topic(
     This takes a copy of the topic. It is for the jobs that keep a history of their batches or
     that tell the time by the messages.
     """
-    messages = order(data.table("topup_topic"), delivery_count(data.location("topup_topic")))
-    with temporary_folder(data.spark, "topic") as folder:
-        deliveries = Deliveries(messages, folder, "parquet")
-        topic = FolderTopic(deliveries.path, files_per_batch=ALL_FILES)
+    with delivered_topic(data, order) as (topic, deliveries):
         job = job_class(data.spark, topic, new_stream_settings(data.spark), *job_arguments)
         for _ in deliveries:
             run(job)
     return job
 
 
+@contextmanager
+def delivered_topic(
+    data: Dataset, order: Callable[[DataFrame, int], DataFrame]
+) -> Iterator[tuple[FolderTopic, Deliveries]]:
+    """An empty topic, and the deliveries that fill it with the stored messages in that order."""
+    messages = order(data.table("topup_topic"), delivery_count(data.location("topup_topic")))
+    with temporary_folder(data.spark, "topic") as folder:
+        deliveries = Deliveries(messages, folder, "parquet")
+        yield FolderTopic(deliveries.path, files_per_batch=ALL_FILES), deliveries
+
+
 def _quantile_cuts(value: Column, count: int) -> Column:
     """The last value of each delivery. Unlike equal spans, quantiles ignore a far-off value."""
     return F.percentile_approx(value, [number / count for number in range(1, count + 1)])

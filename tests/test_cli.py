@@ -6,7 +6,15 @@ from airtally.cli import main
 from airtally.folders import Folder
 from airtally.jobs import tables
 from airtally.sinks.keyed_table import current_rows
-from tests.support import embedded_database, notice, request, rows_of, write_dataset, write_lines
+from tests.support import (
+    at,
+    embedded_database,
+    notice,
+    request,
+    rows_of,
+    write_dataset,
+    write_lines,
+)
 
 LOG = [notice(), notice(order=2, ok=False, provinceCode="250"), request(ok=False), "cut {"]
 
@@ -185,3 +193,39 @@ def test_a_query_is_shown_or_saved(spark, run, odd_dir, warehouse, capsys):
     assert "time_ms" in capsys.readouterr().out
     run("query daily_summary OUTPUT --data", odd_dir)
     assert "20240301" in {row.day for row in spark.read.parquet(warehouse.path).collect()}
+
+
+def test_a_group_continues_without_its_checkpoint(spark, run, feed, warehouse, tmp_path):
+    group = "--group", "live", str(tmp_path / "offsets")
+    for checkpoint in ("first", "second"):
+        feed.send(notice())
+        own = "--checkpoint", str(tmp_path / checkpoint)
+        run("indicators TOPIC PROVINCES OUTPUT --once", *group, *own)
+    assert rows_of(current_rows(Folder(spark, group[-1]))) == [("live", 0, 2)]
+    assert current_rows(Folder(spark, warehouse.path) / "daily_totals").first().total == 2
+
+
+@pytest.mark.parametrize("stream", ["quarantine", "indicators PROVINCES"])
+def test_a_stream_s_quarantine_is_reprocessed(run, feed, warehouse, capsys, stream):
+    feed.send(notice(), notice(serviceName=None, service="reChargeNotifyReq"), "cut {")
+    run(f"{stream} TOPIC OUTPUT --once")
+    run("reprocess OUTPUT --field-name service=serviceName --admit", f"{warehouse.path}/quarantine")
+    assert "|notice|1|\n|rejected|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_history_is_recorded_and_compacted(spark, run, feed, warehouse):
+    feed.send(notice(), notice(ok=False))
+    with pytest.raises(ValueError, match="no recorded history"):
+        run("compact-history OUTPUT --cutoff 20240302")
+    run("record-history TOPIC DAYS PROVINCES OUTPUT")
+    run("compact-history OUTPUT --cutoff 20240302")
+    stored = current_rows(Folder(spark, warehouse.path) / "success_history")
+    assert rows_of(stored) == [(at(0), "北京", 3600, 1, 2, 1, 50.0)]
+
+
+def test_the_limit_of_a_silence_is_a_setting(spark, run, feed, warehouse):
+    feed.send(notice())
+    feed.send("ping", sent_at=at(11))
+    run("silence-alerts TOPIC PROVINCES OUTPUT --limit 10 --once")
+    stored = current_rows(Folder(spark, warehouse.path) / "silence_alerts")
+    assert rows_of(stored) == [("北京", at(0), None)]

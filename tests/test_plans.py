@@ -27,6 +27,7 @@ STATED_IN_SQL = {
     indicators.indicator_subtotals: indicators.INDICATOR_SUBTOTALS_SQL,
     indicators.paid_amount_mix: indicators.PAID_AMOUNT_MIX_SQL,
     indicators.snapshot_history_rebuild: indicators.SNAPSHOT_HISTORY_SQL,
+    indicators.snapshot_history_compaction_job: indicators.COMPACTED_HISTORY_SQL,
     indicators.counter_rebuild_merge: indicators.COUNTER_REBUILD_SQL,
     loads.province_dimension_load: loads.PROVINCE_LOOKUP_SQL,
     loads.notice_table_load: loads.NOTICE_TABLE_SQL,
@@ -35,6 +36,7 @@ STATED_IN_SQL = {
     loads.log_replay_job: loads.REPLAYED_MESSAGES_SQL,
     loads.log_shipping_job: loads.REPLAYED_MESSAGES_SQL,
     loads.lost_line_resend_job: loads.LOST_LINES_SQL,
+    loads.quarantine_reprocess_job: loads.REPROCESSED_MESSAGES_SQL,
     quality.parse_log: quality.PARSED_LOG_SQL,
     quality.rejected_lines: quality.REJECTED_LINES_SQL,
     quality.log_file_audit: quality.LOG_FILE_AUDIT_SQL,
@@ -73,6 +75,8 @@ STATED_IN_SQL = {
     live.stream_deduplicated_summary: live.DEDUPLICATED_SUMMARY_SQL,
     live.stream_overdue_requests: live.OVERDUE_REQUESTS_SQL,
     live.stream_closed_hours: live.CLOSED_HOURS_SQL,
+    live.stream_published_positions_job: live.PUBLISHED_POSITIONS_SQL,
+    live.stream_silence_alerts: live.SILENCE_ALERTS_SQL,
 }
 
 READ_IN_PLACE = [

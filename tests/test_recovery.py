@@ -7,7 +7,6 @@ write and its saved position. Each restart builds the job anew, so only what is
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from airtally.folders import OwnFolder
 from airtally.operators.messages import message_volumes
 from airtally.plans import live
 from airtally.sources.dataset import Dataset
@@ -18,10 +17,17 @@ from airtally.streaming.indicators import IndicatorsJob
 from airtally.streaming.order_status import OrderStatusJob
 from airtally.streaming.positions import PartitionLedgerJob, ResumeJob
 from airtally.streaming.raw import ArchiveJob, QuarantineJob
+from airtally.streaming.silences import SilenceAlertsJob
 from tests.odd_data import PROVINCE_LINES, odd_messages
-from tests.support import assert_same_rows, forget_saved_position, rows_of, run_sql, write_lines
-
-STOP = "made-up stop"
+from tests.support import (
+    STOP,
+    assert_same_rows,
+    fail_each_write_once,
+    forget_saved_position,
+    rows_of,
+    run_sql,
+    write_lines,
+)
 
 EXPECTED = {
     IndicatorsJob: live.LIVE_INDICATORS_SQL,
@@ -35,6 +41,7 @@ EXPECTED = {
     DeduplicatedSummaryJob: live.DEDUPLICATED_SUMMARY_SQL,
     OverdueRequestsJob: live.OVERDUE_REQUESTS_SQL,
     ClosedHoursJob: live.CLOSED_HOURS_SQL,
+    SilenceAlertsJob: live.SILENCE_ALERTS_SQL,
 }
 
 SPECIAL_READERS = {
@@ -55,21 +62,10 @@ def arguments(spark, odd_dir, tmp_path_factory):
         ResumeJob: [provinces, positions, data.table("opening_counters")],
         FailureAlertsJob: [provinces],
         FailureRankingJob: [provinces],
+        SilenceAlertsJob: [provinces],
     }
 
 
-def fail_each_write_once(monkeypatch):
-    publish, failed = OwnFolder.move_to, set()
-
-    def move_to(folder, target):
-        if target.path not in failed:
-            failed.add(target.path)
-            raise OSError(STOP)
-        return publish(folder, target)
-
-    monkeypatch.setattr(OwnFolder, "move_to", move_to)
-
-
 def restart_until_done(new_job):
     for _ in range(10):
         try:
