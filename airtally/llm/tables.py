@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-from airtally.folders import Folder, work_folder
+from airtally.folders import Folder, OwnFolder, work_folder
 from airtally.session import configured
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
@@ -22,7 +22,7 @@ class StoredTable:
     """Rows that are read from a folder on shared storage."""
 
     rows: DataFrame
-    folder: Folder
+    folder: OwnFolder
 
     def for_join(self) -> DataFrame:
         """The rows, broadcast if they are small.

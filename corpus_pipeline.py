@@ -10,12 +10,12 @@ from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.folders import checkpointed
 from airtally.llm import queries
 from airtally.llm.exact_dedup import drop_exact_duplicates
 from airtally.llm.mixing import mix_sources
 from airtally.llm.quality_classifier import drop_low_quality
 from airtally.llm.simhash import drop_near_duplicates
+from airtally.llm.tables import store
 from airtally.session import build_session
 
 
@@ -54,10 +54,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read back."""
-    docs = queries.corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is written to shared storage and read back.
+
+    A stage's table is removed once the next is written, so at most two of them exist at a time.
+    """
+    docs, written = queries.corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
+        result = store(stage(spark, docs, sf_dir))
+        if written:
+            written.remove()
+        docs, written = result.rows, result.folder
     return docs
 
 
