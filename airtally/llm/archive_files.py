@@ -4,13 +4,17 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 
 _GZIP_FORMAT = 31
+_MAX_OPEN_FILES = 64
+_SCAN_BYTES = 32 * 1024
+_HEAD_BYTES = 1024 * 1024
 
 
 class ArchiveFolder:
@@ -23,6 +27,23 @@ class ArchiveFolder:
         """A file for :func:`read_member`, or to be read whole."""
         return self.files.open_input_file(f"{self.path}/{name}")
 
+    def members(self, name: str) -> Iterator["Member"]:
+        """Walk through a file of any size, with members of any size, in bounded memory."""
+        offset, ahead = 0, b""
+        with self.files.open_input_stream(f"{self.path}/{name}", None, 1 << 20) as file:
+            while ahead := ahead or file.read(_SCAN_BYTES):
+                inflater, length, size, head = zlib.decompressobj(_GZIP_FORMAT), 0, 0, b""
+                while not inflater.eof:
+                    if not (ahead := ahead or file.read(_SCAN_BYTES)):
+                        raise ValueError("the last gzip member is cut off")
+                    content = inflater.decompress(ahead)
+                    head += content[: _HEAD_BYTES - len(head)]
+                    size += len(content)
+                    length += len(ahead) - len(inflater.unused_data)
+                    ahead = inflater.unused_data
+                yield Member(offset, length, size, head)
+                offset += length
+
     @contextmanager
     def create(self, suffix: str, level: int = 6) -> Iterator["MemberWriter"]:
         """A new file that appears when the block ends, named after its content.
@@ -41,6 +62,33 @@ class ArchiveFolder:
         self.files.move(pending, f"{self.path}/{writer.name}")
 
 
+class Member(NamedTuple):
+    """A member's byte range in its file, and the ``size`` and first megabyte of its content."""
+
+    offset: int
+    length: int
+    size: int
+    head: bytes
+
+
+class MemberReader(ExitStack):
+    """Reads members of any of a folder's files, and keeps some of those open within its block."""
+
+    def __init__(self, folder: ArchiveFolder) -> None:
+        super().__init__()
+        self._folder = folder
+        self._open: dict[str, pa.NativeFile] = {}
+
+    def read(self, name: str, offset: int, length: int) -> bytes:
+        """The content of the member in that byte range of a file."""
+        if name not in self._open:
+            if len(self._open) == _MAX_OPEN_FILES:
+                self.close()
+                self._open.clear()
+            self._open[name] = self.enter_context(self._folder.open(name))
+        return read_member(self._open[name], offset, length)
+
+
 class MemberWriter:
     """Appends separately compressed members, which together are an ordinary gzip file."""
 

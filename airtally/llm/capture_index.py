@@ -33,22 +33,23 @@ def write_index(lines: DataFrame, folder: Folder, block_lines: int) -> None:
     shards.write.parquet((folder / "shards").path)
 
 
-def search_index(keys: DataFrame, folder: Folder) -> DataFrame:
-    """Every ``line`` whose key is in a DataFrame of one column, once."""
+def search_index(keys: DataFrame, folder: Folder, as_prefixes: bool = False) -> DataFrame:
+    """Every ``line`` whose key is in a DataFrame of one column, or begins with one of it, once."""
     spark = keys.sparkSession
     listed = spark.read.schema(_SHARD_SCHEMA).parquet((folder / "shards").path)
     shards = spark.sparkContext.broadcast(sorted(map(tuple, listed.collect())))
 
     def shards_of(key: str) -> list[tuple[str, str]]:
-        start = bisect_left(shards.value, key[:_ROUTING_CHARS], key=itemgetter(1))
-        end = bisect_right(shards.value, key[:_ROUTING_CHARS], key=itemgetter(0))
+        routing, compared = key[:_ROUTING_CHARS], len(key) if as_prefixes else None
+        start = bisect_left(shards.value, routing, key=itemgetter(1))
+        end = bisect_right(shards.value, routing, key=lambda shard: shard[0][:compared])
         return [shard[2:] for shard in shards.value[start:end]]
 
     route = value_function(shards_of, "array<struct<blocks string, directory string>>")
     routed = keys.toDF("key").distinct().withColumn("shards", route("key"))
     wanted = routed.select(F.inline("shards"), "key").repartition("blocks")
     ordered = wanted.sortWithinPartitions("blocks", "key")
-    return map_rows(ordered, partial(_search_shards, folder.uri()), "line string")
+    return map_rows(ordered, partial(_search_shards, folder.uri(), as_prefixes), "line string")
 
 
 def _key(line: str) -> str:
@@ -71,31 +72,48 @@ def _write_shard(uri: str, block_lines: int, rows: Iterator[tuple[str]]) -> Iter
     yield _key(first)[:_ROUTING_CHARS], _key(last)[:_ROUTING_CHARS], blocks.name, directory.name
 
 
-def _search_shards(uri: str, wanted: Iterator[tuple[str, str, str]]) -> Iterator[tuple[str]]:
+def _search_shards(
+    uri: str, as_prefixes: bool, wanted: Iterator[tuple[str, str, str]]
+) -> Iterator[tuple[str]]:
     for (blocks, directory), rows in groupby(wanted, itemgetter(0, 1)):
         keys = map(itemgetter(2), rows)
-        yield from zip(search_shard(ArchiveFolder(uri), blocks, directory, keys))
+        yield from zip(search_shard(ArchiveFolder(uri), blocks, directory, keys, as_prefixes))
 
 
 def search_shard(
-    folder: ArchiveFolder, blocks: str, directory: str, keys: Iterator[str]
+    folder: ArchiveFolder,
+    blocks: str,
+    directory: str,
+    keys: Iterator[str],
+    as_prefixes: bool = False,
 ) -> Iterator[str]:
-    """One shard's lines with the given keys. If those are sorted, no block is read twice."""
+    """One shard's lines with the given sorted keys. No line comes twice, nor is a block reread."""
     with folder.open(directory) as file:
-        entries = [entry.split(" ") for entry in _lines(read_member(file, 0, file.size()))]
-    first_keys = [key for key, _, _ in entries]
+        entries = _lines(read_member(file, 0, file.size()))
     with folder.open(blocks) as file:
 
         @lru_cache(maxsize=2)
-        def block(number: int) -> list[str]:
-            return _lines(read_member(file, *map(int, entries[number][1:])))
-
-        for key in keys:
-            # A key's lines can begin in the block before the first that begins with it.
-            earliest = max(bisect_left(first_keys, key) - 1, 0)
-            for number in range(earliest, bisect_right(first_keys, key)):
-                lines = block(number)
-                yield from lines[bisect_left(lines, f"{key} ") : bisect_left(lines, f"{key}!")]
+        def block(entry: str) -> list[str]:
+            return _lines(read_member(file, *map(int, entry.split(" ")[1:])))
+
+        for opening in _outermost(key if as_prefixes else f"{key} " for key in keys):
+            # The lines can begin in the block before the first that begins with one of them.
+            opened = _beginning_with(entries, opening)
+            for lines in map(block, entries[max(opened.start - 1, 0) : opened.stop]):
+                yield from lines[_beginning_with(lines, opening)]
+
+
+def _outermost(prefixes: Iterator[str]) -> Iterator[str]:
+    """Sorted prefixes without those that an earlier one covers."""
+    outer = None
+    for prefix in prefixes:
+        if outer is None or not prefix.startswith(outer):
+            yield (outer := prefix)
+
+
+def _beginning_with(lines: list[str], opening: str) -> slice:
+    end = bisect_right(lines, opening, key=lambda line: line[: len(opening)])
+    return slice(bisect_left(lines, opening), end)
 
 
 def _lines(content: bytes) -> list[str]:

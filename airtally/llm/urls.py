@@ -21,17 +21,31 @@ def url_key(url: str = "url") -> Column:
     The host is reversed and the query sorted. Scheme, user, a leading ``www``, the usual ports and
     the fragment are left out. White space becomes ``%20``, and a null URL has the key ``)/``.
     """
-    labels = F.split(F.regexp_replace(host_of(url), r"^www\.", ""), r"\.")
     port, path, query = (_part(url, group) for group in (_PORT, _PATH, _QUERY))
     sorted_query = F.array_join(F.sort_array(F.split(query, "&")), "&")
     key = F.concat_ws(
         "",
-        F.array_join(F.reverse(labels), ","),
+        _reversed_host(url),
         F.when(~port.isin(":", ":80", ":443"), port),
         F.lit(")"),
         F.when(path == "", "/").otherwise(path),
         F.when(query != "", F.concat(F.lit("?"), sorted_query)),
     )
+    return _without_spaces(key)
+
+
+def domain_prefixes(url: str = "url") -> Column:
+    """How the keys of a URL's host begin: on the usual ports, on others, and on its subdomains."""
+    host = _without_spaces(_reversed_host(url))
+    return F.array(*(F.concat(host, F.lit(mark)) for mark in "):,"))
+
+
+def _reversed_host(url: str) -> Column:
+    labels = F.split(F.regexp_replace(host_of(url), r"^www\.", ""), r"\.")
+    return F.array_join(F.reverse(labels), ",")
+
+
+def _without_spaces(key: Column) -> Column:
     return F.regexp_replace(key, r"[\x00-\x20]", "%20")
 
 

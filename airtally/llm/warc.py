@@ -6,34 +6,36 @@ place. Tasks write the pages where they read them, and reads fetch byte ranges,
 index lines are shuffled as long as the list of repeated payloads is small enough to broadcast.
 """
 
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
+from functools import lru_cache, partial
+from itertools import chain
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.folders import Folder, temporary_folder
-from airtally.llm.archive_files import ArchiveFolder, read_member
+from airtally.llm.archive_files import ArchiveFolder, MemberReader
 from airtally.llm.capture_index import search_index, write_index
 from airtally.llm.tables import store, whole_text
 from airtally.llm.tasks import map_rows
-from airtally.llm.urls import url_key
+from airtally.llm.urls import domain_prefixes, url_key
+from airtally.llm.warc_parsing import HEADER_END, parse_record, record_header
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE_ID_FIELD = "Page-ID"
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
-_HEADER_END = b"\r\n\r\n"
 _MAX_FILE_RECORDS = 100_000
-_MAX_OPEN_FILES = 64
+_ORIGINALS_IN_MEMORY = 4
+_ROLES = {"response": "original", "revisit": "revisit"}
 
 _PLACE = "filename string, offset long, length long"
+_PLACED = f"url string, digest string, role string, {_PLACE}"
 _CAPTURE = f"url string, digest string, {_PLACE}, original struct<{_PLACE}>"
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload binary"
 
@@ -65,42 +67,77 @@ def write_archive(pages: DataFrame, path: str, settings: ArchiveSettings | None
     write = partial(_write_records, (archive / "records").uri(), settings)
     with temporary_folder(pages.sparkSession, "warc") as scratch:
         planned = _with_originals(pages, settings.min_revisit_bytes, scratch)
-        written = map_rows(planned, write, f"url string, digest string, role string, {_PLACE}")
-        captures = store(written, scratch).rows
-        places = captures.where("role = 'original'").groupBy("digest")
-        place = F.min(F.struct("filename", "offset", "length")).alias("original")
-        located = captures.join(store(places.agg(place), scratch).for_join(), "digest", "left")
-        original = F.when(F.col("role") == "revisit", F.col("original")).alias("original")
-        capture = F.to_json(F.struct("url", "digest", "filename", "offset", "length", original))
         time = F.lit(f"{settings.captured_at.astimezone(UTC):%Y%m%d%H%M%S}")
-        lines = located.select(F.concat_ws(" ", url_key(), time, capture).alias("line"))
-        write_index(store(lines, scratch).rows, archive / "index", settings.block_captures)
+        written = map_rows(planned, write, _PLACED).withColumn("time", time)
+        _index_records(written, archive, settings.block_captures, scratch)
 
 
-def find_captures(urls: DataFrame, path: str) -> DataFrame:
-    """The index entries of all records whose URL has the :func:`.url_key` of a given ``url``.
+def index_archive(
+    spark: SparkSession, path: str, block_captures: int = ArchiveSettings.block_captures
+) -> None:
+    """Index the ``.warc.gz`` files that a crawler has put in an archive's ``records`` folder.
 
-    Each comes once, with ``url``, ``digest``, ``filename``, ``offset``, ``length`` and, for a
-    revisit, the place of the ``original``. A URL that was never captured gives none.
+    Each file is streamed by one task. Responses and revisits are indexed, and other records are
+    passed over. A file that is damaged, or not compressed record by record, fails the job with its
+    name, so that no capture goes missing unnoticed. A folder without files gives an empty index.
     """
-    lines = search_index(urls.select(url_key()), Folder(urls.sparkSession, path) / "index")
+    archive = Folder(spark, path)
+    if (archive / "index").exists():
+        raise FileExistsError(f"{path} has an index already")
+    records = archive / "records"
+    files = spark.read.load(records.path, "binaryFile", pathGlobFilter="*.warc.gz")
+    names = files.select(F.substring_index("path", "/", -1))
+    found = map_rows(names, partial(_scan_files, records.uri()), f"{_PLACED}, time string")
+    with temporary_folder(spark, "warc") as scratch:
+        _index_records(found, archive, block_captures, scratch)
+
+
+def find_captures(urls: DataFrame, path: str, match: str = "exact") -> DataFrame:
+    """The index entries of all records whose URL matches a given ``url``.
+
+    An ``exact`` match has the same :func:`.url_key`, and a ``prefix`` match a key that begins with
+    it. A ``domain`` match is any page of the same host or of its subdomains. Each entry comes once,
+    with ``url``, ``digest``, ``filename``, ``offset``, ``length`` and, for a revisit, the place of
+    the ``original``. A URL that matches nothing gives none.
+    """
+    keys = {"exact": url_key(), "prefix": url_key(), "domain": F.explode(domain_prefixes())}
+    if match not in keys:
+        raise ValueError(f"match must be one of {', '.join(keys)}")
+    index = Folder(urls.sparkSession, path) / "index"
+    lines = search_index(urls.select(keys[match]), index, as_prefixes=match != "exact")
     capture = F.from_json(F.split("line", " ", 3)[2], _CAPTURE)
     return lines.select(capture.alias("capture")).select("capture.*")
 
 
-def read_records(urls: DataFrame, path: str, range_bytes: int = 64 * 1024) -> DataFrame:
+def read_records(
+    urls: DataFrame, path: str, match: str = "exact", range_bytes: int = 64 * 1024
+) -> DataFrame:
     """The records that :func:`find_captures` finds, each fetched by a range read.
 
     Gives ``page_id``, ``url``, ``record_type``, ``refers_to`` and ``payload``. For a revisit the
-    last two are the id and the payload of its response. Records within the same ``range_bytes`` of
-    a file are read by one task, in order.
+    last two are the id and the payload of its response, or null if the archive lacks that. A
+    crawler's records have no ids, and their payloads keep any content encoding such as gzip.
+    Records within the same ``range_bytes`` of a file are read by one task, in order.
     """
-    captures = find_captures(urls, path).select("filename", "offset", "length", "url", "original")
+    found = find_captures(urls, path, match)
+    captures = found.select("filename", "offset", "length", "url", "original")
     ordered = captures.repartition("filename", F.floor(F.col("offset") / range_bytes))
     read = partial(_read_records, (Folder(urls.sparkSession, path) / "records").uri())
     return map_rows(ordered.sortWithinPartitions("filename", "offset"), read, _RECORD)
 
 
+def _index_records(placed: DataFrame, archive: Folder, block_lines: int, scratch: Folder) -> None:
+    """Index records by URL key and time, each revisit with the place of a response it equals."""
+    captures = store(placed, scratch).rows
+    places = captures.where("role = 'original'").groupBy("digest")
+    place = F.min(F.struct("filename", "offset", "length")).alias("original")
+    located = captures.join(store(places.agg(place), scratch).for_join(), "digest", "left")
+    original = F.when(F.col("role") == "revisit", F.col("original")).alias("original")
+    capture = F.to_json(F.struct("url", "digest", "filename", "offset", "length", original))
+    lines = located.select(F.concat_ws(" ", url_key(), "time", capture).alias("line"))
+    write_index(store(lines, scratch).rows, archive / "index", block_lines)
+
+
 def _with_originals(pages: DataFrame, min_bytes: int, scratch: Folder) -> DataFrame:
     """Each page's payload and digest and, if the payload repeats, the id and URL of its first."""
     payloads = pages.select(
@@ -163,12 +200,12 @@ def _record(
     response = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _header("HTTP/1.1 200 OK", response) + (b"" if revisits else payload)
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
-    return _header("WARC/1.1", fields) + block + _HEADER_END
+    return _header("WARC/1.1", fields) + block + HEADER_END
 
 
 def _header(opening: str, fields: dict[str, object]) -> bytes:
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
-    return "\r\n".join([opening, *lines]).encode() + _HEADER_END
+    return "\r\n".join([opening, *lines]).encode() + HEADER_END
 
 
 def _record_id(*identity: object) -> str:
@@ -179,28 +216,41 @@ def _target(url: str | None) -> str:
     return quote(url, _URL_PUNCTUATION) if url else "about:blank"
 
 
+def _scan_files(uri: str, names: Iterator[tuple[str]]) -> Iterator[tuple]:
+    for (name,) in names:
+        try:
+            yield from _scan_file(ArchiveFolder(uri), name)
+        except (ValueError, zlib.error) as damage:
+            raise ValueError(f"cannot index {name}: {damage}") from damage
+
+
+def _scan_file(folder: ArchiveFolder, name: str) -> Iterator[tuple]:
+    for member in folder.members(name):
+        fields, block = record_header(member.head)
+        if not block.stop <= member.size <= block.stop + len(HEADER_END):
+            raise ValueError("a gzip member does not hold exactly one record")
+        if role := _ROLES.get(fields.get("warc-type")):
+            url = fields.get("warc-target-uri", "").strip("<>") or None
+            digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
+            time = re.sub("[^0-9]", "", fields.get("warc-date", ""))[:14].ljust(14, "0")
+            yield url, digest, role, name, member.offset, member.length, time
+
+
 def _read_records(uri: str, captures: Iterator[tuple]) -> Iterator[tuple]:
-    for filename, places in groupby(captures, itemgetter(0)):
-        folder, others = ArchiveFolder(uri), {}
-        with folder.open(filename) as file, ExitStack() as opened:
-            for _, offset, length, url, original in places:
-                record_type, page_id, payload = _parse(read_member(file, offset, length))
-                refers_to = None
-                if original:
-                    name, *place = original.values()
-                    if name not in others:
-                        if len(others) == _MAX_OPEN_FILES:
-                            opened.close()
-                            others.clear()
-                        others[name] = opened.enter_context(folder.open(name))
-                    _, refers_to, payload = _parse(read_member(others[name], *place))
-                yield page_id, url, record_type, refers_to, payload
-
-
-def _parse(record: bytes) -> tuple[str, int | None, bytes]:
-    """A record's type, page id and payload."""
-    header, _, rest = record.partition(_HEADER_END)
-    fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
-    payload = rest[rest.index(_HEADER_END) + len(_HEADER_END) : int(fields["Content-Length"])]
-    page_id = fields.get(_PAGE_ID_FIELD)
-    return fields["WARC-Type"], page_id and int(page_id), payload
+    with MemberReader(ArchiveFolder(uri)) as reader:
+
+        def record_at(*place: str | int) -> tuple[str, int | None, bytes]:
+            fields, payload = parse_record(reader.read(*place))
+            page_id = fields.get(_PAGE_ID_FIELD.lower())
+            return fields["warc-type"], int(page_id) if page_id else None, payload
+
+        # Otherwise all revisits of a much copied page would fetch the same bytes of one file.
+        original_at = lru_cache(_ORIGINALS_IN_MEMORY)(record_at)
+        for *place, url, original in captures:
+            record_type, page_id, payload = record_at(*place)
+            refers_to = None
+            if original:
+                _, refers_to, payload = original_at(*original.values())
+            elif record_type == "revisit":
+                payload = None
+            yield page_id, url, record_type, refers_to, payload
