@@ -155,7 +155,7 @@ def _with_variant(
     shared = prints.groupBy(*_NOMINATION).count().where("count > 1").drop("count")
     nominees = prints.join(store(shared, scratch).for_join(), _NOMINATION, "left_semi")
     nominated = store(nominees.select("row_key", *_NOMINATION).distinct(), scratch)
-    chunks = _chunk_rows(texts.join(nominated.for_join(), "row_key"), hasher)
+    chunks = _chunk_rows(nominated.joined_to(texts, "row_key"), hasher)
     place = [*_NOMINATION, "index"]
     compared = chunks.groupBy(*place).agg((F.min("chunk") != F.max("chunk")).alias("differs"))
     disputed = store(compared.where("differs"), scratch)

@@ -13,6 +13,9 @@ from airtally.session import configured
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+# A sieve is 16 MB at most: so many of Spark's bitmaps, whose positions have so many bits.
+_SIEVE_BITMAPS, _POSITION_BITS = 4096, 15
+
 # By default Spark leaves a join's hot key in one task if an aggregate can reuse the partitioning.
 _ALWAYS_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
@@ -32,6 +35,37 @@ class StoredTable:
         """
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def joined_to(self, wide: DataFrame, key: str) -> DataFrame:
+        """An inner join with wide rows, such as documents, that shuffles few without a partner."""
+        if self._is_worth_a_sieve:
+            wide, _ = self._sieved(wide, key)
+        return wide.join(self.for_join(), key)
+
+    def removed_from(self, wide: DataFrame, key: str) -> DataFrame:
+        """The wide rows whose key this table lacks, without that column. Few are shuffled."""
+        keys = self.for_join().select(key)
+        if not self._is_worth_a_sieve:
+            return wide.join(keys, key, "left_anti").drop(key)
+        doubtful, absent = self._sieved(wide, key)
+        return doubtful.join(keys, key, "left_anti").drop(key).union(absent.drop(key))
+
+    def _sieved(self, wide: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in this table, and the others, told by one bit per key."""
+        number, bitmap, marked = unused_name(), unused_name(), unused_name()
+        chosen = F.pmod(F.xxhash64(key), _SIEVE_BITMAPS)
+        position = F.shiftrightunsigned(F.xxhash64(key), 64 - _POSITION_BITS)
+        sieve = self.rows.groupBy(chosen).agg(F.bitmap_construct_agg(position)).toDF(number, bitmap)
+        byte = F.substring(bitmap, (F.shiftright(position, 3) + 1).cast("int"), 1)
+        bit = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (position % 8).cast("int"))
+        looked_up = wide.join(F.broadcast(sieve), chosen == F.col(number), "left")
+        tested = looked_up.withColumn(marked, bit.eqNullSafe(1)).drop(number, bitmap)
+        return tested.where(F.col(marked)).drop(marked), tested.where(~F.col(marked)).drop(marked)
+
+    @cached_property
+    def _is_worth_a_sieve(self) -> bool:
+        """A small table is broadcast itself, and more keys than bits would let most rows pass."""
+        return not self.is_small and self.rows.count() <= _SIEVE_BITMAPS << _POSITION_BITS
+
     @cached_property
     def is_small(self) -> bool:
         """Whether the files are small, and also the rows in memory, which can be far larger."""
@@ -97,8 +131,7 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         .agg(F.bool_or("kept").alias("one_kept"), F.bool_and("kept").alias("all_kept"))
         .where(~F.col("all_kept"))
     )
-    keyed = docs.withColumn(key, row_key())
-    kept = keyed.join(losing.for_join().select(key), key, "left_anti").drop(key)
+    kept = losing.removed_from(docs.withColumn(key, row_key()), key)
     repeated = losing.for_join().where("one_kept").select(key)
     if repeated.isEmpty():
         return kept

@@ -3,14 +3,14 @@
 import pytest
 
 from airtally.llm import queries, tables
-from airtally.llm.exact_dedup import exact_duplicates
+from airtally.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from airtally.llm.main_text import with_main_text
 from airtally.llm.mixing import mix_sources
 from airtally.llm.simhash import near_duplicates
 from airtally.llm.tasks import BATCH_BYTES, batch_function
 from airtally.plans.estimates import failure_risk_model
 from airtally.session import configured
-from tests.llm.support import final_plan, run_sql
+from tests.llm.support import documents, final_plan, odd_rows, run_sql, with_clashes
 from tests.support import rows_of
 
 # Sizes at which a few thousand rows behave as billions do.
@@ -56,6 +56,25 @@ def test_an_archive_is_the_same_without_broadcasts(spark, no_broadcasts, odd_cor
     assert rows_of(queries.warc_round_trip(spark, odd_corpus)) == expected
 
 
+def test_a_sieve_spares_most_rows_the_shuffle_and_loses_none(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(tables, "_SIEVE_BITMAPS", 2)
+    wide = spark.range(20_000).selectExpr("id", "if(id = 1, null, string(id)) as key")
+    table = tables.store(wide.where("id % 10 = 0").select("key"))
+    doubtful, _ = table._sieved(wide, "key")
+    assert 2000 < doubtful.count() < 3000
+    assert rows_of(table.joined_to(wide, "key").drop("key")) == list(zip(range(0, 20_000, 10)))
+    assert rows_of(table.removed_from(wide, "key")) == [(n,) for n in range(20_000) if n % 10]
+
+
+def test_the_same_documents_stay_when_their_verdicts_are_not_broadcast(spark, request):
+    docs = with_clashes(documents(spark, [*odd_rows(), (40, "ONE", "web")]))
+    expected = rows_of(drop_exact_duplicates(docs))
+    request.getfixturevalue("no_broadcasts")
+    kept = drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns and rows_of(kept) == expected
+    assert len(expected) == docs.count() - 3
+
+
 def test_a_table_is_broadcast_by_its_measured_size(spark):
     one_row = spark.range(1, numPartitions=1)
     small, large = (tables.store(one_row.selectExpr(f"space({n}) as s")) for n in (9, 20_000_000))
