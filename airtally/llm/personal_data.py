@@ -44,9 +44,13 @@ _GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 _DIALLED = re.compile(r"[ ().0-9-]*")
 _HOUSE_AND_NAME = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z][\w'-]{1,19}){1,3}\Z")
 _LONGEST_HOUSE_AND_NAME = 70
-_USER_AND_PASSWORD = _any_case(r"[^\s/@:]++:[^\s/@]++(?=@[a-z0-9\[])")
+_USER_AND_PASSWORD = _any_case(r"(?<=[a-z0-9]://)[^\s/@:]*+:[^\s/@]++(?=@[a-z0-9\[])")
 _AFTER_CUE = _any_case(r"""(?: ?(?:number|no\b\.?|nr\b\.?|id\b))?[ \t:=#"']{1,6}(?:is )?""")
-_ASSIGNED = re.compile(r"""["']?[ \t]{0,4}[:=][ \t]{0,4}["']?([^\s"',;]++)""")
+_ASSIGNED = re.compile(
+    r"""(?: (?<=bearer)[ ] | (?:[_-]?(?:access|key|base)){0,2} ["']? [ \t]{0,4}[:=][ \t]{0,4} )
+    ["']? ([^\s"',;]++)""",
+    re.IGNORECASE | re.VERBOSE,
+)
 _IBAN = _any_case(r"[a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30}")
 _IDENTIFIER = _any_case(r"[a-z]{0,3}[0-9](?:[ -]?[0-9]){5,19}[a-z]?\b")
 _NO_DIGIT = re.compile(r"[^0-9]")
@@ -131,7 +135,7 @@ def _passes_mod_97(iban: str) -> bool:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
 
 
-_SCHEMES = "http https ftp sftp ssh smtp imap ldap amqp redis mysql postgres postgresql mongodb"
+_SECRETS = "password,passwd,secret,token,bearer,api_key,api-key,api key,apikey,access_key"
 _STREETS = "street st avenue ave road rd lane drive boulevard blvd terrace"
 
 # Per kind, its anchors and its parser. A parser gets the text, the anchor's start and end, and the
@@ -142,11 +146,11 @@ _PARSERS: dict[str, tuple[list[str], Callable[[str, int, int, int], _Reading | N
     "card": (list(string.digits), _card),
     "phone": ([f"+{digit}" for digit in string.digits], _phone),
     "address": ([f" {street}" for street in _STREETS.split()], _street_address),
-    "login": ([f"{scheme}://" for scheme in _SCHEMES.split()], _url_login),
+    "login": (["://"], _url_login),
     "iban": (["iban"], _iban),
     "account": (["account", "acct", "routing", "konto", "compte", "cuenta"], _identifier),
     "identity": (["ssn", "social security", "passport", "tax id", "national id"], _identifier),
-    "secret": (["password", "passwd", "secret", "token", "api_key", "api key", "apikey"], _secret),
+    "secret": (_SECRETS.split(","), _secret),
 }
 KINDS = tuple(_PARSERS)
 

@@ -66,13 +66,21 @@ def test_expansion_finds_what_a_search_finds(text):
         ("SSN: 000-12-3456, classn 1234567", [("identity", "000-12-3456")]),
         ("Passport number X1234567", [("identity", "X1234567")]),
         ('token = "0a1b2c3d4e", a token: gratitude', [("secret", "0a1b2c3d4e")]),
+        ("SECRET_KEY='0a1b2c3d4e' token_count=12345678k", [("secret", "0a1b2c3d4e")]),
+        ('{"secretAccessKey": "0a1b/2c3d+4e"}', [("secret", "0a1b/2c3d+4e")]),
+        ("X-API-Key: 0a1b2c3d4e", [("secret", "0a1b2c3d4e")]),
+        ("Authorization: Bearer 0a1b.2c3d, the bearer promised", [("secret", "0a1b.2c3d")]),
+        ("redis://:pw@host:6379", [("login", ":pw")]),
+        ("mongodb+srv://ann:pw@host, not ://a:b@c", [("login", "ann:pw")]),
     ],
 )
 def test_borders_and_cues(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in find_spans(text)] == expected
 
 
-@pytest.mark.parametrize("unit", ["a", "a@", "1", "1.", "+1 ", "http://", "token="])
+@pytest.mark.parametrize(
+    "unit", ["a", "a@", "1", "1.", "+1 ", "http://", "a://:", "token=", "secret_key", "bearer "]
+)
 def test_long_traps_take_linear_time(unit):
     text = f"{unit * 100_000}, a@b.org"
     assert find_spans(text)[-1] == ("email", len(text) - 7, len(text))
