@@ -9,17 +9,11 @@ is shorter than what surrounds it.
 from collections.abc import Iterator
 
 from airtally.llm.html_tokens import CONTAINERS, is_furniture, names_of, tag_of
-from airtally.llm.wrappers import TEXT, Term, match
+from airtally.llm.templates import MIN_TEMPLATE_PAGES, Template
+from airtally.llm.terms import TEXT, Term
+from airtally.llm.wrappers import match
 
-# A text is fixed once it was the same on this many, and this share, of the host's pages.
-_MIN_TEMPLATE_PAGES = 3
-_MIN_TEMPLATE_SHARE = 0.25
-
-_MAX_FIELD_CHARS = 40
-_MAX_LINK_SHARE = 2 / 3
-
-# How much fixed texts and records count as prose, and how much more prose counts under a headline.
-_INCIDENTAL_WEIGHT = 0.02
+# How much more prose counts under a headline.
 _HEADLINE_WEIGHT = 4
 
 # How far a container must outweigh each neighbour, and how much more a look-alike neighbour weighs.
@@ -27,78 +21,11 @@ _CLEAR_LEAD = 1.5
 _TWIN_WEIGHT = 2
 
 
-class Template:
-    """What a wrapper says about each of its terms. Sizes are characters per page."""
-
-    def __init__(self, wrapper: Term) -> None:
-        self.wrapper = wrapper
-        self.furniture: set[Term] = set()
-        self.fixed: set[Term] = set()
-        self.records: set[Term] = set()
-        self.prose: dict[Term, float] = {}
-        self.fixed_size: dict[Term, float] = {}
-        self.headline_size: dict[Term, float] = {}
-        self._weigh(wrapper, listed=False)
-
-    def _weigh(self, term: Term, listed: bool) -> None:
-        tokens = [None, *(child.token for child in term.children), None]
-        for before, child, after in zip(tokens, term.children, tokens[2:]):
-            # Twins may be a list, until several pages have shown that their number is fixed.
-            twinned = child.token in (before, after) and child.seen < _MIN_TEMPLATE_PAGES
-            self._weigh(child, child.repeated or twinned or (listed and term.is_group))
-        prose, fixed, headline = (
-            sum(sizes[child] for child in term.children)
-            for sizes in (self.prose, self.fixed_size, self.headline_size)
-        )
-        pages = self.wrapper.seen
-        if term.token == TEXT:
-            prose = max(term.chars - term.link_chars, term.seen) / pages
-            often = min(term.seen, pages) >= max(_MIN_TEMPLATE_PAGES, _MIN_TEMPLATE_SHARE * pages)
-            if often and term.digest is not None:
-                self.fixed.add(term)
-                prose, fixed = prose * _INCIDENTAL_WEIGHT, prose
-        elif is_furniture(term.token) or (not headline and _is_link_list(term)):
-            self.furniture.add(term)
-            prose = fixed = headline = 0
-        elif tag_of(term) == "h1" and not fixed:
-            headline = prose
-        elif listed and not headline and _is_record(term):
-            self.records.add(term)
-            prose, fixed = prose * _INCIDENTAL_WEIGHT, 0
-        self.prose[term], self.fixed_size[term], self.headline_size[term] = prose, fixed, headline
-
-
 def article_blocks(page: Term, host: Template | None) -> list[str]:
     """The blocks of text of a page's article, in order."""
     return _MatchedPage(page, host).article()
 
 
-def _is_link_list(term: Term) -> bool:
-    """Whether a list or a container has little but links in each of its texts."""
-    return (
-        tag_of(term) in ("ul", "ol", "div", "section", "table")
-        and term.link_chars > _MAX_LINK_SHARE * term.chars
-        and all(_is_short(part) for part in term.walk() if part.token == TEXT)
-    )
-
-
-def _is_record(term: Term) -> bool:
-    """Whether an element begins as a comment does, with its author, or a teaser, with its link."""
-    tag = tag_of(term)
-    if len(term.children) < 2 or not (tag in ("div", "article") or tag == "li" and names_of(term)):
-        return False
-    first = term.children[0]
-    if first.optional or first.repeated or is_furniture(first.token):
-        return False
-    if tag_of(first) in ("h2", "h3") or first.token == "p":
-        return first.link_chars > _MAX_LINK_SHARE * first.chars
-    return first.chars > 0 and _is_short(first)
-
-
-def _is_short(term: Term) -> bool:
-    return term.chars - term.link_chars <= _MAX_FIELD_CHARS * term.seen
-
-
 def _outermost(parent: Term, *tags: str) -> Iterator[Term]:
     """The elements with one of these tags that lie neither in another nor in furniture."""
     for term in parent.children:
@@ -159,7 +86,8 @@ class _MatchedPage:
             return False
         others = [term for term in parts if term is not best]
         # Only several pages can show that nameless twins are different parts of a layout.
-        twins_are_alike = names_of(best) or template.wrapper.seen < _MIN_TEMPLATE_PAGES
+        pages = min(model.seen, template.wrapper.seen)
+        twins_are_alike = names_of(best) or pages < MIN_TEMPLATE_PAGES
         if twins_are_alike and any(term.token == best.token for term in others):
             return False
         loose = {self._place(t)[1]: self._merit(t) for t in others if tag_of(t) not in CONTAINERS}

@@ -9,7 +9,7 @@ import zlib
 from functools import lru_cache
 from html import unescape
 
-from airtally.llm.wrappers import TEXT, Term
+from airtally.llm.terms import TEXT, Term
 
 CONTAINERS = frozenset("div section article main center table tbody tr td form".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())

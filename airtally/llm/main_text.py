@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm import wrappers
-from airtally.llm.article_slots import Template, article_blocks
+from airtally.llm.article_slots import article_blocks
 from airtally.llm.html_tokens import parse_page
 from airtally.llm.tables import StoredTable, store, unused_name, whole_text
 from airtally.llm.tasks import map_rows, value_function
+from airtally.llm.templates import Template
+from airtally.llm.terms import Term
 from airtally.llm.urls import host_of
 
 _WRAPPER_SCHEMA = "host string, wrapper binary"
@@ -25,12 +27,16 @@ _LANES = 256
 _PAGES_IN_MEMORY = 2000
 _CHARS_IN_MEMORY = 8_000_000
 
+# Well below the share of pages from which a text counts as part of the template.
+_COMMON_SHARE = 0.1
+
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> StoredTable:
     """One ``wrapper`` per ``host``, generalised from all its pages; see :mod:`.wrappers`.
 
-    A wrapper keeps its ``max_terms`` commonest terms. That loses no text: parts of a page for which
-    the wrapper has no place are judged by the page alone.
+    A wrapper keeps every term that a tenth of the pages have, and rarer ones while it has no more
+    than ``max_terms``. The others still count towards the weight of the terms around them, and
+    within them each page is judged on its own.
     """
     hosted = pages.select(host_of().alias("host"), whole_text("html")).where("host != ''")
     partial_wrappers = map_rows(hosted, partial(_align_pages, max_terms), _WRAPPER_SCHEMA)
@@ -61,11 +67,11 @@ def extract_main_text(html: str, wrapper: bytes | None = None) -> str:
 
 
 def _align_pages(max_terms: int, pages: Iterator[tuple[str, str]]) -> Iterator[tuple[str, bytes]]:
-    held: dict[str, wrappers.Term] = {}
+    held: dict[str, Term] = {}
     aligned, chars = set(), 0
 
     def finished() -> list[tuple[str, bytes]]:
-        return [(h, wrappers.to_bytes(wrappers.prune(w, max_terms))) for h, w in held.items()]
+        return [(h, wrappers.to_bytes(_prune(w, max_terms))) for h, w in held.items()]
 
     for host, html in pages:
         page = parse_page(html)
@@ -86,10 +92,14 @@ def _align_wrappers(
     for host, rows in groupby(by_host, itemgetter(0)):
         wrapper = wrappers.from_bytes(next(rows)[1])
         for _, other in rows:
-            wrappers.prune(wrappers.generalise(wrapper, wrappers.from_bytes(other)), max_terms)
+            _prune(wrappers.generalise(wrapper, wrappers.from_bytes(other)), max_terms)
         yield host, wrappers.to_bytes(wrapper)
 
 
+def _prune(wrapper: Term, max_terms: int) -> Term:
+    return wrappers.prune(wrapper, max_terms, _COMMON_SHARE)
+
+
 @lru_cache(maxsize=128)
 def _template(wrapper: bytes) -> Template:
     return Template(wrappers.from_bytes(wrapper))

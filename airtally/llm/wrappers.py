@@ -9,70 +9,18 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import reduce
 from itertools import chain, groupby
 from operator import attrgetter
 
-TEXT = "#text"
+from airtally.llm.templates import Template
+from airtally.llm.terms import Forgotten, Term
 
 _LONGEST_SQUARE = 4
 _token = attrgetter("token")
 
 
-@dataclass(slots=True, eq=False)
-class Term:
-    """An element, a block of text or a group of terms, with totals over all that it has matched.
-
-    ``digest`` identifies the text below it for as long as that has always been the same.
-    """
-
-    token: str
-    children: list[Term]
-    digest: int | None = 0
-    chars: int = 0
-    link_chars: int = 0
-    seen: int = 1
-    optional: bool = False
-    repeated: bool = False
-    text: str = ""
-
-    @classmethod
-    def around(cls, token: str, children: list[Term]) -> Term:
-        """A term whose totals are those of its children."""
-        term = cls(token, children)
-        for child in children:
-            term.chars += child.chars
-            term.link_chars += child.link_chars
-            varies = term.digest is None or child.digest is None
-            term.digest = None if varies else hash((term.digest, child.digest))
-        return term
-
-    @property
-    def is_group(self) -> bool:
-        """Whether it stands for a sequence of terms, and not for anything in a page."""
-        return self.token.startswith("(")
-
-    def walk(self) -> Iterator[Term]:
-        """This term and all below it, level by level."""
-        level = [self]
-        while level:
-            yield from level
-            level = [child for term in level for child in term.children]
-
-    def __str__(self) -> str:
-        """The expression, such as ``<ul>(<li>SLOT</>)+</>``; FIXED is a text that never varies."""
-        inner = "".join(map(str, self.children))
-        if self.token == TEXT:
-            inner = "SLOT" if self.digest is None else "FIXED"
-        elif not self.is_group:
-            inner = f"<{self.token.partition('>')[0]}>{inner}</>"
-        quantifier = " ?+*"[self.optional + 2 * self.repeated].strip()
-        return f"({inner}){quantifier}" if quantifier else inner
-
-
 def generalise(wrapper: Term, other: Term) -> Term:
     """Widen ``wrapper`` in place to match all that ``other`` matches, which is used up."""
     wrapper.seen += other.seen
@@ -82,6 +30,8 @@ def generalise(wrapper: Term, other: Term) -> Term:
     wrapper.repeated |= other.repeated
     if wrapper.digest != other.digest:
         wrapper.digest = None
+    if other.forgotten:
+        wrapper.forgotten = other.forgotten.joined(wrapper.forgotten)
     children = []
     for ours, theirs in _align(wrapper.children, other.children):
         terms = ours + theirs
@@ -105,17 +55,32 @@ def match(wrapper: Term, page: Term) -> dict[Term, Term]:
         for ours, theirs in _align(model.children, term.children):
             if ours:
                 widest = max(ours, key=attrgetter("seen"))
+                if model.forgotten and widest.optional:
+                    # A place that was forgotten and came back with other pages may lack this one.
+                    theirs = [child for child in theirs if _can_include(widest, child)]
                 pending += [(widest, child) for child in theirs]
     return matched
 
 
-def prune(wrapper: Term, max_terms: int) -> Term:
-    """Forget in place all but the ``max_terms`` terms that matched most often."""
-    terms = list(wrapper.walk())
-    if len(terms) > max_terms:
-        kept = set(sorted(terms, key=lambda term: -term.seen)[:max_terms])
-        for term in terms:
-            term.children = [child for child in term.children if child in kept]
+def prune(wrapper: Term, max_terms: int, common_share: float = 1.0) -> Term:
+    """Fold in place the terms beyond the ``max_terms`` commonest into totals in their parents.
+
+    A term that matched on ``common_share`` of the pages stays, however many there are. Equally
+    rare terms go together, so a part of a single page is either kept or forgotten whole. Each term
+    that stays weighs as much as before.
+    """
+    counts = _counts(wrapper)
+    if len(counts) <= max_terms:
+        return wrapper
+    first_beyond = sorted(counts.values(), reverse=True)[max_terms]
+    least = min(first_beyond + 1, common_share * wrapper.seen)
+    kept = {term for term, count in counts.items() if count >= least}
+    if len(kept) < len(counts):
+        template = Template(wrapper)
+        for term in filter(kept.__contains__, counts):
+            if rare := [child for child in term.children if child not in kept]:
+                term.forgotten = template.summary(term, rare).joined(term.forgotten)
+                term.children = [child for child in term.children if child in kept]
     return wrapper
 
 
@@ -124,7 +89,7 @@ def to_bytes(wrapper: Term) -> bytes:
 
     def nested(term: Term) -> list:
         totals = term.digest, term.chars, term.link_chars, term.seen, term.optional, term.repeated
-        return [term.token, [nested(child) for child in term.children], *totals]
+        return [term.token, [nested(child) for child in term.children], term.forgotten, *totals]
 
     return zlib.compress(json.dumps(nested(wrapper)).encode())
 
@@ -132,12 +97,28 @@ def to_bytes(wrapper: Term) -> bytes:
 def from_bytes(data: bytes) -> Term:
     """The inverse of :func:`to_bytes`."""
 
-    def term(token: str, children: list, *totals: int) -> Term:
-        return Term(token, [term(*child) for child in children], *totals)
+    def term(token: str, children: list, summary: list | None, *totals: int) -> Term:
+        forgotten = Forgotten(*summary) if summary else None
+        return Term(token, [term(*child) for child in children], *totals, forgotten=forgotten)
 
     return term(*json.loads(zlib.decompress(data)))
 
 
+def _can_include(model: Term, term: Term) -> bool:
+    """Whether the totals of a wrapper's term are large enough to hold those of a page's term."""
+    return model.chars - term.chars >= model.link_chars - term.link_chars >= 0
+
+
+def _counts(wrapper: Term) -> dict[Term, int]:
+    """How often each term matched, but no more often than its parent, which comes before it."""
+    counts = {wrapper: wrapper.seen}
+    for term in wrapper.walk():
+        for child in term.children:
+            members = child.children if child.is_group else []
+            counts[child] = min(counts[term], max(part.seen for part in [child, *members]))
+    return counts
+
+
 Run = list[Term]
 
 

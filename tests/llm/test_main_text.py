@@ -129,6 +129,67 @@ def test_a_small_wrapper_loses_no_text_of_a_long_page():
     assert extract_main_text(page, to_bytes(wrapper)) == " ".join(blocks)
 
 
+def own_name(n):
+    """A name of letters only, as numbers in an id are ignored."""
+    return "x" + "".join(chr(ord("a") + int(digit)) for digit in str(n))
+
+
+def story_page(n, frame="{}", words=40):
+    """A page whose article lies under an id that no other page has, and that article."""
+    blocks = [prose(n, 3), prose(n + 10_000, words), prose(n + 20_000, words)]
+    story = "<div id={}><h1>{}</h1><p>{}<p>{}</div>".format(own_name(n), *blocks)
+    return f"<div class=q>{prose(-n - 1, 20)}</div>{frame.format(story)}", " ".join(blocks)
+
+
+def texts_with(wrapper, sources):
+    stored = to_bytes(wrapper)
+    return [extract_main_text(source, stored) for source in sources]
+
+
+def test_a_large_host_with_an_id_per_page_keeps_every_article(spark):
+    sources, articles = map(list, zip(*map(story_page, range(2000))))
+    rows = [(n, f"https://large.test/{n}", source) for n, source in enumerate(sources)]
+    extracted = with_main_text(pages(spark, rows).repartition(4)).select("page_id", "text")
+    assert dict(extracted.collect()) == dict(enumerate(articles))
+    unpruned = reduce(generalise, (wrapper_of(*sources[n::40]) for n in range(40)))
+    assert texts_with(unpruned, sources) == articles
+
+
+@pytest.mark.parametrize(
+    "frame",
+    ["<div class=k>{}</div>", f"<div class=k><ul>{MENU * 40}</ul>{{}}</div>"],
+    ids=["alone", "beside many links"],
+)
+def test_forgotten_articles_still_show_where_a_short_one_lies(frame):
+    sources = [story_page(n, frame, words=40 if n else 2)[0] for n in range(60)]
+    halves = [prune(wrapper_of(*sources[n::2]), 20) for n in range(2)]
+    merged = reduce(generalise, (from_bytes(to_bytes(half)) for half in halves))
+    texts = texts_with(prune(merged, 20), sources)
+    assert texts == texts_with(wrapper_of(*sources), sources)
+    assert story_page(0, words=2)[1] in texts[0]
+
+
+def test_forgotten_comments_do_not_count_as_prose():
+    frame = '{{}}<div class=z><div class="comments {}"><p>{}</div></div>'
+    cases = [story_page(n, frame.format(own_name(n), prose(n, 900))) for n in range(40)]
+    sources, articles = map(list, zip(*cases))
+    assert texts_with(prune(wrapper_of(*sources), 20), sources) == articles
+
+
+def test_a_place_known_only_from_other_pages_hides_no_forgotten_article():
+    sources, articles = map(list, zip(*map(story_page, range(40))))
+    empty = parse_page(f"<div class=q>Soon</div><div id={own_name(0)}></div>")
+    assert texts_with(generalise(prune(wrapper_of(*sources), 20), empty), sources) == articles
+
+
+def test_a_template_of_thousands_of_terms_is_kept_whole(spark):
+    cases = {n: site_page("obscure", n) for n in range(1, 13)}
+    menu = f"<nav>{MENU * 400}</nav>"
+    rows = [(n, f"https://wide.test/{n}", menu + page) for n, (page, _) in cases.items()]
+    extracted = with_main_text(pages(spark, rows).repartition(3)).select("page_id", "text")
+    assert dict(extracted.collect()) == {n: article for n, (_, article) in cases.items()}
+
+
 SOUP = "<p> </p> <div> </div> <li> <h1> </h1> <main> <article> </article> < > = ' <!-- a &".split()
 
 
