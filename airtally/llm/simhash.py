@@ -134,7 +134,8 @@ def _links(nodes: DataFrame, max_distance: int, bucket_size: int, scratch: Folde
             .groupBy(*_BUCKET)
             .agg(F.collect_list("node").alias("members"))
         )
-        fetched = probes.join(store(buckets, scratch).rows, _BUCKET)
+        # Spark sizes the probes as if none were exploded, and would gather them all on the driver.
+        fetched = probes.join(store(buckets, scratch).rows.hint("merge"), _BUCKET)
         links.append(fetched.select("node", near.alias("neighbours")).where("size(neighbours) > 0"))
         if crowded.rows.isEmpty():
             return reduce(DataFrame.union, links)

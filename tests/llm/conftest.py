@@ -1,6 +1,14 @@
+from collections.abc import Iterator
+
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-from tests.llm.support import ODD_TEXTS, odd_rows, prose, write_corpus
+from airtally.folders import Folder
+from airtally.llm import simhash
+from airtally.llm.components import connected_components
+from airtally.llm.tables import StoredTable
+from airtally.session import configured
+from tests.llm.support import ODD_TEXTS, final_plan, odd_rows, prose, write_corpus
 
 
 @pytest.fixture(scope="session")
@@ -19,3 +27,17 @@ def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_corpus(tmp_path_factory.mktemp("empty-corpus"))
+
+
+@pytest.fixture
+def link_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[list[str]]:
+    """The plan of each search for close fingerprints, under Spark's default broadcast threshold."""
+    plans = []
+
+    def recorded(links: DataFrame, scratch: Folder) -> StoredTable:
+        plans.append(final_plan(links))
+        return connected_components(links, scratch)
+
+    monkeypatch.setattr(simhash, "connected_components", recorded)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        yield plans

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their texts, addresses and numbers are made up."""
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -103,3 +104,8 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it has run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def inner_joins(plan: str) -> set[str]:
+    """The strategies of a physical plan's inner joins."""
+    return set(re.findall(r"(\w+Join)\b.*\bInner\b", plan))
