@@ -9,9 +9,9 @@ import xxhash
 from airtally.folders import Folder
 from airtally.llm.components import connected_components
 from airtally.llm.queries import simhash_components
-from airtally.llm.simhash import drop_near_duplicates, linked_fingerprints, simhash
+from airtally.llm.simhash import drop_near_duplicates, linked_fingerprints, near_duplicates, simhash
 from airtally.session import configured
-from tests.llm.support import ODD_TEXTS, documents, prose, texts_by_id, with_clashes
+from tests.llm.support import ODD_TEXTS, documents, inner_joins, prose, texts_by_id, with_clashes
 from tests.support import rows_of
 
 
@@ -59,6 +59,16 @@ def test_no_link_is_lost_however_crowded_the_buckets(spark, tmp_path, max_distan
     assert rows_of(roots) == expected
 
 
+def test_no_level_of_the_index_broadcasts_its_probes_or_buckets(spark, link_plans):
+    texts = [f"{prose(1, 600)} {prose(seed, 9)}" for seed in range(60)]
+    firsts = plain_components([plain_fingerprint(text) for text in texts], 3)
+    verdicts = near_duplicates(documents(spark, enumerate(texts)), bucket_size=3)
+    assert rows_of(verdicts.select("doc_id", "component_id")) == list(enumerate(firsts))
+    (plan,) = link_plans
+    assert "Union" in plan
+    assert inner_joins(plan) == {"SortMergeJoin"}
+
+
 def test_components_are_found_across_partitions(spark, tmp_path):
     nodes = random.Random(3).sample(range(-60, 60), 120)
     chain, star = nodes[:80], nodes[80:]
