@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, scratch: Folder) -> StoredTable:
 
 def _least_parents(edges: DataFrame, named: str, scratch: Folder) -> DataFrame:
     least = edges.groupBy(F.col("node").alias(named)).agg(F.min("parent").alias("least"))
-    return store(least, scratch).for_join()
+    return store(least, scratch).for_iterative_join()
 
 
 def _large_star(edges: DataFrame, scratch: Folder) -> DataFrame:

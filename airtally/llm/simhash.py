@@ -58,7 +58,7 @@ def near_duplicates(
     members = store(prints).rows
     with temporary_folder(docs.sparkSession, "simhash") as scratch:
         firsts = store(_first_of_component(members, max_distance, bucket_size, scratch))
-    return members.join(firsts.for_join(), "fingerprint", "left").select(
+    return members.join(firsts.for_iterative_join(), "fingerprint", "left").select(
         "doc_id",
         "fingerprint",
         F.coalesce("first_id", "doc_id").alias("component_id"),
@@ -85,7 +85,7 @@ def linked_fingerprints(
         raise ValueError("max_distance must be at least 0, and bucket_size at least 2")
     nodes = fingerprints.select(F.col("fingerprint").alias("node"))
     roots = connected_components(_links(nodes, max_distance, bucket_size, scratch), scratch)
-    return roots.for_join().toDF("fingerprint", "root")
+    return roots.for_iterative_join().toDF("fingerprint", "root")
 
 
 def _first_of_component(
@@ -104,8 +104,8 @@ def _first_of_component(
         .where("size > 1")
         .selectExpr("root", "first.doc_id as first_id", "first.row_number as first_row")
     )
-    named = rooted.select("fingerprint", "root").join(store(firsts, scratch).for_join(), "root")
-    return named.drop("root")
+    names = store(firsts, scratch).for_iterative_join()
+    return rooted.select("fingerprint", "root").join(names, "root").drop("root")
 
 
 def _links(nodes: DataFrame, max_distance: int, bucket_size: int, scratch: Folder) -> DataFrame:
@@ -130,7 +130,7 @@ def _links(nodes: DataFrame, max_distance: int, bucket_size: int, scratch: Folde
         sizes = entries.groupBy(*_BUCKET).count()
         crowded = store(sizes.where(F.col("count") > bucket_size), scratch)
         buckets = (
-            entries.join(crowded.for_join(), _BUCKET, "left_anti")
+            entries.join(crowded.for_iterative_join(), _BUCKET, "left_anti")
             .groupBy(*_BUCKET)
             .agg(F.collect_list("node").alias("members"))
         )
@@ -140,7 +140,7 @@ def _links(nodes: DataFrame, max_distance: int, bucket_size: int, scratch: Folde
         if crowded.rows.isEmpty():
             return reduce(DataFrame.union, links)
         entries, probes = (
-            store(side.join(crowded.for_join(), _BUCKET, "left_semi"), scratch).rows
+            store(side.join(crowded.for_iterative_join(), _BUCKET, "left_semi"), scratch).rows
             for side in (entries, probes)
         )
 

@@ -13,6 +13,9 @@ from airtally.session import configured
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+# Broadcasts outlive their joins, so those of an iterative job get one of so many shares of that.
+_BROADCAST_SHARES = 16
+
 # A sieve is 16 MB at most: so many of Spark's bitmaps, whose positions have so many bits.
 _SIEVE_BITMAPS, _POSITION_BITS = 4096, 15
 
@@ -35,6 +38,14 @@ class StoredTable:
         """
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def for_iterative_join(self) -> DataFrame:
+        """The rows for one of a job's many joins: broadcast if tiny, else sorted and merged.
+
+        Left to itself, Spark would broadcast a table because its files are small, although narrow
+        rows take many times that size as a hash table. Hot keys are split as in :meth:`for_join`.
+        """
+        return F.broadcast(self.rows) if self._is_tiny else self.rows.hint("merge")
+
     def joined_to(self, wide: DataFrame, key: str) -> DataFrame:
         """An inner join with wide rows, such as documents, that shuffles few without a partner."""
         if self._is_worth_a_sieve:
@@ -69,10 +80,17 @@ class StoredTable:
     @cached_property
     def is_small(self) -> bool:
         """Whether the files are small, and also the rows in memory, which can be far larger."""
-        if self.folder.size() > MAX_BROADCAST_BYTES:
+        return self._fits(MAX_BROADCAST_BYTES)
+
+    @cached_property
+    def _is_tiny(self) -> bool:
+        return self._fits(MAX_BROADCAST_BYTES // _BROADCAST_SHARES)
+
+    def _fits(self, max_bytes: int) -> bool:
+        if self.folder.size() > max_bytes:
             return False
         row_size = sum(map(_field_size, self.rows.schema.fields), F.lit(16).cast("long"))
-        return self.rows.select(F.zeroifnull(F.sum(row_size))).first()[0] <= MAX_BROADCAST_BYTES
+        return self.rows.select(F.zeroifnull(F.sum(row_size))).first()[0] <= max_bytes
 
 
 def store(rows: DataFrame, parent: Folder | None = None) -> StoredTable:

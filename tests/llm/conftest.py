@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.folders import Folder
-from airtally.llm import simhash
+from airtally.llm import components, simhash, tables
 from airtally.llm.components import connected_components
 from airtally.llm.tables import StoredTable
 from airtally.session import configured
@@ -41,3 +41,19 @@ def link_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     monkeypatch.setattr(simhash, "connected_components", recorded)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         yield plans
+
+
+@pytest.fixture
+def large_table_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[list[str]]:
+    """The plan of each table that SimHash stores, when all count as large but have small files."""
+    plans = []
+
+    def recorded(rows: DataFrame, parent: Folder | None = None) -> StoredTable:
+        plans.append(final_plan(rows))
+        return tables.store(rows, parent)
+
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", -1)
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "store", recorded)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        yield plans

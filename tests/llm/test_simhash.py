@@ -11,7 +11,15 @@ from airtally.llm.components import connected_components
 from airtally.llm.queries import simhash_components
 from airtally.llm.simhash import drop_near_duplicates, linked_fingerprints, near_duplicates, simhash
 from airtally.session import configured
-from tests.llm.support import ODD_TEXTS, documents, inner_joins, prose, texts_by_id, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    final_plan,
+    inner_joins,
+    prose,
+    texts_by_id,
+    with_clashes,
+)
 from tests.support import rows_of
 
 
@@ -69,6 +77,34 @@ def test_no_level_of_the_index_broadcasts_its_probes_or_buckets(spark, link_plan
     assert inner_joins(plan) == {"SortMergeJoin"}
 
 
+def test_large_tables_of_near_copies_are_never_broadcast(spark, large_table_plans):
+    texts = [f"{prose(1, 600)} {prose(seed % 40, 9)}" for seed in range(60)]
+    firsts = plain_components([plain_fingerprint(text) for text in texts], 3)
+    verdicts = near_duplicates(documents(spark, enumerate(texts)), bucket_size=3)
+    assert rows_of(verdicts.select("doc_id", "component_id")) == list(enumerate(firsts))
+    plans = [*large_table_plans, final_plan(verdicts)]
+    assert any("LeftSemi" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_large_tables_of_edges_are_never_broadcast(spark, tmp_path, large_table_plans):
+    chain = spark.range(1, 30, numPartitions=3)
+    links = chain.selectExpr("id as node", "array(id - 1) as neighbours")
+    found = connected_components(links, Folder(spark, str(tmp_path))).rows
+    assert rows_of(found) == [(n, 0) for n in range(1, 30)]
+    assert any("Join" in plan for plan in large_table_plans)
+    assert not any("Broadcast" in plan for plan in large_table_plans)
+
+
+@pytest.mark.parametrize("groups, broadcast", [(100, True), (30_000, False)])
+def test_groups_of_copies_are_broadcast_only_if_they_are_few(spark, groups, broadcast):
+    ids = spark.range(2 * groups, numPartitions=2)
+    verdicts = near_duplicates(ids.selectExpr("id as doc_id", f"string(id % {groups}) as text"))
+    named = verdicts.select("doc_id", "component_id", "kept")
+    assert rows_of(named) == [(n, n % groups, n < groups) for n in range(2 * groups)]
+    assert ("Broadcast" in final_plan(named)) == broadcast
+
+
 def test_components_are_found_across_partitions(spark, tmp_path):
     nodes = random.Random(3).sample(range(-60, 60), 120)
     chain, star = nodes[:80], nodes[80:]
